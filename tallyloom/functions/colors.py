@@ -1,0 +1,36 @@
+"""Pixels packed into one integer. A layout such as ``"argb"`` names the 8-bit channels from the top down."""
+
+from collections.abc import Mapping
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyloom.functions.numeric import clamp
+
+# A channel value v stands for the intensity v / 256.
+LEVELS = 256
+
+
+def unpack(packed: Column, layout: str = "argb") -> dict[str, Column]:
+    """The channels of a signed or unsigned packed pixel, each from 0 to 255, by their letter."""
+    return {name: F.shiftright(packed, shift).bitwiseAND(LEVELS - 1).cast("int") for name, shift in _shifts(layout)}
+
+
+def pack(channels: Mapping[str, Column], layout: str = "argb") -> Column:
+    """The unsigned packed pixel, as a 64-bit integer."""
+    return reduce(add, (F.shiftleft(channels[name].cast("bigint"), shift) for name, shift in _shifts(layout)))
+
+
+def to_intensity(channel: Column) -> Column:
+    return channel / LEVELS
+
+
+def from_intensity(intensity: Column) -> Column:
+    """The channel value for an intensity, truncated and clamped to 0 to 255."""
+    return clamp(intensity * LEVELS, 0, LEVELS - 1).cast("int")
+
+
+def _shifts(layout: str) -> list[tuple[str, int]]:
+    return [(name, 8 * place) for place, name in enumerate(reversed(layout))]
