@@ -3,10 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The capitals that a JVM in a Turkic or Lithuanian locale lowers differently, and their standard lower case.
+_LOCALE_SENSITIVE = ("IJĮÌÍĨ", "ijįìíĩ")
+_DOTTED_I = ("İ", "i\N{COMBINING DOT ABOVE}")
+
+
+def lower_case(word: Column) -> Column:
+    """Unicode lower case that, unlike Spark's, is the same whatever the executors' locale."""
+    return F.lower(F.replace(F.translate(word, *_LOCALE_SENSITIVE), *map(F.lit, _DOTTED_I)))
+
 
 def signature(word: Column) -> Column:
     """The word in lower case with its characters sorted; anagrams share it. Non-letters count as letters."""
-    return F.array_join(F.sort_array(F.split(F.lower(word), "")), "")
+    return F.array_join(F.sort_array(F.split(lower_case(word), "")), "")
 
 
 def phrase_signature(phrase: Column) -> Column:

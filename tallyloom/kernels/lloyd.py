@@ -130,6 +130,26 @@ def squared_shifts(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return np.square(after - before, dtype=np.float64).sum(axis=1)
 
 
+def merge_down(centres: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merge weighted centres, always the pair that adds the least error (Ward, 1963), until ``k`` are left.
+
+    Those of the first ``k`` that survive keep their places, and later survivors fill the gaps.
+    """
+    centres, weights, alive = centres.copy(), weights.copy(), list(range(len(centres)))
+    while len(alive) > k:
+        firsts, seconds = np.array(alive)[np.array(np.triu_indices(len(alive), 1))]
+        joint = weights[firsts] + weights[seconds]
+        pull = np.divide(weights[seconds], joint, out=np.zeros(len(joint)), where=joint > 0)
+        pair = (weights[firsts] * pull * squared_shifts(centres[firsts], centres[seconds])).argmin()
+        kept, absorbed = firsts[pair], seconds[pair]
+        centres[kept] += pull[pair] * (centres[absorbed] - centres[kept])
+        weights[kept] = joint[pair]
+        alive.remove(absorbed)
+    newcomers = (index for index in alive if index >= k)
+    order = [index if index in alive else next(newcomers) for index in range(len(alive))]
+    return centres[order], weights[order]
+
+
 def spread_seeds(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ seeds (Arthur and Vassilvitskii, 2007): the best of a few draws that favour far points."""
     seeds, sq_distances, odds = [], np.full(len(points), np.inf), weights

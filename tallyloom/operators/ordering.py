@@ -122,20 +122,17 @@ def _scan_segments(
     stored, last_segment = checkpointed_with(segmented, F.max(_SEGMENT))
     rows = stored.repartitionById((last_segment or 0) + 1, _SEGMENT)
     stretch = [_SEGMENT, *keys]
-    summarised = stored
+    same_stretch = [F.col(column).eqNullSafe(F.col("_stretch")[column]) for column in stretch]
     for name, scan in scans.items():
         # One row per segment, plus one per hot key that starts inside a segment.
-        carries = (
-            summarised.groupBy(*stretch)
-            .agg(scan.aggregate(scan.value).alias("_summary"))
-            .select(
-                F.struct(*stretch).alias("_stretch"),
-                scan.over(F.col("_summary"), keys, [_SEGMENT]).alias("_carry"),
-            )
+        summaries = rows.groupBy(*stretch).agg(scan.aggregate(scan.value).alias("_summary"))
+        carries = summaries.select(
+            F.struct(*stretch).alias("_stretch"), scan.over(F.col("_summary"), keys, [_SEGMENT]).alias("_carry")
         )
-        same_stretch = [F.col(column).eqNullSafe(F.col("_stretch")[column]) for column in stretch]
-        summarised = rows = (
-            rows.withColumn(name, scan.over(scan.value, stretch, order))
+        # The carry of a whole-sequence scan covers the row's own segment too.
+        own_part = F.lit(None) if scan.whole else scan.over(scan.value, stretch, order)
+        rows = (
+            rows.withColumn(name, own_part)
             .join(F.broadcast(carries), same_stretch, "left")
             .withColumn(name, scan.merge(F.col("_carry"), F.col(name)))
             .drop("_stretch", "_carry")

@@ -86,7 +86,8 @@ class QuestionSpace:
             "cluster_id int, seed_x int, seed_score int, center_x int, center_score int, rounds int",
         )
         described = clusters.join(F.broadcast(self.summarise(counts, outcome.centres)), "cluster_id", "left")
-        return described.fillna({"n_questions": 0})
+        n_questions = F.zeroifnull("n_questions").alias("n_questions")
+        return described.select(*clusters.columns, n_questions, "language", "percent", "median_score")
 
     def _named(self, df: DataFrame) -> DataFrame:
         return df.withColumn("language", entry_at(div(F.col("lang_x"), self.spread), self.languages))

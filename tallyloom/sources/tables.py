@@ -2,6 +2,7 @@
 
 from itertools import islice
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.errors import InputError
@@ -46,7 +47,12 @@ def read_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
     A table of costly records that is too small to keep every core busy is dealt out among them first.
     """
-    table = spark.read.schema(SCHEMAS[kind]).parquet(path)
+    try:
+        table = spark.read.schema(SCHEMAS[kind]).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise InputError(f"no input found at {path}") from error
+        raise
     if kind not in _COSTLY_RECORDS:
         return table
     cores = spark.sparkContext.defaultParallelism

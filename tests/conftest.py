@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -14,6 +13,7 @@ from tallyloom.frames import small_table
 from tallyloom.session import build_session
 from tallyloom.sources.tables import SCHEMAS, table_path
 from tests.support.awkward_tables import awkward_tables, write_tables
+from tests.support.sessions import configured
 
 # With these, a few hundred rows take the routes meant for huge tables: hot keys are split, nothing is
 # broadcast, every fit is distributed, and partitions are not merged.
@@ -60,14 +60,14 @@ def table(spark):
 
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
-    with _settings(spark, _AS_IF_HUGE):
+    with configured(spark, _AS_IF_HUGE):
         yield
 
 
 @pytest.fixture(params=["small", "huge"])
 def either_strategy(request, spark) -> Iterator[None]:
     """Runs a test once with the strategies for small tables and once with those for huge ones."""
-    with _settings(spark, _AS_IF_HUGE if request.param == "huge" else {}):
+    with configured(spark, _AS_IF_HUGE if request.param == "huge" else {}):
         yield
 
 
@@ -89,14 +89,3 @@ def dataset(request) -> Dataset:
     if request.param == "awkward":
         request.getfixturevalue("as_if_huge")
     return request.getfixturevalue(request.param)
-
-
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
