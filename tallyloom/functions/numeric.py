@@ -52,6 +52,11 @@ def is_finite_vector(vector: Column, dimensions: int) -> Column:
     return vector.isNotNull() & (F.size(vector) == dimensions) & F.forall(vector, is_finite)
 
 
+def vector_sum(column: str, dimensions: int) -> Column:
+    """An aggregate: the element-wise sum of an array column."""
+    return F.expr(f"array({', '.join(f'sum(`{column}`[{axis}])' for axis in range(dimensions))})")
+
+
 def squared_distance(left: Column, right: Column) -> Column:
     """The squared Euclidean distance between two arrays of equal length."""
     squares = F.zip_with(left, right, lambda a, b: F.pow(a.cast("double") - b, 2))

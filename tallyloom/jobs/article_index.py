@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import mentioned_terms
 from tallyloom.operators.keyed import last_per_key
-from tallyloom.operators.terms import inverted_index
 from tallyloom.storage.files import child
 from tallyloom.storage.tables import KeyedTable, write_table
 from tallyloom.vocabulary import LANGUAGES
 
 
-def write_index(articles: DataFrame, folder: str, terms: Sequence[str] = LANGUAGES) -> DataFrame:
+def write_index(entries: DataFrame, folder: str) -> DataFrame:
     """Store the table ``index`` with one partition per term, so that a search reads only the terms it names."""
     # Rebalancing gathers a rare term into one file and still splits a common one over many tasks.
-    index = inverted_index(articles, "article_text", terms).hint("rebalance", "term")
-    return write_table(index, folder, "index", partition_by=["term"])
+    return write_table(entries.hint("rebalance", "term"), folder, "index", partition_by=["term"])
 
 
 class LatestPagesIndex:

@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.functions.text import mentioned_terms, mentions
 from tallyloom.jobs.article_index import write_index
 from tallyloom.jobs.checks import agreed_rows
-from tallyloom.operators.terms import count_mentions, rank_counts, rank_index, rank_terms
+from tallyloom.operators.terms import rank_index
 from tallyloom.sources.articles import read_articles
+from tallyloom.storage.scratch import checkpointed
 from tallyloom.storage.tables import write_table
 from tallyloom.vocabulary import LANGUAGES
 
@@ -18,10 +21,19 @@ def rank_languages(spark: SparkSession, source: str, output: str, terms: Sequenc
     Writes ``quarantine``, ``index`` and ``ranking``. The ranking is written only if three ways to count
     agree: from the stored index, directly from the articles, and by searching for each term alone.
     """
-    articles = read_articles(spark, source).quarantine_in(output)
+    articles, text = read_articles(spark, source).quarantine_in(output), F.col("article_text")
+    # The texts are read once. Everything else works on the short lists of terms found in them.
+    searched = F.array_compact(F.array(*(F.when(mentions(text, term), term) for term in terms)))
+    found = checkpointed(
+        articles.select("line_no", "title", mentioned_terms(text, terms).alias("tokens"), searched.alias("searched"))
+    )
+
+    def entries(column: str) -> DataFrame:
+        return found.select(F.explode(column).alias("term"), "line_no", "title")
+
     ranking = agreed_rows(
-        indexed=rank_index(write_index(articles, output, terms), terms, keep_unmentioned=True),
-        direct=rank_terms(articles, "article_text", terms, keep_unmentioned=True),
-        single_term=rank_counts(count_mentions(articles, "article_text", terms), terms),
+        indexed=rank_index(write_index(entries("tokens"), output), terms, keep_unmentioned=True),
+        direct=rank_index(entries("tokens"), terms, keep_unmentioned=True),
+        single_term=rank_index(entries("searched"), terms, keep_unmentioned=True),
     )
     return write_table(ranking.toDF("language", "n_articles", "rank_no").sort("rank_no"), output, "ranking")

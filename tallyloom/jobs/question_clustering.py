@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.errors import CheckFailed
 from tallyloom.kernels.lloyd import MAX_ROUNDS, StopRule
-from tallyloom.operators import kmeans, threads
+from tallyloom.operators import kmeans
 from tallyloom.operators.question_clusters import CLUSTERS, SPREAD, STOP_RULE, QuestionSpace, histogram
 from tallyloom.operators.sampling import DEFAULT_SEED
 from tallyloom.sinks.cluster_report import write_cluster_report
@@ -32,7 +32,7 @@ def cluster_questions(
     """
     postings = read_postings(spark, source, require_parent=True).quarantine_in(output)
     space = QuestionSpace(spread)
-    vectors = space.encode(threads.best_scores(postings, first_by=["line_no"]))
+    vectors = space.encode(postings, first_by="line_no")
     vectors, digest = checkpointed_with(vectors, content_digest(*vectors.columns))
     if expected_vectors is not None and digest.n_rows != expected_vectors:
         raise CheckFailed(f"expected {expected_vectors} question vectors but found {digest.n_rows}")

@@ -1,4 +1,4 @@
-"""NumPy helpers that run inside Spark tasks, for the three things that built-in functions do badly.
+"""NumPy helpers that run inside Spark tasks, for the few things that built-in functions do badly.
 
-They are nearest-centre arithmetic, per-character work on long texts, and PNG decoding.
+They are nearest-centre arithmetic, per-character work on long texts, PNG decoding and picture tiles.
 """

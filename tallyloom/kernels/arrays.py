@@ -1,9 +1,15 @@
 """Views of Arrow columns as NumPy arrays."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Widening a whole batch of long texts at once would take hundreds of megabytes and miss the CPU cache.
+_TEXT_BYTES_AT_ONCE = 1 << 15
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """A column of equally long lists as a matrix with one row per list."""
@@ -16,8 +22,21 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of all texts end to end, and where each text ends. A null text is empty."""
-    strings = texts.fill_null("").to_pylist()
-    ends = np.cumsum([len(string) for string in strings], dtype=np.int64)
-    return np.frombuffer("".join(strings).encode("utf-32-le"), "<u4"), ends
+def to_rows(lists: pa.Array) -> list[np.ndarray]:
+    """A column of lists of any lengths as one array each."""
+    return [entry.values.to_numpy() for entry in lists]
+
+
+def from_rows(rows: list[np.ndarray]) -> pa.Array:
+    """The inverse of ``to_rows`` for 64-bit integers."""
+    return pa.array(rows, pa.list_(pa.int64()))
+
+
+def code_points(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few texts at a time, their code points end to end and where each ends. A null text is empty."""
+    texts = texts.fill_null("")
+    group_of_text = np.cumsum(pc.binary_length(texts), dtype=np.int64) // _TEXT_BYTES_AT_ONCE
+    starts = np.unique(group_of_text, return_index=True)[1].tolist()
+    for start, stop in pairwise([*starts, len(texts)]):
+        strings = texts[start:stop].to_pylist()
+        yield np.frombuffer("".join(strings).encode("utf-32-le"), "<u4"), np.cumsum(list(map(len, strings)))

@@ -14,22 +14,29 @@ _PAIRS_AT_ONCE = 1 << 16
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centre, the lowest on a tie, and its squared distance.
-
-    Squares are added axis by axis. A matrix product would round differently and so break ties differently.
-    """
-    labels, distances = np.empty(len(points), np.int32), np.empty(len(points))
-    step = 1 + _PAIRS_AT_ONCE // (1 + len(centres))
+    """Each point's nearest centre, the lowest on a tie, and its squared distance added up axis by axis."""
+    labels, sq_distances = np.empty(len(points), np.int32), np.empty(len(points))
+    step, centres = 1 + _PAIRS_AT_ONCE // (1 + len(centres)), centres.astype(np.float64)
     for start in range(0, len(points), step):
-        axes = np.ascontiguousarray(points[start : start + step].T, dtype=np.float64)
-        squared = np.zeros((len(centres), axes.shape[1]))
-        gap = np.empty_like(squared)
-        for coordinates, centre_coordinates in zip(axes, centres.T, strict=True):
-            np.subtract(coordinates, centre_coordinates[:, None], out=gap)
-            squared += np.square(gap, out=gap)
-        labels[start : start + step] = squared.argmin(axis=0)
-        distances[start : start + step] = squared.min(axis=0)
-    return labels, distances
+        part = slice(start, start + step)
+        axes = np.ascontiguousarray(points[part].T, dtype=np.float64)
+        labels[part] = _labels(axes, centres)
+        sq_distances[part] = sum(np.square(axes - centres.T.take(labels[part], axis=1)))
+    return labels, sq_distances
+
+
+def _labels(axes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A matrix product ranks the centres quickly. Points whose ranking rounding could upset are redone exactly."""
+    sq_norms = np.square(centres).sum(axis=1)
+    scores = (-2 * centres) @ axes
+    scores += sq_norms[:, None]
+    rounding = 8 * (len(axes) + 3) * np.finfo(np.float64).eps * (np.square(axes).sum(axis=0) + sq_norms.max())
+    contenders = (scores <= scores.min(axis=0) + rounding).astype(np.float32)
+    labels, n_contenders = np.array([np.arange(len(centres)), np.ones(len(centres))], np.float32) @ contenders
+    if (unsure := np.flatnonzero(n_contenders != 1)).size:
+        gaps = (axis[unsure] - centre_axis[:, None] for axis, centre_axis in zip(axes, centres.T))
+        labels[unsure] = sum(map(np.square, gaps)).argmin(axis=0)
+    return labels
 
 
 class Totals(NamedTuple):

@@ -11,6 +11,9 @@ import numpy as np
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _CHANNELS_BY_COLOUR_TYPE = {2: 3, 6: 4}
 
+# Row filters 0 to 4 predict a pixel as zero, from the left, from above, as the average of both, or by Paeth's rule.
+_LEFT, _UP, _PAETH = 1, 2, 4
+
 # First column, first row, column step and row step of each pass, for plain and for Adam7-interlaced files.
 _PASSES_BY_INTERLACE = {
     0: [(0, 0, 1, 1)],
@@ -76,13 +79,25 @@ def _inflate(compressed: bytes, size: int) -> np.ndarray:
 
 
 def _unfilter(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    """Add each row's prediction back to its residuals.
+    """Add each row's prediction back to its residuals."""
+    if filters.max() > _PAETH:
+        raise Undecodable("unknown row filter")
+    return (_undo_by_running_sums if filters.max() <= _UP else _undo_by_diagonals)(filters, residuals)
+
+
+def _undo_by_running_sums(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """Predictions from the left add up along a row, and those from above down each run of such rows."""
+    rows = np.where((filters == _LEFT)[:, None, None], residuals.cumsum(axis=1, dtype=np.uint8), residuals)
+    down = rows.cumsum(axis=0, dtype=np.uint8)
+    run_starts = np.maximum.accumulate(np.where(filters == _UP, 0, np.arange(len(filters))))
+    return down - (down - rows)[run_starts]
 
-    A pixel is predicted from its left, upper and upper-left neighbours, so all pixels of an anti-diagonal
-    can be restored at once. In the flattened, zero-bordered picture an anti-diagonal is a strided slice.
+
+def _undo_by_diagonals(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """Any prediction uses only the left, upper and upper-left pixel, so an anti-diagonal is restored at once.
+
+    In the flattened, zero-bordered picture an anti-diagonal is a strided slice.
     """
-    if filters.max() > 4:
-        raise Undecodable("unknown row filter")
     height, width, channels = residuals.shape
     bordered = np.zeros((height + 1, width + 1, channels), np.int16)
     bordered[1:, 1:] = residuals

@@ -78,7 +78,8 @@ class _Dictionary:
 
     def spellable(self, phrases: DataFrame, phrase: str, with_rarest_letter: bool = False) -> DataFrame:
         # Phrases are tiny beside the work each one causes, so Spark must not merge their partitions by size.
-        distinct = phrases.select(phrase).distinct().repartition(SHUFFLE_PARTITIONS.of(phrases.sparkSession), phrase)
+        partitions = SHUFFLE_PARTITIONS.of(phrases.sparkSession)
+        distinct = phrases.select(phrase).distinct().repartition(partitions, F.xxhash64(phrase))
         signed = computed_once(distinct, _available=phrase_signature(F.col(phrase)))
         first_letters = F.slice("_ranks", 1, 1) if with_rarest_letter else F.col("_ranks")
         paths = self._with_ranks(signed, "_available", "_mask").withColumn(self._key[0], F.explode(first_letters))

@@ -4,7 +4,6 @@ Counting, sizing, encoding and decoding run on the executors. Only the alphabet
 and Unicode limits that to 1,114,112 entries however large the corpus is.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +19,8 @@ from tallyloom.operators.ordering import number_report_rows
 
 CODE_SCHEMA = "symbol string, n bigint, code_bits string, code_len int"
 
+_CODE_POINTS = 0x110000
+
 
 def symbol_counts(documents: DataFrame, text: str) -> DataFrame:
     """Each code point of the corpus as ``symbol``, with its number of occurrences ``n``.
@@ -28,13 +29,12 @@ def symbol_counts(documents: DataFrame, text: str) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, text_type = Counter(), None
+        totals = np.zeros(_CODE_POINTS, np.int64)
         for batch in batches:
-            text_type = batch.column(0).type
-            counts = np.bincount(code_points(batch.column(0))[0])
-            totals.update({chr(point): int(counts[point]) for point in np.flatnonzero(counts)})
-        if totals:
-            yield pa.record_batch({"symbol": pa.array(list(totals), text_type), "n": list(totals.values())})
+            for points, _ in code_points(batch.column(0)):
+                np.add.at(totals, points, 1)
+        seen = np.flatnonzero(totals)
+        yield pa.record_batch({"symbol": pa.array(map(chr, seen), pa.string()), "n": totals[seen]})
 
     partial = documents.select(text).mapInArrow(count, "symbol string, n bigint")
     return partial.groupBy("symbol").agg(F.sum("n").alias("n"))
@@ -78,15 +78,16 @@ class HuffmanCode:
 
         @F.arrow_udf("bigint")
         def coded_length(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            costs = np.zeros(0x110000, np.uint8)
+            costs = np.zeros(_CODE_POINTS, np.uint8)
             costs[[ord(symbol) for symbol in shared.value]] = [len(bits) for bits in shared.value.values()]
             for texts in batches:
-                points, ends = code_points(texts)
-                point_costs = costs[points]
-                if not point_costs.all():
-                    raise KeyError(chr(points[point_costs.argmin()]))
-                per_text = np.split(point_costs, ends)[:-1]
-                yield pa.array([int(text_costs.sum()) for text_costs in per_text], pa.int64())
+                lengths = []
+                for points, ends in code_points(texts):
+                    point_costs = costs.take(points)
+                    if not point_costs.all():
+                        raise KeyError(chr(points[point_costs.argmin()]))
+                    lengths += [int(text_costs.sum()) for text_costs in np.split(point_costs, ends[:-1])]
+                yield pa.array(lengths, pa.int64())
 
         return coded_length(text)
 

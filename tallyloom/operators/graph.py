@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.frames import union_all
-from tallyloom.operators.skew import fits_broadcast, lookup_join
+from tallyloom.operators.skew import Salting, fits_broadcast, lookup_join
 from tallyloom.storage.scratch import checkpointed, checkpointed_with
 
 # A plan unites or joins at most this many levels before they are merged into one checkpoint.
@@ -30,6 +30,33 @@ class _Level(NamedTuple):
     visited: DataFrame
 
 
+class _Exits:
+    """The edges, cached for one join per level and shuffled at most once.
+
+    A small level is broadcast to them. The first large one has them partitioned by source, with hubs salted,
+    and from then on only the levels are shuffled.
+    """
+
+    def __init__(self, edges: DataFrame):
+        self._cached = [edges.where(F.col("dst").isNotNull()).withColumnRenamed("src", "node_id").persist()]
+        self._salting = None
+
+    def of(self, nodes: DataFrame, size_bytes: int) -> DataFrame:
+        """The edges that leave ``nodes``, with their source as ``node_id``."""
+        edges = self._cached[0]
+        if fits_broadcast(edges.sparkSession, size_bytes):
+            return edges.join(F.broadcast(nodes), "node_id", "left_semi")
+        if self._salting is None:
+            self._salting = Salting(edges, ["node_id"])
+            keys = self._salting.keys
+            self._cached.append(self._salting.scatter(edges).repartition(*keys).sortWithinPartitions(keys).persist())
+        return self._cached[1].join(self._salting.replicate(nodes), self._salting.keys, "left_semi")
+
+    def close(self) -> None:
+        for edges in reversed(self._cached):
+            edges.unpersist()
+
+
 def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Every ``node_id`` that is a start or can be reached from one, with the fewest ``hops`` needed."""
     *_, last = _search(edges.select("src", "dst"), starts, track_steps=False)
@@ -91,11 +118,10 @@ def _search(edges: DataFrame, starts: DataFrame, track_steps: bool) -> Iterator[
     first = starts.select("node_id").dropna().distinct().select("node_id", F.lit(0).alias("hops"), *no_step)
     nodes, size_bytes = checkpointed_with(first, level_bytes)
     visited = [nodes.select("node_id", "hops")]
-    exits = edges.where(F.col("dst").isNotNull()).withColumnRenamed("src", "node_id").persist()
-    try:
+    with closing(_Exits(edges)) as exits:
         for hops in count(1):
             yield _Level(nodes, size_bytes, union_all(visited))
-            taken = lookup_join(exits, nodes.select("node_id"), ["node_id"], "left_semi", size_bytes)
+            taken = exits.of(nodes.select("node_id"), size_bytes)
             reached = taken.select(F.col("dst").alias("node_id"), F.lit(hops).alias("hops"), *step)
             # One aggregate both merges the many edges into a hub and tells new nodes from visited ones.
             merged = reached.unionByName(union_all(visited), allowMissingColumns=True).groupBy("node_id")
@@ -106,5 +132,3 @@ def _search(edges: DataFrame, starts: DataFrame, track_steps: bool) -> Iterator[
             visited.append(nodes.select("node_id", "hops"))
             if len(visited) >= _LEVELS_PER_PLAN:
                 visited = [checkpointed(union_all(visited).hint("rebalance", "node_id"))]
-    finally:
-        exits.unpersist()

@@ -6,7 +6,7 @@ k-means is not used because it accepts neither given seeds nor integer means nor
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial, reduce
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import seeded_fraction, squared_distance
+from tallyloom.functions.numeric import seeded_fraction, squared_distance, vector_sum
 from tallyloom.kernels.arrays import from_matrix, to_matrix
 from tallyloom.kernels.lloyd import Progress, StopRule, Totals, nearest, refine, spread_seeds
 from tallyloom.operators import sampling
@@ -26,6 +26,9 @@ UNTIL_STILL = StopRule(every_shift=0.01)
 # Up to this many numbers from all tasks together are added up without a further shuffle.
 _MAX_COLLECTED_SUMS = 100_000
 
+# With fewer blocks than this, starting a task takes longer than its share of a round.
+_BLOCKS_PER_TASK = 8
+
 AfterRound = Callable[[Progress], None]
 
 
@@ -37,7 +40,7 @@ def centres_from(rows: DataFrame, order: str, dimensions: int) -> np.ndarray:
 
 def strided_seeds(points: DataFrame, row_id: str, dimensions: int, k: int) -> np.ndarray:
     """``k`` points evenly spaced in the order of their ids; none if there are no points."""
-    return centres_from(sampling.strided(points.select(row_id, "features"), [row_id], k), "draw_no", dimensions)
+    return centres_from(sampling.strided(points.select(row_id, "features"), row_id, k), "draw_no", dimensions)
 
 
 def assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -53,7 +56,7 @@ def assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
 
 def totals_around(points: DataFrame, centres: np.ndarray) -> Totals:
     """Each centre's member count, summed positions and summed distances, from one pass over the points."""
-    return _Blocks(points, centres, weight=None).measure(centres)
+    return _measure(_packed(points, centres), centres)
 
 
 def fit(
@@ -64,9 +67,9 @@ def fit(
     after_round: AfterRound | None = None,
 ) -> tuple[Progress, Totals]:
     """Run k-means from ``start``; return the outcome and the totals around the final centres."""
-    blocks = _Blocks(points, start.centres, weight)
-    with blocks.cached():
-        return refine(blocks.measure, start, rule, after_round)
+    with _cached(_packed(points, start.centres, weight)) as (blocks, n_tasks):
+        measure = partial(_measure, blocks, merge_first=n_tasks * start.centres.size > _MAX_COLLECTED_SUMS)
+        return refine(measure, start, rule, after_round)
 
 
 def fit_histogram(
@@ -102,69 +105,68 @@ def fit_on_sample(
     return min(fits, key=lambda outcome: outcome[1].sq_distance.sum())[0].centres
 
 
-class _Blocks:
-    """Points packed into one binary matrix per Arrow batch, so that a round spends nothing on single rows."""
-
-    def __init__(self, points: DataFrame, like: np.ndarray, weight: str | None):
-        dimensions, dtype = like.shape[1], like.dtype
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                block = np.vstack([batch["weight"].to_numpy(), to_matrix(batch["features"], dimensions).T])
-                yield pa.record_batch({"block": [block.astype(dtype, copy=False).tobytes()]})
-
-        weighted = points.select("features", (F.col(weight) if weight else F.lit(1)).alias("weight"))
-        self._blocks = weighted.mapInArrow(pack, "block binary")
-        self._sums_are_few = False
-
-    @contextmanager
-    def cached(self) -> Iterator[None]:
-        self._blocks.persist()
-        try:
-            yield
-        finally:
-            self._blocks.unpersist()
-
-    def measure(self, centres: np.ndarray) -> Totals:
-        dimensions = centres.shape[1]
-        sums = self._task_sums(centres)
-        if not self._sums_are_few:
-            sums = sums.groupBy("cluster_id").agg(
-                *(F.sum(name).alias(name) for name in ("n_tasks", "weight", "norm", "distance", "sq_distance")),
-                F.expr(f"array({', '.join(f'sum(position[{i}])' for i in range(dimensions))})").alias("position"),
-            )
-        rows = sums.collect()
-        self._sums_are_few = sum(row.n_tasks for row in rows) * dimensions <= _MAX_COLLECTED_SUMS
-
-        totals = _no_totals(centres)
-        for row in rows:
-            for name, column in totals._asdict().items():
-                column[row.cluster_id] += row[name]
-        return totals
-
-    def _task_sums(self, centres: np.ndarray) -> DataFrame:
-        k, dimensions = centres.shape
-
-        def measure_block(block: pa.BinaryScalar) -> Totals:
-            matrix = np.frombuffer(block.as_py(), centres.dtype).reshape(1 + dimensions, -1)
-            return Totals.of(matrix[1:].T, matrix[0], centres)
-
-        def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            measured = (measure_block(block) for batch in batches for block in batch["block"])
-            totals = reduce(Totals.plus, measured, _no_totals(centres))
-            columns = totals._replace(position=from_matrix(totals.position))._asdict()
-            yield pa.record_batch({"cluster_id": np.arange(k), "n_tasks": np.ones(k, np.int64), **columns})
-
-        number = "bigint" if np.issubdtype(centres.dtype, np.integer) else "double"
-        return self._blocks.mapInArrow(
-            measure_task,
-            f"cluster_id bigint, n_tasks bigint, weight {number}, norm double, distance double, "
-            f"sq_distance double, position array<{number}>",
+def _packed(points: DataFrame, like: np.ndarray, weight: str | None = None) -> DataFrame:
+    """The points as one binary ``block`` per Arrow batch, so that a round spends nothing on single rows."""
+    dimensions, dtype = like.shape[1], like.dtype
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = np.vstack([batch["weight"].to_numpy(), to_matrix(batch["features"], dimensions).T])
+            yield pa.record_batch({"block": [block.astype(dtype, copy=False).tobytes()]})
+
+    weighted = points.select("features", (F.col(weight) if weight else F.lit(1)).alias("weight"))
+    return weighted.mapInArrow(pack, "block binary")
+
+
+@contextmanager
+def _cached(blocks: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """The blocks held by the executors, and by how many tasks. Too few partitions for the cores are dealt out."""
+    with ExitStack() as cache:
+        cache.callback(blocks.persist().unpersist)
+        tasks = blocks.select(F.spark_partition_id().alias("task"))
+        n_blocks, n_tasks = tasks.agg(F.count("*"), F.size(F.collect_set("task"))).first()
+        useful_tasks = min(blocks.sparkSession.sparkContext.defaultParallelism, n_blocks // _BLOCKS_PER_TASK)
+        if useful_tasks >= 2 * n_tasks > 0:
+            blocks, n_tasks = blocks.repartition(useful_tasks), useful_tasks
+            cache.callback(blocks.persist().unpersist)
+        yield blocks, n_tasks
+
+
+def _measure(blocks: DataFrame, centres: np.ndarray, merge_first: bool = True) -> Totals:
+    """The totals of all blocks. With ``merge_first``, Spark adds up the tasks' sums before they are collected."""
+    sums = _task_sums(blocks, centres)
+    if merge_first:
+        sums = sums.groupBy("cluster_id").agg(
+            *(F.sum(name).alias(name) for name in Totals._fields if name != "position"),
+            vector_sum("position", centres.shape[1]).alias("position"),
         )
+    totals = Totals.of(centres[:0], np.empty(0, centres.dtype), centres)
+    for row in sums.collect():
+        for name, per_centre in totals._asdict().items():
+            per_centre[row.cluster_id] += row[name]
+    return totals
 
 
-def _no_totals(centres: np.ndarray) -> Totals:
-    return Totals.of(centres[:0], np.empty(0, centres.dtype), centres)
+def _task_sums(blocks: DataFrame, centres: np.ndarray) -> DataFrame:
+    """The fields of ``Totals`` per task and ``cluster_id``."""
+
+    def measure_block(block: pa.BinaryScalar) -> Totals:
+        matrix = np.frombuffer(block.as_py(), centres.dtype).reshape(1 + centres.shape[1], -1)
+        return Totals.of(matrix[1:].T, matrix[0], centres)
+
+    def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        measured = (measure_block(block) for batch in batches for block in batch["block"])
+        if first := next(measured, None):
+            totals = reduce(Totals.plus, measured, first)
+            columns = totals._replace(position=from_matrix(totals.position))._asdict()
+            yield pa.record_batch({"cluster_id": np.arange(len(centres)), **columns})
+
+    number = "bigint" if np.issubdtype(centres.dtype, np.integer) else "double"
+    return blocks.mapInArrow(
+        measure_task,
+        f"cluster_id bigint, weight {number}, norm double, distance double, sq_distance double, "
+        f"position array<{number}>",
+    )
 
 
 def _collect(bounded: DataFrame, weight: str, dimensions: int) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.skew import split_by_heat
+from tallyloom.settings import HOT_KEY_ROWS
 from tallyloom.storage.scratch import checkpointed, checkpointed_with
 
 _SEGMENT = "_segment"
@@ -63,14 +64,18 @@ def scan_in_order(
     order: Sequence[str],
     scans: Mapping[str, Scan],
     drop_copies: bool = False,
+    longest: int | None = None,
 ) -> DataFrame:
     """Add one column per scan, along each key's rows in ascending ``order``. No keys make one sequence.
 
     A scan may use the columns of those before it. With ``drop_copies``, rows that agree in keys and order
     count once; otherwise ``order`` must have no ties. ``df`` is read more than once, so checkpoint it first
-    if it is costly.
+    if it is costly. A known bound on the ``longest`` sequence can save the search for hot keys.
     """
-    short, long = split_by_heat(df, keys) if keys else (None, df)
+    if longest is not None and longest < HOT_KEY_ROWS.of(df.sparkSession):
+        short, long = df, None
+    else:
+        short, long = split_by_heat(df, keys) if keys else (None, df)
     identity = [*keys, *order]
     if short is not None:
         if drop_copies:
@@ -84,20 +89,13 @@ def scan_in_order(
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
-    """Number all rows without gaps in the given order."""
-    return numbered_and_counted(df, order, name, start)[0]
-
-
-def numbered_and_counted(
-    df: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
-) -> tuple[DataFrame, int]:
-    """``number_rows`` and the number of rows. It takes one distributed sort and no window."""
+    """Number all rows without gaps in the given order. It takes one distributed sort and no window."""
     placed = checkpointed(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     segment, place = F.shiftright("_id", _PLACE_BITS).cast("int"), F.col("_id") % (1 << _PLACE_BITS)
     sizes = dict(placed.groupBy(segment).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     first_of_segment = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[segment]
-    return placed.withColumn(name, first_of_segment + place).drop("_id"), sum(sizes.values())
+    return placed.withColumn(name, first_of_segment + place).drop("_id")
 
 
 def number_report_rows(report: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:

@@ -8,16 +8,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyloom.frames import union_all
 from tallyloom.functions import colors
-from tallyloom.kernels.arrays import to_matrix
+from tallyloom.kernels import tiles
+from tallyloom.kernels.arrays import from_rows, to_matrix, to_rows
 from tallyloom.kernels.lloyd import Progress, StopRule, Totals, nearest, refine
 from tallyloom.operators import kmeans
-from tallyloom.operators.raster import tile_of
-from tallyloom.settings import SHUFFLE_PARTITIONS, SMALL_HISTOGRAM_ROWS
+from tallyloom.operators.raster import TILE_KEY, Tiling
+from tallyloom.settings import COLOURS_PER_TASK, SHUFFLE_PARTITIONS
 from tallyloom.storage.scratch import checkpointed, checkpointed_and_counted
 
 PALETTE_SIZE = 32
@@ -51,7 +52,7 @@ def fit_palettes(pixels: DataFrame, seeds: DataFrame, rule: StopRule) -> DataFra
     spark = pixels.sparkSession
     histograms, n_colours = checkpointed_and_counted(_histogram(pixels, "image_id"))
     seeds = seeds.select("image_id", "seed_no", _intensities())
-    limit = max(SMALL_HISTOGRAM_ROWS.of(spark), n_colours * _DOMINANT_SHARE)
+    limit = max(COLOURS_PER_TASK.of(spark), n_colours * _DOMINANT_SHARE)
     sizes = histograms.groupBy("image_id").count()
     dominant = [row.image_id for row in sizes.where(F.col("count") > limit).collect()] if n_colours > limit else []
     if not dominant:
@@ -75,24 +76,18 @@ def apply_palettes(pixels: DataFrame, palettes: DataFrame) -> DataFrame:
     palette give no rows.
     """
 
-    def paint(tile: pa.Table, palette: pa.Table) -> pa.Table:
-        if not tile.num_rows or not palette.num_rows:
-            return pa.table({})
-        entries = to_matrix(palette["entries"][0].values, 3)
-        labels, _ = nearest(np.column_stack([tile[name] for name in "rgb"]) / colors.LEVELS, entries)
-        painted = dict(zip("rgb", (entries * colors.LEVELS).astype(np.int32).T[:, labels]))
-        rounds = pa.repeat(palette["rounds"][0], tile.num_rows)
-        return pa.table({name: tile[name] for name in ("image_id", "x", "y")} | painted | {"rounds": rounds})
-
-    key = ["image_id", "tile_x", "tile_y"]
-    tiled = pixels.select("image_id", "x", "y", *"rgb", *(tile_of(F.col(a)).alias(f"tile_{a}") for a in "xy"))
-    entries = F.sort_array(F.collect_list(F.struct("cluster_id", F.array(*"rgb").alias("colour"))))["colour"]
-    per_picture = palettes.groupBy("image_id").agg(entries.alias("entries"), F.max("rounds").alias("rounds"))
-    per_tile = tiled.select(key).distinct().join(per_picture, "image_id")
-    painted = _cogroup(tiled, per_tile, key).applyInArrow(
-        paint, "image_id bigint, x int, y int, r int, g int, b int, rounds int"
-    )
-    return painted.select("image_id", "x", "y", *"rgb", _opaque(), "rounds")
+    @F.arrow_udf("array<bigint>")
+    def paint(batch: pa.Array, entries: pa.Array) -> pa.Array:
+        pairs = zip(to_rows(batch), to_rows(entries))
+        return from_rows([tiles.paint(packed, palette.reshape(-1, 3)) for packed, palette in pairs])
+
+    in_order = F.sort_array(F.collect_list(F.struct("cluster_id", F.array(*"rgb").alias("colour"))))
+    per_picture = palettes.groupBy("image_id", "rounds").agg(F.flatten(in_order["colour"]).alias("entries"))
+    tiling = Tiling()
+    tiled = tiling.to_tiles(pixels)
+    per_tile = tiled.select(*TILE_KEY).join(per_picture, "image_id")
+    painted = tiled.join(per_tile, list(TILE_KEY)).withColumn("pixels", paint("pixels", "entries"))
+    return tiling.to_pixels(painted.drop("entries"))
 
 
 def _fit_side_by_side(histograms: DataFrame, seeds: DataFrame, rule: StopRule) -> DataFrame:
@@ -103,14 +98,13 @@ def _fit_side_by_side(histograms: DataFrame, seeds: DataFrame, rule: StopRule) -
         start = Progress(to_matrix(seed_rows.sort_by("seed_no")["features"], 3))
         return _palette_rows(histogram["image_id"][0].as_py(), *refine(measure, start, rule))
 
-    return _cogroup(histograms, seeds, ["image_id"]).applyInArrow(fit_picture, PALETTE_SCHEMA)
-
+    def by_picture(df: DataFrame) -> GroupedData:
+        # Fresh column ids let two tables with a common source be cogrouped. A fixed number of partitions keeps
+        # Spark from merging them by their size in bytes, which says little about the work they cause.
+        partitions = SHUFFLE_PARTITIONS.of(df.sparkSession)
+        return df.toDF(*df.columns).repartition(partitions, "image_id").groupBy("image_id")
 
-def _cogroup(left: DataFrame, right: DataFrame, keys: list[str]):
-    # The work per row is heavy, so Spark must not merge these partitions by their size in bytes.
-    partitions = SHUFFLE_PARTITIONS.of(left.sparkSession)
-    left, right = (df.toDF(*df.columns).repartition(partitions, *keys) for df in (left, right))
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys))
+    return by_picture(histograms).cogroup(by_picture(seeds)).applyInArrow(fit_picture, PALETTE_SCHEMA)
 
 
 def _palette_rows(image_id: int, outcome: Progress, totals: Totals) -> pa.Table:

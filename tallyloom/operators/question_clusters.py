@@ -12,7 +12,7 @@ from tallyloom.frames import small_table
 from tallyloom.functions.numeric import div
 from tallyloom.functions.text import entry_at, index_in
 from tallyloom.kernels.lloyd import Progress, StopRule
-from tallyloom.operators import kmeans, sampling, stats
+from tallyloom.operators import kmeans, sampling, stats, threads
 from tallyloom.operators.ordering import number_report_rows
 from tallyloom.storage.scratch import checkpointed
 from tallyloom.vocabulary import LANGUAGES
@@ -39,12 +39,11 @@ class QuestionSpace:
         if self.spread <= 0:
             raise ValueError("spread must be positive, or a vector would not tell its language")
 
-    def encode(self, scored: DataFrame) -> DataFrame:
-        """``question_id``, ``lang_x`` and ``best_score`` of the scored questions whose tag is a language."""
-        lang_x = index_in(F.col("tag"), self.languages) * self.spread
-        return scored.where(F.col("tag").isin(*self.languages)).select(
-            "question_id", lang_x.alias("lang_x"), "best_score"
-        )
+    def encode(self, postings: DataFrame, first_by: str | None = None) -> DataFrame:
+        """``question_id``, ``lang_x`` and ``best_score`` of the answered questions whose tag is a language."""
+        # Tags become numbers first, because Spark aggregates numbers by hashing but strings by sorting.
+        placed = postings.withColumn("tag", index_in(F.col("tag"), self.languages) * self.spread)
+        return threads.best_scores(placed, first_by).where(F.col("tag").isNotNull()).withColumnRenamed("tag", "lang_x")
 
     def draw_per_language(self, vectors: DataFrame, k: int, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
         """``k`` random vectors of every language, with ``language`` and ``draw_no``."""

@@ -1,66 +1,92 @@
 """Filters on pixel tables, which have ``image_id``, ``x``, ``y`` and the channels ``r``, ``g``, ``b`` and ``a``."""
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions import colors
-from tallyloom.functions.numeric import div
+from tallyloom.kernels import tiles
+from tallyloom.kernels.arrays import from_rows, to_rows
 
 CHANNELS = ("r", "g", "b", "a")
 BLUR_RADIUS = 3
 
-# Pictures are cut into square tiles of this side, so that a huge one is shared among many tasks.
 TILE = 128
+TILE_KEY = ("image_id", "tile_x", "tile_y")
+
+
+def channels() -> dict[str, Column]:
+    return {name: F.col(name) for name in CHANNELS}
 
 
 def with_channels(pixels: DataFrame, packed: str = "argb", layout: str = "argb") -> DataFrame:
     """Replace a packed pixel column by its four channels."""
-    channels = colors.unpack(F.col(packed), layout)
-    return pixels.withColumns({name: channels[name] for name in CHANNELS}).drop(packed)
+    unpacked = colors.unpack(F.col(packed), layout)
+    return pixels.withColumns({name: unpacked[name] for name in CHANNELS}).drop(packed)
 
 
 def scaled_channels(factor: float) -> dict[str, Column]:
     """The channels with red, green and blue multiplied by ``factor``, truncated and clamped."""
     scaled = {name: colors.from_intensity(colors.to_intensity(F.col(name)) * factor) for name in "rgb"}
-    return {**scaled, "a": F.col("a")}
-
-
-def tile_of(coordinate: Column, tile: int = TILE) -> Column:
-    return F.floor(coordinate / tile)
+    return channels() | scaled
 
 
 def box_blur(pixels: DataFrame, radius: int = BLUR_RADIUS, tile: int = TILE) -> DataFrame:
     """Replace each channel by its truncated mean over the pixels at most ``radius`` away in x and in y.
 
-    Positions without a row, beyond an edge or in a hole, count for nothing. There is a single shuffle: each
-    pixel goes to its own tile and to any other that it borders. Within a tile, pixels add themselves to the
-    positions beside them, holes too, and a window down each column completes the box.
+    Positions without a row, beyond an edge or in a hole, count for nothing and stay empty.
     """
     if radius < 0:
         raise ValueError("radius must not be negative")
-    x, y = F.col("x").cast("bigint"), F.col("y").cast("bigint")
-    tile_key = ["image_id", "tile_x", "tile_y"]
-    tiled = (
-        pixels.select("image_id", "x", "y", colors.pack({name: F.col(name) for name in CHANNELS}).alias("argb"))
-        .withColumn("tile_x", F.explode(F.sequence(tile_of(x - radius, tile), tile_of(x + radius, tile))))
-        .withColumn("tile_y", F.explode(F.sequence(tile_of(y - radius, tile), tile_of(y + radius, tile))))
-        .repartition(*tile_key)
-    )
-
-    left_edge = F.col("tile_x") * tile
-    reached = F.sequence(F.greatest(x - radius, left_edge), F.least(x + radius, left_edge + tile - 1))
-    row_sums = (
-        with_channels(tiled)
-        .withColumn("column", F.explode(reached))
-        .groupBy("column", "y", *tile_key)
-        .agg(
-            *(F.sum(name).alias(name) for name in CHANNELS),
-            F.count("*").alias("n"),
-            F.bool_or(F.col("column") == x).alias("is_pixel"),
-        )
-    )
-
-    box = Window.partitionBy("column", *tile_key).orderBy(y).rangeBetween(-radius, radius)
-    means = {name: div(F.sum(name).over(box), F.sum("n").over(box)).cast("int") for name in CHANNELS}
-    blurred = row_sums.withColumns(means).where(F.col("is_pixel") & (tile_of(y, tile) == F.col("tile_y")))
-    return blurred.select("image_id", F.col("column").cast("int").alias("x"), "y", *CHANNELS)
+    # Tiles grow with the radius, so that no pixel is copied to more than four of them.
+    tiling = Tiling(max(tile, 2 * radius), border=radius)
+    side = tiling.side
+
+    @F.arrow_udf("array<bigint>")
+    def blur(batch: pa.Array) -> pa.Array:
+        return from_rows([tiles.blur(packed, radius, side) for packed in to_rows(batch)])
+
+    return tiling.to_pixels(tiling.to_tiles(pixels).withColumn("pixels", blur("pixels")))
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """Cuts pictures into squares, so that a huge one is shared among tasks and no group exceeds a fixed size.
+
+    A tile also gets copies of the pixels within ``border`` of it. The grid starts that far before the origin,
+    which spares a small picture from bordering on empty tiles.
+    """
+
+    side: int = TILE
+    border: int = 0
+
+    def __post_init__(self):
+        if self.side + 2 * self.border > tiles.MAX_SIDE:
+            raise ValueError(f"a tile with its border must not be wider than {tiles.MAX_SIDE} pixels")
+
+    def to_tiles(self, pixels: DataFrame) -> DataFrame:
+        """One row per tile: its key and its packed ``pixels``. This is the only shuffle."""
+        places = []
+        for axis, shift in (("x", tiles.X_SHIFT), ("y", tiles.Y_SHIFT)):
+            first = F.col(axis).cast("bigint")
+            last = first + 2 * self.border
+            reached = F.sequence(F.floor(first / self.side), F.floor(last / self.side))
+            pixels = pixels.withColumn(f"tile_{axis}", F.explode(reached))
+            places.append(F.shiftleft(last - F.col(f"tile_{axis}") * self.side, shift))
+        packed = sum(places, colors.pack(channels(), "rgba"))
+        return pixels.groupBy(*TILE_KEY).agg(F.collect_list(packed).alias("pixels"))
+
+    def to_pixels(self, tiled: DataFrame) -> DataFrame:
+        """The pixel table of tiles that hold only their own pixels. Any further columns are kept."""
+        packed = F.col("packed")
+
+        def coordinate(axis: str, shift: int) -> Column:
+            within = F.shiftright(packed, shift).bitwiseAND(tiles.MAX_SIDE - 1)
+            return (F.col(f"tile_{axis}") * self.side + within - 2 * self.border).cast("int").alias(axis)
+
+        further = [name for name in tiled.columns if name not in (*TILE_KEY, "pixels")]
+        rows = tiled.withColumn("packed", F.explode("pixels"))
+        rows = rows.select("image_id", coordinate("x", tiles.X_SHIFT), coordinate("y", tiles.Y_SHIFT), packed, *further)
+        return with_channels(rows, "packed", "rgba").select("image_id", "x", "y", *CHANNELS, *further)

@@ -4,23 +4,22 @@ import random
 from collections import Counter
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.errors import InputError
 from tallyloom.frames import small_table
 from tallyloom.functions.numeric import div, seeded_hash
-from tallyloom.operators.ordering import (
-    number_report_rows,
-    numbered_and_counted,
-    position,
-    scan_in_order,
-    sum_of_all,
-)
+from tallyloom.operators.ordering import number_report_rows, position, scan_in_order, sum_of_all
 from tallyloom.storage.scratch import checkpointed_with
 
 DEFAULT_SEED = 42
 
+# A counting pass of ``strided`` cuts each id range into about 2^12, until the ranges hold this few rows per draw.
+_BITS_PER_PASS = 12
+_ROWS_FETCHED_PER_DRAW = 256
+
 
 def without_replacement(df: DataFrame, row_id: str, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``k`` different rows, or all if there are fewer, with a ``draw_no`` from 0. Each task keeps its best ``k``."""
@@ -37,8 +36,8 @@ def with_replacement(df: DataFrame, row_id: str, k: int, seed: int = DEFAULT_SEE
     n_rows, generator = df.count(), random.Random(seed)
     slots: dict[int, int] = {}
     draws = [(no, slots.setdefault(generator.randrange(n_rows), len(slots))) for no in range(k) if n_rows]
-    rows = without_replacement(df, row_id, len(slots), generator.getrandbits(31)).withColumnRenamed("draw_no", "_at")
-    return _rows_at(rows, draws)
+    rows = without_replacement(df, row_id, len(slots), generator.getrandbits(31)).withColumnRenamed("draw_no", "_slot")
+    return rows.join(F.broadcast(small_table(df.sparkSession, draws, "draw_no int, _slot int")), "_slot").drop("_slot")
 
 
 def stratified(
@@ -60,21 +59,33 @@ def require_per_stratum(sizes: dict, strata: Sequence, k: int) -> None:
         raise InputError(f"{k} rows are needed of each group, but {', '.join(short)}")
 
 
-def strided(df: DataFrame, order: Sequence[str], k: int) -> DataFrame:
-    """Of ``n`` rows in ``order``, those at ``draw_no * (n div k)``; the first ``k`` times over if ``n < k``."""
-    numbered, n_rows = numbered_and_counted(df, order, "_at", start=0)
-    return _rows_at(numbered, [(draw_no, draw_no * (n_rows // k)) for draw_no in range(k)])
+def strided(df: DataFrame, row_id: str, k: int) -> DataFrame:
+    """Of ``n`` rows sorted by a unique integer id, those at ``draw_no * (n div k)``; none of an empty table.
+
+    Nothing is sorted. Counts over ever narrower id ranges close in on the wanted positions, and only the few
+    rows around them are fetched.
+    """
+    ids = F.col(row_id).cast("bigint")
+    n_rows, low, high = df.agg(F.count("*"), F.zeroifnull(F.min(ids)), F.zeroifnull(F.max(ids))).first()
+    nearby, span = df, high - low
+    positions = np.arange(k if n_rows else 0) * (n_rows // k)
+    while n_rows > k * _ROWS_FETCHED_PER_DRAW and span:
+        id_range = F.shiftright(ids, max(0, span.bit_length() - _BITS_PER_PASS))
+        counted = nearby.groupBy(id_range).agg(F.count("*"), F.max(ids) - F.min(ids))
+        ranges, sizes, spans = np.array(sorted(counted.collect())).T
+        holding = np.searchsorted(sizes.cumsum(), positions, side="right")
+        is_kept = np.isin(np.arange(len(ranges)), holding)
+        positions -= np.where(is_kept, 0, sizes).cumsum()[holding]
+        nearby = df.where(id_range.isin(ranges[is_kept].tolist()))
+        n_rows, span = sizes[is_kept].sum(), int(spans[is_kept].max())
+    drawn = nearby.toArrow().sort_by(row_id).take(positions)
+    return df.sparkSession.createDataFrame(drawn.append_column("draw_no", [np.arange(len(drawn), dtype=np.int32)]))
 
 
 def strided_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
-    """``strided`` within each group, with the group's size as ``n_rows``."""
+    """``strided`` within each group and by any ``order``, with the group's size as ``n_rows``."""
     placed = scan_in_order(df, keys, order, {"_at": position(), "n_rows": sum_of_all(F.lit(1))})
     at, stride = F.col("_at"), div(F.col("n_rows"), k)
     on_stride = placed.where((at == 0) | (F.try_mod(at, stride) == 0))
     draws = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda draw_no: draw_no * stride == at)
     return on_stride.withColumn("draw_no", F.explode(draws)).drop("_at")
-
-
-def _rows_at(numbered: DataFrame, draws: Sequence[tuple[int, int]]) -> DataFrame:
-    wanted = small_table(numbered.sparkSession, draws, "draw_no int, _at bigint")
-    return numbered.join(F.broadcast(wanted), "_at").drop("_at")

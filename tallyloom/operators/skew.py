@@ -62,21 +62,37 @@ def lookup_join(
     """An inner, left, semi or anti join of ``rows``, where one key may be very common, to ``lookup``.
 
     If the caller has measured ``lookup_bytes`` and it is within the limit, the lookup is broadcast. Otherwise
-    the rows of hot keys are salted by their content, and the matching lookup rows are copied once per salt.
+    the join is salted.
     """
     if fits_broadcast(rows.sparkSession, lookup_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    hot = hot_keys(rows, keys)
-    if hot is None:
-        return rows.join(lookup, list(keys), how)
+    return Salting(rows, keys).join(rows, lookup, how)
+
+
+class Salting:
+    """Spreads the hot keys of ``sampled``, or of any table distributed like it, over several tasks of a join.
+
+    The rows of a hot key get one of several salts, and the matching lookup rows are copied once per salt.
+    Salts come from a row's content, so a retried task sends every row where the first attempt did.
+    """
+
+    def __init__(self, sampled: DataFrame, keys: Sequence[str]):
+        self._hot = hot_keys(sampled, keys)
+        # Equal values of different types hash differently, so both sides hash the type that was sampled.
+        self._key_hash = F.xxhash64(*(F.col(key).try_cast(sampled.schema[key].dataType) for key in keys))
+        self.keys = [*keys] if self._hot is None else [*keys, "_salt"]
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        return self.scatter(rows).join(self.replicate(lookup), self.keys, how).drop("_salt")
 
-    # Equal values of different types hash differently, so both sides hash the type that was sampled.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    slices = F.coalesce("_slices", F.lit(1))
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        return self._salted(rows, F.pmod(F.xxhash64(*rows.columns), "_slices").cast("int"))
 
-    def salted(df: DataFrame, salt: Column) -> DataFrame:
-        return df.join(hot, key_hash == F.col("_key_hash"), "left").select(*df.columns, salt.alias("_salt"))
+    def replicate(self, lookup: DataFrame) -> DataFrame:
+        return self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
 
-    one_salt = F.pmod(F.xxhash64(*rows.columns), slices).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
-    return salted(rows, one_salt).join(salted(lookup, every_salt), [*keys, "_salt"], how).drop("_salt")
+    def _salted(self, df: DataFrame, salt: Column) -> DataFrame:
+        if self._hot is None:
+            return df
+        sliced = df.join(self._hot, self._key_hash == F.col("_key_hash"), "left").fillna({"_slices": 1})
+        return sliced.select(*df.columns, salt.alias("_salt"))

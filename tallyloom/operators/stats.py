@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import div
 from tallyloom.operators.ordering import scan_in_order, sum_before, sum_of_all
-from tallyloom.storage.scratch import checkpointed
+from tallyloom.storage.scratch import checkpointed_with
 
 
 def group_median(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
@@ -17,8 +17,11 @@ def group_median(df: DataFrame, keys: Sequence[str], value: str, weight: str | N
     equal rows if that column is named.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(_size(weight).alias("_n"))
+    # A group has one row per distinct value, so no more than the range of all values allows.
+    span = F.max(value).cast("bigint") - F.min(value) + 1
+    counts, longest = checkpointed_with(counts, F.least(span, F.count("*")))
     scans = {"_below": sum_before(F.col("_n")), "n": sum_of_all(F.col("_n"))}
-    placed = scan_in_order(checkpointed(counts), keys, [value], scans)
+    placed = scan_in_order(counts, keys, [value], scans, longest=longest)
     middle = placed.where(F.col("n").between(2 * F.col("_below"), 2 * (F.col("_below") + F.col("_n"))))
     median = div(F.min(value).cast("bigint") + F.max(value), 2).cast(df.schema[value].dataType)
     return middle.groupBy(*keys, "n").agg(median.alias("median"))

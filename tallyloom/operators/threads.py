@@ -4,14 +4,11 @@ Postings have ``id``, ``posting_type``, ``parent_id``, ``score`` and ``tag``. An
 whose id is its ``parent_id``. Repeated rows count once, and answers without a question are ignored.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators import sets
-from tallyloom.operators.keyed import first_per_key
-from tallyloom.operators.skew import lookup_join
+from tallyloom.operators.skew import Salting
 
 # The values of posting_type.
 QUESTION = 1
@@ -26,14 +23,9 @@ def is_answer() -> Column:
     return F.col("posting_type") == ANSWER
 
 
-def questions(postings: DataFrame, *columns: Column | str, first_by: Sequence[str] = ()) -> DataFrame:
-    """One row per ``question_id`` with the given columns.
-
-    Rows with the same id are taken to be copies, unless ``first_by`` names the order in which the first wins.
-    """
-    rows = postings.where(is_question()).select(F.col("id").alias("question_id"), *columns, *first_by)
-    if first_by:
-        return first_per_key(rows, "question_id", first_by).drop(*first_by)
+def questions(postings: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per ``question_id`` with the given columns."""
+    rows = postings.where(is_question()).select(F.col("id").alias("question_id"), *columns)
     return rows.dropDuplicates(["question_id"])
 
 
@@ -49,23 +41,39 @@ def join_answers(postings: DataFrame) -> DataFrame:
     distinct_answers = answers(postings).distinct()
     sizes = distinct_answers.groupBy("question_id").agg(F.count("*").alias("n_answers"))
     threads = questions(postings, "tag", F.col("score").alias("question_score")).join(sizes, "question_id")
-    joined = lookup_join(distinct_answers, threads, ["question_id"])
+    joined = Salting(answers(postings), ["question_id"]).join(distinct_answers, threads)
     return joined.select("question_id", "answer_id", "tag", "question_score", "answer_score", "n_answers")
 
 
-def best_score(answer_score: Column) -> Column:
-    """An aggregate: the highest answer score, but never below 0. Null without answers."""
-    highest = F.max(answer_score)
-    return F.when(highest < 0, 0).otherwise(highest)
+def thread_scores(postings: DataFrame, first_by: str | None = None) -> DataFrame:
+    """Per thread, its question's ``tag``, its ``best_score``, and whether it ``is_answered_question``.
+
+    The best score is the highest answer score, but never below 0. If rows with one id may differ, the smallest
+    ``first_by`` gives the tag. Questions and answers meet in one aggregate instead of a join, so the input is
+    read once, a huge thread costs one row per task, and a stream works as well as a table.
+    """
+    thread = F.when(is_question(), F.col("id")).when(is_answer(), F.col("parent_id"))
+    precedence = F.when(is_question(), F.col(first_by) if first_by else 0)
+    highest = F.max(F.when(is_answer(), F.col("score")))
+    return (
+        postings.where(thread.isNotNull())
+        .groupBy(thread.alias("question_id"))
+        .agg(
+            F.min_by("tag", precedence).alias("tag"),
+            F.greatest(highest, F.lit(0)).alias("best_score"),
+            (F.bool_or(is_question()) & highest.isNotNull()).alias("is_answered_question"),
+        )
+    )
 
 
-def best_scores(postings: DataFrame, first_by: Sequence[str] = ()) -> DataFrame:
-    """``question_id``, ``tag`` and ``best_score`` of each answered question.
+def answered_questions(scored_threads: DataFrame) -> DataFrame:
+    """The ``thread_scores`` that have both their question and an answer."""
+    return scored_threads.where("is_answered_question").drop("is_answered_question")
 
-    Answers are reduced before the join, so a huge thread costs one row per task.
-    """
-    best = answers(postings).groupBy("question_id").agg(best_score(F.col("answer_score")).alias("best_score"))
-    return questions(postings, "tag", first_by=first_by).join(best, "question_id")
+
+def best_scores(postings: DataFrame, first_by: str | None = None) -> DataFrame:
+    """``question_id``, ``tag`` and ``best_score`` of each answered question."""
+    return answered_questions(thread_scores(postings, first_by))
 
 
 def quantify_answers(postings: DataFrame, predicate: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import squared_distance
+from tallyloom.functions.numeric import squared_distance, vector_sum
 from tallyloom.operators.skew import lookup_join
 from tallyloom.storage.scratch import checkpointed_and_counted
 
@@ -11,8 +11,7 @@ from tallyloom.storage.scratch import checkpointed_and_counted
 def distance_to_group_mean(vectors: DataFrame, group: str, dimensions: int) -> DataFrame:
     """Add ``sq_distance`` and ``distance`` from each row's ``features`` to the mean of its non-null group."""
     grouped = vectors.where(F.col(group).isNotNull())
-    sums = F.expr(f"array({', '.join(f'sum(features[{axis}])' for axis in range(dimensions))})")
-    totals = grouped.groupBy(group).agg(sums.alias("_sums"), F.count("*").alias("_n"))
+    totals = grouped.groupBy(group).agg(vector_sum("features", dimensions).alias("_sums"), F.count("*").alias("_n"))
     means, n_groups = checkpointed_and_counted(
         totals.select(group, F.transform("_sums", lambda total: total / F.col("_n")).alias("_mean"))
     )

@@ -43,7 +43,8 @@ def rank_terms_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored index from each language to the articles that mention it."""
-    return write_index(articles(spark, data_dir), new_folder(spark, "index"))
+    entries = terms.inverted_index(articles(spark, data_dir), "article_text", LANGUAGES)
+    return write_index(entries, new_folder(spark, "index"))
 
 
 def rank_terms_from_index(spark: SparkSession, data_dir: str) -> DataFrame:

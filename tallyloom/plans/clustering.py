@@ -40,7 +40,7 @@ def sample_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_strided(spark: SparkSession, data_dir: str) -> DataFrame:
     """32 points evenly spaced by id."""
     usable = finite_points(spark, data_dir).drop("features")
-    return sampling.strided(usable, ["point_id"], CLUSTERS).select("draw_no", *usable.columns)
+    return sampling.strided(usable, "point_id", CLUSTERS).select("draw_no", *usable.columns)
 
 
 def assign_nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:

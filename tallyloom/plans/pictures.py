@@ -1,7 +1,6 @@
 """Channels, blur and palettes of pictures."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.functions.colors import pack
 from tallyloom.jobs.pictures import blur_pictures, reduce_palettes
@@ -26,7 +25,7 @@ def image_palette_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pixel_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pixel's channels, repacked as RGBA and as a quarter brighter ARGB."""
-    rgba = pack({name: F.col(name) for name in raster.CHANNELS}, "rgba")
+    rgba = pack(raster.channels(), "rgba")
     return _pixels(spark, data_dir).withColumns({"rgba": rgba, "brighter_argb": pack(raster.scaled_channels(1.25))})
 
 

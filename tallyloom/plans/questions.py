@@ -96,7 +96,7 @@ def set_image(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_category_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answered questions as integer vectors that keep languages far apart."""
-    return QuestionSpace().encode(best_child_score(spark, data_dir))
+    return QuestionSpace().encode(load(spark, data_dir, "postings"))
 
 
 def sample_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def question_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def question_clustering_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """45 clusters with languages placed so close together that clusters follow scores instead."""
     space = QuestionSpace(spread=10)
-    vectors = checkpointed(space.encode(best_child_score(spark, data_dir)))
+    vectors = checkpointed(space.encode(load(spark, data_dir, "postings")))
     seeds, counts = space.random_seeds(vectors, CLUSTERS), checkpointed(histogram(vectors))
     outcome, _ = kmeans.fit_histogram(counts, "n_questions", Progress(seeds), STOP_RULE)
     return space.describe_fit(counts, seeds, outcome)

@@ -9,7 +9,9 @@ _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Checkpoint files go away with the last DataFrame that uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # A job runs many small queries, whose generated classes overflow the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -59,21 +59,29 @@ def _rejects(runs: DataFrame) -> DataFrame:
 
 
 def _decoded_runs(files: DataFrame) -> DataFrame:
-    run_type = pa.struct(arrow_schema(_RUNS))
+    schema = arrow_schema(_RUNS)
 
-    def runs_of(image_id: int, file_bytes: bytes | None) -> list[tuple]:
+    def runs_of(image_id: int, file_bytes: bytes | None) -> list[dict]:
         try:
             picture = png.decode(file_bytes)
         except png.Undecodable as flaw:
-            return [(image_id, None, None, None, str(flaw), file_bytes)]
+            return [{"image_id": image_id, "reason": str(flaw), "file_bytes": file_bytes}]
         packed = picture.view(">i4").astype("int32").ravel()
-        starts = range(0, len(packed), _RUN_LENGTH)
-        return [(image_id, picture.shape[1], at, packed[at : at + _RUN_LENGTH], None, None) for at in starts]
+        return [
+            {"image_id": image_id, "width": picture.shape[1], "start": at, "rgba": packed[at : at + _RUN_LENGTH]}
+            for at in range(0, len(packed), _RUN_LENGTH)
+        ]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs, held = [], 0
         for batch in batches:
             for image_id, file_bytes in zip(batch["image_id"], batch["file_bytes"]):
                 for run in runs_of(image_id.as_py(), file_bytes.as_py()):
-                    yield pa.RecordBatch.from_struct_array(pa.array([run], run_type))
+                    runs.append(run)
+                    held += len(run.get("rgba", ())) + len(run.get("file_bytes") or b"") + 1
+                    if held >= _RUN_LENGTH:
+                        yield pa.RecordBatch.from_pylist(runs, schema)
+                        runs, held = [], 0
+        yield pa.RecordBatch.from_pylist(runs, schema)
 
     return files.select("image_id", "file_bytes").mapInArrow(decode, _RUNS)

@@ -10,7 +10,7 @@ from tallyloom.operators.ordering import scan_in_order, sum_before
 from tallyloom.operators.skew import lookup_join
 from tallyloom.sources.tables import is_table, read_table
 from tallyloom.storage.files import absolute_uri
-from tallyloom.storage.scratch import checkpointed, checkpointed_with
+from tallyloom.storage.scratch import checkpointed_and_counted, checkpointed_with
 
 # What a row about a file takes in a hash table, apart from its names.
 _ROW_OVERHEAD_BYTES = 64
@@ -35,8 +35,10 @@ def text_lines(spark: SparkSession, path: str, column: str = "raw_line") -> Data
     lines = spark.read.text(path, recursiveFileLookup=True).select(
         "value", *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("row_id")
     )
-    sizes = checkpointed(lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.min("row_id").alias("first_id")))
-    placed = scan_in_order(sizes, [], split, {"lines_before": sum_before(F.col("n_lines"))})
+    sizes, n_splits = checkpointed_and_counted(
+        lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.min("row_id").alias("first_id"))
+    )
+    placed = scan_in_order(sizes, [], split, {"lines_before": sum_before(F.col("n_lines"))}, longest=n_splits)
     offsets, size_bytes = checkpointed_with(
         placed.select(*split, (F.col("lines_before") + 1 - F.col("first_id")).alias("offset")),
         F.zeroifnull(F.sum(F.octet_length("file_path") + _ROW_OVERHEAD_BYTES)),

@@ -1,9 +1,8 @@
 """A stream of typed postings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyloom.operators.threads import best_score, is_answer, is_question
+from tallyloom.operators.threads import answered_questions, thread_scores
 from tallyloom.storage.files import child
 from tallyloom.storage.tables import KeyedTable
 from tallyloom.streaming.base import StreamJob
@@ -23,16 +22,10 @@ class BestAnswerScores(StreamJob):
         self._scores = KeyedTable(spark, child(folder, "scores"), schema, ["question_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        thread = F.when(is_question(), F.col("id")).when(is_answer(), F.col("parent_id"))
-        threads = stream.where(thread.isNotNull()).groupBy(thread.alias("question_id"))
-        return threads.agg(
-            F.bool_or(is_question()).alias("was_asked"),
-            F.max(F.when(is_question(), F.col("tag"))).alias("tag"),
-            best_score(F.when(is_answer(), F.col("score"))).alias("best_score"),
-        )
+        return thread_scores(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._scores.upsert(batch.where(F.col("was_asked") & F.col("best_score").isNotNull()), batch_id)
+        self._scores.upsert(answered_questions(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self._scores.read()

@@ -20,6 +20,7 @@ from tests.support.sessions import configured
 _AS_IF_HUGE = {
     settings.HOT_KEY_ROWS.name: "10",
     settings.BROADCAST_BYTES.name: "0",
+    settings.COLOURS_PER_TASK.name: "0",
     settings.SMALL_HISTOGRAM_ROWS.name: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -42,6 +43,7 @@ class Dataset:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     conf = {
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",

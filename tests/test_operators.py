@@ -166,9 +166,14 @@ class TestSampling:
 
     def test_tables_smaller_than_the_sample(self, spark):
         assert rows(sampling.without_replacement(spark.range(2), "id", 3), "id") == [(0,), (1,)]
-        assert rows(sampling.strided(spark.range(5, 7), ["id"], 3), "draw_no", "id") == [(0, 5), (1, 5), (2, 5)]
+        assert rows(sampling.strided(spark.range(5, 7), "id", 3), "draw_no", "id") == [(0, 5), (1, 5), (2, 5)]
         assert sampling.with_replacement(spark.range(0), "id", 3).count() == 0
 
+    def test_strides_are_exact_however_unevenly_the_ids_lie(self, table):
+        ids = sorted({-(2**63), 2**63 - 1, *range(-2000, 2000), *(sign * 3**e for e in range(39) for sign in (1, -1))})
+        drawn = sampling.strided(table("id bigint", zip(ids)), "id", 7)
+        assert rows(drawn) == [(ids[no * (len(ids) // 7)], no) for no in range(7)]
+
     def test_too_few_questions_are_reported_by_language(self, table):
         vectors = table("question_id bigint, lang_x int, best_score int", [(1, 0, 0), (2, 0, 0), (3, 500, 0)])
         space = QuestionSpace(500, ["Ada", "Basic", "Cobol"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import ordering, raster
 from tallyloom.operators.skew import hot_keys, lookup_join
+from tallyloom.settings import HOT_KEY_ROWS
 from tests.support.compare import assert_rows, rows
 
 
@@ -23,8 +24,11 @@ def largest_task_share(df: DataFrame) -> float:
 
 def test_only_keys_that_are_both_large_and_dominant_are_hot(spark, skewed):
     assert hot_keys(skewed, ["key"]) is None
-    assert hot_keys(spark.range(3_000_000).select((F.col("id") % 50).alias("key")), ["key"]) is None
-    assert hot_keys(spark.range(300_000).select(F.least("id", F.lit(200_000)).alias("key")), ["key"]).count() == 1
+    large = 5 * HOT_KEY_ROWS.of(spark)
+    all_large = spark.range(50 * large).select((F.col("id") % 50).alias("key"))
+    one_dominant = spark.range(3 * large).select(F.least("id", F.lit(2 * large)).alias("key"))
+    assert hot_keys(all_large, ["key"]) is None
+    assert hot_keys(one_dominant, ["key"]).count() == 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
