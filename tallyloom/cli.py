@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tallyloom.errors import TallyloomError
 from tallyloom.jobs import ingest
 from tallyloom.jobs.anagram_index import index_anagrams
+from tallyloom.jobs.catch_up import STREAMS, catch_up
 from tallyloom.jobs.input_audit import audit_folder
 from tallyloom.jobs.language_ranking import rank_languages
 from tallyloom.jobs.pictures import blur_pictures, reduce_palettes
@@ -19,6 +20,7 @@ from tallyloom.jobs.survey_means import average_diaries
 from tallyloom.jobs.text_coding import archive_articles
 from tallyloom.kernels.lloyd import StopRule
 from tallyloom.operators.palette_seeds import SEEDINGS
+from tallyloom.plans.catalog import named_queries, run_query
 from tallyloom.session import build_session
 
 
@@ -50,7 +52,10 @@ def build_parser() -> argparse.ArgumentParser:
         def add_option(parameter: str, meaning: str, **details) -> None:
             default = inspect.signature(job).parameters[parameter].default
             flag = "--" + parameter.replace("_", "-")
-            command.add_argument(flag, default=default, help=f"{meaning} (default: %(default)s)", **details)
+            if default is inspect.Parameter.empty:
+                command.add_argument(flag, required=True, help=meaning, **details)
+            else:
+                command.add_argument(flag, default=default, help=f"{meaning} (default: %(default)s)", **details)
 
         return add_option
 
@@ -94,6 +99,12 @@ def build_parser() -> argparse.ArgumentParser:
     option = add_job("audit-inputs", audit_folder)
     option("strict", "fail if any record is rejected", action="store_true")
 
+    option = add_job("catch-up", catch_up)
+    option("stream", "the streaming job", choices=STREAMS)
+
+    option = add_job("run-query", run_query)
+    option("query", "one of: %(choices)s", choices=named_queries(), metavar="NAME")
+
     add_job("ingest-articles", ingest.ingest_articles)
     add_job("ingest-postings", ingest.ingest_postings)
     add_job("ingest-diaries", ingest.ingest_diaries)

@@ -18,7 +18,7 @@ def arrow_schema(schema: str) -> pa.Schema:
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A model-sized table. Going through Arrow keeps it in the plan, so reading it starts no Python task."""
     records = pa.array([tuple(row) for row in rows], pa.struct(arrow_schema(schema)))
-    return spark.createDataFrame(pa.Table.from_struct_array(records))
+    return spark.createDataFrame(pa.Table.from_struct_array(records), schema)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

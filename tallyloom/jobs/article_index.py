@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import mentioned_terms
 from tallyloom.operators.keyed import last_per_key
 from tallyloom.storage.files import child
-from tallyloom.storage.tables import KeyedTable, write_table
+from tallyloom.storage.tables import KeyedTable, write_partitioned
 from tallyloom.vocabulary import LANGUAGES
 
 
 def write_index(entries: DataFrame, folder: str) -> DataFrame:
     """Store the table ``index`` with one partition per term, so that a search reads only the terms it names."""
-    # Rebalancing gathers a rare term into one file and still splits a common one over many tasks.
-    return write_table(entries.hint("rebalance", "term"), folder, "index", partition_by=["term"])
+    return write_partitioned(entries, folder, "index", ["term"], "line_no")
 
 
 class LatestPagesIndex:
@@ -27,7 +26,7 @@ class LatestPagesIndex:
 
     def __init__(self, spark: SparkSession, folder: str, terms: Sequence[str] = LANGUAGES):
         schema = "title string, line_no bigint, terms array<string>"
-        self._pages = KeyedTable(spark, child(folder, "pages"), schema, ["title"], ["line_no"], max_pending=0)
+        self._pages = KeyedTable(spark, child(folder, "pages"), schema, ["title"], ["line_no"], max_layers=1)
         self._terms = terms
 
     def merge(self, articles: DataFrame) -> None:

@@ -9,7 +9,6 @@ from tallyloom.operators import posts
 from tallyloom.sources.feeds import read_feeds
 from tallyloom.sources.tables import read_table
 from tallyloom.storage.files import child
-from tallyloom.storage.scratch import checkpointed
 from tallyloom.storage.tables import KeyedTable, write_table
 from tallyloom.vocabulary import ANDROID_KEYWORDS, IOS_KEYWORDS
 
@@ -44,9 +43,10 @@ def merge_feeds(spark: SparkSession, source: str, output: str, initial_posts: st
     store = post_store(spark, output)
     if initial_posts and store.is_new():
         store.upsert(posts.post_set(read_table(spark, initial_posts, "posts")))
-    was_stored = store.read().select("post_text", F.lit("replaced").alias("outcome"))
-    incoming = checkpointed(posts.unite_feeds(read_feeds(spark, source).quarantine_in(output)))
-    store.upsert(incoming)
+    version = store.upsert(posts.unite_feeds(read_feeds(spark, source).quarantine_in(output)))
 
-    touched = incoming.select("post_text").join(was_stored, "post_text", "left").fillna({"outcome": "inserted"})
-    return store.read().join(touched, "post_text", "left").fillna({"outcome": "kept"})
+    earlier = store.read(before=version).select("post_text", F.struct("account", "retweets").alias("old"))
+    incoming = store.upserted(version).select("post_text", F.struct("account", "retweets").alias("new"))
+    outcome = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "kept").otherwise("replaced")
+    merged = earlier.join(incoming, "post_text", "full").withColumn("post", F.coalesce("new", "old"))
+    return merged.select("post_text", "post.*", outcome.alias("outcome"))

@@ -30,10 +30,10 @@ def anagram_groups(words: DataFrame, order: Sequence[str] = ()) -> DataFrame:
 
 
 def anagram_join(probes: DataFrame, probe: str, words: DataFrame) -> DataFrame:
-    """Each probe row with every row of ``words`` that has the same letters, its own spelling included."""
+    """Each of the distinct ``probes`` with every row of ``words`` that has the same letters, its own included."""
     signed_probes = computed_once(probes, _letters=signature(F.col(probe)))
     signed_words = computed_once(words, _letters=signature(F.col("word")))
-    return lookup_join(signed_probes, signed_words, ["_letters"]).drop("_letters")
+    return lookup_join(signed_words, signed_probes, ["_letters"]).select(*probes.columns, *words.columns)
 
 
 def spellable_words(phrases: DataFrame, phrase: str, words: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ class _Exits:
             self._salting = Salting(edges, ["node_id"])
             keys = self._salting.keys
             self._cached.append(self._salting.scatter(edges).repartition(*keys).sortWithinPartitions(keys).persist())
-        return self._cached[1].join(self._salting.replicate(nodes), self._salting.keys, "left_semi")
+        return self._cached[1].join(self._salting.replicate(nodes).hint("merge"), self._salting.keys, "left_semi")
 
     def close(self) -> None:
         for edges in reversed(self._cached):

@@ -91,7 +91,7 @@ def fit_on_sample(
     row_id: str,
     dimensions: int,
     k: int,
-    rows_per_centre: int = 256,
+    rows_per_centre: int = 128,
     restarts: int = 3,
     seed: int = sampling.DEFAULT_SEED,
 ) -> np.ndarray:
@@ -177,11 +177,11 @@ def _collect(bounded: DataFrame, weight: str, dimensions: int) -> tuple[np.ndarr
 def _importance_sample(
     points: DataFrame, row_id: str, dimensions: int, size: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray] | None:
-    """At most ``size`` points and their weights, or None for an empty table.
+    """Between about ``size`` and twice that many points with their weights, or None for an empty table.
 
     Points far from the mean are favoured and weighted down to match, so that a few strays, which can dominate
-    the error, are not missed (lightweight coresets: Bachem, Lucic and Krause, 2018). The draw is a priority
-    sample (Duffield, Lund and Thorup, 2007).
+    the error, are not missed (lightweight coresets: Bachem, Lucic and Krause, 2018). The importances
+    average 2, which bounds the sample whatever the size of the table.
     """
     axes = [F.col("features")[axis] for axis in range(dimensions)]
     n_points, mean, variances = points.agg(
@@ -192,11 +192,6 @@ def _importance_sample(
     # The last digits of a distributed sum vary with the partitioning; dropping them keeps the draw repeatable.
     *mean, variance = (float(f"{value:.6g}") for value in (*mean, sum(variances)))
     importance = 1 + squared_distance(F.col("features"), F.lit(mean)) / (variance or 1.0)
-    ranked = points.select(row_id, "features", importance.alias("importance"))
-    ranked = ranked.withColumn("rank", seeded_fraction(seed, row_id) / F.col("importance"))
-    drawn = ranked.orderBy("rank", row_id).limit(size + 1).toArrow()
-    vectors = to_matrix(drawn["features"], dimensions)[:size]
-    if n_points <= size:
-        return vectors, np.ones(n_points)
-    chances = np.minimum(1.0, drawn["importance"].to_numpy()[:size] * drawn["rank"][size].as_py())
-    return vectors, 1 / chances
+    odds = points.select(row_id, "features", F.least(importance * size / n_points, F.lit(1.0)).alias("chance"))
+    drawn = odds.where(seeded_fraction(seed, row_id) < F.col("chance")).toArrow().sort_by(row_id)
+    return to_matrix(drawn["features"], dimensions), 1 / drawn["chance"].to_numpy()

@@ -1,6 +1,6 @@
 """Row numbers and running aggregates over sequences that may be too long for one task.
 
-A plain window puts a whole sequence into one task. Here a long sequence is range-partitioned into segments,
+A plain window puts a whole sequence into one task. Here a long sequence is cut into consecutive segments,
 each segment is handled alone, and one summary row per segment carries the result across the cuts.
 """
 
@@ -10,13 +10,23 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from tallyloom.frames import union_all
 from tallyloom.operators.skew import split_by_heat
-from tallyloom.settings import HOT_KEY_ROWS
-from tallyloom.storage.scratch import checkpointed, checkpointed_with
+from tallyloom.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from tallyloom.storage.scratch import checkpointed
 
 _SEGMENT = "_segment"
 
+# The smallest hot key is worth this many segments. Their starts come from a sample of bounded size.
+_SEGMENTS_PER_HOT_KEY = 10
+_SAMPLES_PER_SEGMENT = 200
+_MAX_SAMPLES = 1_000_000
+
+# Spark's JSON would otherwise cut timestamps to milliseconds.
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 # monotonically_increasing_id keeps the partition above this many bits and the row's place in it below.
 _PLACE_BITS = 33
 
@@ -62,30 +72,22 @@ def scan_in_order(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    scans: Mapping[str, Scan],
+    *stages: Mapping[str, Scan],
     drop_copies: bool = False,
     longest: int | None = None,
 ) -> DataFrame:
     """Add one column per scan, along each key's rows in ascending ``order``. No keys make one sequence.
 
-    A scan may use the columns of those before it. With ``drop_copies``, rows that agree in keys and order
-    count once; otherwise ``order`` must have no ties. ``df`` is read more than once, so checkpoint it first
-    if it is costly. A known bound on the ``longest`` sequence can save the search for hot keys.
+    The scans of a stage may use the columns of earlier stages. Rows may tie in ``order`` only if they are
+    copies, and then ``drop_copies`` must be set. ``df`` is read more than once, so checkpoint it first if it is
+    costly. A known bound on the ``longest`` sequence can save the search for hot keys.
     """
     if longest is not None and longest < HOT_KEY_ROWS.of(df.sparkSession):
         short, long = df, None
     else:
         short, long = split_by_heat(df, keys) if keys else (None, df)
-    identity = [*keys, *order]
-    if short is not None:
-        if drop_copies:
-            short = short.repartition(*keys).dropDuplicates(identity)
-        for name, scan in scans.items():
-            short = short.withColumn(name, scan.merge(scan.over(scan.value, keys, order), F.lit(None)))
-    if long is None:
-        return short
-    long = _scan_segments(long.dropDuplicates(identity) if drop_copies else long, keys, order, scans)
-    return long if short is None else short.unionByName(long)
+    routes = ((short, _scan_whole), (long, _scan_segments))
+    return union_all(scan(rows, keys, order, stages, drop_copies) for rows, scan in routes if rows is not None)
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
@@ -112,27 +114,82 @@ def consecutive_batches(df: DataFrame, order: str, batches: int) -> list[DataFra
     return [df.where(start & end) for start, end in zip(after_start, up_to_end)]
 
 
+def _scan_whole(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stages: Sequence[Mapping[str, Scan]], drop_copies: bool
+) -> DataFrame:
+    if drop_copies:
+        rows = _without_copies(rows, keys, order)
+    for stage in stages:
+        windows = {name: scan.merge(scan.over(scan.value, keys, order), F.lit(None)) for name, scan in stage.items()}
+        rows = rows.withColumns(windows)
+    return rows
+
+
 def _scan_segments(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], stages: Sequence[Mapping[str, Scan]], drop_copies: bool
 ) -> DataFrame:
-    # Range bounds are sampled anew on every evaluation, so the segments are fixed by a checkpoint.
-    segmented = df.repartitionByRange(*keys, *order).withColumn(_SEGMENT, F.spark_partition_id())
-    stored, last_segment = checkpointed_with(segmented, F.max(_SEGMENT))
-    rows = stored.repartitionById((last_segment or 0) + 1, _SEGMENT)
+    starts = _segment_starts(df.select(*keys, *order))
+    # Equal starts reveal a row with enough copies to fill a segment. Those are merged before they meet in a task.
+    if drop_copies and len(set(starts)) < len(starts):
+        return _scan_segments(checkpointed(df.distinct()), keys, order, stages, drop_copies=False)
+
+    unshuffled = _with_segment(df, [*keys, *order], starts)
+    rows = unshuffled.repartitionById(len(starts) + 1, _SEGMENT)
     stretch = [_SEGMENT, *keys]
-    same_stretch = [F.col(column).eqNullSafe(F.col("_stretch")[column]) for column in stretch]
-    for name, scan in scans.items():
-        # One row per segment, plus one per hot key that starts inside a segment.
-        summaries = rows.groupBy(*stretch).agg(scan.aggregate(scan.value).alias("_summary"))
-        carries = summaries.select(
-            F.struct(*stretch).alias("_stretch"), scan.over(F.col("_summary"), keys, [_SEGMENT]).alias("_carry")
-        )
+    if drop_copies:
+        rows = _without_copies(rows, stretch, order)
+    for stage_no, stage in enumerate(stages):
+        carries = _carries(rows if stage_no or drop_copies else unshuffled, keys, stage)
         # The carry of a whole-sequence scan covers the row's own segment too.
-        own_part = F.lit(None) if scan.whole else scan.over(scan.value, stretch, order)
+        own = {name: F.lit(None) if s.whole else s.over(s.value, stretch, order) for name, s in stage.items()}
         rows = (
-            rows.withColumn(name, own_part)
-            .join(F.broadcast(carries), same_stretch, "left")
-            .withColumn(name, scan.merge(F.col("_carry"), F.col(name)))
-            .drop("_stretch", "_carry")
+            rows.withColumns(own)
+            .join(F.broadcast(carries), [F.col(name).eqNullSafe(F.col("_carry")[name]) for name in stretch], "left")
+            .withColumns({name: scan.merge(F.col("_carry")[name], F.col(name)) for name, scan in stage.items()})
+            .drop("_carry")
         )
     return rows.drop(_SEGMENT)
+
+
+def _carries(rows: DataFrame, keys: Sequence[str], stage: Mapping[str, Scan]) -> DataFrame:
+    """What the other segments contribute to each scan: a row per segment, plus at most one per hot key."""
+    summaries = rows.groupBy(_SEGMENT, *keys).agg(*(s.aggregate(s.value).alias(name) for name, s in stage.items()))
+    carried = (scan.over(F.col(name), keys, [_SEGMENT]).alias(name) for name, scan in stage.items())
+    return summaries.select(F.struct(_SEGMENT, *keys, *carried).alias("_carry"))
+
+
+def _segment_starts(places: DataFrame) -> list[str]:
+    """Where each segment but the first starts, as JSON. Segments are about equal, at most one per partition.
+
+    ``repartitionByRange`` would draw new bounds for every branch of a plan. With fixed ones, a row's segment
+    depends on the row alone, on a retry too.
+    """
+    spark, n_rows = places.sparkSession, places.count()
+    worthwhile = 1 + n_rows * _SEGMENTS_PER_HOT_KEY // max(1, HOT_KEY_ROWS.of(spark))
+    n_segments = min(SHUFFLE_PARTITIONS.of(spark), worthwhile)
+    n_sampled = min(n_segments * _SAMPLES_PER_SEGMENT, _MAX_SAMPLES)
+    sample = places.sample(n_sampled / max(n_rows, n_sampled), seed=0)
+    ordered = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("places"))
+    picks = F.transform(
+        F.sequence(F.lit(1), F.lit(n_segments)),
+        lambda segment: F.to_json(F.get("places", (segment / n_segments * F.size("places")).cast("int")), _EXACT_JSON),
+    )
+    return ordered.select(F.array_compact(picks)).first()[0]
+
+
+def _with_segment(df: DataFrame, columns: Sequence[str], starts: list[str]) -> DataFrame:
+    """Add the row's segment: the number of starts that do not lie after it, found by binary search."""
+    listed = F.from_json(F.lit(f"[{','.join(starts)}]"), ArrayType(df.select(*columns).schema), _EXACT_JSON)
+    df, segment = df.withColumn(_SEGMENT, F.lit(0)), F.col(_SEGMENT)
+    for bit in reversed(range(max(1, len(starts).bit_length()))):
+        further = segment + 2**bit
+        is_reached = F.get(listed, further - 1) <= F.struct(*columns)
+        df = df.withColumn(_SEGMENT, F.when(is_reached, further).otherwise(segment))
+    return df
+
+
+def _without_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Copies lie side by side in the sort that the scans need anyway, so dropping them takes no shuffle."""
+    row = F.struct(*rows.columns)
+    is_copy = row.eqNullSafe(F.lag(row).over(Window.partitionBy(*keys).orderBy(*order)))
+    return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")

@@ -85,7 +85,8 @@ def apply_palettes(pixels: DataFrame, palettes: DataFrame) -> DataFrame:
     per_picture = palettes.groupBy("image_id", "rounds").agg(F.flatten(in_order["colour"]).alias("entries"))
     tiling = Tiling()
     tiled = tiling.to_tiles(pixels)
-    per_tile = tiled.select(*TILE_KEY).join(per_picture, "image_id")
+    # Spark underestimates decoded pixels and packed tiles so much that it might broadcast them.
+    per_tile = tiled.select(*TILE_KEY).join(per_picture.hint("merge"), "image_id").hint("merge")
     painted = tiled.join(per_tile, list(TILE_KEY)).withColumn("pixels", paint("pixels", "entries"))
     return tiling.to_pixels(painted.drop("entries"))
 

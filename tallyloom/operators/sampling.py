@@ -79,7 +79,8 @@ def strided(df: DataFrame, row_id: str, k: int) -> DataFrame:
         nearby = df.where(id_range.isin(ranges[is_kept].tolist()))
         n_rows, span = sizes[is_kept].sum(), int(spans[is_kept].max())
     drawn = nearby.toArrow().sort_by(row_id).take(positions)
-    return df.sparkSession.createDataFrame(drawn.append_column("draw_no", [np.arange(len(drawn), dtype=np.int32)]))
+    numbered = drawn.append_column("draw_no", [np.arange(len(drawn), dtype=np.int32)])
+    return df.sparkSession.createDataFrame(numbered, df.withColumn("draw_no", F.lit(0)).schema)
 
 
 def strided_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:

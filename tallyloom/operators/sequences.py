@@ -9,30 +9,30 @@ from tallyloom.frames import computed_once
 from tallyloom.functions.numeric import is_finite
 from tallyloom.functions.text import bracket_profile
 from tallyloom.operators.ordering import max_before, position, scan_in_order, sum_before
-from tallyloom.storage.scratch import checkpointed
+from tallyloom.storage.scratch import checkpointed, checkpointed_and_counted
 
 
 def line_of_sight(df: DataFrame, keys: Sequence[str], order: Sequence[str], height: str) -> DataFrame:
     """Add ``pos``, the distance from the first row, and ``max_ratio``, the steepest height / distance so far.
 
     The observer stands at the first row with a ratio of 0. Rows without a finite height are left out, and
-    rows that agree in keys and order count once.
+    repeated rows count once.
     """
     ratio = F.when(F.col("pos") > 0, F.col(height) / F.col("pos")).otherwise(0.0)
-    scans = {"pos": position(), "max_ratio": max_before(ratio)}
-    scanned = scan_in_order(df.where(is_finite(F.col(height))), keys, order, scans, drop_copies=True)
+    stages = [{"pos": position()}, {"max_ratio": max_before(ratio)}]
+    scanned = scan_in_order(df.where(is_finite(F.col(height))), keys, order, *stages, drop_copies=True)
     return scanned.withColumn("max_ratio", F.greatest("max_ratio", ratio))
 
 
 def event_balance(df: DataFrame, keys: Sequence[str], order: Sequence[str], step: Column) -> DataFrame:
     """Per key, whether events nest: ``final_depth``, ``min_depth`` and ``balanced``.
 
-    ``step`` is 1 for an event that opens, -1 for one that closes, and 0 otherwise. Rows that agree in keys
-    and order count once.
+    ``step`` is 1 for an event that opens, -1 for one that closes, and 0 otherwise. Repeated rows count once.
     """
     # Neutral events only prove that their key exists. Without their order they collapse into one row per key.
     steps = df.select(*keys, *(F.when(step != 0, F.col(name)).alias(name) for name in order), step.alias("_step"))
-    scanned = scan_in_order(steps, keys, order, {"_depth": sum_before(F.col("_step"))}, drop_copies=True)
+    steps, n_steps = checkpointed_and_counted(steps.distinct())
+    scanned = scan_in_order(steps, keys, order, {"_depth": sum_before(F.col("_step"))}, longest=n_steps)
     depths = scanned.groupBy(*keys).agg(
         F.zeroifnull(F.sum("_step")).alias("final_depth"),
         F.least(F.min(F.col("_depth") + F.col("_step")), F.lit(0)).alias("min_depth"),

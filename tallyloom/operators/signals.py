@@ -27,3 +27,14 @@ def latest_inputs(updates: DataFrame, inputs: Sequence[str] = COEFFICIENTS) -> D
 def discriminant() -> Column:
     """The discriminant of the quadratic whose coefficients are the columns ``a``, ``b`` and ``c``."""
     return F.col("b") * F.col("b") - 4 * F.col("a") * F.col("c")
+
+
+def quadratic_roots() -> Column:
+    """The distinct real roots of that quadratic in ascending order; null if a coefficient is, or ``a`` is 0."""
+    roots = [(sign * F.sqrt(discriminant()) - F.col("b")) / (2 * F.col("a")) for sign in (-1, 1)]
+    by_discriminant = (
+        F.when(discriminant() > 0, F.sort_array(F.array(*roots)))
+        .when(discriminant() == 0, F.array(roots[1]))
+        .when(discriminant() < 0, F.array())
+    )
+    return F.when(F.col("a") != 0, by_discriminant)

@@ -56,6 +56,14 @@ def fits_broadcast(spark: SparkSession, size_bytes: int | None) -> bool:
     return size_bytes is not None and size_bytes <= BROADCAST_BYTES.of(spark)
 
 
+def broadcast_if_small(df: DataFrame, size_bytes: int) -> DataFrame:
+    """Mark a table of measured size for a broadcast join, or else for a sort-merge join.
+
+    Spark's own estimate is no guide for rows that were exploded or decoded from a small input.
+    """
+    return F.broadcast(df) if fits_broadcast(df.sparkSession, size_bytes) else df.hint("merge")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", lookup_bytes: int | None = None
 ) -> DataFrame:
@@ -83,7 +91,7 @@ class Salting:
         self.keys = [*keys] if self._hot is None else [*keys, "_salt"]
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        return self.scatter(rows).join(self.replicate(lookup), self.keys, how).drop("_salt")
+        return self.scatter(rows).join(self.replicate(lookup).hint("merge"), self.keys, how).drop("_salt")
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         return self._salted(rows, F.pmod(F.xxhash64(*rows.columns), "_slices").cast("int"))

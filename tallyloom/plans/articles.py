@@ -9,7 +9,7 @@ from tallyloom.operators.ordering import consecutive_batches
 from tallyloom.plans.views import articles
 from tallyloom.sources.articles import parse_articles
 from tallyloom.sources.tables import load, table_path
-from tallyloom.storage.scratch import new_folder
+from tallyloom.storage.scratch import checkpointed, new_folder
 from tallyloom.vocabulary import LANGUAGES
 
 # Common words of four natural languages, and one term that prose is unlikely to have.
@@ -44,7 +44,7 @@ def rank_terms_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored index from each language to the articles that mention it."""
     entries = terms.inverted_index(articles(spark, data_dir), "article_text", LANGUAGES)
-    return write_index(entries, new_folder(spark, "index"))
+    return write_index(checkpointed(entries), new_folder(spark, "index"))
 
 
 def rank_terms_from_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from tallyloom.plans import (
     spatial,
     streams,
 )
+from tallyloom.storage.tables import write_table
 
 _TOPICS = (
     inputs,
@@ -46,3 +47,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, member in vars(topic).items()
         if inspect.isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
     }
+
+
+def run_query(spark: SparkSession, source: str, output: str, query: str) -> DataFrame:
+    """Run a named query on a data folder and store its result as a table of the same name."""
+    return write_table(named_queries()[query](spark, source), output, query)

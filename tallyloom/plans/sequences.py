@@ -1,9 +1,9 @@
-"""Running maxima and nesting checks along ordered data."""
+"""Running maxima, latest values and nesting checks along ordered data."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators import sequences
+from tallyloom.operators import sequences, signals
 from tallyloom.plans.views import articles
 from tallyloom.sources.tables import load
 
@@ -28,6 +28,12 @@ def sequence_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.event_balance(load(spark, data_dir, "signal_updates"), ["series_id"], EVENT_ORDER, step)
 
 
+def latest_quadratic_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real roots of the quadratic that each series' latest coefficients define."""
+    coefficients = signals.latest_inputs(load(spark, data_dir, "signal_updates"))
+    return coefficients.select("series_id", signals.quadratic_roots().alias("roots"))
+
+
 def text_bracket_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each article's parentheses are balanced."""
     return sequences.bracket_balance(articles(spark, data_dir), "article_text").drop("title", "article_text")

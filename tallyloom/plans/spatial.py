@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.operators import spatial
 from tallyloom.sources.tables import load
 from tallyloom.storage.scratch import new_folder
-from tallyloom.storage.tables import write_table
+from tallyloom.storage.tables import write_partitioned
 
 
 def bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,8 +16,9 @@ def bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's sector in an 8 by 8 grid, from a table stored with one partition per sector."""
     sector = ["cell_x", "cell_y"]
-    binned = spatial.grid_bin(load(spark, data_dir, "points")).hint("rebalance", *sector)
-    return write_table(binned, new_folder(spark, "sectors"), "points", partition_by=sector).select("point_id", *sector)
+    binned = spatial.grid_bin(load(spark, data_dir, "points"))
+    stored = write_partitioned(binned, new_folder(spark, "sectors"), "points", sector, "point_id")
+    return stored.select("point_id", *sector)
 
 
 def quadtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

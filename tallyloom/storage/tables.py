@@ -2,13 +2,13 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.frames import small_table, union_all
+from tallyloom.frames import small_table
 from tallyloom.storage.files import child, exists, names_in
 
 VERSION = "version"
@@ -28,6 +28,15 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[st
     return stored.select(df.columns) if partition_by else stored
 
 
+def write_partitioned(df: DataFrame, folder: str, name: str, partition_by: Sequence[str], row_id: str) -> DataFrame:
+    """``write_table`` with a subfolder per partition, each sorted by ``row_id``.
+
+    The sort gathers a small partition into one file and spreads a large one over many tasks. It reads ``df``
+    twice, so checkpoint that first if it is costly.
+    """
+    return write_table(df.orderBy(*partition_by, row_id), folder, name, partition_by)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """Numbered versions in ``version=N`` folders, for one writer at a time.
@@ -70,72 +79,60 @@ class VersionedTable:
         return child(self.path, f"{VERSION}={version}", *names)
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key that takes upserts.
 
-    An upsert stores only its own rows, and readers lay these over the last snapshot. Once ``max_pending``
-    upserts have piled up, the next one writes a new snapshot. Among rows of one key the greatest
-    ``newest_by`` wins, which by default is the one upserted last.
+    An upsert stores only its own rows, and readers lay these over the last snapshot. Once there are more than
+    ``max_layers`` of them, a new snapshot is written. Among rows of one key the greatest ``newest_by`` wins,
+    which by default is the one upserted last.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    keys: Sequence[str]
-    newest_by: Sequence[str] = (VERSION,)
-    max_pending: int = 16
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        newest_by: Sequence[str] = (VERSION,),
+        max_layers: int = 16,
+    ):
+        self._snapshots = VersionedTable(spark, child(path, "snapshots"), schema)
+        self._upserts = VersionedTable(spark, child(path, "upserts"), schema)
+        self._keys, self._newest_by, self._max_layers = keys, newest_by, max_layers
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> int:
         """Merge ``rows``, which have one row per key, as the given or next version, and return its number."""
-        snapshot, pending = self._live_versions(before=version)
+        snapshot, upserts = self._layers(before=version)
         if version is None:
-            version = max(snapshot + pending, default=-1) + 1
-        if not snapshot:
-            self._snapshots.write(rows, version)
-        elif len(pending) < self.max_pending:
-            self._upserts.write(rows, version)
-        else:
-            incoming = rows.select(*self._columns, F.lit(version).alias(VERSION))
-            self._snapshots.write(self._newest(self.history(version).unionByName(incoming)), version)
+            version = max(snapshot + upserts, default=-1) + 1
+        self._upserts.write(rows, version)
+        if len(snapshot + upserts) >= self._max_layers:
+            self._snapshots.write(self._merged(snapshot, [version, *upserts]), version)
         return version
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a version was merged."""
-        snapshot, pending = self._live_versions(before)
-        rows = self._rows(snapshot, pending)
-        return self._newest(rows) if pending else rows.drop(VERSION)
+        return self._merged(*self._layers(before))
 
-    def history(self, before: int | None = None) -> DataFrame:
-        """The last snapshot and every upsert since, with a ``version`` column; keys may repeat."""
-        return self._rows(*self._live_versions(before))
+    def upserted(self, version: int) -> DataFrame:
+        """The rows that one version brought."""
+        return self._upserts.read([version]).drop(VERSION)
 
     def is_new(self) -> bool:
         """Whether nothing has been stored yet."""
-        return next(self._snapshots.versions(), None) is None
-
-    @property
-    def _snapshots(self) -> VersionedTable:
-        return VersionedTable(self.spark, child(self.path, "snapshots"), self.schema)
-
-    @property
-    def _upserts(self) -> VersionedTable:
-        return VersionedTable(self.spark, child(self.path, "upserts"), self.schema)
-
-    @property
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
-    def _live_versions(self, before: int | None) -> tuple[list[int], list[int]]:
-        base = next(self._snapshots.versions(before), None)
-        if base is None:
-            return [], []
-        return [base], list(takewhile(lambda version: version > base, self._upserts.versions(before)))
-
-    def _rows(self, snapshot: list[int], pending: list[int]) -> DataFrame:
-        return union_all([self._snapshots.read(snapshot), *([self._upserts.read(pending)] if pending else [])])
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in self._columns if name not in self.keys))
-        winners = rows.groupBy(*self.keys).agg(F.max_by(values, F.struct(*self.newest_by)).alias("_row"))
-        return winners.select(*self.keys, "_row.*").select(self._columns)
+        return not any(self._layers(before=None))
+
+    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The version of the last snapshot, if there is one, and those of the upserts since."""
+        snapshot = list(islice(self._snapshots.versions(before), 1))
+        covered = max(snapshot, default=-1)
+        return snapshot, list(takewhile(lambda version: version > covered, self._upserts.versions(before)))
+
+    def _merged(self, snapshot: list[int], upserts: list[int]) -> DataFrame:
+        rows = self._snapshots.read(snapshot).unionByName(self._upserts.read(upserts))
+        columns = [name for name in rows.columns if name != VERSION]
+        if len(snapshot + upserts) > 1:
+            values = F.struct(*(name for name in columns if name not in self._keys))
+            newest = rows.groupBy(*self._keys).agg(F.max_by(values, F.struct(*self._newest_by)).alias("_row"))
+            rows = newest.select(*self._keys, "_row.*")
+        return rows.select(columns)

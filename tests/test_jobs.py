@@ -261,3 +261,10 @@ def test_the_command_line_runs_a_job_and_reports_failures_briefly(spark, source,
 def test_command_line_options_reach_the_job():
     options = cli.build_parser().parse_args(["reduce-palettes", "in", "out", "--stop", "snr=40"])
     assert (options.job, options.stop, options.colours) == (reduce_palettes, StopRule(snr=40), 32)
+
+
+def test_a_stream_run_from_the_command_line_equals_the_named_query(spark, awkward, source, output, stored):
+    inbox = source({"first.parquet": Path(table_path(awkward.folder, "postings")).read_bytes()})
+    cli.main(["catch-up", inbox, output, "--stream", "best-answer-scores", "--show", "0"])
+    cli.main(["run-query", awkward.folder, output, "--query", "best_child_score", "--show", "0"])
+    assert stored("scores/upserts/version=0") == stored("best_child_score") != []

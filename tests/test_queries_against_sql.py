@@ -91,6 +91,7 @@ QUERIES_AND_SQL = {
     sequences.running_max_ratio: sequences_sql.LINE_OF_SIGHT,
     sequences.global_running_max_ratio: sequences_sql.GLOBAL_LINE_OF_SIGHT,
     sequences.sequence_balance: sequences_sql.EVENT_BALANCE,
+    sequences.latest_quadratic_roots: sequences_sql.QUADRATIC_ROOTS,
     sequences.text_bracket_balance: sequences_sql.ARTICLE_BRACKET_BALANCE,
     sequences.global_sequence_balance: sequences_sql.DUMP_BRACKET_BALANCE,
     clustering.sample_strided: clustering_sql.EVENLY_SPACED_POINTS,

@@ -62,12 +62,10 @@ def test_a_lookup_is_broadcast_only_if_its_size_is_known_and_small(as_if_huge, t
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_scans_equal_plain_windows(either_strategy, skewed, keys):
     value, weighted = F.col("value"), F.col("value") * F.col("pos")
-    scans = {
-        "pos": ordering.position(),
-        "before": ordering.sum_before(value),
-        "total": ordering.sum_of_all(value),
-        "peak": ordering.max_before(weighted),
-    }
+    stages = [
+        {"pos": ordering.position(), "before": ordering.sum_before(value), "total": ordering.sum_of_all(value)},
+        {"peak": ordering.max_before(weighted)},
+    ]
     earlier = Window.partitionBy(*keys).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = (
         skewed.withColumn("pos", F.count("*").over(earlier))
@@ -75,7 +73,11 @@ def test_scans_equal_plain_windows(either_strategy, skewed, keys):
         .withColumn("total", F.sum(value).over(Window.partitionBy(*keys)))
         .withColumn("peak", F.max(weighted).over(earlier))
     )
-    assert_rows(ordering.scan_in_order(skewed.union(skewed), keys, ["id"], scans, drop_copies=True), rows(expected))
+    assert_rows(ordering.scan_in_order(skewed, keys, ["id"], *stages), rows(expected))
+    first_row_often = skewed.where("id = 0").withColumn("copy", F.explode(F.expr("sequence(1, 4000)"))).drop("copy")
+    for copies in (skewed, first_row_often):
+        scanned = ordering.scan_in_order(skewed.union(copies), keys, ["id"], *stages, drop_copies=True)
+        assert_rows(scanned, rows(expected))
 
 
 def test_row_numbers_have_no_gaps_across_partitions(either_strategy, skewed):

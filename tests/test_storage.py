@@ -36,9 +36,9 @@ def test_rewriting_a_table_drops_old_partitions_and_nothing_else(table, tmp_path
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
-@pytest.mark.parametrize("max_pending", [0, 2, 16])
-def test_the_last_upsert_of_a_key_wins_across_snapshots(spark, table, tmp_path, max_pending):
-    store, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_pending=max_pending), {}
+@pytest.mark.parametrize("max_layers", [1, 2, 16])
+def test_the_last_upsert_of_a_key_wins_across_snapshots(spark, table, tmp_path, max_layers):
+    store, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_layers=max_layers), {}
     assert store.is_new() and rows(store.read()) == []
     for changes in [{"a": 1, "b": 1}, {"a": 2}, {}, {"c": 4, "b": None}, {"a": 0}]:
         previous, expected = expected, expected | changes
@@ -47,9 +47,9 @@ def test_the_last_upsert_of_a_key_wins_across_snapshots(spark, table, tmp_path,
     assert dict(rows(store.read(before=version))) == previous
 
 
-@pytest.mark.parametrize("max_pending", [0, 16])
-def test_a_stopped_upsert_is_invisible_and_can_be_repeated(spark, table, tmp_path, max_pending):
-    store = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_pending=max_pending)
+@pytest.mark.parametrize("max_layers", [1, 16])
+def test_a_stopped_upsert_is_invisible_and_can_be_repeated(spark, table, tmp_path, max_layers):
+    store = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_layers=max_layers)
     store.upsert(table(SCHEMA, [("a", 1)]))
     with pytest.raises(Exception, match="power cut"):
         store.upsert(table(SCHEMA, [("a", 2)]).withColumn("value", F.raise_error("power cut").cast("int")))
@@ -57,7 +57,8 @@ def test_a_stopped_upsert_is_invisible_and_can_be_repeated(spark, table, tmp_pat
 
     # A stop between moving the files into place and marking them complete.
     store.upsert(table(SCHEMA, [("a", 3), ("lost", 3)]))
-    next(tmp_path.glob("*/version=1/_SUCCESS")).unlink()
+    for marker in tmp_path.glob("*/version=1/_SUCCESS"):
+        marker.unlink()
     assert rows(store.read()) == [("a", 1)]
 
     store.upsert(table(SCHEMA, [("b", 4)]))

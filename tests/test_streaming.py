@@ -54,16 +54,15 @@ def test_a_batch_stored_but_not_committed_counts_once(spark, awkward, tmp_path,
             super().store(batch, batch_id)
             raise InterruptedError("power cut")
 
-    folders = [str(tmp_path)]
+    folder = str(tmp_path)
     if job_type is ClusterTotals:
-        write_model(spark, evenly_spaced_centres(spark, awkward.folder), str(tmp_path))
-        folders.append(str(tmp_path))
+        write_model(spark, evenly_spaced_centres(spark, awkward.folder), folder)
     first, second, third, fourth = consecutive_batches(load(spark, awkward.folder, name), order, 4)
 
-    deliver(job_type(spark, *folders), first)
+    deliver(job_type(spark, folder), first)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        deliver(StopsAfterStoring(spark, *folders), second)
-    resumed = job_type(spark, *folders)
+        deliver(StopsAfterStoring(spark, folder), second)
+    resumed = job_type(spark, folder)
     deliver(resumed, third.union(fourth))
     assert_matches_sql(resumed.result(), awkward.sql(expected))
     if job_type is LanguageRanking:
