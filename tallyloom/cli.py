@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     options = vars(build_parser().parse_args(argv))
     job, name, rows_shown = options.pop("job"), options.pop("name"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyloom").setLevel(logging.INFO)
     try:
         result = job(build_session(f"tallyloom {name}"), **options)
     except TallyloomError as error:

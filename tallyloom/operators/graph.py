@@ -3,18 +3,20 @@
 There is no depth limit. Every level is checkpointed, so plans stay short and a lost executor costs one level.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import closing
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.frames import union_all
 from tallyloom.operators.skew import Salting, fits_broadcast, lookup_join
 from tallyloom.storage.scratch import checkpointed, checkpointed_with
 
+_log = logging.getLogger(__name__)
+
 # A plan unites or joins at most this many levels before they are merged into one checkpoint.
 _LEVELS_PER_PLAN = 24
 
@@ -31,18 +33,18 @@ class _Level(NamedTuple):
 
 
 class _Exits:
-    """The edges, cached for one join per level and shuffled at most once.
+    """The edges, with their source as ``node_id``, cached for one join per level and shuffled at most once.
 
     A small level is broadcast to them. The first large one has them partitioned by source, with hubs salted,
     and from then on only the levels are shuffled.
     """
 
     def __init__(self, edges: DataFrame):
-        self._cached = [edges.where(F.col("dst").isNotNull()).withColumnRenamed("src", "node_id").persist()]
+        self._cached = [edges.persist()]
         self._salting = None
 
     def of(self, nodes: DataFrame, size_bytes: int) -> DataFrame:
-        """The edges that leave ``nodes``, with their source as ``node_id``."""
+        """The edges that leave ``nodes``."""
         edges = self._cached[0]
         if fits_broadcast(edges.sparkSession, size_bytes):
             return edges.join(F.broadcast(nodes), "node_id", "left_semi")
@@ -59,8 +61,8 @@ class _Exits:
 
 def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Every ``node_id`` that is a start or can be reached from one, with the fewest ``hops`` needed."""
-    *_, last = _search(edges.select("src", "dst"), starts, track_steps=False)
-    return last.visited
+    *_, last = _search(edges.select("src", "dst"), starts, step=F.lit(0), step_bytes=F.lit(0))
+    return last.visited.drop("step")
 
 
 def shortest_paths(edges: DataFrame, starts: DataFrame, goals: DataFrame, nearest_only: bool = False) -> DataFrame:
@@ -71,31 +73,17 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, goals: DataFrame, neares
     reached them, and routes are then traced back from the goals alone.
     """
     goals = goals.select("node_id").distinct()
+    step, step_bytes = F.struct(F.col("node_id").alias("parent"), "label"), F.octet_length("step.label")
     levels = []
-    with closing(_search(edges.select("src", "dst", "label"), starts, track_steps=True)) as search:
+    with closing(_search(edges.select("src", "dst", "label"), starts, step, step_bytes)) as search:
         for level in search:
             levels.append(level)
             if nearest_only and not _join_level(goals, level, "left_semi").isEmpty():
                 break
 
-    routes = goals.select(
-        "node_id",
-        F.col("node_id").alias("goal_id"),
-        F.array().cast("array<struct<node_id: bigint, label: string>>").alias("path"),
-    )
-    for traced, level in enumerate(reversed(levels), start=1):
-        on_level = F.col("hops").isNotNull()
-        longer = F.concat(F.array(F.struct("node_id", "step.label")), "path")
-        routes = _join_level(routes, level, "left").select(
-            F.coalesce("step.parent", "node_id").alias("node_id"),
-            "goal_id",
-            F.when(on_level, longer).otherwise(F.col("path")).alias("path"),
-        )
-        if traced % _LEVELS_PER_PLAN == 0 or not fits_broadcast(edges.sparkSession, level.size_bytes):
-            routes = checkpointed(routes)
-
     hops = F.size("path") - 1
-    return routes.where(hops >= 0).select(
+    routes = _trace_back(goals, levels).where(hops >= 0)
+    return routes.select(
         "goal_id",
         hops.alias("hops"),
         F.col("path.node_id").alias("path_nodes"),
@@ -103,32 +91,52 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, goals: DataFrame, neares
     )
 
 
+def _trace_back(goals: DataFrame, levels: list[_Level]) -> DataFrame:
+    """Each goal's ``path`` of nodes with the labels that led to them; empty if the goal is on no level."""
+    routes = goals.select(
+        "node_id",
+        F.col("node_id").alias("goal_id"),
+        F.array().cast("array<struct<node_id: bigint, label: string>>").alias("path"),
+    )
+    longer = F.concat(F.array(F.struct("node_id", "step.label")), "path")
+    path = F.when(F.col("hops").isNotNull(), longer).otherwise(F.col("path")).alias("path")
+    first_node = F.coalesce("step.parent", "node_id").alias("node_id")
+    joined_bytes = 0
+    for n_traced, level in enumerate(reversed(levels), start=1):
+        routes = _join_level(routes, level, "left").select(first_node, "goal_id", path)
+        joined_bytes += level.size_bytes
+        if n_traced % _LEVELS_PER_PLAN == 0 or not fits_broadcast(goals.sparkSession, joined_bytes):
+            routes, joined_bytes = checkpointed(routes), 0
+    return routes
+
+
 def _join_level(rows: DataFrame, level: _Level, how: str) -> DataFrame:
     return lookup_join(rows, level.nodes, ["node_id"], how, level.size_bytes)
 
 
-def _search(edges: DataFrame, starts: DataFrame, track_steps: bool) -> Iterator[_Level]:
-    """The levels in order, starting with the starts. With ``track_steps`` nodes have the ``step`` that led there."""
-    no_step = [F.lit(None).cast("struct<parent: bigint, label: string>").alias("step")] if track_steps else []
-    step = [F.struct(F.col("node_id").alias("parent"), "label").alias("step")] if track_steps else []
-    first_step = [F.min("step").alias("step")] if track_steps else []
-    label_bytes = F.zeroifnull(F.octet_length("step.label")) if track_steps else F.lit(0)
-    level_bytes = F.zeroifnull(F.sum(_NODE_BYTES + label_bytes))
+def _search(edges: DataFrame, starts: DataFrame, step: Column, step_bytes: Column) -> Iterator[_Level]:
+    """The levels in order, beginning with the starts.
+
+    ``step`` is what a node should remember of the edge that reached it; of several, it keeps the smallest.
+    """
+    edges = edges.where(F.col("dst").isNotNull()).withColumnRenamed("src", "node_id")
+    no_step = F.lit(None).cast(edges.select(step).schema[0].dataType)
+    level_bytes = F.zeroifnull(F.sum(_NODE_BYTES + F.zeroifnull(step_bytes)))
 
-    first = starts.select("node_id").dropna().distinct().select("node_id", F.lit(0).alias("hops"), *no_step)
+    first = starts.select("node_id").dropna().distinct().withColumns({"hops": F.lit(0), "step": no_step})
     nodes, size_bytes = checkpointed_with(first, level_bytes)
-    visited = [nodes.select("node_id", "hops")]
+    visited = nodes
     with closing(_Exits(edges)) as exits:
         for hops in count(1):
-            yield _Level(nodes, size_bytes, union_all(visited))
-            taken = exits.of(nodes.select("node_id"), size_bytes)
-            reached = taken.select(F.col("dst").alias("node_id"), F.lit(hops).alias("hops"), *step)
+            yield _Level(nodes, size_bytes, visited)
+            reached = exits.of(nodes.select("node_id"), size_bytes).select("dst", F.lit(hops), step)
             # One aggregate both merges the many edges into a hub and tells new nodes from visited ones.
-            merged = reached.unionByName(union_all(visited), allowMissingColumns=True).groupBy("node_id")
-            fresh = merged.agg(F.min("hops").alias("hops"), *first_step).where(F.col("hops") == hops)
-            nodes, size_bytes = checkpointed_with(fresh, level_bytes)
+            merged = visited.union(reached).groupBy("node_id")
+            earliest = merged.agg(F.min("hops").alias("hops"), F.min("step").alias("step"))
+            nodes, size_bytes = checkpointed_with(earliest.where(F.col("hops") == hops), level_bytes)
             if not size_bytes:
                 return
-            visited.append(nodes.select("node_id", "hops"))
-            if len(visited) >= _LEVELS_PER_PLAN:
-                visited = [checkpointed(union_all(visited).hint("rebalance", "node_id"))]
+            _log.info("level %d of the search holds about %d bytes", hops, size_bytes)
+            visited = visited.union(nodes.withColumn("step", no_step))
+            if hops % _LEVELS_PER_PLAN == 0:
+                visited = checkpointed(visited.hint("rebalance", "node_id"))

@@ -15,7 +15,7 @@ from tallyloom.frames import union_all
 from tallyloom.functions import colors
 from tallyloom.kernels import tiles
 from tallyloom.kernels.arrays import from_rows, to_matrix, to_rows
-from tallyloom.kernels.lloyd import Progress, StopRule, Totals, nearest, refine
+from tallyloom.kernels.lloyd import Progress, StopRule, Totals, refine
 from tallyloom.operators import kmeans
 from tallyloom.operators.raster import TILE_KEY, Tiling
 from tallyloom.settings import COLOURS_PER_TASK, SHUFFLE_PARTITIONS

@@ -43,7 +43,8 @@ class QuestionSpace:
         """``question_id``, ``lang_x`` and ``best_score`` of the answered questions whose tag is a language."""
         # Tags become numbers first, because Spark aggregates numbers by hashing but strings by sorting.
         placed = postings.withColumn("tag", index_in(F.col("tag"), self.languages) * self.spread)
-        return threads.best_scores(placed, first_by).where(F.col("tag").isNotNull()).withColumnRenamed("tag", "lang_x")
+        scored = threads.answered_questions(threads.thread_scores(placed, first_by))
+        return scored.where(F.col("tag").isNotNull()).withColumnRenamed("tag", "lang_x")
 
     def draw_per_language(self, vectors: DataFrame, k: int, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
         """``k`` random vectors of every language, with ``language`` and ``draw_no``."""

@@ -16,8 +16,8 @@ from tallyloom.storage.scratch import checkpointed_with
 
 DEFAULT_SEED = 42
 
-# A counting pass of ``strided`` cuts each id range into about 2^12, until the ranges hold this few rows per draw.
-_BITS_PER_PASS = 12
+# A counting pass of ``strided`` cuts each id range into at most 2^12, until the ranges hold this few rows per draw.
+_MAX_BITS_PER_PASS = 12
 _ROWS_FETCHED_PER_DRAW = 256
 
 
@@ -67,17 +67,18 @@ def strided(df: DataFrame, row_id: str, k: int) -> DataFrame:
     """
     ids = F.col(row_id).cast("bigint")
     n_rows, low, high = df.agg(F.count("*"), F.zeroifnull(F.min(ids)), F.zeroifnull(F.max(ids))).first()
-    nearby, span = df, high - low
+    nearby, span, largest = df, high - low, n_rows
     positions = np.arange(k if n_rows else 0) * (n_rows // k)
     while n_rows > k * _ROWS_FETCHED_PER_DRAW and span:
-        id_range = F.shiftright(ids, max(0, span.bit_length() - _BITS_PER_PASS))
+        bits = min(_MAX_BITS_PER_PASS, (4 * largest // _ROWS_FETCHED_PER_DRAW).bit_length())
+        id_range = F.shiftright(ids, max(0, span.bit_length() - bits))
         counted = nearby.groupBy(id_range).agg(F.count("*"), F.max(ids) - F.min(ids))
         ranges, sizes, spans = np.array(sorted(counted.collect())).T
         holding = np.searchsorted(sizes.cumsum(), positions, side="right")
         is_kept = np.isin(np.arange(len(ranges)), holding)
         positions -= np.where(is_kept, 0, sizes).cumsum()[holding]
         nearby = df.where(id_range.isin(ranges[is_kept].tolist()))
-        n_rows, span = sizes[is_kept].sum(), int(spans[is_kept].max())
+        n_rows, span, largest = sizes[is_kept].sum(), int(spans[is_kept].max()), int(sizes[is_kept].max())
     drawn = nearby.toArrow().sort_by(row_id).take(positions)
     numbered = drawn.append_column("draw_no", [np.arange(len(drawn), dtype=np.int32)])
     return df.sparkSession.createDataFrame(numbered, df.withColumn("draw_no", F.lit(0)).schema)

@@ -1,5 +1,6 @@
 """Finding the keys that would overload one task, and joining in spite of them."""
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from tallyloom.frames import small_table
 from tallyloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
+_log = logging.getLogger(__name__)
+
 # The sample is sized so that it holds about this many rows of the smallest key that can be hot.
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
@@ -39,7 +42,10 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     total = sizes.pop(None, 0)
     filled = {key_hash: size * partitions / total for key_hash, size in sizes.items()}
     hot = [(key_hash, math.ceil(fill / _SLICE_SIZE)) for key_hash, fill in filled.items() if fill > 0.5]
-    return F.broadcast(small_table(spark, hot, "_key_hash bigint, _slices int")) if hot else None
+    if not hot:
+        return None
+    _log.info("splitting %d hot values of %s", len(hot), ", ".join(keys))
+    return F.broadcast(small_table(spark, hot, "_key_hash bigint, _slices int"))
 
 
 def split_by_heat(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

@@ -45,12 +45,20 @@ def join_answers(postings: DataFrame) -> DataFrame:
     return joined.select("question_id", "answer_id", "tag", "question_score", "answer_score", "n_answers")
 
 
+def best_scores(postings: DataFrame) -> DataFrame:
+    """``question_id``, ``tag`` and ``best_score``, the highest answer score but at least 0, per answered question.
+
+    Answers are reduced before the join, so a huge thread costs one row per task.
+    """
+    best = answers(postings).groupBy("question_id").agg(_best_score(F.max("answer_score")))
+    return questions(postings, "tag").join(best, "question_id")
+
+
 def thread_scores(postings: DataFrame, first_by: str | None = None) -> DataFrame:
-    """Per thread, its question's ``tag``, its ``best_score``, and whether it ``is_answered_question``.
+    """``best_scores`` as a single aggregate, for a stream or for input that is too costly to read twice.
 
-    The best score is the highest answer score, but never below 0. If rows with one id may differ, the smallest
-    ``first_by`` gives the tag. Questions and answers meet in one aggregate instead of a join, so the input is
-    read once, a huge thread costs one row per task, and a stream works as well as a table.
+    Every thread has a row, and ``is_answered_question`` tells the complete ones. If rows with one id may differ,
+    the question with the smallest ``first_by`` gives the tag.
     """
     thread = F.when(is_question(), F.col("id")).when(is_answer(), F.col("parent_id"))
     precedence = F.when(is_question(), F.col(first_by) if first_by else 0)
@@ -60,7 +68,7 @@ def thread_scores(postings: DataFrame, first_by: str | None = None) -> DataFrame
         .groupBy(thread.alias("question_id"))
         .agg(
             F.min_by("tag", precedence).alias("tag"),
-            F.greatest(highest, F.lit(0)).alias("best_score"),
+            _best_score(highest),
             (F.bool_or(is_question()) & highest.isNotNull()).alias("is_answered_question"),
         )
     )
@@ -71,11 +79,6 @@ def answered_questions(scored_threads: DataFrame) -> DataFrame:
     return scored_threads.where("is_answered_question").drop("is_answered_question")
 
 
-def best_scores(postings: DataFrame, first_by: str | None = None) -> DataFrame:
-    """``question_id``, ``tag`` and ``best_score`` of each answered question."""
-    return answered_questions(thread_scores(postings, first_by))
-
-
 def quantify_answers(postings: DataFrame, predicate: Column) -> DataFrame:
     """Per question, ``n_answers`` and whether ``all`` or ``any`` of them meet a predicate on ``answer_score``."""
     tested = answers(postings).distinct().select("question_id", predicate.eqNullSafe(True).alias("_meets"))
@@ -89,3 +92,7 @@ def quantify_answers(postings: DataFrame, predicate: Column) -> DataFrame:
         sets.exists(meets.isNull()).alias("_has_question"),
     )
     return quantified.where("_has_question").drop("_has_question")
+
+
+def _best_score(highest: Column) -> Column:
+    return F.greatest(highest, F.lit(0)).alias("best_score")

@@ -36,9 +36,10 @@ def read_image_files(spark: SparkSession, path: str) -> DataFrame:
 def decode_images(files: DataFrame) -> Parsed[DataFrame]:
     """One row per pixel of each complete 8-bit RGB or RGBA PNG: ``image_id``, ``x``, ``y`` and its channels.
 
-    Files are decoded once, into a checkpoint of packed pixels from which the JVM makes the rows.
+    Files are decoded once, into runs of packed pixels. These are dealt out evenly and checkpointed, so that
+    many tasks share in making the rows of a huge picture.
     """
-    runs = checkpointed(_decoded_runs(files))
+    runs = checkpointed(_decoded_runs(files).hint("rebalance", "image_id", "start"))
     place = F.col("start") + F.col("offset")
     pixels = runs.select("image_id", "width", "start", F.posexplode("rgba").alias("offset", "packed")).select(
         "image_id",

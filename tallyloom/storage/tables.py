@@ -1,5 +1,6 @@
 """Parquet tables: plain ones that a rerun replaces, and versioned ones that change without ever being partial."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice, takewhile
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from tallyloom.frames import small_table
 from tallyloom.storage.files import child, exists, names_in
 
+_log = logging.getLogger(__name__)
+
 VERSION = "version"
 
 # Fixed here because a cluster's defaults could leave stale partitions behind or omit the completion marker.
@@ -24,6 +27,7 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[st
     """Store ``df`` as the table ``name`` in ``folder``, replacing an earlier one, and return the stored rows."""
     path = child(folder, name)
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
+    _log.info("wrote %s", path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(df.columns) if partition_by else stored
 

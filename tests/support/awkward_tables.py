@@ -20,7 +20,7 @@ from tests.support import png_files
 
 INT_MAX, LONG_MAX = 2**31 - 1, 2**63 - 1
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
-WORDS = ["tea", "Tea", "eat", "ate", "bar", "a", "at", "rat", "tee", "é", "é", "😀a", "￮", "ра", "a-t", "t a"]
+WORDS = ["tea", "Tea", "eat", "ate", "bar", "a", "at", "rat", "tee", "é", "e\u0301", "😀a", "\uffee", "ра", "a-t", "t a"]
 DIARY_HEADER = "case_id,teage,t010101,telfs,t180101,t180501,tesex,t050101,t181201,t500101,t120303"
 
 
@@ -66,7 +66,7 @@ def _phrase(chance: random.Random, words: list[str], most: int) -> str:
 
 
 def _article_lines(chance: random.Random) -> list[str]:
-    tokens = [*LANGUAGES[:-2], *WORDS, "Java,", "java", "Java\tPHP", "C# ", "", "(", ")", "(a)", ")(", "[("]
+    tokens = [*LANGUAGES[:-2], *WORDS, "Java,", "java", "Java\tPHP", "C#\u00a0", "", "(", ")", "(a)", ")(", "[("]
     titles = [chance.choice(["Tea Bar", _phrase(chance, WORDS, 3), _phrase(chance, WORDS, 2)]) for _ in range(240)]
     whole = article_line("😀 at", "Java </title><text> Groovy")
     odd = ["", "Java", whole, whole[:40], whole[:48], whole[:47], whole[5:], article_line("", "")]
@@ -76,10 +76,10 @@ def _article_lines(chance: random.Random) -> list[str]:
 def _postings(chance: random.Random) -> list[tuple]:
     tags = [*LANGUAGES, None, "", " Java", "java", "COBOL"]
     scores = [-3, -2, -1, 0, 0, 1, 1, 2, 5, 9, 10, 11, 40, 110, 700]
-    asked = [(i, 1, chance.choice([None, 1000, chance.randrange(1000, 2300)]), None, chance.choice(scores), tags[i % 20])
-             for i in range(200)]
-    parents = [chance.choice([1, chance.randrange(215), chance.randrange(180)]) for _ in range(1200)]
-    answers = [(1000 + i, 2, None, parent, chance.choice(scores), chance.choice(tags)) for i, parent in enumerate(parents)]
+    accepted = [chance.choice([None, 1000, chance.randrange(1000, 2300)]) for _ in range(200)]
+    asked = [(i, 1, answer_id, None, chance.choice(scores), tags[i % 20]) for i, answer_id in enumerate(accepted)]
+    parents = enumerate([chance.choice([1, chance.randrange(215), chance.randrange(180)]) for _ in range(1200)], 1000)
+    answers = [(i, 2, None, parent_id, chance.choice(scores), chance.choice(tags)) for i, parent_id in parents]
     extremes = [
         (LONG_MAX, 1, -LONG_MAX, None, -INT_MAX - 1, "COBOL"),
         (-LONG_MAX, 2, None, LONG_MAX, INT_MAX, None),
@@ -108,12 +108,13 @@ def _diary_lines(chance: random.Random) -> list[str]:
         return ",".join(map(str, [f"00{case % 90}", age, minutes[0], status, *minutes[1:3], sex, *minutes[3:]]))
 
     good = diary(1)
-    spoilt = [good + ",0", good + ",", good[:12], *(good.rpartition(",")[0] + "," + v for v in ("n/a", "1e2", ".5", "5."))]
+    not_plain = [f"{good.rpartition(',')[0]},{value}" for value in ("n/a", "1e2", ".5", "5.", "", " 1")]
+    spoilt = [good + ",0", good + ",", good[:12], *not_plain]
     return ["", good, "telfs,tesex,xteage", DIARY_HEADER, *map(diary, range(150)), *spoilt, DIARY_HEADER, good]
 
 
 def _post_texts(chance: random.Random, n: int) -> list[str]:
-    words = ["iPhones", "ANDROID", "nexus", "bios", "😀", "￮", 'say "hi"', "a\\b", "\r\n", " ", "x" * 63]
+    words = ["iPhones", "ANDROID", "nexus", "bios", "😀", "\uffee", 'say "hi"', "a\\b", "\r\n", "\u2028", "x" * 63]
     return [chance.choice(["Galaxy", _phrase(chance, words, 4), _phrase(chance, words, 2)]) for _ in range(n)]
 
 
@@ -125,17 +126,19 @@ def _posts(chance: random.Random) -> list[tuple]:
 
 
 def _payloads(chance: random.Random) -> list[str | None]:
-    counts = [51.0, 3.75, -3.75, "12", "-0.5", "100+", "1e2", 1e2, 1e-9, 1e30, INT_MAX + 0.5, INT_MAX + 1, None, True, []]
+    usable = [51.0, 3.75, -3.75, "12", "-0.5", 1e2, 1e-9, INT_MAX + 0.5]
+    counts = [*usable * 3, "100+", "1e2", 1e30, INT_MAX + 1, None, True, []]
 
     def element(text: str):
         members = chance.sample(["retweets", "retweet_count", "Retweets"], chance.choice([1, 2, 2]))
-        post = {"text": text, "user": {"text": "no"}, **{name: chance.choice(counts + [7] * 15) for name in members}}
-        return chance.choice([post] * 20 + [{**post, "text": 5}, {**post, "text": None}, json.dumps(post), [post], None])
+        post = {"text": text, "user": {"text": "no"}, **{name: chance.choice(counts) for name in members}}
+        return chance.choice([post] * 20 + [post | {"text": 5}, post | {"text": None}, json.dumps(post), [post], None])
 
     pages = [json.dumps([*map(element, _post_texts(chance, 6))], indent=chance.choice([None, 1])) for _ in range(50)]
     good = '[{"text": "ipad", "retweets": 1E2}]'
-    return [*pages, good, f" {good}\n", "[]", None, "", "null", good[:-1], good[1:-1], good + "]", good + good,
-            f"{good},{good}", f"{good},1", good.replace('"', "'"), json.dumps(good)]
+    not_arrays = [None, "", "null", good[:-1], good[1:-1], good.replace('"', "'"), json.dumps(good)]
+    begin_well = [good + "]", good + good, f"{good},{good}", f"{good},1"]
+    return [*pages, good, f" {good}\n", "[]", *not_arrays, *begin_well]
 
 
 def _points(chance: random.Random) -> list[tuple]:
@@ -192,7 +195,8 @@ def _signal_updates(chance: random.Random) -> list[tuple]:
 
 def _moves(chance: random.Random) -> list[tuple]:
     labels = ["Up", "Down", "Left", "Right", None]
-    ends = [chance.choice([(3, far), (far, 3), (far, chance.randrange(80))]) for far in chance.choices(range(80), k=300)]
+    nodes = chance.choices(range(80), k=300)
+    ends = [chance.choice([(3, node), (node, 3), (node, chance.randrange(80))]) for node in nodes]
     tangle = [(src, dst, chance.choice(labels), chance.choice(["o", "o", "o", "-", None, "O"])) for src, dst in ends]
     starts = [(500, 1, "Up", "S"), (500, 600, None, "S"), (500, None, "Up", "S"), (1, 1, "Up", "o")]
     goals = [(1, 3, None, "o"), (3, 100, "Up", "o"), (100, 101, None, "T"), (700, 701, "Up", "T"), (500, 40, "Up", "T")]

@@ -50,7 +50,8 @@ def kmeans(points, seeds, stop: Stop, max_rounds: int = 120, whole: bool = False
     points, centres = np.asarray(points, float), np.asarray(seeds, float)
     for round_no in range(1, max_rounds + 1):
         assigned = labels(points, centres)
-        moved = np.array([points[assigned == c].mean(axis=0) if c in assigned else old for c, old in enumerate(centres)])
+        members = [points[assigned == cluster_id] for cluster_id in range(len(centres))]
+        moved = np.array([own.mean(axis=0) if len(own) else old for own, old in zip(members, centres)])
         moved = np.trunc(moved) if whole else moved
         shifts, centres = ((moved - centres) ** 2).sum(axis=1), moved
         if stop(shifts, centres):

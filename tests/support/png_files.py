@@ -35,7 +35,8 @@ def encode(picture: np.ndarray, filters: Sequence[int] = (0, 1, 2, 3, 4), interl
             columns = [x for x in range(width) if stage in (None, _ADAM7[y % 8][x % 8])]
             if line := picture[y, columns].ravel().tolist():
                 kind = next(kinds)
-                lines += bytes([kind, *((v - _predict(kind, line, above, i, channels)) % 256 for i, v in enumerate(line))])
+                lines.append(kind)
+                lines.extend((value - _predict(kind, line, above, i, channels)) % 256 for i, value in enumerate(line))
                 above = line
     return wrap(width, height, bytes(lines), colour_type=2 if channels == 3 else 6, interlace=interlace)
 

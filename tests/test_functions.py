@@ -22,7 +22,7 @@ def results(spark):
 
 def test_only_a_plain_space_separates_tokens(results):
     cases = {"Java": True, "a  Java b": True, "Java,": False, "java": False, "JavaScript": False, None: False}
-    cases |= {f"a{space}Java": False for space in "\t\n "}
+    cases |= {f"a{space}Java": False for space in "\t\n\u00a0"}
     assert results(lambda value: text.mentions(value, "Java"), cases) == list(cases.values())
     listed = results(lambda value: text.mentioned_terms(value, ["Java"]), cases)
     assert [bool(terms) for terms in listed] == list(cases.values())
@@ -44,7 +44,7 @@ def test_vocabulary_indexes_start_at_zero(results):
 
 
 def test_a_supplementary_character_counts_once_against_the_budget(results):
-    assert results(text.remaining_length, ["", "😀", "é", "x" * 200, None]) == [140, 139, 138, -60, None]
+    assert results(text.remaining_length, ["", "😀", "e\u0301", "x" * 200, None]) == [140, 139, 138, -60, None]
 
 
 def test_budget_colours(results):
@@ -58,14 +58,14 @@ def test_bracket_profile(results):
 
 
 def test_signatures_use_full_unicode_lower_case_and_code_point_order(results):
-    words = ["Robert", "", "a b", "İI", "ΟΔΟΣ", "😀￮", "éÉ"]
+    words = ["Robert", "", "a b", "İI", "ΟΔΟΣ", "😀\uffee", "e\u0301É"]
     assert results(letters.signature, words) == ["".join(sorted(word.lower())) for word in words]
     assert results(letters.phrase_signature, ["Tea Bar"]) == ["aabert"]
 
 
 def test_signatures_do_not_depend_on_the_locale(spark, results):
     locales = spark._jvm.java.util.Locale
-    original, words = locales.getDefault(), ["IÉ", "İÉ", "İÉ", "ÌÍĨ", "J́Į́"]
+    original, words = locales.getDefault(), ["IÉ", "İÉ", "I\u0307É", "ÌÍĨ", "J\u0301Į\u0301"]
     try:
         for language in ("tr", "lt"):
             locales.setDefault(locales.forLanguageTag(language))

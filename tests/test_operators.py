@@ -10,8 +10,22 @@ from pyspark.sql import functions as F
 
 from tallyloom.errors import InputError
 from tallyloom.kernels.lloyd import Progress, StopRule
-from tallyloom.operators import anagrams, diaries, graph, keyed, kmeans, palette_seeds, ranking, raster, sampling
-from tallyloom.operators import sequences, sets, spatial, stats, terms
+from tallyloom.operators import (
+    anagrams,
+    diaries,
+    graph,
+    keyed,
+    kmeans,
+    palette_seeds,
+    ranking,
+    raster,
+    sampling,
+    sequences,
+    sets,
+    spatial,
+    stats,
+    terms,
+)
 from tallyloom.operators.coding import HuffmanCode
 from tallyloom.operators.question_clusters import QuestionSpace
 from tallyloom.operators.records import Records
@@ -91,7 +105,7 @@ class TestKeyedSets:
 class TestStats:
     def test_medians_truncate_toward_zero_without_overflow(self, either_strategy, table):
         top = 2**31 - 1
-        cases = {2: [1, 2, 9], 1: [1, 2], -1: [-2, -1], top - 1: [top, top - 1], 499: list(range(1000)), 7: [7, 7, 7, 9]}
+        cases = {2: [1, 2, 9], 1: [1, 2], -1: [-2, -1], top - 1: [top, top - 1], 499: range(1000), 7: [7, 7, 7, 9]}
         values = table("expected int, value int", [(median, v) for median, own in cases.items() for v in own])
         expected = [(median, len(own), median) for median, own in cases.items()]
         assert_rows(stats.group_median(values, ["expected"], "value"), expected)
@@ -140,7 +154,11 @@ class TestSequences:
 
     @pytest.mark.parametrize(
         "lines, expected",
-        [([], (0, 0, 0, 0, True)), (["((", ".", ")", ")"], (2, 2, 0, 0, True)), (["(", "))", "("], (2, 2, 0, -1, False))],
+        [
+            ([], (0, 0, 0, 0, True)),
+            (["((", ".", ")", ")"], (2, 2, 0, 0, True)),
+            (["(", "))", "("], (2, 2, 0, -1, False)),
+        ],
     )
     def test_depth_carries_over_between_lines(self, as_if_huge, table, lines, expected):
         text = table("line_no int, line string", enumerate(lines))
@@ -242,6 +260,12 @@ class TestSpatial:
         assert_rows(spatial.quadtree_rollup(points, 1), cells)
         assert rows(spatial.outliers(points), "x", "distance", "moving_away") == [(0, math.sqrt(32), True)]
 
+    def test_only_a_fast_outward_point_escapes(self, table):
+        strays = [(8, 0, 0, speed, 0) for speed in (10.5, 10, -99, None)]
+        tested = spatial.escaping(table(PLACES, [(0, 0, 1, 0, 0), *strays]))
+        expected = [(None, 5, False), (-99, 5, False), (10, 5, False), (10.5, 5, True)]
+        assert rows(tested, "outward_speed", "escape_speed", "escaping") == expected
+
 
 class TestGraph:
     def test_a_long_cycle_is_followed_to_its_end(self, table):

@@ -5,8 +5,19 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallyloom.plans import anagrams, articles, clustering, coding, diaries, inputs, pictures, posts, questions
-from tallyloom.plans import routes, streams
+from tallyloom.plans import (
+    anagrams,
+    articles,
+    clustering,
+    coding,
+    diaries,
+    inputs,
+    pictures,
+    posts,
+    questions,
+    routes,
+    streams,
+)
 from tallyloom.plans.articles_sql import TOKEN_RANKING
 from tallyloom.plans.diaries_sql import DIARY_SUMMARY
 from tallyloom.plans.inputs_sql import ARTICLES, REJECTED_TEXT_RECORDS, VALID_POSTINGS

@@ -47,8 +47,8 @@ def test_a_hot_key_is_spread_over_tasks(as_if_huge, table, skewed):
 
 
 def test_one_picture_is_blurred_by_many_tasks(as_if_huge, spark):
-    pixels = spark.range(6400).selectExpr("1L image_id", "int(id % 80) x", "int(id div 80) y", *(f"7 {c}" for c in "rgba"))
-    assert largest_task_share(raster.box_blur(pixels, tile=8)) < 0.25
+    pixels = spark.range(6400).selectExpr("1L AS image_id", "int(id % 80) AS x", "int(id div 80) AS y", "7 AS argb")
+    assert largest_task_share(raster.box_blur(raster.with_channels(pixels), tile=8)) < 0.25
 
 
 def test_a_lookup_is_broadcast_only_if_its_size_is_known_and_small(as_if_huge, table, skewed):
