@@ -13,10 +13,11 @@ from tallyloom.jobs.anagram_index import index_anagrams
 from tallyloom.jobs.catch_up import STREAMS, catch_up
 from tallyloom.jobs.input_audit import audit_folder
 from tallyloom.jobs.language_ranking import rank_languages
-from tallyloom.jobs.pictures import blur_pictures, reduce_palettes
+from tallyloom.jobs.pictures import blur_pictures, choose_seed_colours, reduce_palettes, share_palette
 from tallyloom.jobs.point_clustering import cluster_points
 from tallyloom.jobs.post_feeds import merge_feeds, rank_trending_posts
 from tallyloom.jobs.question_clustering import cluster_questions
+from tallyloom.jobs.sectors import store_by_sector
 from tallyloom.jobs.survey_means import average_diaries
 from tallyloom.jobs.text_coding import archive_articles
 from tallyloom.kernels.lloyd import StopRule
@@ -88,11 +89,21 @@ def build_parser() -> argparse.ArgumentParser:
     option("max_rounds", "stop after this many rounds", type=int)
     option("seed", "the random seed", type=int)
 
+    option = add_job("store-by-sector", store_by_sector)
+    option("sectors", "the number of sectors along each side", type=int)
+
     option = add_job("reduce-palettes", reduce_palettes)
     option("colours", "the number of colours per picture", type=int)
     option("seeding", "how the first colours are chosen", choices=SEEDINGS)
     option("stop", "the stop rule: shift=LIMIT, snr=TARGET or rounds=COUNT", type=stop_rule)
 
+    option = add_job("share-palette", share_palette)
+    option("colours", "the number of colours", type=int)
+    option("stop", "the stop rule: shift=LIMIT, snr=TARGET or rounds=COUNT", type=stop_rule)
+
+    option = add_job("seed-colours", choose_seed_colours)
+    option("colours", "the number of colours per picture", type=int)
+
     option = add_job("blur-pictures", blur_pictures)
     option("radius", "how far the box reaches from its middle", type=int)
 

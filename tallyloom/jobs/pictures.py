@@ -1,15 +1,19 @@
-"""Filters for a whole folder of pictures. Results are pixel tables."""
+"""Filters for whole collections of pictures. Results are pixel tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.kernels.lloyd import StopRule
-from tallyloom.operators import palettes, raster
-from tallyloom.operators.palette_seeds import SEEDINGS
+from tallyloom.operators import palettes, raster, sets
+from tallyloom.operators.palette_seeds import SEEDINGS, density_seeds, lattice_colours
 from tallyloom.sources.images import decode_images, read_image_files, read_images
 from tallyloom.sources.quarantine import rejects, write_quarantine
+from tallyloom.sources.tables import read_table
+from tallyloom.storage.models import cluster_table
 from tallyloom.storage.tables import write_table
 
+FIVE_ROUNDS = StopRule(max_rounds=5)
+
 
 def blur_pictures(spark: SparkSession, source: str, output: str, radius: int = raster.BLUR_RADIUS) -> DataFrame:
     """Blur every picture with a square box. Writes ``quarantine`` and ``blurred``."""
@@ -41,3 +45,26 @@ def reduce_palettes(
     no_seeds = rejects(seedless, "image_id", "no colour cell is dense enough for a seed", F.col("file_name"))
     write_quarantine(undecodable.unionByName(no_seeds), output)
     return write_table(palettes.apply_palettes(pixels, fitted), output, "recoloured")
+
+
+def share_palette(
+    spark: SparkSession, source: str, output: str, colours: int = palettes.PALETTE_SIZE, stop: StopRule = FIVE_ROUNDS
+) -> DataFrame:
+    """Recolour all pictures of a packed pixel table from one palette. Writes ``palette`` and ``recoloured``."""
+    pixels = raster.with_channels(read_table(spark, source, "pixels"))
+    palette = palettes.fit_shared_palette(pixels, lattice_colours(colours), stop)
+    write_table(cluster_table(spark, palette, "rgb").coalesce(1), output, "palette")
+    return write_table(palettes.apply_shared_palette(pixels, palette), output, "recoloured")
+
+
+def choose_seed_colours(
+    spark: SparkSession, source: str, output: str, colours: int = palettes.PALETTE_SIZE
+) -> DataFrame:
+    """Pick typical colours of each picture in a packed pixel table.
+
+    Writes ``seeds``, and ``seedless`` with the pictures whose colours are spread too thinly to have any.
+    """
+    pixels = raster.with_channels(read_table(spark, source, "pixels"))
+    seeds = write_table(density_seeds(pixels, colours), output, "seeds")
+    write_table(sets.difference(pixels.select("image_id"), seeds.select("image_id")), output, "seedless")
+    return seeds

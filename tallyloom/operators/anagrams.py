@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.frames import computed_once
 from tallyloom.functions.letters import phrase_signature, signature, without_letters
-from tallyloom.operators.skew import lookup_join
+from tallyloom.operators.skew import Measured, Salting, lookup_join
 from tallyloom.settings import SHUFFLE_PARTITIONS
-from tallyloom.storage.scratch import checkpointed, checkpointed_with
+from tallyloom.storage.scratch import checkpointed
 
 # A word is filed under this many of its rarest letters. Only phrases that have them all ever meet it.
 _KEY_LETTERS = 3
@@ -17,9 +17,6 @@ _KEY_LETTERS = 3
 # A letter mask has one bit for "at least once" and one for "at least twice" for this many common letters.
 _MASKED_LETTERS = 32
 
-# What a dictionary row takes in a hash table, apart from its word and signature.
-_ROW_OVERHEAD_BYTES = 96
-
 
 def anagram_groups(words: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """Per ``signature``, its ``words`` sorted by the ``order`` columns and then by spelling, and ``n_words``."""
@@ -32,8 +29,12 @@ def anagram_groups(words: DataFrame, order: Sequence[str] = ()) -> DataFrame:
 def anagram_join(probes: DataFrame, probe: str, words: DataFrame) -> DataFrame:
     """Each of the distinct ``probes`` with every row of ``words`` that has the same letters, its own included."""
     signed_probes = computed_once(probes, _letters=signature(F.col(probe)))
-    signed_words = computed_once(words, _letters=signature(F.col("word")))
-    return lookup_join(signed_words, signed_probes, ["_letters"]).select(*probes.columns, *words.columns)
+    dictionary = Measured.of(words.withColumn("_letters", signature(F.col("word"))))
+    if dictionary.is_small:
+        joined = signed_probes.join(dictionary.for_join(), "_letters")
+    else:
+        joined = Salting(dictionary.rows, ["_letters"]).join(dictionary.rows, signed_probes)
+    return joined.select(*probes.columns, *words.columns)
 
 
 def spellable_words(phrases: DataFrame, phrase: str, words: DataFrame) -> DataFrame:
@@ -46,8 +47,8 @@ def two_word_anagrams(phrases: DataFrame, phrase: str, words: DataFrame) -> Data
     dictionary = _Dictionary(words)
     # One of the two words must hold the phrase's rarest letter, so only such words are tried.
     firsts = dictionary.spellable(phrases, phrase, with_rarest_letter=True).withColumnRenamed("word", "_first")
-    seconds = dictionary.entries.select(F.col("_letters").alias("leftover"), F.col("word").alias("_second"))
-    pairs = lookup_join(firsts, seconds, ["leftover"], lookup_bytes=dictionary.size_bytes)
+    seconds = dictionary.entries.rows.select(F.col("_letters").alias("leftover"), F.col("word").alias("_second"))
+    pairs = lookup_join(firsts, dictionary.entries.reduced_to(seconds), ["leftover"])
     both_orders = F.stack(F.lit(2), "_first", "_second", "_second", "_first").alias("first_word", "second_word")
     return pairs.select(phrase, both_orders).distinct()
 
@@ -62,10 +63,7 @@ class _Dictionary:
 
     def __init__(self, words: DataFrame):
         distinct = words.select("word").where(F.col("word") != "").distinct()
-        signed, self.size_bytes = checkpointed_with(
-            distinct.withColumn("_letters", signature(F.col("word"))),
-            F.zeroifnull(F.sum(F.octet_length("word") + F.octet_length("_letters") + _ROW_OVERHEAD_BYTES)),
-        )
+        signed = checkpointed(distinct.withColumn("_letters", signature(F.col("word"))))
         letters = signed.select(F.explode(F.array_distinct(F.split("_letters", ""))).alias("letter"))
         counts = dict(letters.groupBy("letter").count().collect())
         self._commonest_first = "".join(sorted(counts, key=lambda letter: (-counts[letter], letter)))
@@ -74,7 +72,7 @@ class _Dictionary:
         ranked = self._with_ranks(signed, "_letters", "_word_mask")
         key = [F.col("_ranks")[F.least(F.lit(i), F.size("_ranks") - 1)] for i in range(_KEY_LETTERS)]
         self._key = [f"_key{i}" for i in range(_KEY_LETTERS)]
-        self.entries = checkpointed(ranked.withColumns(dict(zip(self._key, key))).drop("_ranks"))
+        self.entries = Measured.of(ranked.withColumns(dict(zip(self._key, key))).drop("_ranks"))
 
     def spellable(self, phrases: DataFrame, phrase: str, with_rarest_letter: bool = False) -> DataFrame:
         # Phrases are tiny beside the work each one causes, so Spark must not merge their partitions by size.
@@ -84,11 +82,11 @@ class _Dictionary:
         first_letters = F.slice("_ranks", 1, 1) if with_rarest_letter else F.col("_ranks")
         paths = self._with_ranks(signed, "_available", "_mask").withColumn(self._key[0], F.explode(first_letters))
         for depth in range(1, _KEY_LETTERS):
-            branches = self.entries.select(self._key[: depth + 1]).distinct()
-            paths = lookup_join(paths, branches, self._key[:depth], lookup_bytes=self.size_bytes)
+            branches = self.entries.rows.select(self._key[: depth + 1]).distinct()
+            paths = lookup_join(paths, self.entries.reduced_to(branches), self._key[:depth])
             paths = paths.where(F.array_contains("_ranks", F.col(self._key[depth])))
 
-        candidates = lookup_join(paths.drop("_ranks"), self.entries, self._key, lookup_bytes=self.size_bytes)
+        candidates = lookup_join(paths.drop("_ranks"), self.entries, self._key)
         likely = candidates.where(F.col("_word_mask").bitwiseAND(F.bitwise_not("_mask")) == 0)
         checked = computed_once(likely, leftover=without_letters(F.col("_available"), F.col("_letters")))
         return checked.where(F.col("leftover").isNotNull()).select(phrase, "word", "leftover")

@@ -12,23 +12,23 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.skew import Salting, fits_broadcast, lookup_join
-from tallyloom.storage.scratch import checkpointed, checkpointed_with
+from tallyloom.operators.skew import Measured, Salting, lookup_join
+from tallyloom.settings import BROADCAST_BYTES
+from tallyloom.storage.scratch import checkpointed
 
 _log = logging.getLogger(__name__)
 
 # A plan unites or joins at most this many levels before they are merged into one checkpoint.
 _LEVELS_PER_PLAN = 24
 
-# What a node takes in a hash table, apart from its label.
-_NODE_BYTES = 48
+# Small levels are read together, up to this size, so that a deep search does not start a task for each.
+_VISITED_BYTES_PER_TASK = 4 * 1024 * 1024
 
 
 class _Level(NamedTuple):
     """The nodes first reached after some number of hops, and those of all levels so far."""
 
-    nodes: DataFrame
-    size_bytes: int
+    nodes: Measured
     visited: DataFrame
 
 
@@ -43,10 +43,10 @@ class _Exits:
         self._cached = [edges.persist()]
         self._salting = None
 
-    def of(self, nodes: DataFrame, size_bytes: int) -> DataFrame:
-        """The edges that leave ``nodes``."""
-        edges = self._cached[0]
-        if fits_broadcast(edges.sparkSession, size_bytes):
+    def of(self, level: Measured) -> DataFrame:
+        """The edges that leave the nodes of a level."""
+        edges, nodes = self._cached[0], level.rows.select("node_id")
+        if level.is_small:
             return edges.join(F.broadcast(nodes), "node_id", "left_semi")
         if self._salting is None:
             self._salting = Salting(edges, ["node_id"])
@@ -61,7 +61,7 @@ class _Exits:
 
 def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Every ``node_id`` that is a start or can be reached from one, with the fewest ``hops`` needed."""
-    *_, last = _search(edges.select("src", "dst"), starts, step=F.lit(0), step_bytes=F.lit(0))
+    *_, last = _search(edges.select("src", "dst"), starts, step=F.lit(0))
     return last.visited.drop("step")
 
 
@@ -73,12 +73,12 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, goals: DataFrame, neares
     reached them, and routes are then traced back from the goals alone.
     """
     goals = goals.select("node_id").distinct()
-    step, step_bytes = F.struct(F.col("node_id").alias("parent"), "label"), F.octet_length("step.label")
+    step = F.struct(F.col("node_id").alias("parent"), "label")
     levels = []
-    with closing(_search(edges.select("src", "dst", "label"), starts, step, step_bytes)) as search:
+    with closing(_search(edges.select("src", "dst", "label"), starts, step)) as search:
         for level in search:
-            levels.append(level)
-            if nearest_only and not _join_level(goals, level, "left_semi").isEmpty():
+            levels.append(level.nodes)
+            if nearest_only and not lookup_join(goals, level.nodes, ["node_id"], "left_semi").isEmpty():
                 break
 
     hops = F.size("path") - 1
@@ -91,7 +91,7 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, goals: DataFrame, neares
     )
 
 
-def _trace_back(goals: DataFrame, levels: list[_Level]) -> DataFrame:
+def _trace_back(goals: DataFrame, levels: list[Measured]) -> DataFrame:
     """Each goal's ``path`` of nodes with the labels that led to them; empty if the goal is on no level."""
     routes = goals.select(
         "node_id",
@@ -103,40 +103,35 @@ def _trace_back(goals: DataFrame, levels: list[_Level]) -> DataFrame:
     first_node = F.coalesce("step.parent", "node_id").alias("node_id")
     joined_bytes = 0
     for n_traced, level in enumerate(reversed(levels), start=1):
-        routes = _join_level(routes, level, "left").select(first_node, "goal_id", path)
+        routes = lookup_join(routes, level, ["node_id"], "left").select(first_node, "goal_id", path)
         joined_bytes += level.size_bytes
-        if n_traced % _LEVELS_PER_PLAN == 0 or not fits_broadcast(goals.sparkSession, joined_bytes):
+        if n_traced % _LEVELS_PER_PLAN == 0 or joined_bytes > BROADCAST_BYTES.of(goals.sparkSession):
             routes, joined_bytes = checkpointed(routes), 0
     return routes
 
 
-def _join_level(rows: DataFrame, level: _Level, how: str) -> DataFrame:
-    return lookup_join(rows, level.nodes, ["node_id"], how, level.size_bytes)
-
-
-def _search(edges: DataFrame, starts: DataFrame, step: Column, step_bytes: Column) -> Iterator[_Level]:
+def _search(edges: DataFrame, starts: DataFrame, step: Column) -> Iterator[_Level]:
     """The levels in order, beginning with the starts.
 
     ``step`` is what a node should remember of the edge that reached it; of several, it keeps the smallest.
     """
     edges = edges.where(F.col("dst").isNotNull()).withColumnRenamed("src", "node_id")
     no_step = F.lit(None).cast(edges.select(step).schema[0].dataType)
-    level_bytes = F.zeroifnull(F.sum(_NODE_BYTES + F.zeroifnull(step_bytes)))
 
-    first = starts.select("node_id").dropna().distinct().withColumns({"hops": F.lit(0), "step": no_step})
-    nodes, size_bytes = checkpointed_with(first, level_bytes)
-    visited = nodes
+    level = Measured.of(starts.select("node_id").dropna().distinct().withColumns({"hops": F.lit(0), "step": no_step}))
+    visited, visited_bytes = level
     with closing(_Exits(edges)) as exits:
         for hops in count(1):
-            yield _Level(nodes, size_bytes, visited)
-            reached = exits.of(nodes.select("node_id"), size_bytes).select("dst", F.lit(hops), step)
+            yield _Level(level, visited)
+            reached = exits.of(level).select("dst", F.lit(hops), step)
             # One aggregate both merges the many edges into a hub and tells new nodes from visited ones.
-            merged = visited.union(reached).groupBy("node_id")
-            earliest = merged.agg(F.min("hops").alias("hops"), F.min("step").alias("step"))
-            nodes, size_bytes = checkpointed_with(earliest.where(F.col("hops") == hops), level_bytes)
-            if not size_bytes:
+            merged = visited.coalesce(1 + visited_bytes // _VISITED_BYTES_PER_TASK).union(reached)
+            earliest = merged.groupBy("node_id").agg(F.min("hops").alias("hops"), F.min("step").alias("step"))
+            level = Measured.of(earliest.where(F.col("hops") == hops))
+            if not level.size_bytes:
                 return
-            _log.info("level %d of the search holds about %d bytes", hops, size_bytes)
-            visited = visited.union(nodes.withColumn("step", no_step))
+            _log.info("level %d of the search holds about %d bytes", hops, level.size_bytes)
+            visited = visited.union(level.rows.withColumn("step", no_step))
+            visited_bytes += level.size_bytes
             if hops % _LEVELS_PER_PLAN == 0:
                 visited = checkpointed(visited.hint("rebalance", "node_id"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.frames import union_all
-from tallyloom.operators.skew import lookup_join
+from tallyloom.operators.skew import Measured, lookup_join
 
 
 def first_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -38,12 +38,12 @@ def union_by_key(sets: Sequence[DataFrame], key: str, order: Sequence[str]) -> D
 
 def members_of(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows of ``df`` whose key occurs in ``other``."""
-    return lookup_join(df, other.select(key).distinct(), [key], "left_semi").select(df.columns)
+    return lookup_join(df, Measured.of(other.select(key).distinct()), [key], "left_semi").select(df.columns)
 
 
 def without(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows of ``df`` whose key does not occur in ``other``, those with a null key included."""
-    return lookup_join(df, other.select(key).distinct(), [key], "left_anti").select(df.columns)
+    return lookup_join(df, Measured.of(other.select(key).distinct()), [key], "left_anti").select(df.columns)
 
 
 def _other_columns(df: DataFrame, key: str) -> Column:

@@ -19,7 +19,7 @@ from tallyloom.kernels.arrays import from_matrix, to_matrix
 from tallyloom.kernels.lloyd import Progress, StopRule, Totals, nearest, refine, spread_seeds
 from tallyloom.operators import sampling
 from tallyloom.settings import SMALL_HISTOGRAM_ROWS
-from tallyloom.storage.scratch import checkpointed_and_counted
+from tallyloom.storage.scratch import checkpointed, checkpointed_and_counted
 
 UNTIL_STILL = StopRule(every_shift=0.01)
 
@@ -127,7 +127,8 @@ def _cached(blocks: DataFrame) -> Iterator[tuple[DataFrame, int]]:
         n_blocks, n_tasks = tasks.agg(F.count("*"), F.size(F.collect_set("task"))).first()
         useful_tasks = min(blocks.sparkSession.sparkContext.defaultParallelism, n_blocks // _BLOCKS_PER_TASK)
         if useful_tasks >= 2 * n_tasks > 0:
-            blocks, n_tasks = blocks.repartition(useful_tasks), useful_tasks
+            # A retried task might batch its points differently, so the blocks are fixed before they are moved.
+            blocks, n_tasks = checkpointed(blocks).repartition(useful_tasks), useful_tasks
             cache.callback(blocks.persist().unpersist)
         yield blocks, n_tasks
 

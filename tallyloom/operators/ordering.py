@@ -165,8 +165,9 @@ def _segment_starts(places: DataFrame) -> list[str]:
     depends on the row alone, on a retry too.
     """
     spark, n_rows = places.sparkSession, places.count()
-    worthwhile = 1 + n_rows * _SEGMENTS_PER_HOT_KEY // max(1, HOT_KEY_ROWS.of(spark))
-    n_segments = min(SHUFFLE_PARTITIONS.of(spark), worthwhile)
+    worthwhile = n_rows * _SEGMENTS_PER_HOT_KEY // max(1, HOT_KEY_ROWS.of(spark))
+    # A lone segment would be folded into a constant, leaving the join of the carries without a key.
+    n_segments = max(2, min(SHUFFLE_PARTITIONS.of(spark), worthwhile))
     n_sampled = min(n_segments * _SAMPLES_PER_SEGMENT, _MAX_SAMPLES)
     sample = places.sample(n_sampled / max(n_rows, n_sampled), seed=0)
     ordered = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("places"))

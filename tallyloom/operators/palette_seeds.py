@@ -13,17 +13,13 @@ from tallyloom.functions.colors import LEVELS
 from tallyloom.functions.numeric import div
 from tallyloom.operators import sampling
 from tallyloom.operators.ordering import position, scan_in_order
-from tallyloom.operators.skew import broadcast_if_small
-from tallyloom.storage.scratch import checkpointed_and_counted
+from tallyloom.operators.skew import Measured
 
 # The density grid has 8 cells per channel, each 32/255 wide, and offers about 3 candidates per seed.
 _GRID_CELLS = 8
 _CELL_WIDTH = 32
 _CANDIDATES_PER_SEED = 3
 
-# What the place of one seed takes in a hash table.
-_CHOICE_BYTES = 96
-
 
 def strided_seeds(pixels: DataFrame, k: int) -> DataFrame:
     """The colours of evenly spaced pixels."""
@@ -41,8 +37,7 @@ def density_seeds(pixels: DataFrame, k: int) -> DataFrame:
     cell = (red * _GRID_CELLS + green) * _GRID_CELLS + blue
     celled = pixels.select("image_id", cell.alias("cell"), "x", "y", *"rgb")
     numbered = scan_in_order(celled, ["image_id", "cell"], ["x", "y"], {"pixel_no": position()})
-    choices, n_choices = checkpointed_and_counted(_density_choices(celled, k))
-    chosen = numbered.join(broadcast_if_small(choices, n_choices * _CHOICE_BYTES), ["image_id", "cell", "pixel_no"])
+    chosen = numbered.join(Measured.of(_density_choices(celled, k)).for_join(), ["image_id", "cell", "pixel_no"])
     return chosen.select("image_id", "seed_no", "x", "y", *"rgb")
 
 

@@ -3,12 +3,15 @@
 import logging
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tallyloom.frames import small_table
 from tallyloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from tallyloom.storage.scratch import checkpointed_with
 
 _log = logging.getLogger(__name__)
 
@@ -18,6 +21,10 @@ _SAMPLED_ROWS_PER_HOT_KEY = 200
 # A hot key is cut into slices of this fraction of a partition, so that hashing spreads them evenly.
 _SLICE_SIZE = 0.25
 
+# What a row, and each of its fields, takes in a hash table apart from variable-length content.
+_ROW_BYTES = 32
+_FIELD_BYTES = 8
+
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that fill over half of an average shuffle partition, or None if there are none.
@@ -57,30 +64,42 @@ def split_by_heat(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFr
     return df.join(hot, is_listed, "left_anti"), df.join(hot, is_listed, "left_semi")
 
 
-def fits_broadcast(spark: SparkSession, size_bytes: int | None) -> bool:
-    """Whether a table of this measured size may be broadcast. One of unknown size may not."""
-    return size_bytes is not None and size_bytes <= BROADCAST_BYTES.of(spark)
-
-
-def broadcast_if_small(df: DataFrame, size_bytes: int) -> DataFrame:
-    """Mark a table of measured size for a broadcast join, or else for a sort-merge join.
+class Measured(NamedTuple):
+    """A table and about how much memory it would take as a hash table.
 
     Spark's own estimate is no guide for rows that were exploded or decoded from a small input.
     """
-    return F.broadcast(df) if fits_broadcast(df.sparkSession, size_bytes) else df.hint("merge")
 
+    rows: DataFrame
+    size_bytes: int
+
+    @classmethod
+    def of(cls, df: DataFrame) -> "Measured":
+        """Checkpoint ``df`` and measure it in the same pass."""
+        row_bytes = sum((_value_bytes(df[field.name], field.dataType) for field in df.schema), F.lit(_ROW_BYTES))
+        return cls(*checkpointed_with(df, F.zeroifnull(F.sum(row_bytes))))
+
+    @property
+    def is_small(self) -> bool:
+        return self.size_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", lookup_bytes: int | None = None
-) -> DataFrame:
+    def reduced_to(self, rows: DataFrame) -> "Measured":
+        """A table made from this one that cannot be larger."""
+        return Measured(rows, self.size_bytes)
+
+    def for_join(self) -> DataFrame:
+        """The rows, marked for a broadcast join if they are few enough and for a sort-merge join if not."""
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
+
+
+def lookup_join(rows: DataFrame, lookup: Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join of ``rows``, where one key may be very common, to ``lookup``.
 
-    If the caller has measured ``lookup_bytes`` and it is within the limit, the lookup is broadcast. Otherwise
-    the join is salted.
+    A small lookup is broadcast, and a large one is joined through a salted shuffle.
     """
-    if fits_broadcast(rows.sparkSession, lookup_bytes):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return Salting(rows, keys).join(rows, lookup, how)
+    if lookup.is_small:
+        return rows.join(lookup.for_join(), list(keys), how)
+    return Salting(rows, keys).join(rows, lookup.rows, how)
 
 
 class Salting:
@@ -110,3 +129,18 @@ class Salting:
             return df
         sliced = df.join(self._hot, self._key_hash == F.col("_key_hash"), "left").fillna({"_slices": 1})
         return sliced.select(*df.columns, salt.alias("_salt"))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case ArrayType():
+            content = F.aggregate(value, F.lit(0), lambda total, item: total + _value_bytes(item, kind.elementType))
+        case MapType():
+            content = F.octet_length(F.to_json(value))
+        case StructType():
+            content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+        case _:
+            content = F.lit(0)
+    return _FIELD_BYTES + F.zeroifnull(content)

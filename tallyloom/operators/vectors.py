@@ -4,19 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import squared_distance, vector_sum
-from tallyloom.operators.skew import lookup_join
-from tallyloom.storage.scratch import checkpointed_and_counted
+from tallyloom.operators.skew import Measured, lookup_join
 
 
 def distance_to_group_mean(vectors: DataFrame, group: str, dimensions: int) -> DataFrame:
     """Add ``sq_distance`` and ``distance`` from each row's ``features`` to the mean of its non-null group."""
     grouped = vectors.where(F.col(group).isNotNull())
     totals = grouped.groupBy(group).agg(vector_sum("features", dimensions).alias("_sums"), F.count("*").alias("_n"))
-    means, n_groups = checkpointed_and_counted(
-        totals.select(group, F.transform("_sums", lambda total: total / F.col("_n")).alias("_mean"))
-    )
+    means = totals.select(group, F.transform("_sums", lambda total: total / F.col("_n")).alias("_mean"))
     return (
-        lookup_join(grouped, means, [group], lookup_bytes=n_groups * 8 * (dimensions + 8))
+        lookup_join(grouped, Measured.of(means), [group])
         .withColumn("sq_distance", squared_distance(F.col("features"), F.col("_mean")))
         .withColumn("distance", F.sqrt("sq_distance"))
         .drop("_mean")

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions.colors import pack
-from tallyloom.jobs.pictures import blur_pictures, reduce_palettes
+from tallyloom.jobs.pictures import blur_pictures, choose_seed_colours, reduce_palettes, share_palette
 from tallyloom.kernels.lloyd import StopRule
 from tallyloom.operators import palette_seeds, palettes, raster
 from tallyloom.operators.palettes import PALETTE_SIZE
 from tallyloom.sources.tables import load, table_path
-from tallyloom.storage.models import cluster_table
 from tallyloom.storage.scratch import new_folder
-from tallyloom.storage.tables import write_table
 
 
 def image_blur_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,18 +34,12 @@ def box_blur(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """32 seed colours per picture by colour density. Pictures that have none are stored as ``seedless``."""
-    pixels, folder = _pixels(spark, data_dir), new_folder(spark, "density-seeds")
-    seeds = write_table(palette_seeds.density_seeds(pixels, PALETTE_SIZE), folder, "seeds")
-    write_table(pixels.select("image_id").distinct().join(seeds, "image_id", "left_anti"), folder, "seedless")
-    return seeds
+    return choose_seed_colours(spark, table_path(data_dir, "pixels"), new_folder(spark, "seed-colours"))
 
 
 def quantize_palette(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pixels recoloured from one stored palette, fitted in five rounds from lattice seeds."""
-    pixels = _pixels(spark, data_dir)
-    palette = palettes.fit_shared_palette(pixels, palette_seeds.lattice_colours(PALETTE_SIZE), StopRule(max_rounds=5))
-    write_table(cluster_table(spark, palette, "rgb").coalesce(1), new_folder(spark, "shared-palette"), "palette")
-    return palettes.apply_shared_palette(pixels, palette)
+    return share_palette(spark, table_path(data_dir, "pixels"), new_folder(spark, "shared-palette"))
 
 
 def palette_fit_snr(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.jobs.sectors import store_by_sector
 from tallyloom.operators import spatial
-from tallyloom.sources.tables import load
+from tallyloom.sources.tables import load, table_path
 from tallyloom.storage.scratch import new_folder
-from tallyloom.storage.tables import write_partitioned
 
 
 def bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,10 +15,8 @@ def bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's sector in an 8 by 8 grid, from a table stored with one partition per sector."""
-    sector = ["cell_x", "cell_y"]
-    binned = spatial.grid_bin(load(spark, data_dir, "points"))
-    stored = write_partitioned(binned, new_folder(spark, "sectors"), "points", sector, "point_id")
-    return stored.select("point_id", *sector)
+    stored = store_by_sector(spark, table_path(data_dir, "points"), new_folder(spark, "sectors"))
+    return stored.select("point_id", "cell_x", "cell_y")
 
 
 def quadtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

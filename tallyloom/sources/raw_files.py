@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyloom.frames import small_table
 from tallyloom.operators.ordering import scan_in_order, sum_before
-from tallyloom.operators.skew import lookup_join
+from tallyloom.operators.skew import Measured, lookup_join
 from tallyloom.sources.tables import is_table, read_table
 from tallyloom.storage.files import absolute_uri
-from tallyloom.storage.scratch import checkpointed_and_counted, checkpointed_with
-
-# What a row about a file takes in a hash table, apart from its names.
-_ROW_OVERHEAD_BYTES = 64
+from tallyloom.storage.scratch import checkpointed_and_counted, new_folder
+from tallyloom.storage.tables import write_table
 
 
 def read_lines(spark: SparkSession, path: str, kind: str, column: str = "raw_line") -> DataFrame:
@@ -29,21 +27,20 @@ def read_words(spark: SparkSession, path: str) -> DataFrame:
 def text_lines(spark: SparkSession, path: str, column: str = "raw_line") -> DataFrame:
     """The lines of a file, folder or glob, with a ``line_no`` that runs from 1 through the files in name order.
 
-    A first pass counts the lines of each file split, so the lines themselves need no sort.
+    The lines are copied to the shared folder with their places in their file splits, because Spark may split
+    the files differently next time. Counting each split then numbers them without a sort.
     """
     split = ["file_path", "file_block_start"]
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+    scanned = spark.read.text(path, recursiveFileLookup=True).select(
         "value", *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("row_id")
     )
+    lines = write_table(scanned, new_folder(spark, "text"), "lines")
     sizes, n_splits = checkpointed_and_counted(
         lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.min("row_id").alias("first_id"))
     )
     placed = scan_in_order(sizes, [], split, {"lines_before": sum_before(F.col("n_lines"))}, longest=n_splits)
-    offsets, size_bytes = checkpointed_with(
-        placed.select(*split, (F.col("lines_before") + 1 - F.col("first_id")).alias("offset")),
-        F.zeroifnull(F.sum(F.octet_length("file_path") + _ROW_OVERHEAD_BYTES)),
-    )
-    numbered = lookup_join(lines, offsets, split, lookup_bytes=size_bytes)
+    offsets = placed.select(*split, (F.col("lines_before") + 1 - F.col("first_id")).alias("offset"))
+    numbered = lookup_join(lines, Measured.of(offsets), split)
     return numbered.select((F.col("row_id") + F.col("offset")).alias("line_no"), F.col("value").alias(column))
 
 
@@ -54,12 +51,10 @@ def whole_files(spark: SparkSession, folder: str) -> DataFrame:
     # Spark has listed the files already. Unlike the scan, its list includes the empty ones.
     paths = sorted((urlsplit(uri).path for uri in files.inputFiles()), key=unquote)
     names = [unquote(path[len(root) :] if path.startswith(root) else path.rpartition("/")[2]) for path in paths]
-    listing = small_table(
-        spark, zip(range(1, len(paths) + 1), names, paths), "file_no bigint, file_name string, path string"
-    )
-    listing_bytes = sum(2 * len(path) + _ROW_OVERHEAD_BYTES for path in paths)
+    numbered = [(file_no, *file) for file_no, file in enumerate(zip(names, paths), start=1)]
+    listing = Measured.of(small_table(spark, numbered, "file_no bigint, file_name string, path string"))
 
     scanned = files.select(F.parse_url("_metadata.file_path", F.lit("PATH")).alias("path"), "content")
-    filled = lookup_join(scanned, listing, ["path"], lookup_bytes=listing_bytes)
-    empty = listing.join(scanned.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    filled = lookup_join(scanned, listing, ["path"])
+    empty = listing.rows.join(scanned.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
     return filled.unionByName(empty).select("file_no", "file_name", "content")

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.operators.ordering import consecutive_batches
+from tallyloom.session import configured
+from tallyloom.settings import SHUFFLE_PARTITIONS
 from tallyloom.storage.files import child
 
+# A replay aims at one partition per core, but within these numbers of table rows per partition.
+_MIN_ROWS_PER_PARTITION = 25_000
+_MAX_ROWS_PER_PARTITION = 1_000_000
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint, state and result all live in ``folder``.
@@ -33,23 +39,32 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start or resume the query. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
+    def start(self, stream: DataFrame, partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start or resume the query. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
+
+        The first start fixes the number of ``partitions`` for good; by default it is the session's.
+        """
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.start(checkpointLocation=child(self.folder, "checkpoint"))
+        with configured(self.spark, {SHUFFLE_PARTITIONS.name: partitions or SHUFFLE_PARTITIONS.of(self.spark)}):
+            return writer.start(checkpointLocation=child(self.folder, "checkpoint"))
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process whatever has arrived since the last run, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, partitions, availableNow=True).awaitTermination()
 
     def replay(self, table: DataFrame, order: str, batches: int = 3) -> DataFrame:
         """Feed a table to a new job as batches in ascending ``order``, and return the final result.
 
         The query stops after each batch and resumes from its checkpoint for the next.
         """
+        # Every batch writes files for every state partition, and Spark cannot merge those by itself.
+        cores, n_rows = self.spark.sparkContext.defaultParallelism, table.count()
+        useful = max(min(cores, 1 + n_rows // _MIN_ROWS_PER_PARTITION), n_rows // _MAX_ROWS_PER_PARTITION)
+        partitions = min(useful, SHUFFLE_PARTITIONS.of(self.spark))
+
         inbox = child(self.folder, "inbox")
         for batch_no, batch in enumerate(consecutive_batches(table, order, batches)):
             batch.write.parquet(inbox, mode="append" if batch_no else "errorifexists")
-            self.catch_up(self.spark.readStream.schema(table.schema).parquet(inbox))
+            self.catch_up(self.spark.readStream.schema(table.schema).parquet(inbox), partitions)
         return self.result()

@@ -10,10 +10,9 @@ from pyspark.sql import SparkSession
 
 from tallyloom import settings
 from tallyloom.frames import small_table
-from tallyloom.session import build_session
+from tallyloom.session import build_session, configured
 from tallyloom.sources.tables import SCHEMAS, table_path
 from tests.support.awkward_tables import awkward_tables, write_tables
-from tests.support.sessions import configured
 
 # With these, a few hundred rows take the routes meant for huge tables: hot keys are split, nothing is
 # broadcast, every fit is distributed, and partitions are not merged.

@@ -26,6 +26,7 @@ from tallyloom.jobs.question_clustering import cluster_questions
 from tallyloom.jobs.survey_means import average_diaries
 from tallyloom.jobs.text_coding import archive_articles, restore_articles, verify_archive
 from tallyloom.kernels.lloyd import StopRule
+from tallyloom.session import configured
 from tallyloom.sinks.cluster_report import HEADING, write_cluster_report
 from tallyloom.sinks.json_lines import write_posts
 from tallyloom.sources.raw_files import text_lines, whole_files
@@ -36,7 +37,6 @@ from tallyloom.storage.tables import write_table
 from tests.support import png_files
 from tests.support.awkward_tables import article_line
 from tests.support.compare import assert_rows, rows
-from tests.support.sessions import configured
 
 DUMP = "\n".join([article_line("One", "Ada Basic Ada"), "junk", article_line("Two", "Basic 😀")])
 
@@ -71,14 +71,14 @@ def report_lines(folder: str) -> list[str]:
     return report.read_text().splitlines()
 
 
-def test_lines_are_numbered_through_splits_and_files(either_strategy, spark, source):
+def test_line_numbers_run_through_files_and_outlast_their_splits(either_strategy, spark, source):
     lines = [f"line {no}" if no % 7 else "" for no in range(1, 901)]
     texts = ["".join(f"{line}\n" for line in lines[start : start + 300]) for start in (0, 300, 600)]
     folder = source({"a.txt": texts[0], "b/c.txt": texts[1], "d.txt": "", "e.txt.gz": gzip.compress(texts[2].encode())})
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
         numbered = text_lines(spark, folder)
-        assert rows(numbered) == list(enumerate(lines, start=1))
-        assert rows(numbered.where(F.col("raw_line") == "line 500")) == [(500, "line 500")]
+    assert rows(numbered) == list(enumerate(lines, start=1))
+    assert rows(numbered.where(F.col("raw_line") == "line 500")) == [(500, "line 500")]
 
 
 def test_whole_files_include_empty_ones_and_keep_their_names(either_strategy, spark, source):

@@ -212,6 +212,14 @@ class TestKMeans:
         assert outcome.centres.tolist() == [[0, 0, 0], [0, 5.5, 0], [99, 0, 0]]
         assert (outcome.rounds, outcome.converged, totals.weight.tolist()) == (1, True, [3, 1, 0])
 
+    @pytest.mark.parametrize("partitions, k", [(1, 2), (8, 13_000)], ids=["blocks dealt out", "sums merged by Spark"])
+    def test_a_large_fit_counts_every_point_once_and_frees_its_cache(self, spark, partitions, k):
+        n, cached_before = 182_000, spark._jsc.getPersistentRDDs().size()
+        points = spark.range(0, n, 1, partitions).select(F.array(F.col("id") % k * 1.0).alias("features"))
+        outcome, totals = kmeans.fit(points, Progress(np.arange(k)[:, None] + 0.05))
+        assert outcome.centres.ravel().tolist() == list(range(k)) and set(totals.weight) == {n / k}
+        assert spark._jsc.getPersistentRDDs().size() == cached_before
+
     def test_a_fit_on_a_sample_finds_a_lone_far_point(self, spark):
         place = F.when(F.col("id") == 777, 1e6).otherwise(F.col("id") % 10)
         points = spark.range(50_000).select("id", F.array(place).alias("features"))

@@ -19,7 +19,6 @@ SHAPES = {
     pictures.pixel_channels: (0, False),
     posts.dedup_by_key: (1, False),
     posts.top_row: (1, False),
-    questions.best_child_score: (1, False),
     questions.encode_category_vector: (1, False),
     sequences.running_max_ratio: (1, False),
     sequences.text_bracket_balance: (0, False),
@@ -27,7 +26,13 @@ SHAPES = {
     spatial.spatial_outliers: (0, False),
 }
 PYTHON_STEP = "EvalPython|InArrow|InPandas"
-JOINS = [anagrams.submultiset_join, anagrams.two_word_anagrams, questions.join_parent_children]
+JOINS = [
+    anagrams.submultiset_join,
+    anagrams.two_word_anagrams,
+    questions.join_parent_children,
+    sequences.global_running_max_ratio,
+    sequences.global_sequence_balance,
+]
 
 
 def final_plan(df: DataFrame) -> str:
@@ -42,6 +47,11 @@ def test_one_scan_no_join_and_few_shuffles(spark, awkward, query):
     assert (plan.count("Exchange hashpartitioning"), bool(re.search(PYTHON_STEP, plan))) == SHAPES[query]
 
 
+def test_answers_are_reduced_before_the_join_which_reuses_their_shuffle(as_if_huge, spark, awkward):
+    plan = final_plan(questions.best_child_score(spark, awkward.folder))
+    assert plan.index("Join") < plan.index("partial_max") and plan.count("Exchange") == 2
+
+
 def test_an_intersection_is_one_aggregate(spark, awkward):
     plan = final_plan(questions.set_intersect(spark, awkward.folder))
     assert plan.count("Exchange") == 1 and "Join" not in plan

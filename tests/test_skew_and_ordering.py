@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators import ordering, raster
-from tallyloom.operators.skew import hot_keys, lookup_join
-from tallyloom.settings import HOT_KEY_ROWS
+from tallyloom.operators.skew import Measured, hot_keys, lookup_join
+from tallyloom.session import configured
+from tallyloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.support.compare import assert_rows, rows
 
 
@@ -34,14 +35,14 @@ def test_only_keys_that_are_both_large_and_dominant_are_hot(spark, skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(as_if_huge, table, skewed, how):
     lookup = table("key int, name string", [(0, "hot"), (0, "hot again"), (5, "cold"), (None, "null"), (2, "unused")])
-    joined = lookup_join(skewed, lookup, ["key"], how)
+    joined = lookup_join(skewed, Measured.of(lookup), ["key"], how)
     assert_rows(joined, rows(skewed.join(lookup, "key", how)))
 
 
 def test_a_hot_key_is_spread_over_tasks(as_if_huge, table, skewed):
     lookup = table("key bigint, name string", [(0, "hot")])
     assert largest_task_share(skewed.join(lookup, "key", "left")) > 0.5
-    assert largest_task_share(lookup_join(skewed, lookup, ["key"], "left")) < 0.3
+    assert largest_task_share(lookup_join(skewed, Measured.of(lookup), ["key"], "left")) < 0.3
     assert largest_task_share(ordering.scan_in_order(skewed, ["key"], ["id"], {"pos": ordering.position()})) < 0.2
     assert largest_task_share(ordering.number_rows(skewed, ["key", "id"], "row_no")) < 0.2
 
@@ -51,12 +52,13 @@ def test_one_picture_is_blurred_by_many_tasks(as_if_huge, spark):
     assert largest_task_share(raster.box_blur(raster.with_channels(pixels), tile=8)) < 0.25
 
 
-def test_a_lookup_is_broadcast_only_if_its_size_is_known_and_small(as_if_huge, table, skewed):
-    def is_broadcast(size_bytes):
-        joined = lookup_join(skewed, table("id bigint", [(1,)]), ["id"], lookup_bytes=size_bytes)
-        return "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
+def test_a_lookup_is_broadcast_only_if_its_content_is_small(spark, table, skewed):
+    def is_broadcast(text):
+        lookup = Measured.of(table("id bigint, notes array<struct<text: string>>", [(1, [(text,)]), (2, None)]))
+        return "Broadcast" in lookup_join(skewed, lookup, ["id"])._jdf.queryExecution().executedPlan().toString()
 
-    assert [is_broadcast(size) for size in (0, 1, None)] == [True, False, False]
+    with configured(spark, {BROADCAST_BYTES.name: "1000"}):
+        assert [is_broadcast(text) for text in (None, "x" * 500, "x" * 1000)] == [True, True, False]
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
