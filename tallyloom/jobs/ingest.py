@@ -23,7 +23,8 @@ def ingest_postings(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def ingest_diaries(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Parse a wide CSV into the table ``diaries``, which has one column per header name."""
-    return write_table(read_wide_csv(spark, source).quarantine_in(output).to_columns(), output, "diaries")
+    header, lines = read_wide_csv(spark, source)
+    return write_table(header.unpack(lines.quarantine_in(output)), output, "diaries")
 
 
 def ingest_feeds(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -31,7 +31,7 @@ class _Reader(NamedTuple):
 _READERS = {
     "article_lines": _Reader(partial(read_lines, kind="article_lines"), lambda raw: parse_articles(raw).rejected),
     "posting_lines": _Reader(partial(read_lines, kind="posting_lines"), lambda raw: parse_postings(raw).rejected),
-    "survey_lines": _Reader(partial(read_lines, kind="survey_lines"), lambda raw: parse_wide_csv(raw).rejected),
+    "survey_lines": _Reader(partial(read_lines, kind="survey_lines"), lambda raw: parse_wide_csv(raw)[1].rejected),
     "feed_pages": _Reader(read_pages, flawed_pages),
     "image_files": _Reader(read_image_files, undecodable_files),
 }

@@ -10,7 +10,6 @@ from tallyloom.jobs.article_index import write_index
 from tallyloom.jobs.checks import agreed_rows
 from tallyloom.operators.terms import rank_index
 from tallyloom.sources.articles import read_articles
-from tallyloom.storage.scratch import checkpointed
 from tallyloom.storage.tables import write_table
 from tallyloom.vocabulary import LANGUAGES
 
@@ -21,12 +20,10 @@ def rank_languages(spark: SparkSession, source: str, output: str, terms: Sequenc
     Writes ``quarantine``, ``index`` and ``ranking``. The ranking is written only if three ways to count
     agree: from the stored index, directly from the articles, and by searching for each term alone.
     """
-    articles, text = read_articles(spark, source).quarantine_in(output), F.col("article_text")
-    # The texts are read once. Everything else works on the short lists of terms found in them.
-    searched = F.array_compact(F.array(*(F.when(mentions(text, term), term) for term in terms)))
-    found = checkpointed(
-        articles.select("line_no", "title", mentioned_terms(text, terms).alias("tokens"), searched.alias("searched"))
-    )
+    text = F.col("article_text")
+    tokens = mentioned_terms(text, terms).alias("tokens")
+    searched = F.array_compact(F.array(*(F.when(mentions(text, term), term) for term in terms))).alias("searched")
+    found = read_articles(spark, source).sifted(["line_no", "title", tokens, searched]).quarantine_in(output)
 
     def entries(column: str) -> DataFrame:
         return found.select(F.explode(column).alias("term"), "line_no", "title")

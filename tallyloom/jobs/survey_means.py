@@ -15,7 +15,9 @@ def average_diaries(spark: SparkSession, source: str, output: str) -> DataFrame:
     Writes ``quarantine``, the per-diary ``summary`` and the sorted ``means``. The means are written only if
     the DataFrame, SQL and typed-record ways to compute them agree.
     """
-    summary = write_table(diaries.summarise(read_wide_csv(spark, source).quarantine_in(output)), output, "summary")
+    header, lines = read_wide_csv(spark, source)
+    summarised = lines.sifted(diaries.summary_columns(header), where=diaries.is_in_labour_force(header))
+    summary = write_table(summarised.quarantine_in(output), output, "summary")
     means = agreed_rows(
         direct=diaries.grouped_means(summary),
         sql=diaries.query_summary(summary),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numeric import recode_ranges
 from tallyloom.operators.ordering import number_report_rows
 from tallyloom.operators.records import Records
-from tallyloom.operators.wide import WideTable
+from tallyloom.operators.wide import Header
 
 # The fields for labour status, sex and age; a line that names all three is the header.
 HEADER_FIELDS = ("telfs", "tesex", "teage")
@@ -47,25 +47,32 @@ class Day:
     other: float
 
 
-def labels(diaries: WideTable) -> dict[str, Column]:
+def labels(header: Header) -> list[Column]:
     """The ``working``, ``sex`` and ``age`` labels. Whatever no range covers, a child's age too, gets the last."""
-    status, sex, age = map(diaries.field, HEADER_FIELDS)
-    return {
-        "working": recode_ranges(status, [(1, 3, "working")], "not working"),
-        "sex": recode_ranges(sex, [(1, 1, "male")], "female"),
-        "age": recode_ranges(age, [(15, 22, "young"), (23, 55, "active")], "elder"),
-    }
+    status, sex, age = map(header.field, HEADER_FIELDS)
+    return [
+        recode_ranges(status, [(1, 3, "working")], "not working").alias("working"),
+        recode_ranges(sex, [(1, 1, "male")], "female").alias("sex"),
+        recode_ranges(age, [(15, 22, "young"), (23, 55, "active")], "elder").alias("age"),
+    ]
 
 
-def hours(diaries: WideTable) -> dict[str, Column]:
+def hours(header: Header) -> list[Column]:
     """The unrounded hours in each family of activities."""
-    return {family: minutes / 60 for family, minutes in diaries.family_sums(ACTIVITY_FAMILIES).items()}
+    return [(minutes / 60).alias(family) for family, minutes in header.family_sums(ACTIVITY_FAMILIES).items()]
 
 
-def summarise(diaries: WideTable) -> DataFrame:
+def summary_columns(header: Header) -> list[Column | str]:
+    return ["line_no", "case_id", *labels(header), *hours(header)]
+
+
+def is_in_labour_force(header: Header) -> Column:
+    return header.field("telfs") <= LAST_LABOUR_FORCE_STATUS
+
+
+def summarise(header: Header, diaries: DataFrame) -> DataFrame:
     """The diaries of people in the labour force, reduced to their ``labels`` and ``hours``."""
-    in_labour_force = diaries.where(diaries.field("telfs") <= LAST_LABOUR_FORCE_STATUS)
-    return in_labour_force.reduced_to(labels(diaries) | hours(diaries))
+    return diaries.where(is_in_labour_force(header)).select(summary_columns(header))
 
 
 def mean_hours(daily_hours: Column) -> Column:

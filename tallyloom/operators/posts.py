@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import contains_any
@@ -22,18 +22,17 @@ def unite_feeds(feed_posts: DataFrame) -> DataFrame:
     return united.select("post_text", "account", "retweets")
 
 
-def about(posts: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """The posts that contain any keyword. As this depends on the text alone, do it before making a set."""
-    return posts.where(contains_any(F.col("post_text"), keywords))
+def is_about(keywords: Sequence[str]) -> Column:
+    """Whether a post contains any keyword. As this depends on the text alone, filter before making a set."""
+    return contains_any(F.col("post_text"), keywords)
 
 
 def match_keyword_lists(
     posts: DataFrame, first: Sequence[str] = ANDROID_KEYWORDS, second: Sequence[str] = IOS_KEYWORDS
 ) -> DataFrame:
     """The posts that match either list, with ``in_first`` and ``in_second`` saying which."""
-    text = F.col("post_text")
-    flags = {"in_first": contains_any(text, first), "in_second": contains_any(text, second)}
-    return about(posts, [*first, *second]).withColumns(flags)
+    matching = posts.where(is_about([*first, *second]))
+    return matching.withColumns({"in_first": is_about(first), "in_second": is_about(second)})
 
 
 def rank_by_shares(posts: DataFrame) -> DataFrame:

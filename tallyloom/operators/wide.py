@@ -1,7 +1,7 @@
 """Tables with hundreds of numeric fields.
 
-The numbers are held in one array column. Spark plans and compiles that in constant time, whereas one
-expression per field outgrows what the JVM will compile.
+A row has its first field as ``case_id`` and the others in the array ``field_values``. Spark plans and compiles
+that in constant time, whereas one expression per field outgrows what the JVM will compile.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,48 +12,20 @@ from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
-class WideTable:
-    """``rows`` has ``case_id``, the first field of ``header``, and ``field_values``, the others in order."""
-
-    header: Sequence[str]
-    rows: DataFrame
-
-    @classmethod
-    def from_columns(cls, df: DataFrame, keep: Sequence[str] = ()) -> "WideTable":
-        """Pack a table whose columns, apart from those to ``keep``, are an id followed by numbers."""
-        header = [name for name in df.columns if name not in keep]
-        first, *numbers = map(_quoted, header)
-        values = f"cast(array({', '.join(numbers)}) AS array<double>) AS field_values"
-        return cls(header, df.selectExpr(*map(_quoted, keep), f"string({first}) AS case_id", values))
-
-    def to_columns(self) -> DataFrame:
-        """One non-nullable column per header name. A name that is empty or already taken gets underscores."""
-        kept = [name for name in self.rows.columns if name not in ("case_id", "field_values")]
-        taken, names = {"", *(name.lower() for name in kept)}, []
-        for name in self.header:
-            while name.lower() in taken:
-                name += "_"
-            taken.add(name.lower())
-            names.append(_quoted(name))
-        numbers = (f"coalesce(field_values[{i}], 0D) AS {name}" for i, name in enumerate(names[1:]))
-        return self.rows.selectExpr(*map(_quoted, kept), f"coalesce(case_id, '') AS {names[0]}", *numbers)
+class Header:
+    """The names of a wide table's fields, and the columns that can be built from them."""
+
+    names: Sequence[str]
 
     def field(self, name: str) -> Column:
         """A field as a number."""
-        place = self.header.index(name)
+        place = self.names.index(name)
         return F.col("field_values")[place - 1] if place else F.col("case_id").try_cast("double")
 
-    def where(self, condition: Column) -> "WideTable":
-        return WideTable(self.header, self.rows.where(condition))
-
-    def reduced_to(self, columns: Mapping[str, Column]) -> DataFrame:
-        """The rows with ``columns`` in place of their numbers."""
-        return self.rows.withColumns(dict(columns)).drop("field_values")
-
     def family_members(self, prefixes: Mapping[str, Sequence[str]]) -> dict[str, list[int]]:
         """Each family's places in ``field_values``. A field joins the first family that lists a prefix of it."""
         members = {family: [] for family in prefixes}
-        for place, name in enumerate(self.header[1:]):
+        for place, name in enumerate(self.names[1:]):
             family = next((family for family in prefixes if name.startswith(tuple(prefixes[family]))), None)
             if family is not None:
                 members[family].append(place)
@@ -68,6 +40,25 @@ class WideTable:
 
         return {family: total(places) for family, places in self.family_members(prefixes).items()}
 
+    def unpack(self, rows: DataFrame) -> DataFrame:
+        """One non-nullable column per field. A name that is empty or already taken gets underscores."""
+        kept = [name for name in rows.columns if name not in ("case_id", "field_values")]
+        taken, names = {"", *(name.lower() for name in kept)}, []
+        for name in self.names:
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+            names.append(_quoted(name))
+        numbers = (f"coalesce(field_values[{i}], 0D) AS {name}" for i, name in enumerate(names[1:]))
+        return rows.selectExpr(*map(_quoted, kept), f"coalesce(case_id, '') AS {names[0]}", *numbers)
+
+
+def pack(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The inverse of ``Header.unpack``, for a table whose columns beside ``keep`` are an id and then numbers."""
+    first, *numbers = (_quoted(name) for name in df.columns if name not in keep)
+    values = f"cast(array({', '.join(numbers)}) AS array<double>) AS field_values"
+    return df.selectExpr(*map(_quoted, keep), f"string({first}) AS case_id", values)
+
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

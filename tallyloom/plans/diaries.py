@@ -7,7 +7,6 @@ from tallyloom.jobs.point_clustering import learn_and_label
 from tallyloom.jobs.survey_means import average_diaries
 from tallyloom.operators import diaries
 from tallyloom.operators.records import Records
-from tallyloom.operators.wide import WideTable
 from tallyloom.sources.tables import load, table_path
 from tallyloom.sources.wide_csv import parse_wide_csv
 from tallyloom.storage.scratch import checkpointed, new_folder
@@ -22,19 +21,20 @@ def survey_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sum_column_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid diary's hours in each family of activities."""
-    valid = _valid_diaries(spark, data_dir)
-    return valid.reduced_to(diaries.hours(valid))
+    header, lines = parse_wide_csv(load(spark, data_dir, "survey_lines"))
+    return lines.accepted.select("line_no", "case_id", *diaries.hours(header))
 
 
 def recode_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid diary's labels for working status, sex and age."""
-    valid = _valid_diaries(spark, data_dir)
-    return valid.reduced_to(diaries.labels(valid))
+    header, lines = parse_wide_csv(load(spark, data_dir, "survey_lines"))
+    return lines.accepted.select("line_no", "case_id", *diaries.labels(header))
 
 
 def survey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three labels and three hour totals for each person in the labour force."""
-    return diaries.summarise(_valid_diaries(spark, data_dir))
+    header, lines = parse_wide_csv(load(spark, data_dir, "survey_lines"))
+    return diaries.summarise(header, lines.accepted)
 
 
 def grouped_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,3 @@ def respondent_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = days.withColumn("features", F.array(*families))
     labelled = learn_and_label(vectors, "line_no", len(families), DAY_TYPES, new_folder(spark, "day-types"))
     return labelled.select("line_no", *families, "cluster_id")
-
-
-def _valid_diaries(spark: SparkSession, data_dir: str) -> WideTable:
-    return parse_wide_csv(load(spark, data_dir, "survey_lines")).accepted

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.jobs import ingest
 from tallyloom.jobs.input_audit import audit_folder
-from tallyloom.operators.wide import WideTable
+from tallyloom.operators import wide
 from tallyloom.sources.tables import table_path
 from tallyloom.storage.scratch import new_folder
 
@@ -22,7 +22,7 @@ def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_wide_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid diaries, stored with one column per header name and returned with their numbers as an array."""
     stored = ingest.ingest_diaries(spark, table_path(data_dir, "survey_lines"), new_folder(spark, "diaries"))
-    return WideTable.from_columns(stored, keep=["line_no"]).rows
+    return wide.pack(stored, keep=["line_no"])
 
 
 def read_posts_json(spark: SparkSession, data_dir: str) -> DataFrame:

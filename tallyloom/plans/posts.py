@@ -64,7 +64,7 @@ def sort_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of the post set about either device family, ranked by shares."""
-    matching = posts.about(load(spark, data_dir, "posts"), ANDROID_KEYWORDS + IOS_KEYWORDS)
+    matching = load(spark, data_dir, "posts").where(posts.is_about(ANDROID_KEYWORDS + IOS_KEYWORDS))
     return posts.rank_by_shares(posts.post_set(matching).select("post_text", "seq", "account", "retweets"))
 
 

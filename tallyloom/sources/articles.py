@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.frames import computed_once
-from tallyloom.sources.quarantine import Parsed, rejects
+from tallyloom.sources.quarantine import Parsed, verdict
 from tallyloom.sources.raw_files import read_lines
 
 # A line is a prefix, the title, the marker, the text and a suffix. Only the lengths of the outer two are fixed.
@@ -13,12 +13,12 @@ PREFIX_LENGTH = 14
 SUFFIX_LENGTH = 16
 
 
-def read_articles(spark: SparkSession, path: str) -> Parsed[DataFrame]:
+def read_articles(spark: SparkSession, path: str) -> Parsed:
     """Parse dump files, or a table of their lines."""
     return parse_articles(read_lines(spark, path, "article_lines"))
 
 
-def parse_articles(lines: DataFrame, prefix: int = PREFIX_LENGTH, suffix: int = SUFFIX_LENGTH) -> Parsed[DataFrame]:
+def parse_articles(lines: DataFrame, prefix: int = PREFIX_LENGTH, suffix: int = SUFFIX_LENGTH) -> Parsed:
     """``line_no``, ``title`` and ``article_text``, split at the first marker. Nothing is trimmed or unescaped."""
     line = F.col("raw_line")
     measured = computed_once(lines, marker_at=F.instr(line, MARKER), n_chars=F.length(line))
@@ -30,9 +30,6 @@ def parse_articles(lines: DataFrame, prefix: int = PREFIX_LENGTH, suffix: int =
         .when(title_length < 0, "too short before the marker")
         .when(text_length < 0, "too short after the marker")
     )
-    articles = measured.where(reason.isNull()).select(
-        "line_no",
-        F.substring(line, prefix + 1, title_length).alias("title"),
-        F.substring(line, text_at, text_length).alias("article_text"),
-    )
-    return Parsed(articles, rejects(measured, "line_no", reason, line))
+    title = F.substring(line, prefix + 1, title_length).alias("title")
+    text = F.substring(line, text_at, text_length).alias("article_text")
+    return Parsed(measured.select("line_no", title, text, *verdict("line_no", reason, line)))

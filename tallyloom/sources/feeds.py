@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from tallyloom.frames import computed_once
 from tallyloom.functions.numeric import PLAIN_DECIMAL
-from tallyloom.sources.quarantine import Parsed, rejects
+from tallyloom.sources.quarantine import Parsed, rejects, verdict
 from tallyloom.sources.raw_files import whole_files
 from tallyloom.sources.tables import is_table, read_table
 
+POST_COLUMNS = ("page_id", "element_no", "account", "post_text", "retweets")
+
 # The members that may hold a post's count, in order of preference.
 _COUNT_MEMBERS = ("retweets", "retweet_count")
 
 _NOT_AN_ARRAY = "not a well-formed JSON array"
 
 
-def read_feeds(spark: SparkSession, path: str) -> Parsed[DataFrame]:
+def read_feeds(spark: SparkSession, path: str) -> Parsed:
     """Parse the pages of ``read_pages``."""
     return parse_feeds(read_pages(spark, path))
 
@@ -31,22 +33,25 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_feeds(pages: DataFrame) -> Parsed[DataFrame]:
-    """``page_id``, ``element_no``, the page's ``account``, ``post_text`` and ``retweets`` of each valid element.
+def parse_feeds(pages: DataFrame) -> Parsed:
+    """The ``POST_COLUMNS`` of each valid element. The account is the page's, whatever the JSON says.
 
     An element needs a string ``text`` and a count that is a number, or a string holding a plain decimal, and
     fits 32 bits once truncated. The rejects are broken pages and, one by one, invalid elements.
     """
-    arrays = _with_elements(pages)
+    # A broken page has no elements but must leave a row, whereas an empty one must not.
+    arrays = _with_elements(pages).where(~F.array_size("elements").eqNullSafe(0))
+    arrays = arrays.withColumn("broken_page", F.when(F.col("elements").isNull(), F.col("payload")))
     element = F.col("element")
-    exploded = arrays.select("page_id", "account", F.posexplode("elements").alias("element_no", "element"))
+    exploded = arrays.select("*", F.posexplode_outer("elements").alias("element_no", "element"))
     elements = computed_once(exploded, post_text=_text(element), retweets=_count(element))
-    flaw = F.when(F.col("post_text").isNull(), " has no text").when(F.col("retweets").isNull(), " has no usable count")
-    posts = elements.where(flaw.isNull()).select("page_id", "element_no", "account", "post_text", "retweets")
-
-    broken = rejects(arrays.where(F.col("elements").isNull()), "page_id", _NOT_AN_ARRAY, F.col("payload"))
-    invalid = rejects(elements, "page_id", F.concat(F.lit("element "), "element_no", flaw), F.to_json(element))
-    return Parsed(posts, broken.unionByName(invalid))
+    reason = (
+        F.when(F.col("element_no").isNull(), _NOT_AN_ARRAY)
+        .when(F.col("post_text").isNull(), F.format_string("element %d has no text", "element_no"))
+        .when(F.col("retweets").isNull(), F.format_string("element %d has no usable count", "element_no"))
+    )
+    checked = verdict("page_id", reason, F.coalesce("broken_page", F.to_json(element)))
+    return Parsed(elements.select(*POST_COLUMNS, *checked))
 
 
 def flawed_pages(pages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyloom.frames import arrow_schema
 from tallyloom.functions.numeric import div
 from tallyloom.kernels import png
 from tallyloom.operators.raster import with_channels
-from tallyloom.sources.quarantine import Parsed, rejects
+from tallyloom.sources.quarantine import Parsed, rejects, verdict
 from tallyloom.sources.raw_files import whole_files
 from tallyloom.sources.tables import is_table, read_table
 from tallyloom.storage.scratch import checkpointed
@@ -21,7 +21,7 @@ _RUN_LENGTH = 1 << 16
 _RUNS = "image_id bigint, width int, start bigint, rgba array<int>, reason string, file_bytes binary"
 
 
-def read_images(spark: SparkSession, path: str) -> Parsed[DataFrame]:
+def read_images(spark: SparkSession, path: str) -> Parsed:
     """Decode the files of ``read_image_files``."""
     return decode_images(read_image_files(spark, path))
 
@@ -33,7 +33,7 @@ def read_image_files(spark: SparkSession, path: str) -> DataFrame:
     return whole_files(spark, path).toDF("image_id", "file_name", "file_bytes")
 
 
-def decode_images(files: DataFrame) -> Parsed[DataFrame]:
+def decode_images(files: DataFrame) -> Parsed:
     """One row per pixel of each complete 8-bit RGB or RGBA PNG: ``image_id``, ``x``, ``y`` and its channels.
 
     Files are decoded once, into runs of packed pixels. These are dealt out evenly and checkpointed, so that
@@ -41,22 +41,19 @@ def decode_images(files: DataFrame) -> Parsed[DataFrame]:
     """
     runs = checkpointed(_decoded_runs(files).hint("rebalance", "image_id", "start"))
     place = F.col("start") + F.col("offset")
-    pixels = runs.select("image_id", "width", "start", F.posexplode("rgba").alias("offset", "packed")).select(
+    pixels = runs.select("*", F.posexplode_outer("rgba").alias("offset", "packed")).select(
         "image_id",
         (place % F.col("width")).cast("int").alias("x"),
         div(place, F.col("width")).cast("int").alias("y"),
         "packed",
+        *verdict("image_id", F.col("reason"), F.col("file_bytes")),
     )
-    return Parsed(with_channels(pixels, "packed", "rgba"), _rejects(runs))
+    return Parsed(with_channels(pixels, "packed", "rgba"))
 
 
 def undecodable_files(files: DataFrame) -> DataFrame:
     """The rejects of ``decode_images``, found without keeping any pixels."""
-    return _rejects(_decoded_runs(files))
-
-
-def _rejects(runs: DataFrame) -> DataFrame:
-    return rejects(runs, "image_id", F.col("reason"), F.col("file_bytes"))
+    return rejects(_decoded_runs(files), "image_id", F.col("reason"), F.col("file_bytes"))
 
 
 def _decoded_runs(files: DataFrame) -> DataFrame:

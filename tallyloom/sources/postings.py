@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.frames import computed_once
 from tallyloom.operators.threads import is_answer
-from tallyloom.sources.quarantine import Parsed, rejects
+from tallyloom.sources.quarantine import Parsed, verdict
 from tallyloom.sources.raw_files import read_lines
 
 # The leading fields of a line with their types. The tag may follow, and anything after it is ignored.
@@ -19,12 +19,12 @@ _INTEGER = "(?:[+-]?[0-9]++)"
 _WELL_FORMED = rf"^{_INTEGER},{_INTEGER},{_INTEGER}?,{_INTEGER}?,{_INTEGER}(?:,|\z)"
 
 
-def read_postings(spark: SparkSession, path: str, require_parent: bool = False) -> Parsed[DataFrame]:
+def read_postings(spark: SparkSession, path: str, require_parent: bool = False) -> Parsed:
     """Parse export files, or a table of their lines."""
     return parse_postings(read_lines(spark, path, "posting_lines"), require_parent)
 
 
-def parse_postings(lines: DataFrame, require_parent: bool = False) -> Parsed[DataFrame]:
+def parse_postings(lines: DataFrame, require_parent: bool = False) -> Parsed:
     """``line_no`` and the typed fields of each valid line; empty optional fields are null.
 
     Nothing is trimmed. With ``require_parent``, an answer that names no parent is rejected too.
@@ -38,5 +38,4 @@ def parse_postings(lines: DataFrame, require_parent: bool = False) -> Parsed[Dat
     overflows = (F.when(F.col(name).isNull() & written[name].isNotNull(), f"{name} out of range") for name in _NUMBERS)
     orphan = F.when(F.lit(require_parent) & is_answer() & F.col("parent_id").isNull(), "answer without a parent id")
     reason = F.coalesce(F.when(F.col("fields").isNull(), malformed), *overflows, orphan)
-    postings = typed.where(reason.isNull()).select("line_no", *_NUMBERS, written["tag"].alias("tag"))
-    return Parsed(postings, rejects(typed, "line_no", reason, line))
+    return Parsed(typed.select("line_no", *_NUMBERS, written["tag"].alias("tag"), *verdict("line_no", reason, line)))

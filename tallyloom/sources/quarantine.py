@@ -1,39 +1,58 @@
 """Records that cannot be used are set aside with a reason, never dropped silently."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Generic, TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.storage.scratch import checkpointed
 from tallyloom.storage.tables import write_table
 
 QUARANTINE = "quarantine"
 REJECTS_SCHEMA = "record_id bigint, reason string, raw_content binary"
 
-Rows = TypeVar("Rows")
+_VERDICT = ("record_id", "reason", "raw_content")
 
 
 @dataclass(frozen=True)
-class Parsed(Generic[Rows]):
-    """The usable rows of an input and its rejects. Both are lazy, so an unused side costs nothing."""
+class Parsed:
+    """The records of an input, each with its parsed columns and its ``verdict``."""
 
-    accepted: Rows
-    rejected: DataFrame
+    records: DataFrame
 
-    def quarantine_in(self, folder: str) -> Rows:
-        """Store the rejects in ``folder`` and return the accepted rows."""
+    @property
+    def accepted(self) -> DataFrame:
+        return self.records.where(F.col("reason").isNull()).drop(*_VERDICT)
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.records.where(F.col("reason").isNotNull()).select(*_VERDICT)
+
+    def quarantine_in(self, folder: str) -> DataFrame:
+        """Store the rejects in ``folder``, which takes a pass over the input, and return the accepted rows."""
         write_quarantine(self.rejected, folder)
         return self.accepted
 
+    def sifted(self, columns: Sequence[Column | str], where: Column | None = None) -> "Parsed":
+        """Checkpoint the rejects together with the little that a job needs of the accepted rows.
+
+        The input is then read just once, however often either side is used.
+        """
+        needed = self.records if where is None else self.records.where(F.col("reason").isNotNull() | where)
+        return Parsed(checkpointed(needed.select(*columns, *_VERDICT)))
+
+
+def verdict(record_id: str, reason: Column | str, raw_content: Column) -> list[Column]:
+    """The columns that mark a record as rejected, unless ``reason`` is null."""
+    reason = F.lit(reason)
+    values = (F.col(record_id), reason, F.when(reason.isNotNull(), raw_content.cast("binary")))
+    return [value.alias(name) for name, value in zip(_VERDICT, values)]
+
 
 def rejects(records: DataFrame, record_id: str, reason: Column | str, raw_content: Column) -> DataFrame:
     """The records for which ``reason`` is not null, in the shape of a quarantine table."""
-    return records.select(
-        F.col(record_id).alias("record_id"),
-        F.lit(reason).alias("reason"),
-        raw_content.cast("binary").alias("raw_content"),
-    ).where(F.col("reason").isNotNull())
+    return Parsed(records.select(verdict(record_id, reason, raw_content))).rejected
 
 
 def write_quarantine(rejected: DataFrame, folder: str) -> DataFrame:

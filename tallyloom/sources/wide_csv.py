@@ -11,18 +11,20 @@ from tallyloom.errors import InputError
 from tallyloom.frames import computed_once
 from tallyloom.functions.numeric import PLAIN_DECIMAL
 from tallyloom.operators.diaries import HEADER_FIELDS
-from tallyloom.operators.wide import WideTable
-from tallyloom.sources.quarantine import Parsed, rejects
+from tallyloom.operators.wide import Header
+from tallyloom.sources.quarantine import Parsed, verdict
 from tallyloom.sources.raw_files import read_lines
 
 
-def read_wide_csv(spark: SparkSession, path: str, header_fields: Sequence[str] = HEADER_FIELDS) -> Parsed[WideTable]:
+def read_wide_csv(
+    spark: SparkSession, path: str, header_fields: Sequence[str] = HEADER_FIELDS
+) -> tuple[Header, Parsed]:
     """Parse CSV files, or a table of their lines."""
     return parse_wide_csv(read_lines(spark, path, "survey_lines"), header_fields)
 
 
-def parse_wide_csv(lines: DataFrame, header_fields: Sequence[str] = HEADER_FIELDS) -> Parsed[WideTable]:
-    """The valid lines with their ``line_no``.
+def parse_wide_csv(lines: DataFrame, header_fields: Sequence[str] = HEADER_FIELDS) -> tuple[Header, Parsed]:
+    """The header, and the ``line_no``, ``case_id`` and ``field_values`` of each valid line.
 
     The header is the first line that has all ``header_fields``. A line is valid if it has as many fields and
     all but the first are plain decimals.
@@ -36,15 +38,14 @@ def parse_wide_csv(lines: DataFrame, header_fields: Sequence[str] = HEADER_FIELD
     names = header.raw_line.split(",")
 
     is_valid = line.rlike(rf"^[^,]*+(?:,{PLAIN_DECIMAL}){{{len(names) - 1}}}+\z")
-    checked = computed_once(lines, is_valid=is_valid.eqNullSafe(True))
-    fields = checked.where("is_valid").select("line_no", F.split(line, ",").alias("fields"))
-    numbers = F.slice("fields", 2, len(names) - 1).cast("array<double>")
-    rows = computed_once(fields, case_id=F.col("fields")[0], field_values=numbers).drop("fields")
-
+    rows = computed_once(lines.where(F.col("line_no") != header.line_no), is_valid=is_valid)
     reason = (
-        F.when(line == header.raw_line, "repeated header")
+        F.when(F.col("is_valid"), None)
+        .when(line == header.raw_line, "repeated header")
         .when(F.size(F.split(line, ",")) == len(names), "a field is not a plain decimal")
         .otherwise(f"not {len(names)} fields")
     )
-    invalid = checked.where(~F.col("is_valid") & (F.col("line_no") != header.line_no))
-    return Parsed(WideTable(names, rows), rejects(invalid, "line_no", reason, line))
+    case_id = F.substring_index(line, ",", 1).alias("case_id")
+    numbers = F.slice(F.split(line, ","), 2, len(names) - 1).cast("array<double>")
+    rows = computed_once(rows, field_values=F.when(F.col("is_valid"), numbers))
+    return Header(names), Parsed(rows.select("line_no", case_id, "field_values", *verdict("line_no", reason, line)))

@@ -26,7 +26,7 @@ class TrendingPosts(StreamJob):
         self._keywords = keywords
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return posts.post_set(posts.about(stream, self._keywords))
+        return posts.post_set(stream.where(posts.is_about(self._keywords)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._posts.upsert(batch, batch_id)

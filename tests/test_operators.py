@@ -29,7 +29,7 @@ from tallyloom.operators import (
 from tallyloom.operators.coding import HuffmanCode
 from tallyloom.operators.question_clusters import QuestionSpace
 from tallyloom.operators.records import Records
-from tallyloom.operators.wide import WideTable
+from tallyloom.operators.wide import Header, pack
 from tests.support.compare import assert_rows, rows
 
 POSTS = "seq bigint, post_text string, retweets int"
@@ -117,17 +117,17 @@ class TestStats:
 
 class TestDiaries:
     def test_a_code_joins_the_first_family_with_its_prefix(self):
-        wide = WideTable(["t01_id", "t180101", "t180501", "t181201", "t500101", "t170101", "t010101"], None)
-        assert wide.family_members(diaries.ACTIVITY_FAMILIES) == {"primary_needs": [0, 5], "work": [1], "other": [2]}
+        header = Header(["t01_id", "t180101", "t180501", "t181201", "t500101", "t170101", "t010101"])
+        assert header.family_members(diaries.ACTIVITY_FAMILIES) == {"primary_needs": [0, 5], "work": [1], "other": [2]}
 
     def test_awkward_header_names_become_columns_and_an_empty_family_sums_to_zero(self, table):
         packed = table("line_no bigint, case_id string, field_values array<double>", [(1, "007", [1.0, 2.0, 3.0, 4.0])])
-        wide = WideTable(["line_no", "a.b", "A.B", "", "x`y"], packed)
-        columns = wide.to_columns()
+        header = Header(["line_no", "a.b", "A.B", "", "x`y"])
+        columns = header.unpack(packed)
         assert columns.columns == ["line_no", "line_no_", "a.b", "A.B_", "_", "x`y"]
         assert not any(field.nullable for field in columns.schema[1:])
-        assert rows(WideTable.from_columns(columns, keep=["line_no"]).rows) == rows(packed)
-        assert rows(wide.reduced_to(wide.family_sums({"a": ["a", "x"], "none": ["q"]}))) == [(1, "007", 5.0, 0.0)]
+        assert rows(pack(columns, keep=["line_no"])) == rows(packed)
+        assert rows(packed.select(*header.family_sums({"a": ["a", "x"], "none": ["q"]}).values())) == [(5.0, 0.0)]
 
     def test_all_three_ways_round_exact_halves_away_from_zero(self, table):
         days = [("w", "s", "a", a / 60, b / 60, c / 60) for a, b, c in [(1, -1, 10), (41, -17, 11)]]
