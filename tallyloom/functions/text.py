@@ -52,7 +52,7 @@ def remaining_length(text: Column, budget: int = POST_LENGTH) -> Column:
     return budget - F.length(text)
 
 
-def budget_color(remaining: Column, warn_below: int = WARN_BELOW) -> Column:
+def budget_colour(remaining: Column, warn_below: int = WARN_BELOW) -> Column:
     """A traffic light for ``remaining_length``."""
     return F.when(remaining < 0, "red").when(remaining < warn_below, "orange").when(remaining.isNotNull(), "green")
 

@@ -19,7 +19,10 @@ _MASKED_LETTERS = 32
 
 
 def anagram_groups(words: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """Per ``signature``, its ``words`` sorted by the ``order`` columns and then by spelling, and ``n_words``."""
+    """Per ``signature``, its ``words`` sorted by the ``order`` columns and then by spelling, and ``n_words``.
+
+    A group becomes one row, so it must fit in a task. To look words up without that limit, use ``anagram_join``.
+    """
     members = F.sort_array(F.collect_list(F.struct(*order, "word")))
     return words.groupBy(signature(F.col("word")).alias("signature")).agg(
         members["word"].alias("words"), F.count("*").alias("n_words")

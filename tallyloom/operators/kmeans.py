@@ -5,6 +5,7 @@ pass over the cached points, in which every task reduces its share to one row of
 k-means is not used because it accepts neither given seeds nor integer means nor these stop rules.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from functools import partial, reduce
@@ -21,6 +22,7 @@ from tallyloom.operators import sampling
 from tallyloom.settings import SMALL_HISTOGRAM_ROWS
 from tallyloom.storage.scratch import checkpointed, checkpointed_and_counted
 
+# By default a fit ends once no centre's squared shift exceeds this.
 UNTIL_STILL = StopRule(every_shift=0.01)
 
 # Up to this many numbers from all tasks together are added up without a further shuffle.
@@ -191,8 +193,9 @@ def _importance_sample(
     if not n_points:
         return None
     # The last digits of a distributed sum vary with the partitioning; dropping them keeps the draw repeatable.
-    *mean, variance = (float(f"{value:.6g}") for value in (*mean, sum(variances)))
-    importance = 1 + squared_distance(F.col("features"), F.lit(mean)) / (variance or 1.0)
+    middle = [float(f"{value:.6g}") for value in mean]
+    mean_square = float(f"{sum(variances) + math.dist(mean, middle) ** 2:.3g}")
+    importance = 1 + squared_distance(F.col("features"), F.lit(middle)) / (mean_square or 1.0)
     odds = points.select(row_id, "features", F.least(importance * size / n_points, F.lit(1.0)).alias("chance"))
     drawn = odds.where(seeded_fraction(seed, row_id) < F.col("chance")).toArrow().sort_by(row_id)
     return to_matrix(drawn["features"], dimensions), 1 / drawn["chance"].to_numpy()

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.colors import LEVELS
+from tallyloom.functions.colours import LEVELS
 from tallyloom.functions.numeric import div
 from tallyloom.operators import sampling
 from tallyloom.operators.ordering import position, scan_in_order

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyloom.frames import union_all
-from tallyloom.functions import colors
+from tallyloom.functions import colours
 from tallyloom.kernels import tiles
 from tallyloom.kernels.arrays import from_rows, to_matrix, to_rows
 from tallyloom.kernels.lloyd import Progress, StopRule, Totals, refine
@@ -21,8 +21,10 @@ from tallyloom.operators.raster import TILE_KEY, Tiling
 from tallyloom.settings import COLOURS_PER_TASK, SHUFFLE_PARTITIONS
 from tallyloom.storage.scratch import checkpointed, checkpointed_and_counted
 
+# The default number of colours, and the squared shift up to which they count as settled.
 PALETTE_SIZE = 32
 UNTIL_STILL = StopRule(every_shift=0.001)
+
 PALETTE_SCHEMA = "image_id bigint, cluster_id int, r double, g double, b double, rounds int, snr double"
 
 # A picture with over this share of all histogram rows would hold up its stage, so all executors fit it.
@@ -31,7 +33,7 @@ _DOMINANT_SHARE = 1 / 8
 
 def fit_shared_palette(pixels: DataFrame, seed_colours: list[tuple[int, int, int]], rule: StopRule) -> np.ndarray:
     """One palette for all pictures together, as a matrix of intensities."""
-    start = Progress(np.array(seed_colours) / colors.LEVELS)
+    start = Progress(np.array(seed_colours) / colours.LEVELS)
     return kmeans.fit_histogram(_histogram(pixels), "n_pixels", start, rule)[0].centres
 
 
@@ -39,8 +41,8 @@ def apply_shared_palette(pixels: DataFrame, palette: np.ndarray) -> DataFrame:
     """Give each pixel the ``cluster_id`` and the opaque, truncated colour of its nearest palette entry."""
     labelled = kmeans.assign(pixels.select("image_id", "x", "y", _intensities()), palette)
     entry = F.lit(palette.tolist())[F.col("cluster_id")]
-    channels = [colors.from_intensity(entry[i]).alias(name) for i, name in enumerate("rgb")]
-    return labelled.select("image_id", "x", "y", "cluster_id", *channels, _opaque())
+    channels = [colours.from_intensity(entry[i]).alias(name) for i, name in enumerate("rgb")]
+    return labelled.select("image_id", "x", "y", "cluster_id", *channels, F.lit(colours.LEVELS - 1).alias("a"))
 
 
 def fit_palettes(pixels: DataFrame, seeds: DataFrame, rule: StopRule) -> DataFrame:
@@ -126,8 +128,4 @@ def _histogram(pixels: DataFrame, *keys: str) -> DataFrame:
 
 
 def _intensities() -> Column:
-    return F.array(*(colors.to_intensity(F.col(name)) for name in "rgb")).alias("features")
-
-
-def _opaque() -> Column:
-    return F.lit(colors.LEVELS - 1).alias("a")
+    return F.array(*(colours.to_intensity(F.col(name)) for name in "rgb")).alias("features")

@@ -17,6 +17,7 @@ from tallyloom.operators.ordering import number_report_rows
 from tallyloom.storage.scratch import checkpointed
 from tallyloom.vocabulary import LANGUAGES
 
+# The default distance between languages, number of clusters, and total squared shift at which a fit ends.
 SPREAD = 50_000
 CLUSTERS = 45
 STOP_RULE = StopRule(total_shift=20.0)

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions import colors
+from tallyloom.functions import colours
 from tallyloom.kernels import tiles
 from tallyloom.kernels.arrays import from_rows, to_rows
 
@@ -23,13 +23,13 @@ def channels() -> dict[str, Column]:
 
 def with_channels(pixels: DataFrame, packed: str = "argb", layout: str = "argb") -> DataFrame:
     """Replace a packed pixel column by its four channels."""
-    unpacked = colors.unpack(F.col(packed), layout)
+    unpacked = colours.unpack(F.col(packed), layout)
     return pixels.withColumns({name: unpacked[name] for name in CHANNELS}).drop(packed)
 
 
 def scaled_channels(factor: float) -> dict[str, Column]:
     """The channels with red, green and blue multiplied by ``factor``, truncated and clamped."""
-    scaled = {name: colors.from_intensity(colors.to_intensity(F.col(name)) * factor) for name in "rgb"}
+    scaled = {name: colours.from_intensity(colours.to_intensity(F.col(name)) * factor) for name in "rgb"}
     return channels() | scaled
 
 
@@ -75,7 +75,7 @@ class Tiling:
             reached = F.sequence(F.floor(first / self.side), F.floor(last / self.side))
             pixels = pixels.withColumn(f"tile_{axis}", F.explode(reached))
             places.append(F.shiftleft(last - F.col(f"tile_{axis}") * self.side, shift))
-        packed = sum(places, colors.pack(channels(), "rgba"))
+        packed = sum(places, colours.pack(channels(), "rgba"))
         return pixels.groupBy(*TILE_KEY).agg(F.collect_list(packed).alias("pixels"))
 
     def to_pixels(self, tiled: DataFrame) -> DataFrame:

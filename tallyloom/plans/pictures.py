@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.functions.colors import pack
+from tallyloom.functions.colours import pack
 from tallyloom.jobs.pictures import blur_pictures, choose_seed_colours, reduce_palettes, share_palette
 from tallyloom.kernels.lloyd import StopRule
 from tallyloom.operators import palette_seeds, palettes, raster

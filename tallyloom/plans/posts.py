@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import budget_color, remaining_length
+from tallyloom.functions.text import budget_colour, remaining_length
 from tallyloom.jobs.post_feeds import merge_feeds, rank_trending_posts
 from tallyloom.operators import keyed, posts, ranking, stats
 from tallyloom.sinks import json_lines
@@ -84,7 +84,7 @@ def length_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of its 140 characters each post has left, with a traffic light."""
     remaining = remaining_length(F.col("post_text"))
     return load(spark, data_dir, "posts").select(
-        "seq", remaining.alias("remaining"), budget_color(remaining).alias("color")
+        "seq", remaining.alias("remaining"), budget_colour(remaining).alias("color")
     )
 
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.errors import InputError
@@ -30,11 +30,7 @@ def parse_wide_csv(lines: DataFrame, header_fields: Sequence[str] = HEADER_FIELD
     all but the first are plain decimals.
     """
     line = F.col("raw_line")
-    enclosed = F.concat(F.lit(","), line, F.lit(","))
-    headers = lines.where(reduce(and_, (enclosed.contains(f",{name},") for name in header_fields)))
-    header = headers.orderBy("line_no").first()
-    if header is None:
-        raise InputError(f"no header line has the fields {', '.join(header_fields)}")
+    header = _find_header(lines, header_fields)
     names = header.raw_line.split(",")
 
     is_valid = line.rlike(rf"^[^,]*+(?:,{PLAIN_DECIMAL}){{{len(names) - 1}}}+\z")
@@ -49,3 +45,14 @@ def parse_wide_csv(lines: DataFrame, header_fields: Sequence[str] = HEADER_FIELD
     numbers = F.slice(F.split(line, ","), 2, len(names) - 1).cast("array<double>")
     rows = computed_once(rows, field_values=F.when(F.col("is_valid"), numbers))
     return Header(names), Parsed(rows.select("line_no", case_id, "field_values", *verdict("line_no", reason, line)))
+
+
+def _find_header(lines: DataFrame, header_fields: Sequence[str]) -> Row:
+    enclosed = F.concat(F.lit(","), "raw_line", F.lit(","))
+    headers = lines.where(reduce(and_, (enclosed.contains(f",{name},") for name in header_fields)))
+    # The header is nearly always the first line, and looking there first saves reading all the others.
+    first_no = lines.agg(F.min("line_no")).first()[0]
+    for candidates in (headers.where(F.col("line_no") == first_no), headers):
+        if header := candidates.orderBy("line_no").first():
+            return header
+    raise InputError(f"no header line has the fields {', '.join(header_fields)}")

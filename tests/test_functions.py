@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.frames import small_table
-from tallyloom.functions import colors, letters, numeric, text
+from tallyloom.functions import colours, letters, numeric, text
 
 
 @pytest.fixture
@@ -49,7 +49,7 @@ def test_a_supplementary_character_counts_once_against_the_budget(results):
 
 def test_budget_colours(results):
     expected = ["green", "green", "orange", "orange", "red", None]
-    assert results(text.budget_color, [52, 15, 14, 0, -1, None], "int") == expected
+    assert results(text.budget_colour, [52, 15, 14, 0, -1, None], "int") == expected
 
 
 def test_bracket_profile(results):
@@ -96,9 +96,9 @@ def test_integer_division_truncates_toward_zero_at_full_width(results):
 
 
 def test_changing_the_channel_order_of_signed_pixels(results):
-    repacked = results(lambda argb: colors.pack(colors.unpack(argb), "rgba"), [0x11223344, -1, -(2**24)], "int")
+    repacked = results(lambda argb: colours.pack(colours.unpack(argb), "rgba"), [0x11223344, -1, -(2**24)], "int")
     assert repacked == [0x22334411, 0xFFFFFFFF, 0x000000FF]
 
 
 def test_intensities_are_truncated_and_clamped(results):
-    assert results(colors.from_intensity, [-0.5, 0.0039, 0.004, 0.5, 1.0, 1e30], "double") == [0, 0, 1, 128, 255, 255]
+    assert results(colours.from_intensity, [-0.5, 0.0039, 0.004, 0.5, 1.0, 1e30], "double") == [0, 0, 1, 128, 255, 255]

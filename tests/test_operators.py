@@ -227,6 +227,18 @@ class TestKMeans:
         assert sorted(centres.ravel()) == pytest.approx([4.5, 1e6], abs=0.5)
         assert np.array_equal(centres, kmeans.fit_on_sample(points.repartition(3), "id", 1, 2))
 
+    def test_the_sample_stays_small_when_all_points_are_far_from_the_origin(self, spark, monkeypatch):
+        sample_sizes = []
+
+        def first_points(points, weights, k, generator):
+            sample_sizes.append(len(points))
+            return points[:k]
+
+        monkeypatch.setattr(kmeans, "spread_seeds", first_points)
+        points = spark.range(50_000).select("id", F.array(1_234_567_890.0 + F.col("id") % 10).alias("features"))
+        kmeans.fit_on_sample(points, "id", 1, 2, rows_per_centre=100, restarts=1)
+        assert 150 < sample_sizes[0] < 500
+
 
 class TestPictures:
     @pytest.mark.parametrize("tile", [1, 2, 128])

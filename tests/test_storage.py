@@ -3,12 +3,13 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.errors import ConfigurationError
 from tallyloom.storage.scratch import checkpointed, new_folder, shared_folder
-from tallyloom.storage.tables import KeyedTable, write_table
+from tallyloom.storage.tables import KeyedTable, write_partitioned, write_table
 from tests.support.compare import rows
 
 SCHEMA = "key string, value int"
@@ -36,6 +37,14 @@ def test_rewriting_a_table_drops_old_partitions_and_nothing_else(table, tmp_path
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_a_large_partition_gets_many_sorted_files_and_a_small_one_gets_one(as_if_huge, table, tmp_path):
+    records = [("large", value * 37 % 900) for value in range(900)] + [("small", 2), ("small", 1), ("small", 3)]
+    write_partitioned(table(SCHEMA, records), str(tmp_path), "t", ["key"], "value")
+    large, small = (sorted(tmp_path.glob(f"t/key={key}/*.parquet")) for key in ("large", "small"))
+    assert len(large) > 4 and len(small) == 1
+    assert [value for file in large for value in pq.ParquetFile(file).read()["value"].to_pylist()] == list(range(900))
+
+
 @pytest.mark.parametrize("max_layers", [1, 2, 16])
 def test_the_last_upsert_of_a_key_wins_across_snapshots(spark, table, tmp_path, max_layers):
     store, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_layers=max_layers), {}
