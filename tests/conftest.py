@@ -44,7 +44,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     conf = {
         "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
