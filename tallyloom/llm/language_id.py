@@ -5,13 +5,13 @@ all ways to cut it into pieces. Pieces never span white space, so that sum is a
 algorithm runs once per distinct word of a batch. Scoring is one scan without a shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -101,13 +101,29 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     A text that is null or has no letter gets ``und`` and 0, as does every text under a model without languages.
     Rows are neither merged nor dropped.
     """
+    prediction = _predictor(model)(text_column)
+    return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
+
+
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    languages: Sequence[str] | None = None,
+    text_column: str = "text",
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, that are in one of ``languages``, by default any, with ``min_score`` or more."""
+    prediction = _predictor(model)(text_column)
+    wanted = model.languages if languages is None else list(languages)
+    return docs.where(prediction.lang_pred.isin(wanted) & (prediction.score >= min_score))
+
 
+def _predictor(model: LanguageModel) -> Callable[[str], Column]:
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         return model.predict(texts)
 
-    prediction = predict(text_column)
-    return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
+    return predict
 
 
 def _read_pieces(vocabulary: str | None) -> PieceTrie:

@@ -5,12 +5,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.storage.scratch import new_folder
+
 # A word, as a regular expression: anything between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FRACTION_BITS = 52
 
 
+def quoted(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def uniform(*keys: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but depends on ``keys`` alone, so retries agree."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 64 - _FRACTION_BITS) + 0.5) / 2.0**_FRACTION_BITS
@@ -34,3 +41,10 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     """
     keyed = lookup.withColumn("_lookup_key", F.struct(*keys)).drop(*keys).hint("merge")
     return rows.join(keyed, F.struct(*keys) == F.col("_lookup_key"), how).drop("_lookup_key")
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Cut lineage with a compressed table in the shared folder. Unlike a checkpoint, it can be read by column."""
+    path = new_folder(df.sparkSession, label)
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -81,8 +81,8 @@ class Scanner:
             for start, end in _places(rule.pattern, text)
             if end - start >= rule.shortest
         ]
-        known = {(span.start, span.end) for span in spans}
-        added = [Span(CREDENTIAL, *at, bits) for at, bits in prices.items() if bits >= self.min_bits and at not in known]
+        seen = {(span.start, span.end) for span in spans}
+        added = [Span(CREDENTIAL, *at, bits) for at, bits in prices.items() if bits >= self.min_bits and at not in seen]
         return sorted(spans + added, key=lambda span: span.start)
 
 
