@@ -3,16 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import language_id, quality, secret_scan, simhash
+from tallyloom.llm import embedding_dedup, language_id, mixing, packing, quality, secret_scan, simhash, token_shards
 from tallyloom.sources.tables import table_path
+from tallyloom.storage.scratch import new_folder
 
 GOOD_QUALITY_SCORE = 0.3
 
+# Repeated along the sources in the order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links and group of near copies, with the recall that was measured against brute force."""
+    groups = embedding_dedup.embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+    return groups.rows.withColumn("measured_recall", F.lit(groups.recall).cast("double"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A quarter of them is held out of training, to measure accuracy on."""
     docs = read_corpus_table(spark, data_dir).withColumn("held_out", _fold(4) == 2)
@@ -20,6 +30,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that meets each source's target to the word."""
+    docs = read_corpus_table(spark, data_dir)
+    plan = mixing.plan_mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS), mixing.Recipe(whole_documents=False))
+    draws = plan.groupBy("row_no", "doc_id", "size", "source_size", "target")
+    return draws.agg(F.sum("words").alias("taken"), F.min("shard").alias("first_shard")).drop("row_no")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and verdict. The labels of a fifth of them are held out of training."""
     held_out = _fold(5) == 0
@@ -29,6 +47,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token shards into the shared folder, and say which slot each sequence got."""
+    return token_shards.write_token_shards(read_corpus_table(spark, data_dir), new_folder(spark, "token-shards"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies among the packed sequences, with a checksum of its ids."""
+    pieces = packing.pack_documents(read_corpus_table(spark, data_dir))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "bm25")
+
+
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint in hexadecimal, and the first document of its group of near copies."""
     groups = simhash.simhash_groups(read_corpus_table(spark, data_dir))
