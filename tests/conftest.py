@@ -13,14 +13,14 @@ from tallyloom.frames import small_table
 from tallyloom.session import build_session, configured
 from tallyloom.sources.tables import SCHEMAS, table_path
 from tests.support.awkward_tables import awkward_tables, write_tables
+from tests.support.compare import rows
 
 # With these, a few hundred rows take the routes meant for huge tables: hot keys are split, nothing is
-# broadcast, every fit is distributed, and partitions are not merged.
+# broadcast, pictures are fitted in slices, and partitions are not merged.
 _AS_IF_HUGE = {
     settings.HOT_KEY_ROWS.name: "10",
     settings.BROADCAST_BYTES.name: "0",
-    settings.COLOURS_PER_TASK.name: "0",
-    settings.SMALL_HISTOGRAM_ROWS.name: "0",
+    settings.COLOURS_PER_TASK.name: "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -74,6 +74,8 @@ def either_strategy(request, spark) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample() -> Dataset:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -90,3 +92,28 @@ def dataset(request) -> Dataset:
     if request.param == "awkward":
         request.getfixturevalue("as_if_huge")
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def source(tmp_path):
+    """Writes files, given by relative name, into a folder and returns its path."""
+
+    def write(files: dict[str, str | bytes]) -> str:
+        for name, content in files.items():
+            path = tmp_path / "raw input" / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(content.encode() if isinstance(content, str) else content)
+        return str(tmp_path / "raw input")
+
+    return write
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stored(spark, output):
+    """Reads the rows of one of the job's tables."""
+    return lambda name, *columns: rows(spark.read.parquet(f"{output}/{name}"), *columns)

@@ -2,13 +2,13 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import SparkSession
 
 from tallyloom.kernels.lloyd import Progress, StopRule
 from tallyloom.operators import kmeans
 from tallyloom.plans import posts, posts_sql, questions, questions_sql, routes, routes_sql, sequences, sequences_sql
 from tallyloom.plans.views import evenly_spaced_centres, finite_points
 from tests.support.compare import assert_matches_sql
+from tests.support.work import lose_executor
 
 QUERIES_AND_SQL = {
     posts.sort_by_metric: posts_sql.RANKED_POSTS,
@@ -18,13 +18,6 @@ QUERIES_AND_SQL = {
 }
 
 
-def lose_executor(spark: SparkSession) -> None:
-    environment = spark._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached_id in spark._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached_id, True)
-
-
 @pytest.mark.parametrize("query", QUERIES_AND_SQL, ids=lambda query: query.__name__)
 def test_a_result_can_be_computed_again(as_if_huge, spark, awkward, query):
     result = query(spark, awkward.folder)

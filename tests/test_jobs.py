@@ -41,31 +41,6 @@ from tests.support.compare import assert_rows, rows
 DUMP = "\n".join([article_line("One", "Ada Basic Ada"), "junk", article_line("Two", "Basic 😀")])
 
 
-@pytest.fixture
-def source(tmp_path):
-    """Writes files, given by relative name, into a folder and returns its path."""
-
-    def write(files: dict[str, str | bytes]) -> str:
-        for name, content in files.items():
-            path = tmp_path / "raw input" / name
-            path.parent.mkdir(parents=True, exist_ok=True)
-            path.write_bytes(content.encode() if isinstance(content, str) else content)
-        return str(tmp_path / "raw input")
-
-    return write
-
-
-@pytest.fixture
-def output(tmp_path) -> str:
-    return str(tmp_path / "output")
-
-
-@pytest.fixture
-def stored(spark, output):
-    """Reads the rows of one of the job's tables."""
-    return lambda name, *columns: rows(spark.read.parquet(f"{output}/{name}"), *columns)
-
-
 def report_lines(folder: str) -> list[str]:
     (report,) = Path(folder, "report").glob("part-*")
     return report.read_text().splitlines()
