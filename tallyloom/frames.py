@@ -33,3 +33,12 @@ def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     mention. It cannot do so with the output of a generator, and ``stack(1, ...)`` generates exactly one row.
     """
     return df.select("*", F.stack(F.lit(1), *columns.values()).alias(*columns))
+
+
+def with_fixed_partitions(df: DataFrame) -> DataFrame:
+    """``df`` planned once and for all, so that every later read cuts it into the same tasks. Nothing is stored.
+
+    Spark otherwise splits files anew for each query, by the number of executors that it has at the time.
+    """
+    spark = df.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(df._jdf.rdd(), df._jdf.schema()), spark)

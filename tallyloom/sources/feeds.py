@@ -1,18 +1,20 @@
 """Feed pages: JSON arrays of short posts, in either of two layouts."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.frames import computed_once
+from tallyloom.frames import arrow_schema, computed_once
 from tallyloom.functions.numeric import PLAIN_DECIMAL
+from tallyloom.kernels import feed_json
 from tallyloom.sources.quarantine import Parsed, rejects, verdict
 from tallyloom.sources.raw_files import whole_files
 from tallyloom.sources.tables import is_table, read_table
 
 POST_COLUMNS = ("page_id", "element_no", "account", "post_text", "retweets")
 
-# The members that may hold a post's count, in order of preference.
-_COUNT_MEMBERS = ("retweets", "retweet_count")
+# An element's text and count where they are usable, and its JSON if either is not.
+_ELEMENT = "post_text string, retweets int, invalid_json string"
 
 _NOT_AN_ARRAY = "not a well-formed JSON array"
 
@@ -42,21 +44,20 @@ def parse_feeds(pages: DataFrame) -> Parsed:
     # A broken page has no elements but must leave a row, whereas an empty one must not.
     arrays = _with_elements(pages).where(~F.array_size("elements").eqNullSafe(0))
     arrays = arrays.withColumn("broken_page", F.when(F.col("elements").isNull(), F.col("payload")))
-    element = F.col("element")
     exploded = arrays.select("*", F.posexplode_outer("elements").alias("element_no", "element"))
-    elements = computed_once(exploded, post_text=_text(element), retweets=_count(element))
+    elements = exploded.select("*", "element.*")
     reason = (
         F.when(F.col("element_no").isNull(), _NOT_AN_ARRAY)
         .when(F.col("post_text").isNull(), F.format_string("element %d has no text", "element_no"))
         .when(F.col("retweets").isNull(), F.format_string("element %d has no usable count", "element_no"))
     )
-    checked = verdict("page_id", reason, F.coalesce("broken_page", F.to_json(element)))
+    checked = verdict("page_id", reason, F.coalesce("broken_page", "invalid_json"))
     return Parsed(elements.select(*POST_COLUMNS, *checked))
 
 
 def flawed_pages(pages: DataFrame) -> DataFrame:
     """One reject, with the whole payload, for each page that is broken or has any invalid element."""
-    n_invalid = F.size(F.filter("elements", lambda element: _text(element).isNull() | _count(element).isNull()))
+    n_invalid = F.size(F.filter("elements", lambda element: element.invalid_json.isNotNull()))
     counted = computed_once(_with_elements(pages), n_invalid=n_invalid)
     reason = F.when(F.col("elements").isNull(), _NOT_AN_ARRAY).when(
         F.col("n_invalid") > 0, F.format_string("%d of %d elements invalid", "n_invalid", F.size("elements"))
@@ -65,16 +66,46 @@ def flawed_pages(pages: DataFrame) -> DataFrame:
 
 
 def _with_elements(pages: DataFrame) -> DataFrame:
-    """Add ``elements``, which is null unless the payload is exactly one JSON array.
+    """Add ``elements``, which is null unless the payload is exactly one JSON array. Of equal names the last counts.
 
     Spark's JSON parsers stop after the first value and ignore what follows. So the payload is parsed as the
-    first of two array elements, the second being its own hash, which no payload can forge.
+    first of two array elements, the second being its own hash, which no payload can forge. Only a page that is
+    refused although it is enclosed in brackets goes to Python, whose parser has none of the same limits.
     """
     seal = F.xxhash64("payload")
     wrapped = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
-    parsed = computed_once(pages, wrapped=wrapped)
     is_whole = F.try_variant_get("wrapped", "$[1]", "bigint") == seal
-    return computed_once(parsed, elements=F.when(is_whole, F.try_variant_get("wrapped", "$[0]", "array<variant>")))
+    variants = F.when(is_whole, F.try_variant_get("wrapped", "$[0]", "array<variant>"))
+    parsed = computed_once(computed_once(pages, wrapped=wrapped), parsed=_read_variants(variants))
+
+    trimmed = F.btrim("payload", F.lit(" \t\r\n"))
+    refused = F.when(F.col("parsed").isNull() & trimmed.startswith("[") & trimmed.endswith("]"), F.col("payload"))
+    return computed_once(parsed, elements=F.coalesce("parsed", _read_without_limits(refused)))
+
+
+def _read_variants(variants: Column) -> Column:
+    def read(variant: Column) -> Column:
+        return F.struct(_text(variant).alias("text"), _count(variant).alias("number"), variant.alias("variant"))
+
+    def judged(found: Column) -> Column:
+        invalid = F.when(found.text.isNull() | found.number.isNull(), F.to_json(found.variant))
+        return F.struct(found.text.alias("post_text"), found.number.alias("retweets"), invalid.alias("invalid_json"))
+
+    return F.transform(F.transform(variants, read), judged)
+
+
+def _read_without_limits(payload: Column) -> Column:
+    elements_type = pa.list_(pa.struct(arrow_schema(_ELEMENT)))
+
+    def read_page(page: bytes | None) -> list[tuple] | None:
+        found = feed_json.read_elements(page.decode(errors="replace")) if page else None
+        return found and [(text, count, written if None in (text, count) else None) for text, count, written in found]
+
+    @F.arrow_udf(f"array<struct<{_ELEMENT}>>")
+    def read_batch(pages: pa.Array) -> pa.Array:
+        return pa.array(map(read_page, pages.to_pylist()), elements_type)
+
+    return read_batch(payload.cast("binary"))
 
 
 def _member(element: Column, name: str) -> Column:
@@ -88,7 +119,7 @@ def _text(element: Column) -> Column:
 
 
 def _count(element: Column) -> Column:
-    member = F.coalesce(*(_member(element, name) for name in _COUNT_MEMBERS))
+    member = F.coalesce(*(_member(element, name) for name in feed_json.COUNT_MEMBERS))
     written = member.cast("string")
     return F.when(written.rlike(rf"^{PLAIN_DECIMAL}\z"), F.substring_index(written, ".", 1).try_cast("int")).when(
         F.schema_of_variant(member).rlike("^(DOUBLE|DECIMAL)"), written.try_cast("double").try_cast("int")

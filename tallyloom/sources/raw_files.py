@@ -1,17 +1,44 @@
-"""Raw files as numbered records: one per line, or one per file."""
+"""Raw files as numbered records: one per line, or one per file.
 
-from urllib.parse import unquote, urlsplit
+Spark's readers skip every name that starts with ``_`` or ``.``, which is an ordinary name for a photo or an account.
+Tasks read those files through ``pyarrow.fs`` instead, and fail if it cannot reach them. Only the bookkeeping files of
+Hadoop and Spark are left out.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import io
+import re
+from collections.abc import Iterator
+from itertools import islice
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.frames import small_table
-from tallyloom.operators.ordering import scan_in_order, sum_before
+from tallyloom.errors import InputError
+from tallyloom.frames import arrow_schema, with_fixed_partitions
+from tallyloom.operators.ordering import number_rows, scan_in_order, sum_before
 from tallyloom.operators.skew import Measured, lookup_join
+from tallyloom.settings import SHUFFLE_PARTITIONS
 from tallyloom.sources.tables import is_table, read_table
-from tallyloom.storage.files import absolute_uri
-from tallyloom.storage.scratch import checkpointed_and_counted, new_folder
-from tallyloom.storage.tables import write_table
+from tallyloom.storage.files import all_files, base_folder
+from tallyloom.storage.scratch import checkpointed_and_counted, checkpointed_with
+
+# Completion markers, checksums, summaries, and files or folders that are still being written.
+_BOOKKEEPING = (
+    r"(^|/)(_SUCCESS|_(common_)?metadata|_(started|committed)_\d+|\.[^/]+\.crc|[^/]+\._COPYING_)\z"
+    r"|(^|/)(_temporary|_spark_metadata|\.spark-staging-[^/]+)/"
+)
+
+_SCHEME_AND_HOST = r"^[\w+.-]+:(//[^/]*)?"
+
+_FILES = "file_no bigint, file_name string, content binary"
+_LINES = "uri string, split_start bigint, row_id bigint, line binary"
+_LINES_AT_ONCE = 1_000
+
+# The ``split_start`` of a file that is read without Spark's reader.
+_WHOLE_FILE = -1
 
 
 def read_lines(spark: SparkSession, path: str, kind: str, column: str = "raw_line") -> DataFrame:
@@ -27,34 +54,86 @@ def read_words(spark: SparkSession, path: str) -> DataFrame:
 def text_lines(spark: SparkSession, path: str, column: str = "raw_line") -> DataFrame:
     """The lines of a file, folder or glob, with a ``line_no`` that runs from 1 through the files in name order.
 
-    The lines are copied to the shared folder with their places in their file splits, because Spark may split
-    the files differently next time. Counting each split then numbers them without a sort.
+    One pass counts the lines of each file split, which numbers them all without a sort or a copy.
     """
-    split = ["file_path", "file_block_start"]
-    scanned = spark.read.text(path, recursiveFileLookup=True).select(
-        "value", *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("row_id")
-    )
-    lines = write_table(scanned, new_folder(spark, "text"), "lines")
-    sizes, n_splits = checkpointed_and_counted(
-        lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.min("row_id").alias("first_id"))
-    )
-    placed = scan_in_order(sizes, [], split, {"lines_before": sum_before(F.col("n_lines"))}, longest=n_splits)
+    base, listing, n_hidden = _listed(spark, path)
+    place = ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()]
+    scanned = spark.read.text(path, recursiveFileLookup=True).select(*place, F.col("value").cast("binary"))
+    lines = with_fixed_partitions(scanned).toDF(*arrow_schema(_LINES).names)
+    if n_hidden:
+        lines = lines.union(_spread(listing.where("is_hidden")).select("path").mapInArrow(_read_lines, _LINES))
+
+    split = ["uri", "split_start"]
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.min("row_id").alias("first_id"))
+    sizes = sizes.withColumn("file_name", _below(base, F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))))
+    # Spark does read a few hidden names, such as those that a glob spells out. They must not count twice.
+    sizes, n_splits = checkpointed_and_counted(sizes.where(_is_hidden() == (F.col("split_start") == _WHOLE_FILE)))
+    lines_before = {"lines_before": sum_before(F.col("n_lines"))}
+    placed = scan_in_order(sizes, [], ["file_name", "split_start"], lines_before, longest=n_splits)
     offsets = placed.select(*split, (F.col("lines_before") + 1 - F.col("first_id")).alias("offset"))
     numbered = lookup_join(lines, Measured.of(offsets), split)
-    return numbered.select((F.col("row_id") + F.col("offset")).alias("line_no"), F.col("value").alias(column))
+    return numbered.select(F.col("row_id") + F.col("offset"), F.col("line").cast("string")).toDF("line_no", column)
 
 
 def whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below ``folder``: ``file_no`` from 1 in name order, its relative ``file_name``, and ``content``."""
+    base, listing, n_hidden = _listed(spark, folder)
+    listing = number_rows(listing, ["file_name"], "file_no")
+    visible = Measured.of(listing.where(~F.col("is_hidden")).select("file_no", "file_name"))
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    root = urlsplit(absolute_uri(spark, folder)).path.rstrip("/") + "/"
-    # Spark has listed the files already. Unlike the scan, its list includes the empty ones.
-    paths = sorted((urlsplit(uri).path for uri in files.inputFiles()), key=unquote)
-    names = [unquote(path[len(root) :] if path.startswith(root) else path.rpartition("/")[2]) for path in paths]
-    numbered = [(file_no, *file) for file_no, file in enumerate(zip(names, paths), start=1)]
-    listing = Measured.of(small_table(spark, numbered, "file_no bigint, file_name string, path string"))
-
-    scanned = files.select(F.parse_url("_metadata.file_path", F.lit("PATH")).alias("path"), "content")
-    filled = lookup_join(scanned, listing, ["path"])
-    empty = listing.rows.join(scanned.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
-    return filled.unionByName(empty).select("file_no", "file_name", "content")
+    scanned = files.select(_below(base, F.col("path")).alias("file_name"), "content")
+
+    # The scan gives no row for an empty file.
+    empty = visible.rows.join(scanned.select("file_name"), "file_name", "left_anti").withColumn("content", F.lit(b""))
+    found = lookup_join(scanned, visible, ["file_name"]).unionByName(empty)
+    if n_hidden:
+        found = found.unionByName(_spread(listing.where("is_hidden")).mapInArrow(_read_contents, _FILES))
+    return found.select(arrow_schema(_FILES).names)
+
+
+def _listed(spark: SparkSession, path: str) -> tuple[str, DataFrame, int]:
+    """The folder that names start from, each file's ``path``, ``file_name`` and ``is_hidden``, and how many are."""
+    base = base_folder(spark, path)
+    named = all_files(spark, path).withColumn("file_name", _below(base, F.col("path")))
+    listing = named.where(~F.col("file_name").rlike(_BOOKKEEPING)).withColumn("is_hidden", _is_hidden())
+    listing, (n_files, n_hidden) = checkpointed_with(listing, F.struct(F.count("*"), F.count_if("is_hidden")))
+    if not n_files:
+        raise InputError(f"no input found at {path}")
+    return base, listing, n_hidden
+
+
+def _below(base: str, path: Column) -> Column:
+    """A full path relative to ``base``. Schemes are dropped first, as one location can be written in several ways."""
+    length = len(re.sub(_SCHEME_AND_HOST, "", base).rstrip("/"))
+    return F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(length + 2))
+
+
+def _is_hidden() -> Column:
+    return F.col("file_name").rlike("(^|/)[_.]")
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    """Rows that stand for whole files are tiny, so Spark would leave them all to one task."""
+    return files.repartition(SHUFFLE_PARTITIONS.of(files.sparkSession), "path")
+
+
+def _open(path: str, compression: str | None) -> pa.NativeFile:
+    file_system, location = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(path, safe=":/@")))
+    return file_system.open_input_stream(location, compression)
+
+
+def _read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        with _open(file["path"][0].as_py(), compression=None) as stream:
+            yield file.select(["file_no", "file_name"]).append_column("content", pa.array([stream.read()]))
+
+
+def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        # Like Spark's reader, this drops a byte order mark, takes any line ending and passes bad bytes through.
+        with io.TextIOWrapper(_open(path, compression="detect"), "utf-8-sig", "surrogateescape") as stream:
+            split = {"uri": quote(path, safe=":/@"), "split_start": _WHOLE_FILE}
+            lines = (line.removesuffix("\n").encode(errors="surrogateescape") for line in stream)
+            rows = (split | {"row_id": row_id, "line": line} for row_id, line in enumerate(lines))
+            while some := list(islice(rows, _LINES_AT_ONCE)):
+                yield pa.RecordBatch.from_pylist(some)

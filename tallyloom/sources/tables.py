@@ -6,17 +6,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.errors import InputError
-from tallyloom.storage.files import child, data_files
+from tallyloom.storage.files import child, data_files, read_bytes
+
+_POINTS = "point_id bigint, x double, y double, z double, weight double, xspeed double, yspeed double"
 
 SCHEMAS = {
     "article_lines": "line_no bigint, raw_line string",
     "documents": "doc_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "fast_points": _POINTS,
     "feed_pages": "page_id bigint, account string, payload string",
     "image_files": "image_id bigint, file_name string, file_bytes binary",
     "moves": "src bigint, dst bigint, move_label string, tile string",
     "pixels": "image_id bigint, x int, y int, argb int",
-    "points": "point_id bigint, x double, y double, z double, weight double, xspeed double, yspeed double",
+    "points": _POINTS,
     "posting_lines": "line_no bigint, raw_line string",
     "postings": "id bigint, posting_type int, accepted_answer bigint, parent_id bigint, score int, tag string",
     "posts": "seq bigint, account string, post_text string, retweets int",
@@ -32,6 +35,9 @@ _COSTLY_RECORDS = {"article_lines", "documents", "feed_pages", "image_files", "p
 _BYTES_PER_TASK = 128 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+# What every Parquet file begins and ends with.
+_PARQUET_MAGIC = b"PAR1"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")
@@ -43,28 +49,29 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """The Parquet table at ``path``, which has the columns of the table named ``kind``.
-
-    A table of costly records that is too small to keep every core busy is dealt out among them first.
-    """
+    """The Parquet table at ``path``, which has the columns of the table named ``kind``."""
     try:
         table = spark.read.schema(SCHEMAS[kind]).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise InputError(f"no input found at {path}") from error
         raise
-    if kind not in _COSTLY_RECORDS:
-        return table
-    cores = spark.sparkContext.defaultParallelism
-    sizes = [file.size for file in islice(data_files(spark, path), cores)]
+    return spread_over_cores(table, path, table.columns[0]) if kind in _COSTLY_RECORDS else table
+
+
+def spread_over_cores(table: DataFrame, path: str, row_id: str) -> DataFrame:
+    """Deal out a table of costly records if its files at ``path`` are too few and small to keep every core busy."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    sizes = [file.size for file in islice(data_files(table.sparkSession, path), cores)]
     scan_tasks = sum(1 + size // _ROW_GROUP_BYTES for size in sizes)
     useful_tasks = min(cores, sum(sizes) // _BYTES_PER_TASK)
-    return table.repartition(useful_tasks, table.columns[0]) if useful_tasks >= 2 * scan_tasks > 0 else table
+    return table.repartition(useful_tasks, row_id) if useful_tasks >= 2 * scan_tasks > 0 else table
 
 
 def is_table(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds Parquet rather than raw files. It is an error if it holds nothing."""
-    first = next(data_files(spark, path), None)
+    """Whether ``path`` holds Parquet rather than raw files, going by the content of its first file, not by names."""
+    length = len(_PARQUET_MAGIC)
+    first = next((file for file in data_files(spark, path) if file.size >= 2 * length), None)
     if first is None:
-        raise InputError(f"no input found at {path}")
-    return first.name.endswith(".parquet") or str(path).rstrip("/").endswith(".parquet")
+        return False
+    return all(read_bytes(spark, first.path, at, length) == _PARQUET_MAGIC for at in (0, first.size - length))

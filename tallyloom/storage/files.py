@@ -4,11 +4,11 @@ from collections.abc import Iterator
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class DataFile(NamedTuple):
-    name: str
+    path: str
     size: int
 
 
@@ -42,7 +42,7 @@ def data_files(spark: SparkSession, pattern: str) -> Iterator[DataFile]:
 
     def below(status) -> Iterator[DataFile]:
         if status.isFile():
-            yield DataFile(status.getPath().getName(), status.getLen())
+            yield DataFile(status.getPath().toString(), status.getLen())
             return
         for entry in file_system.listStatus(status.getPath()):
             if not entry.getPath().getName().startswith(("_", ".")):
@@ -52,6 +52,51 @@ def data_files(spark: SparkSession, pattern: str) -> Iterator[DataFile]:
         yield from below(match)
 
 
+def all_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The full ``path`` of every file at or below a file, folder or glob, even those that Spark's readers hide.
+
+    The list goes from Hadoop straight into a table, as that of Spark's own readers does, and never enters Python.
+    """
+    file_system, location = _locate(spark, pattern)
+    java, hadoop = spark._jvm, spark._jvm.org.apache.hadoop.fs
+
+    as_java = java.scala.jdk.javaapi.CollectionConverters.asJava
+    lister = java.org.apache.spark.deploy.SparkHadoopUtil.get()
+
+    def as_list(array):
+        return as_java(java.scala.collection.immutable.ArraySeq.unsafeWrapArray(array))
+
+    leaves = java.java.util.ArrayList()
+    for match in file_system.globStatus(location) or ():
+        leaves.addAll(as_java(lister.listLeafStatuses(file_system, match)))
+    statuses = spark.sparkContext._gateway.new_array(hadoop.FileStatus, leaves.size())
+    java.java.lang.System.arraycopy(leaves.toArray(), 0, statuses, 0, leaves.size())
+    paths = as_list(hadoop.FileUtil.stat2Paths(statuses))
+    names = as_list(java.org.apache.commons.lang3.ArrayUtils.toStringArray(paths.toArray()))
+    listed = spark._jsparkSession.createDataset(names, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
+def base_folder(spark: SparkSession, pattern: str) -> str:
+    """The full path of a folder, or of the nearest folder around a file or glob."""
+    file_system, location = _locate(spark, pattern)
+    location = file_system.makeQualified(location)
+    while not (location.isRoot() or file_system.isDirectory(location)):
+        location = location.getParent()
+    return location.toString()
+
+
+def read_bytes(spark: SparkSession, path: str, start: int, length: int) -> bytes:
+    """A few bytes from the middle of a file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        stream.seek(start)
+        return bytes(stream.readNBytes(length))
+    finally:
+        stream.close()
+
+
 def write_small_file(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a file that is either complete or absent, by writing it under a hidden name first."""
     file_system, draft = _locate(spark, child(folder, f".{name}.{uuid4().hex}"))

@@ -53,6 +53,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "signal_updates": _signal_updates(chance),
         "survey_lines": _numbered(_diary_lines(chance)),
         "word_list": _numbered([*WORDS, "", "", "tea ", *["tea"] * 8, "ab" * 40]),
+        "fast_points": _points(chance),
     }
 
 
