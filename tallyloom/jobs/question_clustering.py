@@ -30,7 +30,8 @@ def cluster_questions(
     The fit ends once a round's squared shifts sum below ``threshold``. Writes ``quarantine``, ``rounds``,
     ``clusters`` and a text ``report``. After a stop, a rerun continues from the last recorded round.
     """
-    postings = read_postings(spark, source, require_parent=True).quarantine_in(output)
+    needed = ["line_no", "posting_type", "id", "parent_id", "score", "tag"]
+    postings = read_postings(spark, source, require_parent=True).sifted(needed).quarantine_in(output)
     space = QuestionSpace(spread)
     vectors = space.encode(postings, first_by="line_no")
     vectors, digest = checkpointed_with(vectors, content_digest(*vectors.columns))
@@ -41,7 +42,7 @@ def cluster_questions(
     rule = StopRule(total_shift=threshold, max_rounds=max_rounds)
     journal = FitJournal(spark, output, digest, seeds, rule)
     counts = checkpointed(histogram(vectors))
-    outcome, _ = kmeans.fit_histogram(counts, "n_questions", journal.resume(), rule, journal.record)
+    outcome, _ = kmeans.fit(counts, journal.resume(), rule, "n_questions", journal.record)
 
     described = write_table(space.describe_fit(counts, seeds, outcome), output, "clusters")
     write_cluster_report(described, output)

@@ -19,8 +19,7 @@ from tallyloom.functions.numeric import seeded_fraction, squared_distance, vecto
 from tallyloom.kernels.arrays import from_matrix, to_matrix
 from tallyloom.kernels.lloyd import Progress, StopRule, Totals, nearest, refine, spread_seeds
 from tallyloom.operators import sampling
-from tallyloom.settings import SMALL_HISTOGRAM_ROWS
-from tallyloom.storage.scratch import checkpointed, checkpointed_and_counted
+from tallyloom.storage.scratch import checkpointed
 
 # By default a fit ends once no centre's squared shift exceeds this.
 UNTIL_STILL = StopRule(every_shift=0.01)
@@ -68,26 +67,15 @@ def fit(
     weight: str | None = None,
     after_round: AfterRound | None = None,
 ) -> tuple[Progress, Totals]:
-    """Run k-means from ``start``; return the outcome and the totals around the final centres."""
+    """Run k-means from ``start``; return the outcome and the totals around the final centres.
+
+    Distinct vectors with their counts as ``weight`` give the same centres as the vectors themselves.
+    """
     with _cached(_packed(points, start.centres, weight)) as (blocks, n_tasks):
         measure = partial(_measure, blocks, merge_first=n_tasks * start.centres.size > _MAX_COLLECTED_SUMS)
         return refine(measure, start, rule, after_round)
 
 
-def fit_histogram(
-    histogram: DataFrame, weight: str, start: Progress, rule: StopRule, after_round: AfterRound | None = None
-) -> tuple[Progress, Totals]:
-    """``fit`` for distinct vectors with their counts, which gives the same centres as the vectors themselves.
-
-    Scores and colours repeat so much that their histogram is often no larger than a model. If a count
-    confirms that, its rounds run without a Spark job each.
-    """
-    stored, n_vectors = checkpointed_and_counted(histogram.select("features", weight))
-    if n_vectors > SMALL_HISTOGRAM_ROWS.of(histogram.sparkSession):
-        return fit(stored, start, rule, weight, after_round)
-    return refine(partial(Totals.of, *_collect(stored, weight, start.centres.shape[1])), start, rule, after_round)
-
-
 def fit_on_sample(
     points: DataFrame,
     row_id: str,
@@ -172,11 +160,6 @@ def _task_sums(blocks: DataFrame, centres: np.ndarray) -> DataFrame:
     )
 
 
-def _collect(bounded: DataFrame, weight: str, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    table = bounded.toArrow()
-    return to_matrix(table["features"], dimensions), table[weight].to_numpy()
-
-
 def _importance_sample(
     points: DataFrame, row_id: str, dimensions: int, size: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray] | None:

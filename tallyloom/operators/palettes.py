@@ -4,22 +4,23 @@ Fits run on colour histograms, never on pixels. However many pixels there are, a
 rows, and it gives exactly the same centres because sums of multiples of 1/256 have no rounding error.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyloom.frames import union_all
+from tallyloom.frames import arrow_schema, union_all
 from tallyloom.functions import colours
 from tallyloom.kernels import tiles
 from tallyloom.kernels.arrays import from_rows, to_matrix, to_rows
-from tallyloom.kernels.lloyd import Progress, StopRule, Totals, refine
+from tallyloom.kernels.lloyd import Progress, StopRule, Totals, refine, squared_shifts
 from tallyloom.operators import kmeans
 from tallyloom.operators.raster import TILE_KEY, Tiling
+from tallyloom.operators.skew import Measured, lookup_join
 from tallyloom.settings import COLOURS_PER_TASK, SHUFFLE_PARTITIONS
-from tallyloom.storage.scratch import checkpointed, checkpointed_and_counted
+from tallyloom.storage.scratch import checkpointed
 
 # The default number of colours, and the squared shift up to which they count as settled.
 PALETTE_SIZE = 32
@@ -27,14 +28,14 @@ UNTIL_STILL = StopRule(every_shift=0.001)
 
 PALETTE_SCHEMA = "image_id bigint, cluster_id int, r double, g double, b double, rounds int, snr double"
 
-# A picture with over this share of all histogram rows would hold up its stage, so all executors fit it.
-_DOMINANT_SHARE = 1 / 8
+# Where a large picture's fit stands. Centres are flat arrays, and ``snr`` is null until the fit has ended.
+_FIT_SCHEMA = "image_id bigint, rounds int, previous array<double>, centres array<double>, snr double"
 
 
 def fit_shared_palette(pixels: DataFrame, seed_colours: list[tuple[int, int, int]], rule: StopRule) -> np.ndarray:
     """One palette for all pictures together, as a matrix of intensities."""
     start = Progress(np.array(seed_colours) / colours.LEVELS)
-    return kmeans.fit_histogram(_histogram(pixels), "n_pixels", start, rule)[0].centres
+    return kmeans.fit(checkpointed(_histogram(pixels)), start, rule, "n_pixels")[0].centres
 
 
 def apply_shared_palette(pixels: DataFrame, palette: np.ndarray) -> DataFrame:
@@ -49,26 +50,18 @@ def fit_palettes(pixels: DataFrame, seeds: DataFrame, rule: StopRule) -> DataFra
     """Each seeded picture's own palette as intensities, with its ``rounds`` and final ``snr``.
 
     Pictures are fitted side by side, each in the task that holds its histogram, so thousands of them with
-    different numbers of rounds take a single stage. The few that dwarf the rest get a distributed fit.
+    different numbers of rounds take a single stage. Those with too many colours for a task are cut into slices.
     """
-    spark = pixels.sparkSession
-    histograms, n_colours = checkpointed_and_counted(_histogram(pixels, "image_id"))
+    histograms, limit = checkpointed(_histogram(pixels, "image_id")), max(1, COLOURS_PER_TASK.of(pixels.sparkSession))
     seeds = seeds.select("image_id", "seed_no", _intensities())
-    limit = max(COLOURS_PER_TASK.of(spark), n_colours * _DOMINANT_SHARE)
-    sizes = histograms.groupBy("image_id").count()
-    dominant = [row.image_id for row in sizes.where(F.col("count") > limit).collect()] if n_colours > limit else []
-    if not dominant:
+    sizes = histograms.groupBy("image_id").agg(F.ceil(F.count("*") / limit).alias("slices"))
+    large = Measured.of(sizes.where(F.col("slices") > 1))
+    if not large.size_bytes:
         return _fit_side_by_side(histograms, seeds, rule)
 
-    seeds, is_ordinary = checkpointed(seeds), ~F.col("image_id").isin(dominant)
-    palettes = [_fit_side_by_side(histograms.where(is_ordinary), seeds.where(is_ordinary), rule)]
-    for image_id in dominant:
-        is_picture = F.col("image_id") == image_id
-        centres = kmeans.centres_from(seeds.where(is_picture), "seed_no", 3)
-        if len(centres):
-            outcome = kmeans.fit(histograms.where(is_picture), Progress(centres), rule, "n_pixels")
-            palettes.append(spark.createDataFrame(_palette_rows(image_id, *outcome)))
-    return union_all(palettes)
+    tables = (histograms, checkpointed(seeds))
+    ordinary = _fit_side_by_side(*(lookup_join(table, large, ["image_id"], "left_anti") for table in tables), rule)
+    return ordinary.unionByName(_fit_in_slices(*(lookup_join(table, large, ["image_id"]) for table in tables), rule))
 
 
 def apply_palettes(pixels: DataFrame, palettes: DataFrame) -> DataFrame:
@@ -110,6 +103,46 @@ def _fit_side_by_side(histograms: DataFrame, seeds: DataFrame, rule: StopRule) -
     return by_picture(histograms).cogroup(by_picture(seeds)).applyInArrow(fit_picture, PALETTE_SCHEMA)
 
 
+def _fit_in_slices(histograms: DataFrame, seeds: DataFrame, rule: StopRule) -> DataFrame:
+    """Fit any number of large pictures together: one job per round totals every slice and moves every palette."""
+
+    @F.arrow_udf("array<double>")
+    def measure(colours_of_slices: pa.Array, centres_of_slices: pa.Array) -> pa.Array:
+        matrices = (flat.reshape(-1, 4) for flat in to_rows(colours_of_slices))
+        pairs = zip(matrices, to_rows(centres_of_slices))
+        totals = (Totals.of(matrix[:, :3], matrix[:, 3], centres.reshape(-1, 3)) for matrix, centres in pairs)
+        return pa.array([np.column_stack(sums).ravel() for sums in totals], pa.list_(pa.float64()))
+
+    def advance(slices: pa.Table) -> pa.Table:
+        fit = slices.drop_columns("totals").to_pylist()[0]
+        centres, previous = (np.reshape(fit[name], (-1, 3)) for name in ("centres", "previous"))
+        sums = reduce(np.add, to_rows(slices["totals"])).reshape(len(centres), -1)
+        totals = Totals(*sums[:, :-3].T, position=sums[:, -3:])
+        if fit["rounds"] >= rule.max_rounds or fit["rounds"] and rule.is_met(squared_shifts(previous, centres), totals):
+            fit["snr"] = totals.snr
+        else:
+            fit |= {"rounds": fit["rounds"] + 1, "previous": fit["centres"], "centres": totals.means(centres).ravel()}
+        return pa.Table.from_pylist([fit], schema)
+
+    schema, is_running = arrow_schema(_FIT_SCHEMA), F.col("snr").isNull()
+    weighted = F.array_append("features", F.col("n_pixels").cast("double"))
+    by_slice = histograms.groupBy("image_id", F.pmod(F.xxhash64("features"), "slices"))
+    blocks = checkpointed(by_slice.agg(F.flatten(F.collect_list(weighted)).alias("colours")))
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("seed_no", "features")))["features"])
+    starts = seeds.groupBy("image_id").agg(F.lit(0), in_order, in_order, F.lit(None).cast("double"))
+    fits = Measured.of(starts.toDF(*schema.names))
+    ended = [fits.rows.where(~is_running)]
+    while not (running := fits.reduced_to(fits.rows.where(is_running))).rows.isEmpty():
+        measured = lookup_join(blocks, running, ["image_id"]).withColumn("totals", measure("colours", "centres"))
+        by_picture = measured.select(*schema.names, "totals").groupBy("image_id")
+        fits = Measured.of(by_picture.applyInArrow(advance, _FIT_SCHEMA))
+        ended.append(fits.rows.where(~is_running))
+
+    entry = F.explode(F.sequence(F.lit(0), (F.size("centres") / 3).cast("int") - 1))
+    channels = (F.col("centres")[3 * F.col("cluster_id") + axis].alias(name) for axis, name in enumerate("rgb"))
+    return union_all(ended).withColumn("cluster_id", entry).select("image_id", "cluster_id", *channels, "rounds", "snr")
+
+
 def _palette_rows(image_id: int, outcome: Progress, totals: Totals) -> pa.Table:
     k = len(outcome.centres)
     return pa.table(

@@ -72,13 +72,13 @@ def strided(df: DataFrame, row_id: str, k: int) -> DataFrame:
     while n_rows > k * _ROWS_FETCHED_PER_DRAW and span:
         bits = min(_MAX_BITS_PER_PASS, (4 * largest // _ROWS_FETCHED_PER_DRAW).bit_length())
         id_range = F.shiftright(ids, max(0, span.bit_length() - bits))
-        counted = nearby.groupBy(id_range).agg(F.count("*"), F.max(ids) - F.min(ids))
-        ranges, sizes, spans = np.array(sorted(counted.collect())).T
+        counted = nearby.groupBy(id_range).agg(F.count("*"), F.min(ids), F.max(ids))
+        _, sizes, lows, highs = np.array(sorted(counted.collect())).T
         holding = np.searchsorted(sizes.cumsum(), positions, side="right")
-        is_kept = np.isin(np.arange(len(ranges)), holding)
+        is_kept = np.isin(np.arange(len(sizes)), holding)
         positions -= np.where(is_kept, 0, sizes).cumsum()[holding]
-        nearby = df.where(id_range.isin(ranges[is_kept].tolist()))
-        n_rows, span, largest = sizes[is_kept].sum(), int(spans[is_kept].max()), int(sizes[is_kept].max())
+        nearby = df.where(_in_any_range(row_id, lows[is_kept], highs[is_kept]))
+        n_rows, span, largest = sizes[is_kept].sum(), int((highs - lows)[is_kept].max()), int(sizes[is_kept].max())
     drawn = nearby.toArrow().sort_by(row_id).take(positions)
     numbered = drawn.append_column("draw_no", [np.arange(len(drawn), dtype=np.int32)])
     return df.sparkSession.createDataFrame(numbered, df.withColumn("draw_no", F.lit(0)).schema)
@@ -91,3 +91,11 @@ def strided_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     on_stride = placed.where((at == 0) | (F.try_mod(at, stride) == 0))
     draws = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda draw_no: draw_no * stride == at)
     return on_stride.withColumn("draw_no", F.explode(draws)).drop("_at")
+
+
+def _in_any_range(column: str, lows: np.ndarray, highs: np.ndarray) -> str:
+    """A SQL condition that Parquet can skip pages by. It is a balanced tree, so any number of ranges can be planned."""
+    if len(lows) == 1:
+        return f"`{column}` >= {lows[0]} AND `{column}` <= {highs[0]}"
+    halves = zip(np.array_split(lows, 2), np.array_split(highs, 2))
+    return " OR ".join(f"({_in_any_range(column, *half)})" for half in halves)

@@ -109,7 +109,7 @@ def kmeans_fit_integer(spark: SparkSession, data_dir: str) -> DataFrame:
     """45 integer centres fitted to the question vectors from evenly spaced seeds."""
     vectors = checkpointed(encode_category_vector(spark, data_dir))
     start = Progress(QuestionSpace().strided_seeds(vectors, CLUSTERS))
-    outcome, _ = kmeans.fit_histogram(histogram(vectors), "n_questions", start, STOP_RULE)
+    outcome, _ = kmeans.fit(checkpointed(histogram(vectors)), start, STOP_RULE, "n_questions")
     facts = {"rounds": np.int32(outcome.rounds), "converged": np.bool_(outcome.converged)}
     return cluster_table(spark, outcome.centres.astype(np.int32), ["center_x", "center_score"], facts)
 
@@ -135,7 +135,7 @@ def question_clustering_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     space = QuestionSpace(spread=10)
     vectors = checkpointed(space.encode(load(spark, data_dir, "postings")))
     seeds, counts = space.random_seeds(vectors, CLUSTERS), checkpointed(histogram(vectors))
-    outcome, _ = kmeans.fit_histogram(counts, "n_questions", Progress(seeds), STOP_RULE)
+    outcome, _ = kmeans.fit(counts, Progress(seeds), STOP_RULE, "n_questions")
     return space.describe_fit(counts, seeds, outcome)
 
 

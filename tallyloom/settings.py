@@ -25,8 +25,5 @@ BROADCAST_BYTES = Setting("spark.tallyloom.broadcastBytes", 64 * 1024 * 1024)
 # A key with fewer rows than this is never split over several tasks, whatever its share of the table.
 HOT_KEY_ROWS = Setting("spark.tallyloom.hotKeyRows", 100_000)
 
-# A picture with more distinct colours than this may have its palette fitted by all executors instead of one task.
+# A picture with more distinct colours than this has its palette fitted by several tasks, each with about this many.
 COLOURS_PER_TASK = Setting("spark.tallyloom.coloursPerTask", 1_000_000)
-
-# A histogram of distinct vectors up to this size is clustered in one place, a larger one by all executors.
-SMALL_HISTOGRAM_ROWS = Setting("spark.tallyloom.smallHistogramRows", 20_000)
