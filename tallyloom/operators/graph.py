@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.frames import union_all
 from tallyloom.operators.skew import Measured, Salting, lookup_join
-from tallyloom.settings import BROADCAST_BYTES
+from tallyloom.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from tallyloom.storage.scratch import checkpointed
 
 _log = logging.getLogger(__name__)
@@ -21,15 +22,60 @@ _log = logging.getLogger(__name__)
 # A plan unites or joins at most this many levels before they are merged into one checkpoint.
 _LEVELS_PER_PLAN = 24
 
-# Small levels are read together, up to this size, so that a deep search does not start a task for each.
-_VISITED_BYTES_PER_TASK = 4 * 1024 * 1024
+# The nodes of the latest levels are broadcast together, up to this part of the broadcast limit.
+_RECENT_SHARE = 1 / 16
 
 
 class _Level(NamedTuple):
     """The nodes first reached after some number of hops, and those of all levels so far."""
 
     nodes: Measured
-    visited: DataFrame
+    visited: list[DataFrame]
+
+
+class _Visited:
+    """The nodes found so far, held so that excluding them shuffles only a level's candidates.
+
+    The latest few are broadcast. The rest lie in cached runs, partitioned and sorted by node, which a merge join reads
+    in place. A run is merged only with one of about its size, so a node moves a logarithmic number of times in all.
+    """
+
+    def __init__(self):
+        self._recent: list[Measured] = []
+        self._runs: list[tuple[Measured, DataFrame]] = []
+
+    @property
+    def parts(self) -> list[DataFrame]:
+        return [part.rows for part in (*self._recent, *(run for run, _ in self._runs))]
+
+    def add(self, level: Measured) -> None:
+        spark = level.rows.sparkSession
+        self._recent.append(level.reduced_to(level.rows.select("node_id", "hops")))
+        if _total_bytes(self._recent) > _RECENT_SHARE * BROADCAST_BYTES.of(spark):
+            merging, self._recent = self._recent, []
+            while self._runs and self._runs[-1][0].size_bytes <= 2 * _total_bytes(merging):
+                run, cached = self._runs.pop()
+                cached.unpersist()
+                merging.append(run)
+            run = _united(merging, SHUFFLE_PARTITIONS.of(spark))
+            nodes = run.rows.select("node_id").repartition(SHUFFLE_PARTITIONS.of(spark), "node_id")
+            self._runs.append((run, nodes.sortWithinPartitions("node_id").persist()))
+        elif len(self._recent) == _LEVELS_PER_PLAN:
+            self._recent = [_united(self._recent, 1)]
+
+    def first_visits(self, reached: DataFrame) -> DataFrame:
+        """Each ``node_id`` of ``reached`` that is new, with its smallest ``step``. A hub is merged before it moves."""
+        if self._recent:
+            recent = union_all(part.rows for part in self._recent).select("node_id").coalesce(1)
+            reached = reached.join(F.broadcast(recent), "node_id", "left_anti")
+        candidates = reached.groupBy("node_id").agg(F.min("step").alias("step"))
+        for _, nodes in self._runs:
+            candidates = candidates.join(nodes.hint("merge"), "node_id", "left_anti")
+        return candidates
+
+    def close(self) -> None:
+        for _, nodes in self._runs:
+            nodes.unpersist()
 
 
 class _Exits:
@@ -62,7 +108,7 @@ class _Exits:
 def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Every ``node_id`` that is a start or can be reached from one, with the fewest ``hops`` needed."""
     *_, last = _search(edges.select("src", "dst"), starts, step=F.lit(0))
-    return last.visited.drop("step")
+    return union_all(last.visited)
 
 
 def shortest_paths(edges: DataFrame, starts: DataFrame, goals: DataFrame, nearest_only: bool = False) -> DataFrame:
@@ -119,19 +165,22 @@ def _search(edges: DataFrame, starts: DataFrame, step: Column) -> Iterator[_Leve
     no_step = F.lit(None).cast(edges.select(step).schema[0].dataType)
 
     level = Measured.of(starts.select("node_id").dropna().distinct().withColumns({"hops": F.lit(0), "step": no_step}))
-    visited, visited_bytes = level
-    with closing(_Exits(edges)) as exits:
+    with closing(_Exits(edges)) as exits, closing(_Visited()) as visited:
         for hops in count(1):
-            yield _Level(level, visited)
-            reached = exits.of(level).select("dst", F.lit(hops), step)
-            # One aggregate both merges the many edges into a hub and tells new nodes from visited ones.
-            merged = visited.coalesce(1 + visited_bytes // _VISITED_BYTES_PER_TASK).union(reached)
-            earliest = merged.groupBy("node_id").agg(F.min("hops").alias("hops"), F.min("step").alias("step"))
-            level = Measured.of(earliest.where(F.col("hops") == hops))
+            visited.add(level)
+            yield _Level(level, visited.parts)
+            reached = exits.of(level).select("dst", step).toDF("node_id", "step")
+            level = Measured.of(visited.first_visits(reached).withColumn("hops", F.lit(hops)))
             if not level.size_bytes:
                 return
             _log.info("level %d of the search holds about %d bytes", hops, level.size_bytes)
-            visited = visited.union(level.rows.withColumn("step", no_step))
-            visited_bytes += level.size_bytes
-            if hops % _LEVELS_PER_PLAN == 0:
-                visited = checkpointed(visited.hint("rebalance", "node_id"))
+
+
+def _total_bytes(parts: list[Measured]) -> int:
+    return sum(part.size_bytes for part in parts)
+
+
+def _united(parts: list[Measured], max_partitions: int) -> Measured:
+    if len(parts) == 1:
+        return parts[0]
+    return Measured(checkpointed(union_all(part.rows for part in parts).coalesce(max_partitions)), _total_bytes(parts))
