@@ -1,7 +1,7 @@
 """Row numbers and running aggregates over sequences that may be too long for one task.
 
 A plain window puts a whole sequence into one task. Here a long sequence is cut into consecutive segments,
-each segment is handled alone, and one summary row per segment carries the result across the cuts.
+each segment is sorted once and handled alone, and one summary row per segment carries the result across the cuts.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType
 from tallyloom.frames import union_all
 from tallyloom.operators.skew import split_by_heat
 from tallyloom.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
-from tallyloom.storage.scratch import checkpointed
+from tallyloom.storage.scratch import checkpointed, checkpointed_in_place
 
 _SEGMENT = "_segment"
 
@@ -133,13 +133,12 @@ def _scan_segments(
     if drop_copies and len(set(starts)) < len(starts):
         return _scan_segments(checkpointed(df.distinct()), keys, order, stages, drop_copies=False)
 
-    unshuffled = _with_segment(df, [*keys, *order], starts)
-    rows = unshuffled.repartitionById(len(starts) + 1, _SEGMENT)
     stretch = [_SEGMENT, *keys]
-    if drop_copies:
-        rows = _without_copies(rows, stretch, order)
-    for stage_no, stage in enumerate(stages):
-        carries = _carries(rows if stage_no or drop_copies else unshuffled, keys, stage)
+    rows = _with_segment(df, [*keys, *order], starts).repartitionById(len(starts) + 1, _SEGMENT)
+    rows = rows.sortWithinPartitions(*stretch, *order)
+    rows = checkpointed_in_place(_without_copies(rows, stretch, order) if drop_copies else rows)
+    for stage in stages:
+        carries = _carries(rows, keys, stage)
         # The carry of a whole-sequence scan covers the row's own segment too.
         own = {name: F.lit(None) if s.whole else s.over(s.value, stretch, order) for name, s in stage.items()}
         rows = (

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.errors import ConfigurationError
+from tallyloom.session import configured
 from tallyloom.storage.files import child
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -41,6 +42,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpointed_in_place(df: DataFrame) -> DataFrame:
+    """``checkpointed``, but later plans still know how the rows are partitioned and sorted, and do neither again.
+
+    An adaptive plan would not tell, so this one runs without.
+    """
+    with configured(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpointed(df)
+
+
 def checkpointed_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """Checkpoint ``df`` and return an aggregate of its rows, gathered in the same pass."""
     observation = Observation()

@@ -3,9 +3,9 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from tallyloom.plans import anagrams, articles, clustering, diaries, pictures, posts, questions, sequences, spatial
+from tests.support.work import final_plan, recorded_work
 
 # The shuffles that bring rows with equal keys together, and whether any row passes through Python.
 SHAPES = {
@@ -35,11 +35,6 @@ JOINS = [
 ]
 
 
-def final_plan(df: DataFrame) -> str:
-    df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
 @pytest.mark.parametrize("query", SHAPES, ids=lambda query: query.__name__)
 def test_one_scan_no_join_and_few_shuffles(spark, awkward, query):
     plan = final_plan(query(spark, awkward.folder))
@@ -68,9 +63,14 @@ def test_a_search_reads_only_the_partitions_of_its_terms(spark, awkward):
     assert re.search(r"PartitionFilters: \[term#\d+ IN \(C#,Java,JavaScript,PHP,Python\)\]", plan)
 
 
-def test_one_long_sequence_is_shuffled_once(as_if_huge, spark, sample):
-    plan = final_plan(sequences.global_running_max_ratio(spark, sample.folder))
-    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+def test_one_long_sequence_is_shuffled_and_sorted_once(as_if_huge, spark, sample):
+    with recorded_work(spark) as work:
+        result = sequences.global_running_max_ratio(spark, sample.folder)
+        steps = final_plan(result).splitlines()
+    assert result.count() <= work.shuffled_rows < 1.1 * result.count()
+    # The sorted segments are stored. What is sorted afterwards is their summaries: once per carry, in one partition.
+    sorts = [no for no, step in enumerate(steps) if re.search(r"\bSort \[", step)]
+    assert sorts and all("Exchange SinglePartition" in "".join(steps[no : no + 4]) for no in sorts)
 
 
 @pytest.mark.parametrize("query", JOINS)
