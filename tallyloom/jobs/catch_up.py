@@ -1,5 +1,7 @@
 """Run a streaming job over whatever has arrived, as a scheduler would every few minutes."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.errors import InputError
@@ -7,8 +9,8 @@ from tallyloom.sources.tables import SCHEMAS
 from tallyloom.storage.files import exists
 from tallyloom.streaming.articles import LanguageRanking
 from tallyloom.streaming.clusters import ClusterTotals, OnlineKMeans
-from tallyloom.streaming.posts import TrendingPosts
-from tallyloom.streaming.signals import ChangesOnly, LatestDerived
+from tallyloom.streaming.posts import LengthColours, TrendingPosts
+from tallyloom.streaming.signals import ChangesOnly, LatestDerived, QuadraticRoots
 from tallyloom.streaming.threads import BestAnswerScores
 
 # Each stream's job, and the table whose columns its input has.
@@ -16,6 +18,8 @@ STREAMS = {
     "language-ranking": (LanguageRanking, "article_lines"),
     "best-answer-scores": (BestAnswerScores, "postings"),
     "trending-posts": (TrendingPosts, "posts"),
+    "length-colours": (LengthColours, "posts"),
+    "quadratic-roots": (QuadraticRoots, "signal_updates"),
     "latest-derived": (LatestDerived, "signal_updates"),
     "changes-only": (ChangesOnly, "signal_updates"),
     "cluster-totals": (ClusterTotals, "points"),
@@ -23,11 +27,15 @@ STREAMS = {
 }
 
 
-def catch_up(spark: SparkSession, source: str, output: str, stream: str) -> DataFrame:
-    """Bring a stream's stored result up to date with the Parquet files that are new in a folder."""
+def catch_up(spark: SparkSession, source: str, output: str, stream: str, batch_gb: float = 64) -> DataFrame:
+    """Bring a stream's stored result up to date with the Parquet files that are new in a folder.
+
+    A backlog is worked off in full, oldest files first, in batches of about ``batch_gb`` gigabytes.
+    """
     if not exists(spark, source):
         raise InputError(f"no input found at {source}")
     job_type, table = STREAMS[stream]
     job = job_type(spark, output)
-    job.catch_up(spark.readStream.schema(SCHEMAS[table]).parquet(source))
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", math.ceil(batch_gb * 1e9))
+    job.catch_up(reader.parquet(source))
     return job.result()

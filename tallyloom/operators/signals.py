@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numeric import finite_or_null
+from tallyloom.functions.numeric import finite_or_null, is_finite
 
 # The inputs of a * x^2 + b * x + c.
 COEFFICIENTS = ("a", "b", "c")
@@ -30,11 +30,13 @@ def discriminant() -> Column:
 
 
 def quadratic_roots() -> Column:
-    """The distinct real roots of that quadratic in ascending order; null if a coefficient is, or ``a`` is 0."""
-    roots = [(sign * F.sqrt(discriminant()) - F.col("b")) / (2 * F.col("a")) for sign in (-1, 1)]
-    by_discriminant = (
-        F.when(discriminant() > 0, F.sort_array(F.array(*roots)))
-        .when(discriminant() == 0, F.array(roots[1]))
-        .when(discriminant() < 0, F.array())
-    )
-    return F.when(F.col("a") != 0, by_discriminant)
+    """The real roots of that quadratic in ascending order; null if ``a`` is 0 or the discriminant is not finite.
+
+    Only numbers of one sign are added, so that a small root is not lost to cancellation.
+    """
+    a, b, c, delta = *map(F.col, COEFFICIENTS), discriminant()
+    q = -(b + F.when(b < 0, -1).otherwise(1) * F.sqrt(delta)) / 2
+    # Adding zero turns a negative zero into a plain one.
+    far, near = F.try_divide(q, a) + 0.0, F.try_divide(c, q) + 0.0
+    roots = F.when(delta > 0, F.sort_array(F.array(far, near))).when(delta == 0, F.array(far)).otherwise(F.array())
+    return F.when((a != 0) & is_finite(delta), roots)

@@ -1,7 +1,7 @@
 """DuckDB SQL for the queries along ordered data."""
 
 from tallyloom.plans.inputs_sql import ARTICLES
-from tallyloom.plans.streams_sql import LATEST_DISCRIMINANTS
+from tallyloom.plans.streams_sql import ROOT_SETS
 
 _HEIGHTS = "SELECT DISTINCT * FROM signal_updates WHERE input_name = 'height' AND isfinite(reading)"
 
@@ -29,12 +29,7 @@ FROM (
 ) GROUP BY series_id
 """
 
-QUADRATIC_ROOTS = f"""
-SELECT series_id,
-       CASE WHEN a = 0 THEN NULL WHEN delta < 0 THEN [] WHEN delta = 0 THEN [(0 - b) / (2 * a)]
-            WHEN delta > 0 THEN list_sort([(-b - sqrt(delta)) / (2 * a), (-b + sqrt(delta)) / (2 * a)]) END AS roots
-FROM ({LATEST_DISCRIMINANTS})
-"""
+QUADRATIC_ROOTS = f"SELECT series_id, roots FROM ({ROOT_SETS})"
 
 
 def _bracket_steps(lines: str, text: str) -> str:

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the final results of the signal streams. The other streams equal batch queries."""
+"""DuckDB SQL for the final results of the streams that equal no batch query."""
 
 LATEST_DISCRIMINANTS = """
 WITH latest AS (
@@ -14,6 +14,21 @@ SELECT series_id,
 FROM latest GROUP BY series_id
 """
 
+ROOT_SETS = f"""
+SELECT series_id,
+       CASE WHEN a = 0 OR NOT isfinite(delta) THEN NULL WHEN delta < 0 THEN [] WHEN delta = 0 THEN [-b / (2 * a)]
+            WHEN delta > 0 THEN list_sort([larger / (2 * a), 2 * c / larger]) END AS roots,
+       len(roots)::INTEGER AS n_roots
+FROM (SELECT *, if(b < 0, 1, -1) * (abs(b) + sqrt(abs(delta))) AS larger FROM ({LATEST_DISCRIMINANTS}))
+"""
+
+LATEST_LENGTH_COLOURS = """
+SELECT account, seq, (140 - length(post_text))::INTEGER AS remaining,
+       CASE WHEN remaining < 0 THEN 'red' WHEN remaining < 15 THEN 'orange'
+            WHEN remaining >= 15 THEN 'green' END AS color
+FROM posts QUALIFY seq = max(seq) OVER (PARTITION BY account)
+"""
+
 VALUE_CHANGES = """
 WITH timely AS (
     SELECT seq, series_id, input_name, ts, if(isnan(reading), NULL, reading) AS reading

@@ -14,6 +14,13 @@ from tallyloom.storage.files import child
 _MIN_ROWS_PER_PARTITION = 25_000
 _MAX_ROWS_PER_PARTITION = 1_000_000
 
+# State with a row per key lives on the executors' disks rather than their heaps, and a batch uploads only its changes.
+_KEYED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state."
+    "RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint, state and result all live in ``folder``.
@@ -42,11 +49,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, partitions: int | None = None, **trigger) -> StreamingQuery:
         """Start or resume the query. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
 
-        The first start fixes the number of ``partitions`` for good; by default it is the session's.
+        The first start fixes the number of ``partitions`` for good; by default it is the session's. A job that
+        updates keys keeps its state in RocksDB, unless the session names another store.
         """
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         writer = writer.trigger(**trigger) if trigger else writer
-        with configured(self.spark, {SHUFFLE_PARTITIONS.name: partitions or SHUFFLE_PARTITIONS.of(self.spark)}):
+        settings = {SHUFFLE_PARTITIONS.name: partitions or SHUFFLE_PARTITIONS.of(self.spark)}
+        if self.output_mode == "update":
+            settings |= {name: self.spark.conf.get(name, value) for name, value in _KEYED_STATE.items()}
+        with configured(self.spark, settings):
             return writer.start(checkpointLocation=child(self.folder, "checkpoint"))
 
     def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:

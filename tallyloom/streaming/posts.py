@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.functions.text import POST_LENGTH, budget_colour, remaining_length
 from tallyloom.operators import posts
 from tallyloom.storage.files import child
 from tallyloom.storage.tables import KeyedTable
@@ -33,3 +35,29 @@ class TrendingPosts(StreamJob):
 
     def result(self) -> DataFrame:
         return posts.rank_by_shares(self._posts.read())
+
+
+class LengthColours(StreamJob):
+    """Keeps how many characters ``remaining`` each account's latest post leaves, and its traffic-light ``color``.
+
+    State is two numbers per account, never a text, and a late post does not overwrite a newer one.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str, budget: int = POST_LENGTH):
+        super().__init__(spark, folder)
+        schema = "account string, seq bigint, remaining int, color string"
+        self._accounts = KeyedTable(spark, child(folder, "accounts"), schema, ["account"])
+        self._budget = budget
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        remaining = remaining_length(F.col("post_text"), self._budget).alias("remaining")
+        latest = stream.groupBy("account").agg(F.max(F.struct("seq", remaining)).alias("latest"))
+        return latest.select("account", "latest.*", budget_colour(F.col("latest.remaining")).alias("color"))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._accounts.upsert(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self._accounts.read()

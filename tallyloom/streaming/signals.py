@@ -5,17 +5,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.frames import small_table
 from tallyloom.operators.sequences import changes_only
-from tallyloom.operators.signals import COEFFICIENTS, discriminant, latest_inputs
+from tallyloom.operators.signals import COEFFICIENTS, discriminant, latest_inputs, quadratic_roots
+from tallyloom.sources.tables import SCHEMAS
 from tallyloom.storage.files import child
 from tallyloom.storage.tables import KeyedTable, VersionedTable
 from tallyloom.streaming.base import StreamJob
 
 
 class LatestDerived(StreamJob):
-    """Per series, the latest value of each input and numbers ``derived`` from them.
+    """Per series, the latest value of each input and columns of any type ``derived`` from them.
 
-    By default the inputs are a quadratic's coefficients and ``delta`` is its discriminant. A derived number may
+    By default the inputs are a quadratic's coefficients and ``delta`` is its discriminant. A derived column may
     use those before it. State is one row per series, and a late update never overwrites a newer one.
     """
 
@@ -31,7 +33,8 @@ class LatestDerived(StreamJob):
         super().__init__(spark, folder)
         self._inputs = inputs
         self._derived = {"delta": discriminant()} if derived is None else derived
-        schema = ", ".join(["series_id bigint", *(f"`{name}` double" for name in [*inputs, *self._derived])])
+        columns = self.transform(small_table(spark, [], SCHEMAS["signal_updates"])).dtypes
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns)
         self._series = KeyedTable(spark, child(folder, "series"), schema, ["series_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -47,11 +50,22 @@ class LatestDerived(StreamJob):
         return self._series.read()
 
 
+class QuadraticRoots(LatestDerived):
+    """Per series, the real ``roots`` of the quadratic that its latest coefficients define, and ``n_roots``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, derived={"roots": quadratic_roots(), "n_roots": F.array_size("roots")})
+
+    def result(self) -> DataFrame:
+        return super().result().drop(*COEFFICIENTS)
+
+
 class ChangesOnly(StreamJob):
     """Passes on an update only if it changes its input's reading; NaN counts as null.
 
     Batches must arrive in ``seq`` order. State is a table with each input's latest update instead of a
     per-key state function, because such a function would put all updates of a busy input into one task.
+    A batch reads and writes the state of its own inputs only.
     """
 
     _KEYS = ("series_id", "input_name")
@@ -66,7 +80,7 @@ class ChangesOnly(StreamJob):
         return stream.select("seq", *self._KEYS, "ts", F.nanvl("reading", F.lit(None)).alias("reading"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._latest.read(before=batch_id)
+        known = self._latest.lookup(batch, before=batch_id)
         self._changes.write(changes_only(batch, self._KEYS, "seq", "ts", "reading", known), batch_id)
         latest = batch.groupBy(*self._KEYS).agg(F.max(F.struct("ts", "seq", "reading")).alias("latest"))
         self._latest.upsert(latest.select(*self._KEYS, "latest.*"), batch_id)

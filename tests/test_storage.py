@@ -72,3 +72,14 @@ def test_a_stopped_upsert_is_invisible_and_can_be_repeated(spark, table, tmp_pat
 
     store.upsert(table(SCHEMA, [("b", 4)]))
     assert rows(store.read()) == [("a", 1), ("b", 4)]
+
+
+def test_lookups_match_reads_and_merges_leave_older_generations_alone(either_strategy, spark, table, tmp_path):
+    store = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_layers=2)
+    for changes in [{"a": 1, "b": 1, None: 1}, {"a": 2}, {"c": 3}, {None: 4}, {"a": 5}, {"d": 6}]:
+        store.upsert(table(SCHEMA, changes.items()))
+    wanted = table("key string", [("a",), ("a",), (None,), ("absent",)])
+    assert dict(rows(store.lookup(wanted))) == {"a": 5, None: 4}
+    assert dict(rows(store.lookup(wanted, before=3))) == {"a": 2, None: 1}
+    assert rows(store.lookup(table("key string", []))) == []
+    assert rows(spark.read.parquet(str(tmp_path / "merged-2/version=5")), "key") == [("a",), ("d",)]

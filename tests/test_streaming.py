@@ -7,22 +7,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from tallyloom.jobs.catch_up import catch_up
 from tallyloom.operators.ordering import consecutive_batches
 from tallyloom.plans.articles_sql import LANGUAGE_RANKING
 from tallyloom.plans.clustering_sql import CLUSTER_TOTALS
 from tallyloom.plans.posts_sql import TRENDING_POSTS
 from tallyloom.plans.questions_sql import BEST_SCORES
-from tallyloom.plans.streams_sql import LATEST_DISCRIMINANTS, VALUE_CHANGES
+from tallyloom.plans.streams_sql import LATEST_DISCRIMINANTS, LATEST_LENGTH_COLOURS, ROOT_SETS, VALUE_CHANGES
 from tallyloom.plans.views import evenly_spaced_centres
 from tallyloom.sources.tables import SCHEMAS, load
 from tallyloom.storage.models import write_model
 from tallyloom.streaming.articles import LanguageRanking
 from tallyloom.streaming.base import StreamJob
 from tallyloom.streaming.clusters import ClusterTotals, OnlineKMeans
-from tallyloom.streaming.posts import TrendingPosts
-from tallyloom.streaming.signals import ChangesOnly, LatestDerived
+from tallyloom.streaming.posts import LengthColours, TrendingPosts
+from tallyloom.streaming.signals import ChangesOnly, LatestDerived, QuadraticRoots
 from tallyloom.streaming.threads import BestAnswerScores
 from tests.support.compare import assert_matches_sql, rows
+from tests.support.work import recorded_work
 
 
 def deliver(job: StreamJob, batch: DataFrame) -> list[tuple]:
@@ -40,6 +42,8 @@ def update(seq: int, day: int, name: str, reading: float | None) -> tuple:
     "job_type, name, order, expected",
     [
         (LatestDerived, "signal_updates", "seq", LATEST_DISCRIMINANTS),
+        (QuadraticRoots, "signal_updates", "seq", ROOT_SETS),
+        (LengthColours, "posts", "seq", LATEST_LENGTH_COLOURS),
         (ChangesOnly, "signal_updates", "seq", VALUE_CHANGES),
         (LanguageRanking, "article_lines", "line_no", LANGUAGE_RANKING),
         (BestAnswerScores, "postings", "score", BEST_SCORES),
@@ -83,6 +87,26 @@ def test_changes_remember_silent_updates_and_ignore_redeliveries(spark, table, t
     assert [row[0] for row in emitted] == [1, 2, 6]
 
 
+def test_a_small_batch_of_changes_leaves_the_other_keys_alone(spark, table, tmp_path):
+    job, columns = ChangesOnly(spark, str(tmp_path)), ["timestamp_ntz '2024-03-01' AS ts", "'a' AS input_name"]
+    everyone = spark.range(0, 300_000, 1, 1).selectExpr("id AS seq", "id AS series_id", *columns, "2d AS reading")
+    job.store(job.transform(everyone), 0)
+    few = table(SCHEMAS["signal_updates"], [update(300_001, 2, "a", 2), update(300_002, 3, "a", 5)])
+    with recorded_work(spark) as work:
+        job.store(job.transform(few), 1)
+    assert work.shuffled_rows < 50 and work.written_rows == 2 and work.read_rows < 100_000
+    assert rows(job.result().where("seq > 300000"), "seq") == [(300_002,)]
+
+
+def test_a_backlog_is_worked_off_in_batches_with_state_in_rocksdb(spark, table, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), tmp_path / "output"
+    for post in [(2, "a", "x" * 130, 0), (1, "a", "late", 0), (3, "b", None, 0)]:
+        table(SCHEMAS["posts"], [post]).coalesce(1).write.parquet(inbox, mode="append")
+    result = catch_up(spark, inbox, str(output), "length-colours", batch_gb=1e-9)
+    assert rows(result) == [("a", 2, 10, "orange"), ("b", 3, None, None)]
+    assert len(list(output.glob("accounts/upserts/version=*"))) == 3 and list(output.rglob("*.changelog"))
+
+
 def test_an_answer_waits_for_its_question(spark, table, tmp_path):
     job, schema = BestAnswerScores(spark, str(tmp_path)), SCHEMAS["postings"]
     assert deliver(job, table(schema, [(2, 2, None, 1, -4, "on an answer")])) == []
