@@ -25,12 +25,14 @@ LAST_LABOUR_FORCE_STATUS = 4
 
 GROUP = ("working", "sex", "age")
 
-GROUPED_MEANS_QUERY = """
-SELECT working, sex, age,
-       round(double(sum(cast(primary_needs * 60 AS decimal(38, 9)))) / (60 * count(*)), 1) AS primary_needs,
-       round(double(sum(cast(work * 60 AS decimal(38, 9)))) / (60 * count(*)), 1) AS work,
-       round(double(sum(cast(other * 60 AS decimal(38, 9)))) / (60 * count(*)), 1) AS other
-FROM {summary}
+_MEAN_HOURS_SQL = """round(coalesce(
+    if(count(try_cast({0} * 60 AS decimal(38, 9))) = count({0}), try_sum(try_cast({0} * 60 AS decimal(38, 9))), NULL),
+    sum({0} * 60)
+) / (60 * count(*)), 1) AS {0}"""
+
+GROUPED_MEANS_QUERY = f"""
+SELECT working, sex, age, {", ".join(map(_MEAN_HOURS_SQL.format, ACTIVITY_FAMILIES))}
+FROM {{summary}}
 GROUP BY working, sex, age
 """
 
@@ -78,10 +80,13 @@ def summarise(header: Header, diaries: DataFrame) -> DataFrame:
 def mean_hours(daily_hours: Column) -> Column:
     """An aggregate: the mean to one decimal, halves away from zero.
 
-    Minutes are added as decimals, because a sum of doubles can land on either side of an exact half.
+    Minutes are added as decimals, because a sum of doubles can land on either side of an exact half. Only a
+    group that is too large for decimals falls back on doubles.
     """
-    minutes = F.sum((daily_hours * 60).cast("decimal(38, 9)"))
-    return F.round(minutes.cast("double") / (60 * F.count("*")), 1)
+    minutes = daily_hours * 60
+    as_decimal = minutes.try_cast("decimal(38, 9)")
+    exact = F.when(F.count(as_decimal) == F.count(minutes), F.try_sum(as_decimal))
+    return F.round(F.coalesce(exact.cast("double"), F.sum(minutes)) / (60 * F.count("*")), 1)
 
 
 def grouped_means(summary: DataFrame) -> DataFrame:
