@@ -9,19 +9,22 @@ from pyspark.sql import DataFrame
 
 from tallyloom.errors import TallyloomError
 from tallyloom.jobs import ingest
-from tallyloom.jobs.anagram_index import index_anagrams
+from tallyloom.jobs.anagram_index import index_anagrams, look_up_anagrams
+from tallyloom.jobs.article_index import search_index
 from tallyloom.jobs.catch_up import STREAMS, catch_up
 from tallyloom.jobs.input_audit import audit_folder
 from tallyloom.jobs.language_ranking import rank_languages
+from tallyloom.jobs.outlier_removal import remove_outliers
 from tallyloom.jobs.pictures import blur_pictures, choose_seed_colours, reduce_palettes, share_palette
-from tallyloom.jobs.point_clustering import cluster_points
+from tallyloom.jobs.point_clustering import cluster_points, label_points
 from tallyloom.jobs.post_feeds import merge_feeds, rank_trending_posts
 from tallyloom.jobs.question_clustering import cluster_questions
 from tallyloom.jobs.sectors import store_by_sector
 from tallyloom.jobs.survey_means import average_diaries
-from tallyloom.jobs.text_coding import archive_articles
+from tallyloom.jobs.text_coding import archive_articles, archive_posts, restore_archive
 from tallyloom.kernels.lloyd import StopRule
 from tallyloom.operators.palette_seeds import SEEDINGS
+from tallyloom.operators.terms import Search
 from tallyloom.plans.catalog import named_queries, run_query
 from tallyloom.session import build_session
 
@@ -48,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
         """Add a job; return a function that exposes a parameter of it as an option with the job's own default."""
         description = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("source", help="raw files or a Parquet table")
+        command.add_argument("source", help="raw files, a Parquet table, or the output folder of an earlier job")
         command.add_argument("output", help="the folder for the job's tables")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
         command.set_defaults(job=job)
@@ -66,6 +69,10 @@ def build_parser() -> argparse.ArgumentParser:
     option = add_job("rank-languages", rank_languages)
     option("terms", "the terms to rank", nargs="+")
 
+    option = add_job("search-index", search_index)
+    option("searches", "searches such as 'Java|Python C# !PHP': either, and, and not", nargs="+", type=search)
+    option("terms", "the order in which tied terms rank", nargs="+")
+
     option = add_job("cluster-questions", cluster_questions)
     option("spread", "the distance between neighbouring languages", type=int)
     option("clusters", "the number of clusters", type=int)
@@ -89,6 +96,13 @@ def build_parser() -> argparse.ArgumentParser:
     option("max_rounds", "stop after this many rounds", type=int)
     option("seed", "the random seed", type=int)
 
+    option = add_job("label-points", label_points)
+    option("model", "the output folder of cluster-points")
+
+    option = add_job("remove-outliers", remove_outliers)
+    option("gravity", "the strength of attraction", type=float)
+    option("threshold", "how many box sizes from the centre of mass an outlier lies", type=float)
+
     option = add_job("store-by-sector", store_by_sector)
     option("sectors", "the number of sectors along each side", type=int)
 
@@ -108,13 +122,24 @@ def build_parser() -> argparse.ArgumentParser:
     option("radius", "how far the box reaches from its middle", type=int)
 
     add_job("index-anagrams", index_anagrams)
+
+    option = add_job("look-up-anagrams", look_up_anagrams)
+    option("index", "the output folder of index-anagrams")
+
     add_job("archive-articles", archive_articles)
 
+    option = add_job("archive-posts", archive_posts)
+    option("code", "the output folder of archive-articles")
+
+    option = add_job("restore-archive", restore_archive)
+    option("text", "the name of the column for the texts")
+
     option = add_job("audit-inputs", audit_folder)
     option("strict", "fail if any record is rejected", action="store_true")
 
     option = add_job("catch-up", catch_up)
     option("stream", "the streaming job", choices=STREAMS)
+    option("batch_gb", "the gigabytes of input per batch", type=float)
 
     option = add_job("run-query", run_query)
     option("query", "one of: %(choices)s", choices=named_queries(), metavar="NAME")
@@ -128,6 +153,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def search(text: str) -> Search:
+    """The search written as ``Java|Python C# !PHP``."""
+    wanted = [word.split("|") for word in text.split() if not word.startswith("!")]
+    if not wanted:
+        raise ValueError("a search must ask for some term")
+    return Search(wanted, [word[1:] for word in text.split() if word.startswith("!")])
+
+
 def stop_rule(text: str) -> StopRule:
     """The rule written as ``shift=0.001``, ``snr=40`` or ``rounds=5``."""
     match text.split("="):

@@ -1,14 +1,28 @@
-"""Store a word list as an index from letter signatures to words."""
+"""Store a word list as an index from letter signatures to words, and look words up in it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.operators.anagrams import anagram_groups
+from tallyloom.operators.anagrams import anagram_groups, look_up_groups
+from tallyloom.operators.terms import vocabulary
 from tallyloom.sources.raw_files import read_words
-from tallyloom.storage.tables import write_table
+from tallyloom.sources.tables import read_table
+from tallyloom.storage.tables import open_table, write_table
+
+_INDEX = "anagram_index"
 
 
 def index_anagrams(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Group the words of a list by signature, keeping their order and repeats. Writes ``anagram_index``."""
     groups = anagram_groups(read_words(spark, source), order=["line_no"])
     # Sorted files let Parquet's statistics skip almost everything when one signature is looked up.
-    return write_table(groups.sortWithinPartitions("signature"), output, "anagram_index")
+    return write_table(groups.sortWithinPartitions("signature"), output, _INDEX)
+
+
+def look_up_anagrams(spark: SparkSession, source: str, output: str, index: str) -> DataFrame:
+    """List the dictionary anagrams of every distinct token in a table of posts, misses included.
+
+    ``index`` is the output folder of ``index_anagrams``; the word list is not needed. Writes ``lookups``.
+    """
+    groups = open_table(spark, index, _INDEX, "signature string, words array<string>")
+    probes = vocabulary(read_table(spark, source, "posts"), "post_text").toDF("probe")
+    return write_table(look_up_groups(probes, "probe", groups), output, "lookups")

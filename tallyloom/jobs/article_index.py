@@ -7,33 +7,66 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import mentioned_terms
 from tallyloom.operators.keyed import last_per_key
+from tallyloom.operators.terms import Search, rank_among_hits, search_many
 from tallyloom.storage.files import child
-from tallyloom.storage.tables import KeyedTable, write_partitioned
+from tallyloom.storage.scratch import checkpointed
+from tallyloom.storage.tables import KeyedTable, open_table, write_partitioned, write_table
 from tallyloom.vocabulary import LANGUAGES
 
+_INDEX = "index"
+
 
 def write_index(entries: DataFrame, folder: str) -> DataFrame:
     """Store the table ``index`` with one partition per term, so that a search reads only the terms it names."""
-    return write_partitioned(entries, folder, "index", ["term"], "line_no")
+    return write_partitioned(entries, folder, _INDEX, ["term"], "line_no")
+
+
+def open_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The index that ``write_index`` stored in ``folder``."""
+    return open_table(spark, folder, _INDEX, "term string, line_no bigint, title string")
+
+
+def search_index(
+    spark: SparkSession, source: str, output: str, searches: Sequence[Search], terms: Sequence[str] = LANGUAGES
+) -> DataFrame:
+    """Answer searches from the index stored in the source folder, and rank the terms among each search's hits.
+
+    The articles themselves are not needed, and the index stays as it is. Ties rank in the order of ``terms``.
+    Writes ``hits`` and ``rankings``.
+    """
+    hits = write_table(search_many(open_index(spark, source), searches), output, "hits")
+    return write_table(rank_among_hits(hits, terms).withColumnRenamed("n_docs", "n_articles"), output, "rankings")
 
 
 class LatestPagesIndex:
     """An index of only the latest version of each title, kept current as batches of articles arrive.
 
-    A title is stored even when it mentions no term, so that a replayed older version cannot come back.
-    Every merge writes a new snapshot without the stale entries.
+    A merge writes just the entries of the titles that it changes, and a tombstone for each term that they lost. The
+    entries are partitioned by term. Beside them, every title's version is stored even when it mentions no term, so
+    that a replayed older version cannot come back.
     """
 
     def __init__(self, spark: SparkSession, folder: str, terms: Sequence[str] = LANGUAGES):
         schema = "title string, line_no bigint, terms array<string>"
-        self._pages = KeyedTable(spark, child(folder, "pages"), schema, ["title"], ["line_no"], max_layers=1)
+        self._pages = KeyedTable(spark, child(folder, "pages"), schema, ["title"])
+        schema = "term string, title string, line_no bigint, is_stale boolean"
+        self._entries = KeyedTable(spark, child(folder, "entries"), schema, ["term", "title"], partition_by=["term"])
         self._terms = terms
 
     def merge(self, articles: DataFrame) -> None:
         """Take in articles. The greatest ``line_no`` of a title wins, so repeating a batch changes nothing."""
         terms = mentioned_terms(F.col("article_text"), self._terms).alias("terms")
-        self._pages.upsert(last_per_key(articles.select("title", "line_no", terms), "title", ["line_no"]))
+        incoming = checkpointed(last_per_key(articles.select("title", "line_no", terms), "title", ["line_no"]))
+        known = self._pages.lookup(incoming).toDF("title", "old_line_no", "old_terms")
+        is_newer = F.col("old_line_no").isNull() | (F.col("line_no") > F.col("old_line_no"))
+        changed = checkpointed(incoming.join(known, "title", "left").where(is_newer))
+
+        touched = changed.withColumn("term", F.explode(F.array_union("terms", F.coalesce("old_terms", "terms"))))
+        # The pages are written last and commit the version. Until then its entries are unseen, and can be replaced.
+        version = self._pages.next_version()
+        self._entries.upsert(touched.withColumn("is_stale", ~F.array_contains("terms", F.col("term"))), version)
+        self._pages.upsert(changed, version)
 
     def entries(self) -> DataFrame:
         """One row per ``term`` and ``title``, with the ``line_no`` of the version that mentions it."""
-        return self._pages.read().select(F.explode("terms").alias("term"), "title", "line_no")
+        return self._entries.read(before=self._pages.next_version()).where(~F.col("is_stale")).drop("is_stale")

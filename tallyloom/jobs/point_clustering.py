@@ -1,8 +1,9 @@
-"""Fit k-means models to vectors and store them for reuse."""
+"""Fit k-means models to vectors, store them, and label new points from them."""
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.errors import InputError
 from tallyloom.kernels.lloyd import MAX_ROUNDS, Progress, StopRule, Totals
 from tallyloom.operators import kmeans, sampling
 from tallyloom.sources.points import AXES, usable_points
@@ -42,6 +43,25 @@ def cluster_points(
     return write_table(described.select(columns).coalesce(1), output, "clusters")
 
 
+def label_points(spark: SparkSession, source: str, output: str, model: str) -> DataFrame:
+    """Label a table of 3-D points with the nearest centre of a stored model, which stays as it is.
+
+    ``model`` is the output folder of ``cluster_points``. Writes ``quarantine``, ``labelled``, and ``cluster_sizes``
+    with the number of new points in every cluster, empty ones included.
+    """
+    centres = read_model(spark, model, len(AXES))
+    if not len(centres):
+        raise InputError(f"the model in {model} has no centres")
+    points = usable_points(read_table(spark, source, "points")).quarantine_in(output)
+    assigned = kmeans.assign(points, centres).select("point_id", "cluster_id", "sq_distance")
+    labelled = write_table(assigned, output, "labelled")
+
+    counts = dict(labelled.groupBy("cluster_id").count().collect())
+    sizes = np.array([counts.get(cluster_id, 0) for cluster_id in range(len(centres))], np.int64)
+    write_table(cluster_table(spark, centres, AXES, {"n_points": sizes}).coalesce(1), output, "cluster_sizes")
+    return labelled
+
+
 def describe_fit(spark: SparkSession, outcome: Progress, totals: Totals, **more: np.ndarray) -> DataFrame:
     """Per cluster of a 3-D fit, its centre and ``n_points``, with the fit's ``rounds`` and ``converged``."""
     facts = {

@@ -1,48 +1,100 @@
-"""Compress the articles of a page dump with a Huffman code learnt from them."""
+"""Huffman archives: learn a code from a page dump, code new texts with it, and restore what was archived.
+
+An archive folder holds the ``code`` table and the ``archive`` of coded texts. Each of those carries a digest of its
+text, so an archive can be checked at any time without its source and without a shuffle.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.errors import CheckFailed
+from tallyloom.errors import CheckFailed, InputError
 from tallyloom.operators.coding import CODE_SCHEMA, HuffmanCode
 from tallyloom.sources.articles import read_articles
-from tallyloom.storage.files import child
-from tallyloom.storage.tables import write_table
+from tallyloom.sources.quarantine import rejects, write_quarantine
+from tallyloom.sources.tables import read_table
+from tallyloom.storage.files import absolute_uri
+from tallyloom.storage.scratch import checkpointed
+from tallyloom.storage.tables import open_table, write_table
 
 _CODE, _ARCHIVE = "code", "archive"
-_ARCHIVE_SCHEMA = "line_no bigint, title string, n_chars bigint, text_sha256 binary, n_bits bigint, coded binary"
+_CODED = ("n_chars", "text_sha256", "n_bits", "coded")
 
 
 def archive_articles(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Encode every article and check that the stored archive decodes to the same texts.
 
-    Writes ``quarantine``, the ``code`` table and the ``archive``. Each archived article carries a digest of its
-    text, so the check needs neither the source nor a shuffle and can be repeated at any time.
+    The dump is parsed once. Writes ``quarantine``, the ``code`` table and the ``archive``.
     """
-    articles, text = read_articles(spark, source).quarantine_in(output), F.col("article_text")
+    articles = read_articles(spark, source).sifted(["line_no", "title", "article_text"]).quarantine_in(output)
     code = HuffmanCode.learn(articles, "article_text")
-    write_table(code.to_table().coalesce(1), output, _CODE)
-    encoded = articles.withColumn("encoded", code.encode(text)).select(
-        "line_no", "title", F.length(text).cast("bigint").alias("n_chars"), _digest().alias("text_sha256"), "encoded.*"
-    )
-    archive = write_table(encoded, output, _ARCHIVE)
-    verify_archive(spark, output)
-    return archive
+    return _write_archive(_encoded(articles, "article_text", code).select("line_no", "title", *_CODED), code, output)
+
+
+def archive_posts(spark: SparkSession, source: str, output: str, code: str) -> DataFrame:
+    """Encode a table of posts with the code stored in another folder, which is neither relearnt nor extended.
+
+    Writes the checked ``archive`` with a copy of its ``code``, and ``quarantine`` with null texts and those that
+    have a character without a code. Returns every text's outcome, with that character as ``unknown_symbol``.
+    """
+    if absolute_uri(spark, code) == absolute_uri(spark, output):
+        raise InputError("the output folder must differ from that of the stored code")
+    stored_code = _open_code(spark, code)
+    posts = _encoded(read_table(spark, source, "posts"), "post_text", stored_code)
+    uncoded_text = F.when(F.col("unknown_symbol").isNotNull(), F.col("post_text"))
+    posts = checkpointed(posts.select("seq", *_CODED, "unknown_symbol", uncoded_text.alias("raw")))
+
+    has_text = F.col("n_chars").isNotNull()
+    reason = F.when(~has_text, "no text").otherwise(F.concat(F.lit("no code for the character "), "unknown_symbol"))
+    write_quarantine(rejects(posts, "seq", reason, F.col("raw")), output)
+    _write_archive(posts.where(reason.isNull()).select("seq", *_CODED), stored_code, output)
+    return posts.where(has_text).drop("raw")
+
+
+def restore_archive(spark: SparkSession, source: str, output: str, text: str = "article_text") -> DataFrame:
+    """Decode the archive in the source folder, from its code table and coded bits alone.
+
+    Writes ``restored``, with the texts in the column ``text``, and fails if any differs from its digest.
+    """
+    restored = write_table(restore_articles(spark, source, text).drop("coded"), output, "restored")
+    _check(restored, text)
+    return restored
 
 
-def restore_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive in ``folder`` with its ``article_text`` decoded, using nothing but what is stored there."""
-    code = HuffmanCode.from_table(spark.read.schema(CODE_SCHEMA).parquet(child(folder, _CODE)))
-    archive = spark.read.schema(_ARCHIVE_SCHEMA).parquet(child(folder, _ARCHIVE))
-    return archive.withColumn("article_text", code.decode(F.col("coded"), F.col("n_chars")))
+def write_code(code: HuffmanCode, folder: str) -> None:
+    write_table(code.to_table().coalesce(1), folder, _CODE)
+
+
+def restore_articles(spark: SparkSession, folder: str, text: str = "article_text") -> DataFrame:
+    """The archive in ``folder`` with its texts decoded, using nothing but what is stored there."""
+    code = _open_code(spark, folder)
+    return open_table(spark, folder, _ARCHIVE).withColumn(text, code.decode(F.col("coded"), F.col("n_chars")))
 
 
 def verify_archive(spark: SparkSession, folder: str) -> None:
-    """Fail unless every article in the archive decodes to its original text."""
-    n_damaged = restore_articles(spark, folder).where(~_digest().eqNullSafe(F.col("text_sha256"))).count()
-    if n_damaged:
-        raise CheckFailed(f"{n_damaged} articles do not decode to their original text")
+    """Fail unless everything in the archive decodes to its original text."""
+    _check(restore_articles(spark, folder, "text"), "text")
+
+
+def _open_code(spark: SparkSession, folder: str) -> HuffmanCode:
+    return HuffmanCode.from_table(open_table(spark, folder, _CODE, CODE_SCHEMA))
+
+
+def _encoded(texts: DataFrame, text: str, code: HuffmanCode) -> DataFrame:
+    facts = {"n_chars": F.length(text).cast("bigint"), "text_sha256": _digest(text), "bits": code.encode(F.col(text))}
+    return texts.withColumns(facts).select("*", "bits.*")
+
+
+def _write_archive(coded: DataFrame, code: HuffmanCode, folder: str) -> DataFrame:
+    write_code(code, folder)
+    archive = write_table(coded, folder, _ARCHIVE)
+    verify_archive(coded.sparkSession, folder)
+    return archive
+
+
+def _check(restored: DataFrame, text: str) -> None:
+    if n_damaged := restored.where(~_digest(text).eqNullSafe(F.col("text_sha256"))).count():
+        raise CheckFailed(f"{n_damaged} articles or posts do not decode to their original text")
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2("article_text", 256))
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(text, 256))

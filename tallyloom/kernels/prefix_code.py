@@ -4,6 +4,11 @@ import heapq
 from collections.abc import Callable, Mapping
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
+
+CODE_POINTS = 0x110000
+
 
 def build(counts: Mapping[str, int]) -> dict[str, str]:
     """The optimal prefix code for the given character counts; a lone character gets ``0``.
@@ -27,15 +32,35 @@ def build(counts: Mapping[str, int]) -> dict[str, str]:
     return code
 
 
-def encoder(code: Mapping[str, str]) -> Callable[[str], tuple[int, bytes]]:
-    """A function from a text to its number of bits and those bits, highest first and padded with zeros."""
+class Encoder:
+    """Sizes and encodes many texts at once by table lookups. Texts are given as by ``arrays.code_points``."""
+
+    # The first entries of the bit table are the runs of zeros that pad a text to whole bytes. The empty one also
+    # stands for any character without a code.
+    _PADDINGS = 8
+
+    def __init__(self, code: Mapping[str, str]):
+        entries = [*map(bytes, range(self._PADDINGS)), *(bytes(map(int, bits)) for bits in code.values())]
+        self._bits, self._lengths = pa.array(entries, pa.large_binary()), np.array(list(map(len, entries)))
+        self._entry_of = np.zeros(CODE_POINTS, np.int32)
+        self._entry_of[list(map(ord, code))] = np.arange(self._PADDINGS, len(entries))
 
-    def encode(text: str) -> tuple[int, bytes]:
-        bits = "".join(map(code.__getitem__, text))
-        padding = -len(bits) % 8
-        return len(bits), (int(bits or "0", 2) << padding).to_bytes((len(bits) + padding) // 8, "big")
+    def measure(self, points: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of bits, and its first code point that has no code, or else -1."""
+        entries = self._entry_of.take(points)
+        bits_before = np.concatenate([[0], np.cumsum(self._lengths.take(entries))])
+        unknown, places = np.full(len(ends), -1), np.flatnonzero(entries == 0)
+        texts, firsts = np.unique(np.searchsorted(ends, places, "right"), return_index=True)
+        unknown[texts] = points[places[firsts]]
+        return np.diff(bits_before[ends], prepend=0), unknown
 
-    return encode
+    def encode(self, points: np.ndarray, ends: np.ndarray, n_bits: np.ndarray) -> pa.Array:
+        """Each text's bits, highest first and padded with zeros to whole bytes."""
+        entries = np.insert(self._entry_of.take(points), ends, -n_bits % 8)
+        bounds = np.concatenate([[0], np.cumsum(-(-n_bits // 8))])
+        bits = np.frombuffer(self._bits.take(entries).buffers()[2], np.uint8, 8 * bounds[-1])
+        buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.packbits(bits))]
+        return pa.Array.from_buffers(pa.binary(), len(ends), buffers)
 
 
 def decoder(code: Mapping[str, str]) -> Callable[[bytes, int], str]:

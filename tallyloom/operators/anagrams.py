@@ -40,6 +40,14 @@ def anagram_join(probes: DataFrame, probe: str, words: DataFrame) -> DataFrame:
     return joined.select(*probes.columns, *words.columns)
 
 
+def look_up_groups(probes: DataFrame, probe: str, groups: DataFrame) -> DataFrame:
+    """Add to each probe the ``words`` and ``n_words`` of its group among ``anagram_groups``; none and 0 for a miss."""
+    signed = computed_once(probes, signature=signature(F.col(probe)))
+    found = lookup_join(signed, Measured.of(groups.select("signature", "words")), ["signature"], "left")
+    words = F.coalesce("words", F.array())
+    return found.select(*probes.columns, words.alias("words"), F.size(words).cast("bigint").alias("n_words"))
+
+
 def spellable_words(phrases: DataFrame, phrase: str, words: DataFrame) -> DataFrame:
     """Each distinct phrase with every distinct ``word`` that its letters can spell, and the ``leftover``."""
     return _Dictionary(words).spellable(phrases, phrase)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +20,6 @@ from tallyloom.operators.ordering import number_report_rows
 
 CODE_SCHEMA = "symbol string, n bigint, code_bits string, code_len int"
 
-_CODE_POINTS = 0x110000
-
 
 def symbol_counts(documents: DataFrame, text: str) -> DataFrame:
     """Each code point of the corpus as ``symbol``, with its number of occurrences ``n``.
@@ -29,7 +28,7 @@ def symbol_counts(documents: DataFrame, text: str) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(_CODE_POINTS, np.int64)
+        totals = np.zeros(prefix_code.CODE_POINTS, np.int64)
         for batch in batches:
             for points, _ in code_points(batch.column(0)):
                 np.add.at(totals, points, 1)
@@ -47,7 +46,7 @@ def rank_symbols(documents: DataFrame, text: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class HuffmanCode:
-    """The optimal prefix code of a corpus. Its column methods fail on a character that the corpus lacks."""
+    """The optimal prefix code of a corpus."""
 
     spark: SparkSession
     counts: dict[str, int]
@@ -73,34 +72,36 @@ class HuffmanCode:
         return sum(n * len(self.bits[symbol]) for symbol, n in self.counts.items())
 
     def coded_length(self, text: Column) -> Column:
-        """The number of bits that a text takes, without encoding it. A null text is empty."""
+        """The number of bits that a text takes. A null text is empty, and a character without a code is an error."""
         shared = self.spark.sparkContext.broadcast(self.bits)
 
         @F.arrow_udf("bigint")
         def coded_length(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            costs = np.zeros(_CODE_POINTS, np.uint8)
-            costs[[ord(symbol) for symbol in shared.value]] = [len(bits) for bits in shared.value.values()]
-            for texts in batches:
-                lengths = []
-                for points, ends in code_points(texts):
-                    point_costs = costs.take(points)
-                    if not point_costs.all():
-                        raise KeyError(chr(points[point_costs.argmin()]))
-                    lengths += [int(text_costs.sum()) for text_costs in np.split(point_costs, ends[:-1])]
-                yield pa.array(lengths, pa.int64())
+            encoder = prefix_code.Encoder(shared.value)
+            for points, ends in (part for texts in batches for part in code_points(texts)):
+                n_bits, unknown = encoder.measure(points, ends)
+                if unknown.max() >= 0:
+                    raise KeyError(chr(unknown.max()))
+                yield pa.array(n_bits)
 
         return coded_length(text)
 
     def encode(self, text: Column) -> Column:
-        """A struct of ``n_bits`` and ``coded``, the bits highest first and padded with zeros to whole bytes."""
+        """A struct of ``n_bits`` and ``coded``, the bits highest first and padded with zeros to whole bytes.
+
+        Both are null for a text with a character that has no code; ``unknown_symbol`` then holds the first such.
+        """
         shared = self.spark.sparkContext.broadcast(self.bits)
 
-        @F.arrow_udf("n_bits bigint, coded binary")
+        @F.arrow_udf("n_bits bigint, coded binary, unknown_symbol string")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode_text = prefix_code.encoder(shared.value)
-            result = pa.struct({"n_bits": pa.int64(), "coded": pa.binary()})
-            for texts in batches:
-                yield pa.array([encode_text(text or "") for text in texts.to_pylist()], result)
+            encoder = prefix_code.Encoder(shared.value)
+            for points, ends in (part for texts in batches for part in code_points(texts)):
+                n_bits, unknown = encoder.measure(points, ends)
+                distinct, which = np.unique(unknown, return_inverse=True)
+                symbols = pa.array([chr(point) if point >= 0 else None for point in distinct], pa.string())
+                coded = (pc.if_else(unknown < 0, part, None) for part in (n_bits, encoder.encode(points, ends, n_bits)))
+                yield pa.StructArray.from_arrays([*coded, symbols.take(which)], ["n_bits", "coded", "unknown_symbol"])
 
         return encode(text)
 

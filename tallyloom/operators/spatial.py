@@ -16,6 +16,10 @@ SECTORS = 8
 # The strength of attraction in the units of the points' weights, positions and speeds.
 GRAVITY = 100.0
 
+# An outlier lies over this many box sizes from the centre of mass, and escapes at this many times the escape speed.
+FAR_THRESHOLD = 0.5
+ESCAPE_MARGIN = 2.0
+
 
 class _Square(NamedTuple):
     """The smallest square that holds all points and is anchored at their least x and y."""
@@ -79,37 +83,57 @@ def quadtree_rollup(points: DataFrame, max_zoom: int = 8) -> DataFrame:
     return cells.select("zoom", "cell_x", "cell_y", "n_points", "total_weight", *map(centre_of_mass, "xy"))
 
 
-def outliers(points: DataFrame, threshold: float = 0.5, sectors: int = SECTORS, gravity: float = GRAVITY) -> DataFrame:
+def outliers(
+    points: DataFrame, threshold: float = FAR_THRESHOLD, sectors: int = SECTORS, gravity: float = GRAVITY
+) -> DataFrame:
     """The points in border sectors that are over ``threshold`` box sizes from the centre of mass.
 
     Adds that ``distance``, the ``outward_speed`` (null without finite speeds), ``moving_away``, and the
     ``escape_speed`` at which a point there would leave the pull of all the weight for good.
     """
-    square, (total_weight, *moments) = _measure(points, *_moments())
-    middle = (square.x + square.size / 2, square.y + square.size / 2)
-    centre_x, centre_y = [moment / total_weight for moment in moments] if total_weight else middle
-    dx, dy, distance = F.col("x") - centre_x, F.col("y") - centre_y, F.col("distance")
-    on_border = square.cell("x", sectors).isin(0, sectors - 1) | square.cell("y", sectors).isin(0, sectors - 1)
-    has_speed = is_finite(F.col("xspeed")) & is_finite(F.col("yspeed"))
-    outward = dx * F.col("xspeed") + dy * F.col("yspeed")
-    return (
-        _located(points)
-        .withColumn("distance", F.sqrt(dx * dx + dy * dy))
-        .where(F.lit(square.size > 0) & on_border & (distance > threshold * square.size))
-        .withColumn("moving_away", has_speed & (outward > 0))
-        .withColumn("outward_speed", F.when(has_speed, outward / distance))
-        .withColumn("escape_speed", F.sqrt(2 * gravity * total_weight / distance))
-    )
+    is_outlier, facts = _assess(points, threshold, sectors, gravity)
+    return _located(points).where(is_outlier).withColumns(facts)
 
 
-def escaping(points: DataFrame, margin: float = 2.0, gravity: float = GRAVITY) -> DataFrame:
+def escaping(points: DataFrame, margin: float = ESCAPE_MARGIN, gravity: float = GRAVITY) -> DataFrame:
     """``outliers`` with ``escaping``: whether they move outward at over ``margin`` times the escape speed."""
     too_fast = F.col("outward_speed") > margin * F.col("escape_speed")
     return outliers(points, gravity=gravity).withColumn("escaping", too_fast.eqNullSafe(True))
 
 
+def is_escaping(
+    points: DataFrame, threshold: float = FAR_THRESHOLD, margin: float = ESCAPE_MARGIN, gravity: float = GRAVITY
+) -> Column:
+    """The test of ``escaping`` as a condition on any row of ``points``; never null. Making it takes one pass."""
+    is_outlier, facts = _assess(points, threshold, SECTORS, gravity)
+    too_fast = facts["outward_speed"] > margin * facts["escape_speed"]
+    return F.when(has_position(), is_outlier & too_fast).eqNullSafe(True)
+
+
+def has_position() -> Column:
+    return is_finite(F.col("x")) & is_finite(F.col("y"))
+
+
+def _assess(points: DataFrame, threshold: float, sectors: int, gravity: float) -> tuple[Column, dict[str, Column]]:
+    """Whether a point with a position is an outlier, and the columns that describe one."""
+    square, (total_weight, *moments) = _measure(points, *_moments())
+    middle = (square.x + square.size / 2, square.y + square.size / 2)
+    centre_x, centre_y = [moment / total_weight for moment in moments] if total_weight else middle
+    dx, dy = F.col("x") - centre_x, F.col("y") - centre_y
+    distance, outward = F.sqrt(dx * dx + dy * dy), dx * F.col("xspeed") + dy * F.col("yspeed")
+    on_border = square.cell("x", sectors).isin(0, sectors - 1) | square.cell("y", sectors).isin(0, sectors - 1)
+    has_speed = is_finite(F.col("xspeed")) & is_finite(F.col("yspeed"))
+    facts = {
+        "distance": distance,
+        "moving_away": has_speed & (outward > 0),
+        "outward_speed": F.when(has_speed, F.try_divide(outward, distance)),
+        "escape_speed": F.sqrt(F.try_divide(F.lit(2 * gravity * total_weight), distance)),
+    }
+    return F.lit(square.size > 0) & on_border & (distance > threshold * square.size), facts
+
+
 def _located(points: DataFrame) -> DataFrame:
-    return points.where(is_finite(F.col("x")) & is_finite(F.col("y")))
+    return points.where(has_position())
 
 
 def _moments() -> list[Column]:

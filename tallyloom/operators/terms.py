@@ -3,10 +3,11 @@
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.frames import small_table
@@ -15,6 +16,13 @@ from tallyloom.operators.ordering import number_report_rows, number_rows
 from tallyloom.storage.scratch import checkpointed_with
 
 
+class Search(NamedTuple):
+    """The documents that mention some term of every list in ``all_of`` and no term of ``none_of``."""
+
+    all_of: Sequence[Sequence[str]]
+    none_of: Sequence[str] = ()
+
+
 def filter_token(documents: DataFrame, text: str, term: str) -> DataFrame:
     """The documents that mention ``term`` as a whole token."""
     return documents.where(mentions(F.col(text), term))
@@ -58,8 +66,7 @@ def search(index: DataFrame, all_of: Sequence[Sequence[str]], none_of: Sequence[
 
     Only the entries of the named terms are read.
     """
-    if not all_of:
-        raise ValueError("an index cannot list documents by what they lack alone")
+    _check_searches([Search(all_of, none_of)])
     named = sorted({term for terms in [*all_of, none_of] for term in terms})
     document = [column for column in index.columns if column != "term"]
     conditions = [F.bool_or(F.col("term").isin(*terms)) for terms in all_of]
@@ -68,6 +75,33 @@ def search(index: DataFrame, all_of: Sequence[Sequence[str]], none_of: Sequence[
     return tested.where("_match").drop("_match")
 
 
+def search_many(index: DataFrame, searches: Sequence[Search]) -> DataFrame:
+    """One row per ``search_no``, from 1, and document that it finds, with all of the document's ``terms``.
+
+    However many searches there are, the index is read and shuffled once.
+    """
+    _check_searches(searches)
+
+    def has_any(terms: Sequence[str]) -> Column:
+        return F.arrays_overlap("terms", F.lit(list(terms)).cast("array<string>"))
+
+    matches = (reduce(and_, map(has_any, all_of), ~has_any(none_of)) for all_of, none_of in searches)
+    numbers = F.array(*(F.when(is_match, number) for number, is_match in enumerate(matches, start=1)))
+    documents = index.groupBy(index.drop("term").columns).agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    return documents.select(F.explode(F.array_compact(numbers.cast("array<int>"))).alias("search_no"), "*")
+
+
+def rank_among_hits(hits: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Per search and ``term``: the search's ``n_hits``, the ``n_docs`` among them with the term, and ``rank_no``."""
+    # Every hit also counts for a null term, whose total is thus the number of hits.
+    mentioned = hits.select("search_no", F.explode(F.array_append("terms", F.lit(None).cast("string"))).alias("term"))
+    counts = mentioned.groupBy("search_no", "term").agg(F.count("*").alias("n_docs"))
+    in_search = Window.partitionBy("search_no")
+    counts = counts.withColumn("n_hits", F.max("n_docs").over(in_search)).where(F.col("term").isNotNull())
+    order = in_search.orderBy(F.desc("n_docs"), index_in(F.col("term"), terms).asc_nulls_last(), "term")
+    return counts.select("search_no", "term", "n_hits", "n_docs", F.row_number().over(order).alias("rank_no"))
+
+
 def cooccurrence(documents: DataFrame, text: str, terms: Sequence[str]) -> DataFrame:
     """Per pair of terms mentioned together: ``n_both``, ``n_either`` and their ratio ``overlap``.
 
@@ -131,3 +165,8 @@ def frequent_tokens(documents: DataFrame, text: str, support: float = 0.01, erro
         F.zeroifnull(F.max("approx_docs")),
     )
     return counts.where(F.col("token").isNotNull() & (F.col("approx_docs") >= (support - error) * n_documents))
+
+
+def _check_searches(searches: Sequence[Search]) -> None:
+    if not all(all_of for all_of, _ in searches):
+        raise ValueError("an index cannot list documents by what they lack alone")

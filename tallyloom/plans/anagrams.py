@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.letters import phrase_signature
-from tallyloom.jobs.anagram_index import index_anagrams
+from tallyloom.jobs.anagram_index import index_anagrams, look_up_anagrams
 from tallyloom.operators import anagrams
 from tallyloom.operators.terms import vocabulary
 from tallyloom.plans.views import articles
@@ -17,6 +17,13 @@ def anagram_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_anagrams(spark, table_path(data_dir, "word_list"), new_folder(spark, "anagram-index"))
 
 
+def anagram_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dictionary anagrams of every token in the posts, from an index that an earlier run stored."""
+    index = new_folder(spark, "anagram-index")
+    index_anagrams(spark, table_path(data_dir, "word_list"), index)
+    return look_up_anagrams(spark, table_path(data_dir, "posts"), new_folder(spark, "anagram-lookups"), index)
+
+
 def letter_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article title's sorted letters, a key on which reordered titles match."""
     return articles(spark, data_dir).select("line_no", "title", phrase_signature(F.col("title")).alias("signature"))

@@ -26,3 +26,10 @@ DICTIONARY_ANAGRAMS = f"""
 SELECT token AS probe, line_no AS word_line_no, word
 FROM ({TOKEN_RANKING}) JOIN word_list ON {_signature("token")} = {_signature("word")}
 """
+
+POST_TOKEN_LOOKUPS = f"""
+SELECT probe, coalesce(words, []) AS words, coalesce(n_words, 0) AS n_words
+FROM (SELECT DISTINCT unnest(string_split(post_text, ' ')) AS probe FROM posts)
+LEFT JOIN ({ANAGRAM_INDEX}) ON signature = {_signature("probe")}
+WHERE probe <> ''
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.jobs.article_index import LatestPagesIndex, write_index
+from tallyloom.jobs.article_index import LatestPagesIndex, search_index, write_index
 from tallyloom.jobs.language_ranking import rank_languages
 from tallyloom.operators import terms
 from tallyloom.operators.ordering import consecutive_batches
@@ -15,6 +15,13 @@ from tallyloom.vocabulary import LANGUAGES
 # Common words of four natural languages, and one term that prose is unlikely to have.
 DOCUMENT_TERMS = ("the", "and", "le", "der", "que", "Scala")
 
+SEARCHES = (
+    terms.Search([LANGUAGES]),
+    terms.Search([["Java", "Python"], ["JavaScript", "C#"]], ["PHP"]),
+    terms.Search([["Scala", "Haskell", "Clojure"]]),
+    terms.Search([["C++"]], ["Java"]),
+)
+
 
 def language_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All languages ranked by the articles that mention them, cross-checked against a stored index."""
@@ -43,8 +50,7 @@ def rank_terms_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored index from each language to the articles that mention it."""
-    entries = terms.inverted_index(articles(spark, data_dir), "article_text", LANGUAGES)
-    return write_index(checkpointed(entries), new_folder(spark, "index"))
+    return _store_index(spark, data_dir, new_folder(spark, "index"))
 
 
 def rank_terms_from_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +63,13 @@ def index_boolean_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.search(inverted_index(spark, data_dir), [["Java", "Python"], ["JavaScript", "C#"]], ["PHP"])
 
 
+def index_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The languages ranked among the hits of four searches, answered from an index that an earlier run stored."""
+    folder = new_folder(spark, "index")
+    _store_index(spark, data_dir, folder)
+    return search_index(spark, folder, new_folder(spark, "searches"), SEARCHES)
+
+
 def inverted_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index of each title's latest version, built from the dump's first half and updated with the second."""
     index = LatestPagesIndex(spark, new_folder(spark, "latest-pages"))
@@ -78,3 +91,7 @@ def rank_all_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens in at least 1% of the articles, counted to within 0.5% of them."""
     return terms.frequent_tokens(articles(spark, data_dir), "article_text").toDF("token", "approx_articles")
+
+
+def _store_index(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    return write_index(checkpointed(terms.inverted_index(articles(spark, data_dir), "article_text", LANGUAGES)), folder)

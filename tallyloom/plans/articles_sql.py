@@ -49,6 +49,20 @@ WHERE list_has_any(tokens, ['Java', 'Python']) AND list_has_any(tokens, ['JavaSc
   AND NOT list_contains(tokens, 'PHP')
 """
 
+SEARCH_RANKINGS = f"""
+WITH articles AS ({_TOKENISED}), hits AS (
+    SELECT 1 AS search_no, line_no FROM articles WHERE list_has_any(tokens, {list(LANGUAGES)})
+    UNION ALL SELECT 2, line_no FROM ({BOOLEAN_SEARCH})
+    UNION ALL SELECT 3, line_no FROM articles WHERE list_has_any(tokens, ['Scala', 'Haskell', 'Clojure'])
+    UNION ALL SELECT 4, line_no FROM articles WHERE list_contains(tokens, 'C++') AND NOT list_contains(tokens, 'Java')
+)
+SELECT search_no, term, n_hits, count(*) AS n_articles,
+       row_number() OVER (PARTITION BY search_no ORDER BY n_articles DESC, term_no)::INTEGER AS rank_no
+FROM (SELECT *, count(*) OVER (PARTITION BY search_no) AS n_hits FROM hits)
+JOIN ({LANGUAGE_INDEX}) USING (line_no) JOIN ({NUMBERED_LANGUAGES}) USING (term)
+GROUP BY search_no, term, n_hits, term_no
+"""
+
 LATEST_PAGES_INDEX = f"""
 SELECT term, title, line_no FROM ({LANGUAGE_INDEX})
 WHERE line_no IN (SELECT max(line_no) FROM ({ARTICLES}) GROUP BY title)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.frames import small_table
-from tallyloom.jobs.point_clustering import CLUSTERS, cluster_points, describe_fit, learn_and_label
+from tallyloom.jobs.point_clustering import CLUSTERS, cluster_points, describe_fit, label_points, learn_and_label
 from tallyloom.kernels.lloyd import Progress, squared_shifts
 from tallyloom.operators import kmeans, sampling
 from tallyloom.operators.vectors import distance_to_group_mean
@@ -13,7 +13,7 @@ from tallyloom.plans.views import evenly_spaced_centres, finite_points
 from tallyloom.sources import points
 from tallyloom.sources.points import AXES, EMBEDDING_DIMENSIONS
 from tallyloom.sources.tables import load, table_path
-from tallyloom.storage.models import cluster_table
+from tallyloom.storage.models import cluster_table, write_model
 from tallyloom.storage.scratch import new_folder
 
 
@@ -22,6 +22,14 @@ def point_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_points(spark, table_path(data_dir, "points"), new_folder(spark, "point-clusters"))
 
 
+def point_labelling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later points, labelled from a model that an earlier run fitted to the first ones and stored."""
+    outcome, _ = kmeans.fit(finite_points(spark, data_dir), Progress(evenly_spaced_centres(spark, data_dir)))
+    model = new_folder(spark, "point-model")
+    write_model(spark, outcome.centres, model)
+    return label_points(spark, table_path(data_dir, "fast_points"), new_folder(spark, "point-labels"), model)
+
+
 def generate_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many synthetic points as the real table has rows."""
     return points.generate_points(spark, load(spark, data_dir, "points").count(), CLUSTERS)

@@ -1,9 +1,9 @@
 """Character counts and Huffman coding."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.jobs.text_coding import archive_articles
+from tallyloom.jobs.text_coding import archive_articles, archive_posts, restore_archive, write_code
 from tallyloom.operators import coding
 from tallyloom.plans.views import articles
 from tallyloom.sources.tables import load, table_path
@@ -28,5 +28,23 @@ def coded_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_coding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article encoded, in hexadecimal, from a stored archive that was checked to decode."""
     archive = archive_articles(spark, table_path(data_dir, "article_lines"), new_folder(spark, "archive"))
-    coded_hex = F.translate(F.hex("coded"), "ABCDEF", "abcdef")
-    return archive.select("line_no", "n_chars", "n_bits", coded_hex.alias("coded_hex"))
+    return archive.select("line_no", "n_chars", "n_bits", _coded_hex())
+
+
+def stored_code_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post encoded with the code that an earlier run learnt from the articles, or the character that it lacks."""
+    code = new_folder(spark, "code")
+    write_code(coding.HuffmanCode.learn(articles(spark, data_dir), "article_text"), code)
+    outcomes = archive_posts(spark, table_path(data_dir, "posts"), new_folder(spark, "post-archive"), code)
+    return outcomes.select("seq", "n_chars", "n_bits", _coded_hex(), "unknown_symbol")
+
+
+def archive_restore_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article, restored from the archive that an earlier run stored."""
+    archive = new_folder(spark, "archive")
+    archive_articles(spark, table_path(data_dir, "article_lines"), archive)
+    return restore_archive(spark, archive, new_folder(spark, "restored")).select("line_no", "n_bits", "article_text")
+
+
+def _coded_hex() -> Column:
+    return F.translate(F.hex("coded"), "ABCDEF", "abcdef").alias("coded_hex")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.jobs.outlier_removal import remove_outliers
 from tallyloom.jobs.sectors import store_by_sector
 from tallyloom.operators import spatial
 from tallyloom.sources.tables import load, table_path
@@ -33,3 +34,8 @@ def escaping_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each outlier, whether it moves outward too fast for the other points ever to pull it back."""
     tested = spatial.escaping(load(spark, data_dir, "points"))
     return tested.select("point_id", "outward_speed", "escape_speed", "escaping")
+
+
+def outlier_removal_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later points without those that are escaping, as a stored table."""
+    return remove_outliers(spark, table_path(data_dir, "fast_points"), new_folder(spark, "outlier-removal"))

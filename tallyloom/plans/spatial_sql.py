@@ -49,3 +49,8 @@ SELECT point_id, outward / distance AS outward_speed, sqrt(200 * total_weight /
        coalesce(outward_speed > 2 * escape_speed, false) AS escaping
 FROM ({_FAR_BORDER_POINTS})
 """
+
+REMAINING_FAST_POINTS = f"""
+WITH points AS (FROM fast_points)
+FROM points WHERE isfinite(x) AND isfinite(y) AND point_id NOT IN (SELECT point_id FROM ({ESCAPE_TESTS}) WHERE escaping)
+"""

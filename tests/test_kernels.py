@@ -4,12 +4,14 @@ from collections import Counter
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tallyloom.kernels import png, prefix_code
+from tallyloom.kernels.arrays import code_points
 from tallyloom.kernels.lloyd import Progress, StopRule, Totals, nearest, refine
 from tests.support import brute_force, png_files
 
@@ -48,13 +50,15 @@ def test_png_decoding_says_why_it_refuses(reason):
 
 
 @repeatable
-@given(st.text() | st.text("abc "))
-def test_prefix_codes_break_ties_by_the_rule_and_round_trip(text):
-    code = prefix_code.build(Counter(text))
-    n_bits, coded = prefix_code.encoder(code)(text)
-    assert code == brute_force.huffman([text])
-    assert n_bits == sum(len(code[symbol]) for symbol in text)
-    assert prefix_code.decoder(code)(coded, len(text)) == text
+@given(st.lists(st.text() | st.text("abc "), min_size=1))
+def test_prefix_codes_break_ties_by_the_rule_and_round_trip(texts):
+    code = prefix_code.build(Counter("".join(texts)))
+    encoder, [(points, ends)] = prefix_code.Encoder(code), code_points(pa.array(texts))
+    n_bits, unknown = encoder.measure(points, ends)
+    coded = encoder.encode(points, ends, n_bits).to_pylist()
+    assert code == brute_force.huffman(texts) and set(unknown) == {-1}
+    assert n_bits.tolist() == [sum(len(code[symbol]) for symbol in text) for text in texts]
+    assert list(map(prefix_code.decoder(code), coded, map(len, texts))) == texts
 
 
 def test_code_lengths_follow_counts():

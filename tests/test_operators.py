@@ -17,11 +17,13 @@ from tallyloom.operators import (
     keyed,
     kmeans,
     palette_seeds,
+    palettes,
     ranking,
     raster,
     sampling,
     sequences,
     sets,
+    signals,
     spatial,
     stats,
     terms,
@@ -30,7 +32,10 @@ from tallyloom.operators.coding import HuffmanCode
 from tallyloom.operators.question_clusters import QuestionSpace
 from tallyloom.operators.records import Records
 from tallyloom.operators.wide import Header, pack
+from tallyloom.session import configured
+from tallyloom.settings import BROADCAST_BYTES, COLOURS_PER_TASK
 from tests.support.compare import assert_rows, rows
+from tests.support.work import recorded_work
 
 POSTS = "seq bigint, post_text string, retweets int"
 PLACES = "x double, y double, weight double, xspeed double, yspeed double"
@@ -58,11 +63,18 @@ class TestCoding:
     def test_an_empty_corpus_has_no_code(self, table):
         assert HuffmanCode.learn(table("text string", [(None,), ("",)]), "text").to_table().count() == 0
 
-    @pytest.mark.parametrize("method", ["encode", "coded_length"])
-    def test_an_unknown_character_is_an_error(self, table, method):
+    def test_an_unknown_character_has_no_length(self, table):
         code = HuffmanCode.learn(table("text string", [("ab",)]), "text")
         with pytest.raises(PythonException, match="KeyError"):
-            table("text string", [("a1",)]).select(getattr(code, method)(F.col("text"))).collect()
+            table("text string", [("a1",)]).select(code.coded_length(F.col("text"))).collect()
+
+    def test_an_unknown_character_is_named_and_spares_the_other_texts(self, table):
+        code = HuffmanCode.learn(table("text string", [("ab",)]), "text")
+        texts = table("text string", [("",), ("a😀1",), ("abb",), ("1",), ("b",)]).coalesce(1)
+        assert_rows(
+            texts.withColumn("bits", code.encode(F.col("text"))).select("bits.*"),
+            [(0, b"", None), (None, None, "😀"), (3, b"\x60", None), (None, None, "1"), (1, b"\x80", None)],
+        )
 
 
 class TestAnagrams:
@@ -136,6 +148,14 @@ class TestDiaries:
         assert rows(diaries.grouped_means(summary)) == rows(diaries.query_summary(summary)) == [expected]
         assert list(diaries.typed_means(Records(summary, diaries.Day))) == [diaries.Day(*expected)]
 
+    def test_values_too_large_for_decimals_are_averaged_as_doubles(self, table):
+        # In turn: a value that no decimal holds, two whose sum none holds, and an exact half beside them.
+        days = [("w", "s", "a", 1e30, 1e27, 1 / 60), ("w", "s", "a", 0.0, 1e27, 41 / 60)]
+        summary = table("working string, sex string, age string, primary_needs double, work double, other double", days)
+        ways = diaries.grouped_means, diaries.query_summary, lambda df: diaries.typed_means(Records(df, diaries.Day)).df
+        for means in ways:
+            assert_rows(means(summary), [("w", "s", "a", 5e29, 1e27, 0.4)])
+
     @pytest.mark.parametrize("schema", ["hours string", "minutes double"])
     def test_records_refuse_a_table_that_does_not_fit(self, table, schema):
         @dataclass
@@ -165,6 +185,26 @@ class TestSequences:
         assert rows(sequences.corpus_bracket_balance(text, ["line_no"], "line")) == [expected]
 
 
+class TestSignals:
+    def test_roots_survive_cancellation_and_overflow_gives_none(self, table):
+        cases = [
+            ((1e-17, 1, -1), [-1e17, 1]),
+            ((1, 1e8, 1), [-1e8, -1e-8]),
+            ((1, -1e8, 1), [1e-8, 1e8]),
+            ((2, 0, -8), [-2, 2]),
+            ((1, 3, 0), [-3, 0]),
+            ((1, 2, 1), [-1]),
+            ((1, 0, 0), [0]),
+            ((1, 0, 1), []),
+            ((0, 1, 1), None),
+            ((1, None, 1), None),
+            ((1, 1e200, 1), None),
+        ]
+        numbered = [(no, *coefficients) for no, (coefficients, _) in enumerate(cases)]
+        found = rows(table("no int, a double, b double, c double", numbered).select("no", signals.quadratic_roots()))
+        assert found == [(no, own and pytest.approx(own, rel=1e-12, abs=0)) for no, (_, own) in enumerate(cases)]
+
+
 class TestSampling:
     @pytest.mark.parametrize(
         "draw",
@@ -258,6 +298,17 @@ class TestPictures:
         pixels = table(schema, as_pixels([[0, 1, 2, 9], [3, 4, 5, 10], [6, 7, 8, 11]]))
         assert_rows(raster.box_blur(pixels, radius, tile), as_pixels(expected))
 
+    def test_pictures_are_sliced_by_their_own_size_and_all_share_each_round(self, spark):
+        # Twenty pictures of 60 colours, so that none holds an eighth of the rows, and ten small ones.
+        image_id = F.when(F.col("id") < 1200, F.col("id") % 20).otherwise(20 + F.col("id") % 10).alias("image_id")
+        pixels = raster.with_channels(spark.range(1300).select("id", image_id, F.hash("id").alias("argb")))
+        seeds = pixels.where("id < 60 OR id >= 1270").withColumn("seed_no", F.col("id"))
+        whole = rows(palettes.fit_palettes(pixels, seeds, palettes.UNTIL_STILL))
+        with configured(spark, {COLOURS_PER_TASK.name: 25}), recorded_work(spark) as work:
+            assert_rows(palettes.fit_palettes(pixels, seeds, palettes.UNTIL_STILL), whole)
+        rounds = [row[5] + 1 for row in whole if row[0] < 20 and row[1] == 0]
+        assert max(rounds) < work.jobs < sum(rounds)
+
     def test_lattice_colours(self):
         assert palette_seeds.lattice_colours(1) == [(0, 0, 0)]
         assert palette_seeds.lattice_colours(8) == [(r, g, b) for r in (0, 128) for g in (0, 128) for b in (0, 128)]
@@ -294,3 +345,13 @@ class TestGraph:
         assert rows(graph.hop_counts(ring, starts)) == [(n, n) for n in range(30)]
         longest = (29, 29, list(range(30)), [f"from {n}" for n in range(29)])
         assert rows(graph.shortest_paths(ring, starts, goals)) == [(0, 0, [0], []), longest]
+
+    def test_a_thin_tail_does_not_shuffle_the_wide_graph_before_it(self, spark, table):
+        def shuffled_rows(tail: int) -> int:
+            fan = spark.range(1, 20_001).select(F.lit(0).cast("bigint").alias("src"), F.col("id").alias("dst"))
+            edges = fan.union(spark.range(20_000, 20_000 + tail).select("id", F.col("id") + 1))
+            with configured(spark, {BROADCAST_BYTES.name: 100_000}), recorded_work(spark) as work:
+                assert len(rows(graph.hop_counts(edges, table("node_id bigint", [(0,)])))) == 20_001 + tail
+            return work.shuffled_rows
+
+        assert shuffled_rows(tail=12) - shuffled_rows(tail=2) < 100

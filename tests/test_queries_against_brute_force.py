@@ -29,8 +29,8 @@ from tests.support.brute_force import grouped, kmeans, labels, still, strided
 from tests.support.compare import assert_rows, rows
 
 
-def usable_points(dataset) -> dict[int, tuple]:
-    query = "SELECT point_id, x, y, z FROM points WHERE isfinite(x) AND isfinite(y) AND isfinite(z) ORDER BY 1"
+def usable_points(dataset, name: str = "points") -> dict[int, tuple]:
+    query = f"SELECT point_id, x, y, z FROM {name} WHERE isfinite(x) AND isfinite(y) AND isfinite(z) ORDER BY 1"
     return {point_id: tuple(place) for point_id, *place in dataset.rows(query)}
 
 
@@ -97,14 +97,26 @@ def test_coded_size_report(spark, dataset):
     assert_rows(coding.coded_size_report(spark, dataset.folder), expected)
 
 
-def test_text_coding_job(spark, dataset):
+def coded(text: str, code: dict[str, str]) -> tuple[int, str]:
+    bits = "".join(code[symbol] for symbol in text)
+    return len(bits), bytes(int(bits[at : at + 8].ljust(8, "0"), 2) for at in range(0, len(bits), 8)).hex()
+
+
+def test_text_coding_job_and_archive_restore_job(spark, dataset):
     texts = {line_no: text for line_no, _, text in dataset.rows(ARTICLES)}
-    code, expected = brute_force.huffman(texts.values()), []
-    for line_no, text in texts.items():
-        bits = "".join(code[symbol] for symbol in text)
-        coded = bytes(int(bits[at : at + 8].ljust(8, "0"), 2) for at in range(0, len(bits), 8))
-        expected.append((line_no, len(text), len(bits), coded.hex()))
+    code = brute_force.huffman(texts.values())
+    expected = [(line_no, len(text), *coded(text, code)) for line_no, text in texts.items()]
     assert_rows(coding.text_coding_job(spark, dataset.folder), expected)
+    restored = [(line_no, n_bits, texts[line_no]) for line_no, _, n_bits, _ in expected]
+    assert_rows(coding.archive_restore_job(spark, dataset.folder), restored)
+
+
+def test_stored_code_job(spark, dataset):
+    code, expected = brute_force.huffman(text for _, _, text in dataset.rows(ARTICLES)), []
+    for seq, text in dataset.rows("SELECT seq, post_text FROM posts WHERE post_text IS NOT NULL"):
+        unknown = next((symbol for symbol in text if symbol not in code), None)
+        expected.append((seq, len(text), *((None, None) if unknown else coded(text, code)), unknown))
+    assert_rows(coding.stored_code_job(spark, dataset.folder), expected)
 
 
 def test_submultiset_join_and_two_word_anagrams(spark, dataset):
@@ -204,6 +216,14 @@ def test_point_clustering_job(spark, dataset):
     assert_rows(clusters.drop("seed_point_id"), fitted_clusters(list(points.values()), seeds))
 
 
+def test_point_labelling_job(spark, dataset):
+    earlier, later = list(usable_points(dataset).values()), usable_points(dataset, "fast_points")
+    centres, _, _ = kmeans(earlier, strided(earlier, 32), still(0.01))
+    distances = brute_force.squared_distances(list(later.values()), centres)
+    expected = zip(later, distances.argmin(axis=1).tolist(), distances.min(axis=1))
+    assert_rows(clustering.point_labelling_job(spark, dataset.folder), expected)
+
+
 def test_kmeans_from_sample(spark, dataset):
     points = list(usable_points(dataset).values())
     clusters = np.array(rows(clustering.kmeans_from_sample(spark, dataset.folder)))

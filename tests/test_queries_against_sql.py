@@ -46,11 +46,13 @@ QUERIES_AND_SQL = {
     articles.inverted_index: articles_sql.LANGUAGE_INDEX,
     articles.rank_terms_from_index: articles_sql.MENTIONED_LANGUAGE_RANKING,
     articles.index_boolean_search: articles_sql.BOOLEAN_SEARCH,
+    articles.index_search_job: articles_sql.SEARCH_RANKINGS,
     articles.inverted_index_update: articles_sql.LATEST_PAGES_INDEX,
     articles.term_cooccurrence: articles_sql.LANGUAGE_COOCCURRENCE,
     articles.rank_all_tokens: articles_sql.TOKEN_RANKING,
     coding.symbol_frequencies: coding_sql.SYMBOL_FREQUENCIES,
     anagrams.anagram_index_job: anagrams_sql.ANAGRAM_INDEX,
+    anagrams.anagram_lookup_job: anagrams_sql.POST_TOKEN_LOOKUPS,
     anagrams.letter_signature: anagrams_sql.TITLE_SIGNATURES,
     anagrams.anagram_groups: anagrams_sql.TOKEN_ANAGRAM_GROUPS,
     anagrams.anagram_join: anagrams_sql.DICTIONARY_ANAGRAMS,
@@ -107,8 +109,11 @@ QUERIES_AND_SQL = {
     spatial.quadtree_rollup: spatial_sql.QUADTREE,
     spatial.spatial_outliers: spatial_sql.OUTLIERS,
     spatial.escaping_points: spatial_sql.ESCAPE_TESTS,
+    spatial.outlier_removal_job: spatial_sql.REMAINING_FAST_POINTS,
     routes.bfs_levels: routes_sql.HOP_COUNTS,
     streams.stream_latest_derived: streams_sql.LATEST_DISCRIMINANTS,
+    streams.stream_quadratic_roots: streams_sql.ROOT_SETS,
+    streams.stream_length_colors: streams_sql.LATEST_LENGTH_COLOURS,
     streams.stream_changes_only: streams_sql.VALUE_CHANGES,
     streams.stream_language_ranking: articles_sql.LANGUAGE_RANKING,
     streams.stream_best_child_score: questions_sql.BEST_SCORES,
