@@ -9,13 +9,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyloom.llm.text_batches import bounds_of
+from tallyloom.llm.text_batches import bounds_of, ranges
 
 # The piece that stands for any single character outside the vocabulary, so that every word can be spelled.
 UNKNOWN = 0
 
 _CODE_POINT_BITS = 21
 
+# An unbroken run of more characters is scored in stretches of this many, side by side. No piece spans two of them.
+_LONGEST_STRETCH = 1_024
+
 
 class PieceTrie:
     """A vocabulary as a sorted table of (state, character) transitions. Pieces are numbered from 1."""
@@ -49,26 +52,33 @@ class Arcs(NamedTuple):
 class Lattice:
     """Where the pieces of a vocabulary occur in some non-empty words.
 
-    Probabilities are matrices of pieces by languages. Sums are kept as logarithms, so no word is too long.
+    Probabilities are matrices of pieces by languages. Sums are kept as logarithms, so none underflows.
     """
 
     def __init__(self, trie: PieceTrie, words: list[str]):
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        word_bounds = bounds_of(np.fromiter(map(len, words), np.int64, len(words)))
+        self._stretches = -(-np.diff(word_bounds) // _LONGEST_STRETCH)
+        skipped = _LONGEST_STRETCH * ranges(np.zeros_like(self._stretches), self._stretches)
+        starts = np.repeat(word_bounds[:-1], self._stretches) + skipped
+        lengths = np.diff(starts, append=word_bounds[-1])
         # Longest first, so that the words still running at any place are the first few.
         self._order = np.argsort(-lengths, kind="stable")
         self._running = np.cumsum(np.bincount(lengths, minlength=1)[::-1])[::-1].tolist()
         characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-        self._arcs = list(self._find_arcs(trie, characters, bounds_of(lengths)[self._order]))
+        self._arcs = list(self._find_arcs(trie, characters, starts[self._order]))
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """For each word and language, the log of the summed probabilities of all its segmentations."""
-        return self._totals(self._forward(log_probabilities))[np.argsort(self._order)]
+        per_stretch = np.empty((len(self._order), log_probabilities.shape[1]))
+        for scores, ended in zip(self._forward(log_probabilities), self._ended()):
+            per_stretch[self._order[ended]] = scores[ended]
+        return np.add.reduceat(per_stretch, bounds_of(self._stretches)[:-1])
 
     def expected_counts(self, log_probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often each piece is used in one language, averaged over the segmentations of the weighted words."""
         forward = [scores[:, 0] for scores in self._forward(log_probabilities[:, None])]
         backward = [np.full(running, -np.inf) for running in self._running]
-        log_weights, counts = np.log(weights[self._order]), np.zeros(len(log_probabilities))
+        log_weights, counts = np.log(weights.repeat(self._stretches)[self._order]), np.zeros(len(log_probabilities))
         for end, ended in reversed(list(enumerate(self._ended()))[1:]):
             backward[end][ended] = log_weights[ended] - forward[end][ended]
             for length, words, pieces in self._arcs[end - 1]:
@@ -112,9 +122,6 @@ class Lattice:
         """For each place, the words that end there."""
         return [slice(still_running, running) for running, still_running in pairwise([*self._running, 0])]
 
-    def _totals(self, forward: list[np.ndarray]) -> np.ndarray:
-        return np.concatenate([scores[ended] for scores, ended in zip(forward, self._ended())][::-1])
-
 
 def _short_first(prefix: str) -> tuple[int, str]:
     return len(prefix), prefix

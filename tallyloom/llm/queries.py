@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm import embedding_dedup, language_id, mixing, packing, quality, secret_scan, simhash, token_shards
-from tallyloom.sources.tables import table_path
+from tallyloom.sources.tables import spread_over_cores, table_path
 from tallyloom.storage.scratch import new_folder
 
 GOOD_QUALITY_SCORE = 0.3
@@ -14,7 +14,10 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A table of a data folder, with whatever columns it has."""
+    path = table_path(data_dir, name)
+    table = spark.read.parquet(path)
+    return spread_over_cores(table, path, "doc_id") if name == "documents" else table
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
