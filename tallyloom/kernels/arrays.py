@@ -32,11 +32,15 @@ def from_rows(rows: list[np.ndarray]) -> pa.Array:
     return pa.array(rows, pa.list_(pa.int64()))
 
 
+def slices(values: pa.Array, size: int) -> Iterator[slice]:
+    """Consecutive runs of whole strings or binaries, each of about ``size`` bytes beyond its first value."""
+    run_of_value = np.cumsum(pc.binary_length(values).fill_null(0), dtype=np.int64) // size
+    starts = np.unique(run_of_value, return_index=True)[1].tolist()
+    return (slice(start, stop) for start, stop in pairwise([*starts, len(values)]))
+
+
 def code_points(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For a few texts at a time, their code points end to end and where each ends. A null text is empty."""
-    texts = texts.fill_null("")
-    group_of_text = np.cumsum(pc.binary_length(texts), dtype=np.int64) // _TEXT_BYTES_AT_ONCE
-    starts = np.unique(group_of_text, return_index=True)[1].tolist()
-    for start, stop in pairwise([*starts, len(texts)]):
-        strings = texts[start:stop].to_pylist()
+    for part in slices(texts, _TEXT_BYTES_AT_ONCE):
+        strings = texts[part].fill_null("").to_pylist()
         yield np.frombuffer("".join(strings).encode("utf-32-le"), "<u4"), np.cumsum(list(map(len, strings)))

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from tallyloom.frames import small_table
 from tallyloom.kernels import prefix_code
-from tallyloom.kernels.arrays import code_points
+from tallyloom.kernels.arrays import code_points, slices
 from tallyloom.operators.ordering import number_report_rows
 
 CODE_SCHEMA = "symbol string, n bigint, code_bits string, code_len int"
 
+# Decoding takes about a hundred times the size of the coded bytes in memory.
+_CODED_BYTES_AT_ONCE = 1 << 19
+
 
 def symbol_counts(documents: DataFrame, text: str) -> DataFrame:
     """Each code point of the corpus as ``symbol``, with its number of occurrences ``n``.
@@ -111,9 +114,10 @@ class HuffmanCode:
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            decode_text = prefix_code.decoder(shared.value)
+            decoder = prefix_code.Decoder(shared.value)
             for payloads, lengths in batches:
-                yield pa.array(list(map(decode_text, payloads.to_pylist(), lengths.to_pylist())), pa.string())
+                for part in slices(payloads, _CODED_BYTES_AT_ONCE):
+                    yield pa.array(decoder.decode(payloads[part].to_pylist(), np.asarray(lengths[part])), pa.string())
 
         return decode(coded, n_chars)
 

@@ -58,7 +58,16 @@ def test_prefix_codes_break_ties_by_the_rule_and_round_trip(texts):
     coded = encoder.encode(points, ends, n_bits).to_pylist()
     assert code == brute_force.huffman(texts) and set(unknown) == {-1}
     assert n_bits.tolist() == [sum(len(code[symbol]) for symbol in text) for text in texts]
-    assert list(map(prefix_code.decoder(code), coded, map(len, texts))) == texts
+    assert prefix_code.Decoder(code).decode(coded, np.diff(ends, prepend=0)) == texts
+
+
+@pytest.mark.parametrize("counts", [[1], [1] * 8, [1] * 512, range(1, 300), [2**n for n in range(70)]], ids=len)
+def test_long_texts_decode_whether_or_not_their_code_falls_back_into_step(counts):
+    code = prefix_code.build({chr(0xFEFF + no): n for no, n in enumerate(counts)})
+    points, ends = np.random.default_rng(0).choice(list(map(ord, code)), 9_000), np.array([0, 4_001, 4_002, 9_000])
+    encoder, texts = prefix_code.Encoder(code), ["".join(map(chr, own)) for own in np.split(points, ends[:-1])]
+    coded = encoder.encode(points, ends, encoder.measure(points, ends)[0]).to_pylist()
+    assert prefix_code.Decoder(code).decode(coded, np.diff(ends, prepend=0)) == texts
 
 
 def test_code_lengths_follow_counts():
