@@ -4,18 +4,21 @@ Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the
 return ``DOCUMENT_COLUMNS`` and drop any others. An empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm import language_id, mixing, packing, secret_scan, simhash
 from tallyloom.llm.queries import SOURCE_WEIGHTS, read_corpus_table
+from tallyloom.session import build_session
 from tallyloom.storage.scratch import new_folder
 from tallyloom.storage.tables import write_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
-# A document stays if one language is at least as likely as all the others together.
-MIN_LANGUAGE_SCORE = 0.5
+# A document stays if one language is at least twice as likely as all the others together.
+MIN_LANGUAGE_SCORE = 2 / 3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +62,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the documents of a data folder, storing each stage's result in the shared folder."""
-    docs, folder = read_corpus_table(spark, sf_dir), new_folder(spark, "corpus-pipeline")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply ``STAGES`` to a data folder's documents, storing each result in ``output`` or else the shared folder."""
+    docs, folder = read_corpus_table(spark, sf_dir), output or new_folder(spark, "corpus-pipeline")
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for one table per stage")
+    arguments = parser.parse_args()
+    run(build_session("tallyloom corpus pipeline"), arguments.source, arguments.output)
