@@ -242,4 +242,4 @@ def test_a_stream_run_from_the_command_line_equals_the_named_query(spark, awkwar
     inbox = source({"first.parquet": Path(table_path(awkward.folder, "postings")).read_bytes()})
     cli.main(["catch-up", inbox, output, "--stream", "best-answer-scores", "--show", "0"])
     cli.main(["run-query", awkward.folder, output, "--query", "best_child_score", "--show", "0"])
-    assert stored("scores/upserts/version=0") == stored("best_child_score") != []
+    assert stored("scores/upserts/version=0", "question_id", "tag", "best_score") == stored("best_child_score") != []
