@@ -23,9 +23,10 @@ class CorpusStatistics(NamedTuple):
 
 def term_frequencies(texts: TokenRuns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, term and count of every term that occurs in a text, ordered by text and term."""
-    owners = np.repeat(np.arange(len(texts.bounds) - 1) << 32, np.diff(texts.bounds))
-    pairs, counts = np.unique(owners | texts.ids, return_counts=True)
-    return pairs >> 32, pairs.astype(texts.ids.dtype), counts
+    n_texts, id_bits = len(texts.bounds) - 1, 8 * texts.ids.itemsize
+    owners = np.arange(n_texts, dtype=np.min_scalar_type(n_texts << id_bits)) << id_bits
+    pairs, counts = np.unique(np.repeat(owners, np.diff(texts.bounds)) | texts.ids, return_counts=True)
+    return (pairs >> id_bits).astype(np.int32), pairs.astype(texts.ids.dtype), counts
 
 
 class IndexShard:

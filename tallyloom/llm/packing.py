@@ -34,6 +34,9 @@ _SEQUENCE_BITS = 32
 # A document is indexed as several entries if it would take more than this part of a shard.
 _ENTRIES_PER_SHARD = 16
 
+# The more text is tokenised together, the more of its words are repeats that cost almost nothing.
+_TEXT_BYTES_AT_ONCE = 32 << 20
+
 
 @dataclass(frozen=True)
 class PackingSettings:
@@ -105,12 +108,12 @@ def _entries(
 ) -> Iterator[pa.RecordBatch]:
     """Each document's tokens as one entry, or as several if it is very long. ``topic`` is an entry's MinHash."""
     longest = max(settings.window, settings.shard_tokens // _ENTRIES_PER_SHARD)
-    term_order = np.random.default_rng(0).permutation(tokenizer.n_ids).astype(np.int32)
-    for doc_ids, texts in (batch[part].columns for batch in batches for part in slices(batch.column(1))):
-        encoded = tokenizer.encode(texts)
+    term_order = np.random.default_rng(0).permutation(tokenizer.n_ids).astype(id_type(tokenizer.n_ids))
+    groups = (batch[part].columns for batch in batches for part in slices(batch.column(1), _TEXT_BYTES_AT_ONCE))
+    for doc_ids, encoded in ((keys[part], runs) for keys, texts in groups for part, runs in tokenizer.encode(texts)):
         ids, doc_tokens = np.insert(encoded.ids, encoded.bounds[1:], settings.end_id), np.diff(encoded.bounds) + 1
         n_entries = -(-doc_tokens // longest)
-        docs = np.repeat(np.arange(len(texts)), n_entries)
+        docs = np.repeat(np.arange(len(doc_ids)), n_entries)
         starts = ranges(np.zeros_like(n_entries), n_entries) * longest
         lengths = np.minimum(doc_tokens[docs] - starts, longest)
         runs = TokenRuns(ids, bounds_of(lengths))

@@ -3,10 +3,12 @@
 import base64
 import json
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import chain
+from operator import attrgetter, methodcaller
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +18,7 @@ import tiktoken
 import tokenizers
 
 from tallyloom.llm import vocabularies
-from tallyloom.llm.text_batches import Units, bounds_of, ranges
+from tallyloom.llm.text_batches import Units, bounds_of, ranges, slices
 
 # How byte-level BPE vocabularies, and those with word ends, split a text before merging.
 _BYTE_BPE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,10 +36,14 @@ _WORD_BY_WORD = (
         {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
     ],
 )
-_LETTERS_THEN_PUNCTUATION = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<punctuation>[!-&(-/:;?]*)$"
 
-_REMEMBERED_WORDS = 500_000
-_TEXTS_AT_ONCE = 256
+# Such a tokenizer prepares these characters one by one, so "Word," has the ids of "word" and then those of ",".
+_PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN_WORD = rf"^(?P<letters>[{_PLAIN_LETTERS}]+)(?P<punctuation>[!-&(-/:;?]*)$"
+
+# Spelling ids out takes about ten times the size of their text, and strings take as much once they are in Python.
+_TEXT_BYTES_AT_ONCE = 2 << 20
+_WORD_BYTES_AT_ONCE = 1 << 16
 
 
 class TokenRuns(NamedTuple):
@@ -46,11 +52,23 @@ class TokenRuns(NamedTuple):
     ids: np.ndarray
     bounds: np.ndarray
 
-    def joined(self, units: Units) -> "TokenRuns":
-        """From the ids of distinct units, those of the texts that are made of them."""
-        lengths = np.diff(self.bounds).take(units.codes)
-        ids = self.ids.take(ranges(self.bounds.take(units.codes), lengths))
-        return TokenRuns(ids, bounds_of(lengths)[units.bounds])
+    @classmethod
+    def of(cls, runs: Iterable[Iterable[int]], kind: np.dtype) -> "TokenRuns":
+        ids, bounds = array("I"), array("q", [0])
+        for run in runs:
+            ids.extend(run)
+            bounds.append(len(ids))
+        return cls(np.asarray(ids, kind), np.asarray(bounds))
+
+    @classmethod
+    def concatenated(cls, parts: Sequence["TokenRuns"]) -> "TokenRuns":
+        lengths = np.concatenate([np.diff(part.bounds) for part in parts])
+        return cls(np.concatenate([part.ids for part in parts]), bounds_of(lengths))
+
+    def joined(self, codes: np.ndarray, bounds: np.ndarray) -> "TokenRuns":
+        """Longer runs, of which run ``i`` consists of those at ``codes[bounds[i]:bounds[i + 1]]``."""
+        lengths = np.diff(self.bounds).take(codes)
+        return TokenRuns(self.ids.take(ranges(self.bounds.take(codes), lengths)), bounds_of(lengths)[bounds])
 
 
 def id_type(n_ids: int) -> np.dtype:
@@ -87,11 +105,10 @@ class ByteTokenizer:
 class JsonTokenizer:
     """Any tokenizer of the ``tokenizers`` library, giving its ids without added special tokens.
 
-    One that works word by word is asked about each distinct word only once, which is several times faster.
+    One that works word by word is asked about each distinct word of a batch only once, which is much faster.
     """
 
     specification: str = field(repr=False)
-    _known: dict[str, bytes] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def read(cls, path: str | None = None) -> "JsonTokenizer":
@@ -104,16 +121,19 @@ class JsonTokenizer:
         steps = (parsed["normalizer"] or {}).get("normalizers"), (parsed["pre_tokenizer"] or {}).get("pretokenizers")
         self._is_word_by_word = steps == _WORD_BY_WORD and all(re.fullmatch(r"<\S+>", t["content"]) for t in added)
 
-    def encode(self, texts: pa.Array) -> TokenRuns:
-        """The ids of whole texts. A null text has none."""
-        if not self._is_word_by_word:
-            return self._runs(list(self._encoded(texts.fill_null("").to_pylist())))
-        words = Units.words(texts)
-        # "Word," has the ids of "word" and ",", which leaves far fewer distinct strings to encode.
-        plain = pc.extract_regex(words.distinct, _LETTERS_THEN_PUNCTUATION).flatten()
-        apart = pc.ascii_lower(pc.binary_join_element_wise(*plain, pa.scalar(" ", texts.type)))
-        parts = Units.words(pc.coalesce(apart, words.distinct))
-        return self._recalled(parts.distinct.to_numpy(zero_copy_only=False).tolist()).joined(parts).joined(words)
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, TokenRuns]]:
+        """The ids of whole texts, for one slice of them after the other. A null text has none."""
+        parts = list(slices(texts, _TEXT_BYTES_AT_ONCE))
+        if not (self._is_word_by_word and parts):
+            return ((part, self._in_full(texts[part])) for part in parts)
+        distinct, codes, bounds = zip(*(Units.words(texts[part]) for part in parts))
+        firsts = bounds_of(list(map(len, distinct)))
+        distinct = pa.concat_arrays(distinct).dictionary_encode()
+        runs, run_of_word = self._of_words(distinct.dictionary)
+        # Arrow would otherwise keep the memory of its hash tables, even while the worker is idle.
+        pa.default_memory_pool().release_unused()
+        run_of_code = np.split(run_of_word[np.asarray(distinct.indices)], firsts[1:-1])
+        return zip(parts, map(runs.joined, map(np.take, run_of_code, codes), bounds))
 
     @cached_property
     def _tokenizer(self) -> tokenizers.Tokenizer:
@@ -122,25 +142,26 @@ class JsonTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encoded(self, texts: list[str]) -> Iterator[bytes]:
-        kind = id_type(self.n_ids)
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            batch = self._tokenizer.encode_batch_fast(texts[start : start + _TEXTS_AT_ONCE], add_special_tokens=False)
-            yield from (np.array(encoding.ids, kind).tobytes() for encoding in batch)
-
-    def _recalled(self, words: list[str]) -> TokenRuns:
-        known, merge, kind, unprepared = self._known, self._tokenizer.model.tokenize, id_type(self.n_ids), []
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        for word in set(words).difference(known):
-            # Preparation leaves lower-case ASCII letters as they are, and costs more than merging them does.
-            if word.isascii() and word.isalpha() and word.islower():
-                known[word] = np.array([token.id for token in merge(word)], kind).tobytes()
-            else:
-                unprepared.append(word)
-        known.update(zip(unprepared, self._encoded(unprepared)))
-        return self._runs([known[word] for word in words])
-
-    def _runs(self, encoded: list[bytes]) -> TokenRuns:
-        kind, sizes = id_type(self.n_ids), np.fromiter(map(len, encoded), np.int64, len(encoded))
-        return TokenRuns(np.frombuffer(b"".join(encoded), kind), bounds_of(sizes // kind.itemsize))
+    @cached_property
+    def _prepared_letters(self) -> dict[int, str]:
+        """What the tokenizer's own preparation makes of each plain letter."""
+        normalise, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        letters = re.findall(f"[{_PLAIN_LETTERS}]", "".join(map(chr, range(256))))
+        return {ord(letter): split(normalise(letter))[0][0] for letter in letters}
+
+    def _in_full(self, texts: pa.Array) -> TokenRuns:
+        encodings = (self._tokenizer.encode(text.as_py() or "", add_special_tokens=False) for text in texts)
+        return TokenRuns.of((encoding.ids for encoding in encodings), id_type(self.n_ids))
+
+    def _of_words(self, words: pa.Array) -> tuple[TokenRuns, np.ndarray]:
+        """The ids of distinct words, and which run is whose. Plain words skip preparation, which costs the most."""
+        matches = pc.extract_regex(words, _PLAIN_WORD)
+        is_plain = np.asarray(matches.is_valid())
+        apart = pc.binary_join_element_wise(*matches.filter(is_plain).flatten(), pa.scalar(" ", words.type))
+        parts = Units.words(pc.utf8_lower(apart))
+        strings = (np.asarray(parts.distinct[some]) for some in slices(parts.distinct, _WORD_BYTES_AT_ONCE))
+        prepared = map(methodcaller("translate", self._prepared_letters), chain.from_iterable(strings))
+        merged = (map(attrgetter("id"), tokens) for tokens in map(self._tokenizer.model.tokenize, prepared))
+        plain = TokenRuns.of(merged, id_type(self.n_ids)).joined(parts.codes, parts.bounds)
+        run_of_word = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
+        return TokenRuns.concatenated([plain, self._in_full(words.filter(~is_plain))]), run_of_word
