@@ -1,22 +1,23 @@
 """Batches of texts inside a task, taken apart so that work is done once per distinct word."""
 
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tallyloom.kernels import arrays
+
 # Splitting a text takes several times its size in memory, so a batch is worked through in slices of this size.
 _BYTES_AT_ONCE = 4 << 20
 
 
 def slices(texts: pa.Array, size: int = _BYTES_AT_ONCE) -> Iterator[slice]:
-    """Consecutive runs of whole texts, each of about ``size`` bytes or else a single text."""
-    run_of_text = np.cumsum(pc.binary_length(texts).fill_null(0), dtype=np.int64) // size
-    starts = np.unique(run_of_text, return_index=True)[1].tolist()
-    return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
+    """Consecutive runs of whole texts, each of about ``size`` bytes, to be worked through one after the other."""
+    yield from arrays.slices(texts, size)
+    # Arrow would otherwise keep the memory that the work took, even while the worker is idle.
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
