@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import chat_template
 from tallyloom.llm.relational import attach
-from tallyloom.llm.reply_trees import best_paths
+from tallyloom.llm.reply_trees import BRANCH, best_paths
 
 LOSS_ROLES = ("assistant",)
 
@@ -23,7 +23,7 @@ def format_reply_trees(
     """
     least = F.min(F.struct("parent_id", "score", "role", "text")).alias("row")
     contents = messages.groupBy("tree_id", "message_id").agg(least).select("*", "row.role", "row.text").drop("row")
-    return _formatted(best_paths(messages, branches), contents, loss_roles)
+    return _formatted(attach(best_paths(messages, branches), contents, ["tree_id", "message_id"]), loss_roles)
 
 
 def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = LOSS_ROLES) -> DataFrame:
@@ -32,20 +32,26 @@ def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = LOSS_ROLE
     A conversation is a reply tree in which each row answers the one before. Rows go by turn, then role, then text,
     with nulls last, and every row is kept even if it repeats another. Null is a conversation like any other.
     """
+    # Inside a struct, a null id joins like any other.
+    trees = turns.select(F.struct("conv_id").alias("tree_id"), "turn", "role", "text")
 
     def numbered(*order: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, order)))
-        return turns.select(F.col("conv_id").alias("tree_id"), place.alias("message_id"), *order[1:])
+        place = F.row_number().over(Window.partitionBy("tree_id").orderBy(*map(F.asc_nulls_last, order)))
+        return trees.select("tree_id", place.alias("message_id"), *order)
 
     # Ties do not change which numbers there are, so the tree is built without moving any text.
     chains = numbered("turn").withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)})
-    conversations = _formatted(best_paths(chains), numbered("turn", "role", "text"), loss_roles)
-    return conversations.select(F.col("tree_id").alias("conv_id"), "formatted", "loss_spans")
+    by_message = F.sort_array(F.collect_list(F.struct("message_id", "position")))
+    paths = best_paths(chains).groupBy(BRANCH).agg(by_message.position.alias("positions"))
+    # The path goes to where its conversation's texts already are, so those are shuffled just once.
+    placed = numbered("turn", "role", "text").join(paths.hint("merge"), "tree_id")
+    conversations = _formatted(placed.withColumn("position", F.col("positions")[F.col("message_id") - 1]), loss_roles)
+    return conversations.select("tree_id.conv_id", "formatted", "loss_spans")
 
 
-def _formatted(paths: DataFrame, contents: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
+def _formatted(turns: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
     parts = {"header": chat_template.turn_header(F.col("role")), "body": chat_template.escape(F.col("text"))}
-    turns = attach(paths, contents, ["tree_id", "message_id"]).withColumns(parts)
+    turns = turns.withColumns(parts)
     so_far = Window.partitionBy("tree_id", "leaf_id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     body_bytes, footer_bytes = F.octet_length("body"), len(chat_template.TURN_END)
     end = F.sum(F.octet_length("header") + body_bytes + footer_bytes).over(so_far) - footer_bytes
@@ -53,7 +59,7 @@ def _formatted(paths: DataFrame, contents: DataFrame, loss_roles: Sequence[str])
 
     turn = F.struct("position", F.concat("header", "body", F.lit(chat_template.TURN_END)).alias("text"))
     span = F.when(F.col("role").isin(*loss_roles), F.struct((F.col("end") - body_bytes).alias("start"), "end"))
-    return turns.groupBy("tree_id", "leaf_id", "branch_rank", "branch_score").agg(
+    return turns.groupBy(BRANCH).agg(
         F.array_join(F.sort_array(F.collect_list(turn)).text, "").alias("formatted"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
     )

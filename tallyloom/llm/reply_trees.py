@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from tallyloom.frames import union_all
 from tallyloom.functions.numeric import is_finite
 from tallyloom.llm.relational import attach
-from tallyloom.storage.scratch import checkpointed_with
+from tallyloom.storage.scratch import checkpointed, checkpointed_with
+
+BRANCH = ["tree_id", "leaf_id", "branch_rank", "branch_score"]
+
+_STRETCH = ["tree_id", "message_id", "above", "length", "total"]
 
 
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -32,14 +36,15 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     score = F.col("score").cast("double")
     total = F.when(is_finite(score), score).otherwise(0.0)
     singles = links.select("tree_id", "message_id", "parent_id", F.lit(1).cast("bigint"), total)
-    climbs = _climb(singles.toDF("tree_id", "message_id", "above", "length", "total"))
+    climbs = _climb(singles.toDF(*_STRETCH))
 
     parents = _unfinished(climbs[0]).select("tree_id", F.col("above").alias("message_id")).distinct()
     leaves = attach(union_all(map(_finished, climbs)), parents, ["tree_id", "message_id"], "left_anti")
     leaves = leaves.withColumn("branch_score", F.col("total") / F.col("length"))
     order = Window.partitionBy("tree_id").orderBy(F.desc("branch_score"), F.desc("length"), "message_id")
     ranked = leaves.withColumn("branch_rank", F.row_number().over(order))
-    return _spelled_out(ranked if branches is None else ranked.where(F.col("branch_rank") <= branches), climbs[:-1])
+    chosen = ranked if branches is None else ranked.where(F.col("branch_rank") <= branches)
+    return _spelled_out(chosen, climbs[:-1])
 
 
 def _finished(stretches: DataFrame) -> DataFrame:
@@ -56,28 +61,32 @@ def _climb(stretches: DataFrame) -> list[DataFrame]:
     A stretch has a ``length``, a ``total`` score and the message ``above`` it, which is null once it holds the root.
     When a join finishes no stretch, only cycles are left.
     """
-    climbs, n_before = [], None
-    while True:
-        stretches, n_unfinished = checkpointed_with(stretches, F.count("above"))
-        climbs.append(stretches)
-        if n_unfinished in (0, n_before):
-            return climbs
-        onward = union_all([*map(_finished, climbs[:-1]), stretches])
+    stretches, n_unfinished = checkpointed_with(stretches, F.count("above"))
+    climbs, onward, n_before = [stretches], stretches, None
+    while n_unfinished not in (0, n_before):
         onward = onward.toDF("tree_id", "above", "further", "more_length", "more_total")
-        joined = attach(_unfinished(stretches), onward, ["tree_id", "above"], "left")
-        sums = ((F.col(name) + F.zeroifnull(f"more_{name}")).alias(name) for name in ("length", "total"))
-        stretches = joined.select("tree_id", "message_id", F.col("further").alias("above"), *sums)
-        n_before = n_unfinished
+        joined = attach(_unfinished(climbs[-1]), onward, ["tree_id", "above"], "left")
+        n_before, (joined, n_unfinished) = n_unfinished, checkpointed_with(joined, F.count("further"))
+        sums = (F.col(name) + F.zeroifnull(f"more_{name}") for name in ("length", "total"))
+        climbs.append(joined.select("tree_id", "message_id", "further", *sums).toDF(*_STRETCH))
+        # Of the stretches that were finished already, only those that this join met can ever be met again.
+        onward = climbs[-1].union(joined.where(F.col("further").isNull()).select(onward.columns).distinct())
+    return climbs
 
 
 def _spelled_out(leaves: DataFrame, climbs: Sequence[DataFrame]) -> DataFrame:
-    """Every distance from a leaf is one sum of distinct powers of two, so each ancestor is reached exactly once."""
-    branch = ["tree_id", "leaf_id", "branch_rank", "branch_score"]
-    paths = leaves.withColumns({"leaf_id": F.col("message_id"), "position": F.col("length") - 1}).drop("above")
+    """Every distance from a leaf is one sum of distinct powers of two, so each ancestor is reached exactly once.
+
+    A path joins in only once the jumps are short enough for it, so one deep tree does not slow the others down.
+    """
+    position = F.col("position")
+    leaves = leaves.withColumns({"leaf_id": F.col("message_id"), "position": F.col("length") - 1})
+    waiting = checkpointed(leaves.select(*BRANCH, "position", "message_id"))
+    paths = waiting.where(F.lit(False))
     for level, stretches in reversed(list(enumerate(climbs))):
+        paths, waiting = paths.union(waiting.where(position >= 2**level)), waiting.where(position < 2**level)
         jumps = _unfinished(stretches).select("tree_id", "message_id", "above")
-        here = F.struct("position", "message_id")
-        there = F.struct((F.col("position") - 2**level).alias("position"), F.col("above").alias("message_id"))
-        reached = F.filter(F.array(here, there), lambda stop: stop.position >= 0)
-        paths = attach(paths, jumps, ["tree_id", "message_id"], "left").select(*branch, F.inline(reached))
-    return paths.select(*branch, "position", "message_id")
+        there = F.struct((position - 2**level).alias("position"), F.col("above").alias("message_id"))
+        reached = F.filter(F.array(F.struct("position", "message_id"), there), lambda stop: stop.position >= 0)
+        paths = attach(paths, jumps, ["tree_id", "message_id"], "left").select(*BRANCH, F.inline(reached))
+    return paths.union(waiting)

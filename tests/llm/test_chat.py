@@ -13,7 +13,7 @@ from tallyloom.llm import chat, chat_template
 from tallyloom.llm.reply_trees import best_paths
 from tests.support.brute_force import grouped
 from tests.support.compare import assert_rows, rows
-from tests.support.work import final_plan, lose_executor
+from tests.support.work import final_plan, lose_executor, recorded_work
 
 MESSAGES = "tree_id bigint, message_id bigint, parent_id bigint, score double, role string, text string"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -74,6 +74,17 @@ def test_any_roles_and_texts_survive_the_round_trip(table):
     assert read_back(chat.format_conversations(table(TURNS, turns)), "conv_id") == expected
 
 
+def test_shallow_conversations_do_not_pay_for_a_deep_one(spark):
+    def shuffled_rows(depth: int) -> int:
+        conv_id = F.when(F.col("id") < depth, -1).otherwise(F.shiftright("id", 1))
+        turns = spark.range(10_000).select(conv_id, "id", F.lit("user"), F.lit("hi"))
+        with recorded_work(spark) as work:
+            chat.format_conversations(turns.toDF("conv_id", "turn", "role", "text")).collect()
+        return work.shuffled_rows
+
+    assert shuffled_rows(depth=32) < 1.2 * shuffled_rows(depth=2)
+
+
 def test_odd_turns(table, with_clashes):
     long = "é" * 300_000
     turns = [(1, None, "user", "last"), *[(1, 5, "assistant", long)] * 2, (1, 5, None, None), (1, -9, "user", "")]
