@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyloom.plans import anagrams, articles, clustering, diaries, pictures, posts, questions, sequences, spatial
+from tallyloom.sources.tables import load, table_path
 from tests.support.work import final_plan, recorded_work
 
 # The shuffles that bring rows with equal keys together, and whether any row passes through Python.
@@ -42,6 +43,13 @@ def test_one_scan_no_join_and_few_shuffles(spark, awkward, query):
     assert (plan.count("Exchange hashpartitioning"), bool(re.search(PYTHON_STEP, plan))) == SHAPES[query]
 
 
+def test_texts_are_dealt_out_only_if_their_files_cannot_keep_the_cores_busy(spark, sample, tmp_path):
+    one_file, cores = load(spark, sample.folder, "documents"), spark.sparkContext.defaultParallelism
+    one_file.repartition(cores).write.parquet(table_path(str(tmp_path), "documents"))
+    assert final_plan(one_file).count("Exchange") == (cores > 1)
+    assert "Exchange" not in final_plan(load(spark, str(tmp_path), "documents"))
+
+
 def test_answers_are_reduced_before_the_join_which_reuses_their_shuffle(as_if_huge, spark, awkward):
     plan = final_plan(questions.best_child_score(spark, awkward.folder))
     assert plan.index("Join") < plan.index("partial_max") and plan.count("Exchange") == 2
