@@ -1,7 +1,7 @@
 """Near-duplicate embeddings: candidates from an inverted multi-index, verified by their exact cosine.
 
-Equal vectors are merged first. The grid grows with the table, so cells stay small, and a crowded cell is cut into
-blocks of bounded size. A block passes on a count and one link per vector, never its pairs.
+Equal vectors are merged first. The grid grows with the table, so that cells stay small, and vectors visit more and
+more cells until the index reaches its target recall. ``cell_links`` then verifies the candidates of every cell.
 """
 
 import logging
@@ -17,18 +17,15 @@ from pyspark.sql import functions as F
 
 from tallyloom.frames import small_table
 from tallyloom.functions.numeric import is_finite
-from tallyloom.kernels.arrays import from_matrix
-from tallyloom.llm.components import Forest, connected_components
+from tallyloom.llm.cell_links import LINKS_SCHEMA, verified_links
+from tallyloom.llm.components import connected_components
 from tallyloom.llm.multi_index import MultiIndex, meet, unit_vectors
-from tallyloom.llm.relational import attach, indices, uniform
-from tallyloom.operators.skew import Measured, lookup_join
+from tallyloom.llm.relational import attach, uniform
 from tallyloom.storage.scratch import checkpointed, checkpointed_and_counted
 
 _log = logging.getLogger(__name__)
 
 _SAMPLE_ROWS_PER_CODEWORD = 128
-_CELL = ["length", "cell"]
-_LINKS_SCHEMA = "node bigint, neighbour bigint, n_links bigint"
 
 
 @dataclass(frozen=True)
@@ -77,10 +74,10 @@ def embedding_groups(
     merged = rows.where(is_usable).groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct, n_distinct = checkpointed_and_counted(merged)
 
-    links, recall = small_table(embeddings.sparkSession, [], _LINKS_SCHEMA), None
+    links, recall = small_table(embeddings.sparkSession, [], LINKS_SCHEMA), None
     if n_distinct:
         index, recall = _fitted_index(distinct, n_distinct, threshold, settings)
-        links = checkpointed(_verified_links(_blocks(distinct, index, settings.block_rows), threshold))
+        links = checkpointed(verified_links(distinct, index, threshold, settings.block_rows))
 
     labels = distinct.select(_digest().alias("digest"), "node", "copies")
     for facts in (links.groupBy("node").agg(F.sum("n_links").alias("n_links")), connected_components(links)):
@@ -144,53 +141,3 @@ def _measured_recall(
 
     tallies = distinct.mapInArrow(compare, "query bigint, links bigint, found bigint").groupBy("query")
     return tallies.agg((F.sum("found") / F.sum("links")).alias("recall")).agg(F.avg("recall")).first()[0]
-
-
-def _blocks(distinct: DataFrame, index: MultiIndex, block_rows: int) -> DataFrame:
-    """Each vector as a resident of its home cell, and as a visitor of that and of the higher cells near it.
-
-    A crowded cell has several slices of either kind. Each two slices of different kinds make a ``block``.
-    """
-
-    @F.arrow_udf("array<bigint>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        cells = np.empty((len(vectors), index.probes), np.int64)
-        for places, units in unit_vectors(vectors):
-            cells[places] = index.nearest_cells(units)
-        return from_matrix(cells)
-
-    placed = checkpointed(distinct.withColumn("cells", nearest_cells("vector")))
-    home, resides = F.col("cells")[0], F.col("stop") == 0
-    stops = F.posexplode(F.array_prepend(F.filter("cells", lambda cell: cell >= home), home)).alias("stop", "cell")
-    rows = placed.select("node", "copies", "vector", F.size("vector").alias("length"), stops)
-
-    slices = (F.greatest(F.ceil(F.count_if(kind) / block_rows), F.lit(1)) for kind in (resides, ~resides))
-    sizes = rows.groupBy(_CELL).agg(*slices).toDF(*_CELL, "resident_slices", "visitor_slices")
-    down, across = F.col("resident_slices"), F.col("visitor_slices")
-    crowded = Measured.of(sizes.where(down * across > 1))
-    rows = lookup_join(rows, crowded, _CELL, "left").fillna(1, ["resident_slices", "visitor_slices"])
-    as_resident = F.transform(indices(across), lambda other: F.pmod(F.xxhash64("node"), down) * across + other)
-    as_visitor = F.transform(indices(down), lambda other: other * across + F.pmod(F.xxhash64("node"), across))
-    block = F.explode(F.when(resides, as_resident).otherwise(as_visitor)).alias("block")
-    return rows.select(*_CELL, block, "stop", "node", "copies", "vector")
-
-
-def _verified_links(blocks: DataFrame, threshold: float) -> DataFrame:
-    """For each vector of each block: how many rows it links with there, and the smallest node that it reaches."""
-
-    def verify(block: pa.Table) -> pa.Table:
-        stops, nodes, copies = (np.asarray(block[name]) for name in ("stop", "node", "copies"))
-        [(_, vectors)] = unit_vectors(block["vector"])
-        visitors, residents = np.flatnonzero(stops), np.flatnonzero(stops == 0)
-        rows, columns = np.nonzero(vectors[visitors] @ vectors[residents].T >= threshold)
-        visitors, residents = visitors[rows], residents[columns]
-        # Two vectors with the same home visit each other, and only one of those visits counts.
-        counts = (stops[visitors] > 1) | (nodes[visitors] < nodes[residents])
-        visitors, residents = visitors[counts], residents[counts]
-        n_links, forest = np.zeros(len(nodes), np.int64), Forest(len(nodes))
-        np.add.at(n_links, visitors, copies[residents])
-        np.add.at(n_links, residents, copies[visitors])
-        forest.link(visitors, residents)
-        return pa.table({"node": nodes, "neighbour": forest.smallest(nodes), "n_links": n_links}).filter(n_links > 0)
-
-    return blocks.groupBy(*_CELL, "block").applyInArrow(verify, _LINKS_SCHEMA)

@@ -10,6 +10,7 @@ from tallyloom.llm.embedding_dedup import IndexSettings, embedding_groups
 from tallyloom.llm.multi_index import MultiIndex
 from tests.llm.corpora import smallest_reachable
 from tests.support.compare import assert_rows, rows
+from tests.support.work import recorded_work
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
 
@@ -50,13 +51,29 @@ def test_links_just_above_the_threshold_are_recalled_and_none_below_it_is_made(t
 def test_a_crowded_cell_is_cut_into_blocks_without_losing_or_repeating_a_link(either_strategy, table):
     random = np.random.default_rng(1)
     others = unit(random.normal(size=(100, 9)))
-    crowd = at_cosine(np.repeat(others[:1], 120, axis=0), 0.96, random)
+    rings = [at_cosine(np.repeat(others[:1], 60, axis=0), cosine, random) for cosine in (0.999, 0.988, 0.96, 0.89)]
+    crowd = np.vstack(rings)
     vectors = random.permutation(np.vstack([others, crowd, crowd[:5], np.repeat(others[1:2], 100, axis=0)]))
     settings = IndexSettings(target_recall=1, cell_rows=16, block_rows=20)
     found = embedding_groups(table(EMBEDDINGS, enumerate(vectors.tolist())), settings=settings)
     assert_rows(found.rows, brute_force(vectors))
 
 
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, table):
+    random = np.random.default_rng(3)
+    others = unit(random.normal(size=(4_000, 32)))
+    embeddings = table(EMBEDDINGS, enumerate([*at_cosine(others[[0] * 2_000], 0.998, random), *others[1:]]))
+
+    def shuffled_rows(block_rows: int) -> int:
+        with recorded_work(spark) as work:
+            found = rows(embedding_groups(embeddings, settings=IndexSettings(cell_rows=4, block_rows=block_rows)).rows)
+        assert found == [(no, 1_999, 0, no == 0) if no < 2_000 else (no, 0, no, True) for no in range(5_999)]
+        return work.shuffled_rows
+
+    # Pair by pair, blocks of 40 would move every vector of the crowd a hundred times.
+    assert shuffled_rows(block_rows=40) < 1.2 * shuffled_rows(block_rows=10_000)
+
+
 @pytest.mark.parametrize("probes", [1, 5, 49])
 def test_the_traversal_visits_cells_in_order_of_distance(probes):
     random = np.random.default_rng(2)
