@@ -23,6 +23,8 @@ from tallyloom.llm import bm25
 from tallyloom.llm.relational import stored, uniform
 from tallyloom.llm.text_batches import bounds_of, ranges, slices
 from tallyloom.llm.tokenization import JsonTokenizer, TokenRuns, id_type
+from tallyloom.operators.skew import Measured, lookup_join
+from tallyloom.settings import SHUFFLE_PARTITIONS
 
 _ENTRY_SCHEMA = "doc_id bigint, doc_tokens bigint, start bigint, length bigint, topic bigint, crc32 bigint, ids binary"
 _PIECE_SCHEMA = """doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,
@@ -71,14 +73,16 @@ def pack_documents(
 
     A null or empty text is just the end id, and a long one runs through many sequences. Repeated rows are each packed,
     but a copy joins a window that already holds the same text only if nothing else is left. Ties go to the smaller id,
-    null last. Other columns are ignored, and the result does not depend on row order or partitioning.
+    null last. Other columns are ignored. The result does not depend on row order or partitioning, unless one row
+    repeats often enough to fill a good part of a shard.
     """
     tokenizer = JsonTokenizer.read(vocabulary)
     if not 0 <= settings.end_id < tokenizer.n_ids:
         raise ValueError("end_id must be an id of the vocabulary")
     texts, kind = docs.select(F.col(id_column).cast("bigint"), text_column), id_type(tokenizer.n_ids)
     tokenise = partial(_entries, tokenizer=tokenizer, settings=settings)
-    entries = stored(texts.mapInArrow(tokenise, _ENTRY_SCHEMA), "tokens")
+    entries = texts.mapInArrow(tokenise, _ENTRY_SCHEMA)
+    entries = stored(entries.withColumn("row_no", F.monotonically_increasing_id()), "tokens")
 
     # Both results have at most one row per id of the vocabulary.
     topics = sorted(entries.groupBy("topic").agg(F.count("*").alias("n"), F.sum("length").alias("tokens")).collect())
@@ -91,7 +95,9 @@ def pack_documents(
         return _packed(shard, key[0].as_py(), kind, corpus, settings)
 
     sharded = _with_shard(entries, {row.topic: row.tokens for row in topics}, settings.shard_tokens)
-    return sharded.groupBy("shard").applyInArrow(pack, _PIECE_SCHEMA)
+    # Shards are numbered densely, so dealing them out in turn loads the tasks more evenly than hashing would.
+    dealt = sharded.repartitionById(SHUFFLE_PARTITIONS.of(docs.sparkSession), "shard")
+    return dealt.groupBy("shard").applyInArrow(pack, _PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = PackingSettings.window, pad_id: int = 0) -> DataFrame:
@@ -136,10 +142,19 @@ def _with_shard(entries: DataFrame, topic_tokens: dict[int, int], shard_tokens:
     bounds = bounds_of(list(topic_tokens.values())).tolist()
     spans = zip(topic_tokens, bounds, topic_tokens.values())
     layout = small_table(entries.sparkSession, spans, "topic bigint, span_start bigint, span_length bigint")
-    place = F.col("span_start") + uniform("doc_id", "start", "crc32") * F.col("span_length")
+    place = F.col("span_start") + F.col("lot") * F.col("span_length")
     shard = F.floor(place * (math.ceil(bounds[-1] / shard_tokens) / max(1, bounds[-1])))
-    placed = entries.join(F.broadcast(layout), "topic")
-    return placed.select(shard.alias("shard"), "doc_id", "doc_tokens", "start", "crc32", "ids")
+    placed = _with_lot(entries, shard_tokens // 4).join(F.broadcast(layout), "topic")
+    return placed.select(shard.cast("int").alias("shard"), "doc_id", "doc_tokens", "start", "crc32", "ids")
+
+
+def _with_lot(entries: DataFrame, most_tokens: int) -> DataFrame:
+    """Add a fraction that depends on the entry alone. Only repeats of over ``most_tokens`` in all are told apart."""
+    entries = entries.withColumn("identity", F.xxhash64("doc_id", "start", "crc32"))
+    totals = entries.groupBy("identity").agg(F.sum("length").alias("tokens"))
+    heavy = Measured.of(totals.where(F.col("tokens") > most_tokens))
+    lot = uniform("identity", F.when(F.col("tokens").isNotNull(), F.col("row_no")))
+    return lookup_join(entries, heavy, ["identity"], "left").withColumn("lot", lot)
 
 
 def _packed(

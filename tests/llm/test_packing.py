@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyloom.llm import bm25, queries, vocabularies
@@ -85,6 +86,14 @@ def test_odd_rows_in_many_shards_whatever_the_partitioning(spark, odd_docs, ids_
     assert max(lengths) == 100 and sum(length < 100 for length in lengths) <= len(shards)
 
 
+@pytest.mark.parametrize("doc_id", ["id", "0"], ids=["copies", "one row repeated"])
+def test_a_huge_group_of_equal_texts_is_spread_over_shards(spark, doc_id):
+    docs = spark.range(4_000).selectExpr(f"{doc_id} AS doc_id", "'the same four words' AS text")
+    pieces = pack_documents(docs, PackingSettings(window=50, shard_tokens=2_000))
+    tokens = [n for _, n in rows(pieces.groupBy(F.shiftright("sequence_id", 32)).sum("length"))]
+    assert tokens == pytest.approx([2_000] * 10, rel=0.2) and sum(tokens) == 20_000
+
+
 def test_neighbours_share_a_window_and_copies_do_not(table):
     texts = ["cat dog pet", "stock bond fund", "sun rain wind", "bond fund bank", "rain wind snow", "dog pet vet"]
     docs = table("doc_id int, text string", enumerate([*texts, texts[0], "cat dog fur"]))
