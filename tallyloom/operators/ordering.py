@@ -17,7 +17,7 @@ from tallyloom.operators.skew import split_by_heat
 from tallyloom.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from tallyloom.storage.scratch import checkpointed, checkpointed_in_place
 
-_SEGMENT = "_segment"
+SEGMENT = "_segment"
 
 # The smallest hot key is worth this many segments. Their starts come from a sample of bounded size.
 _SEGMENTS_PER_HOT_KEY = 10
@@ -90,6 +90,34 @@ def scan_in_order(
     return union_all(scan(rows, keys, order, stages, drop_copies) for rows, scan in routes if rows is not None)
 
 
+def in_segments(df: DataFrame, keys: Sequence[str], order: Sequence[str], has_copies: bool = False) -> DataFrame:
+    """``df`` in partitions of about equal size, each an unsorted ``SEGMENT`` whose rows follow those of the one before.
+
+    With ``has_copies``, a row that repeats often enough to fill a segment is merged first; other copies may stay.
+    """
+    starts = _segment_starts(df.select(*keys, *order))
+    if has_copies and len(set(starts)) < len(starts):
+        return in_segments(checkpointed(df.distinct()), keys, order)
+    return _with_segment(df, [*keys, *order], starts).repartitionById(len(starts) + 1, SEGMENT)
+
+
+def with_carries(rows: DataFrame, keys: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+    """Add what the other segments contribute to each scan. That is one row per segment, plus one per hot key."""
+    stretch = [SEGMENT, *keys]
+    summaries = rows.groupBy(stretch).agg(*(scan.aggregate(scan.value).alias(name) for name, scan in scans.items()))
+    carried = (s.merge(s.over(F.col(name), keys, [SEGMENT]), F.lit(None)).alias(name) for name, s in scans.items())
+    carries = summaries.select(F.struct(*stretch).alias("_stretch"), *carried)
+    same_stretch = [F.col(name).eqNullSafe(F.col("_stretch")[name]) for name in stretch]
+    return rows.join(F.broadcast(carries), same_stretch, "left").drop("_stretch")
+
+
+def without_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Copies lie side by side in the sort that the scans need anyway, so dropping them takes no shuffle."""
+    row = F.struct(*rows.columns)
+    is_copy = row.eqNullSafe(F.lag(row).over(Window.partitionBy(*keys).orderBy(*order)))
+    return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+
+
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Number all rows without gaps in the given order. It takes one distributed sort and no window."""
     placed = checkpointed(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
@@ -118,7 +146,7 @@ def _scan_whole(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], stages: Sequence[Mapping[str, Scan]], drop_copies: bool
 ) -> DataFrame:
     if drop_copies:
-        rows = _without_copies(rows, keys, order)
+        rows = without_copies(rows, keys, order)
     for stage in stages:
         windows = {name: scan.merge(scan.over(scan.value, keys, order), F.lit(None)) for name, scan in stage.items()}
         rows = rows.withColumns(windows)
@@ -128,33 +156,16 @@ def _scan_whole(
 def _scan_segments(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], stages: Sequence[Mapping[str, Scan]], drop_copies: bool
 ) -> DataFrame:
-    starts = _segment_starts(df.select(*keys, *order))
-    # Equal starts reveal a row with enough copies to fill a segment. Those are merged before they meet in a task.
-    if drop_copies and len(set(starts)) < len(starts):
-        return _scan_segments(checkpointed(df.distinct()), keys, order, stages, drop_copies=False)
-
-    stretch = [_SEGMENT, *keys]
-    rows = _with_segment(df, [*keys, *order], starts).repartitionById(len(starts) + 1, _SEGMENT)
-    rows = rows.sortWithinPartitions(*stretch, *order)
-    rows = checkpointed_in_place(_without_copies(rows, stretch, order) if drop_copies else rows)
+    stretch = [SEGMENT, *keys]
+    rows = in_segments(df, keys, order, drop_copies).sortWithinPartitions(*stretch, *order)
+    rows = checkpointed_in_place(without_copies(rows, stretch, order) if drop_copies else rows)
     for stage in stages:
-        carries = _carries(rows, keys, stage)
+        carried = with_carries(rows, keys, {f"_carry_{name}": scan for name, scan in stage.items()})
         # The carry of a whole-sequence scan covers the row's own segment too.
         own = {name: F.lit(None) if s.whole else s.over(s.value, stretch, order) for name, s in stage.items()}
-        rows = (
-            rows.withColumns(own)
-            .join(F.broadcast(carries), [F.col(name).eqNullSafe(F.col("_carry")[name]) for name in stretch], "left")
-            .withColumns({name: scan.merge(F.col("_carry")[name], F.col(name)) for name, scan in stage.items()})
-            .drop("_carry")
-        )
-    return rows.drop(_SEGMENT)
-
-
-def _carries(rows: DataFrame, keys: Sequence[str], stage: Mapping[str, Scan]) -> DataFrame:
-    """What the other segments contribute to each scan: a row per segment, plus at most one per hot key."""
-    summaries = rows.groupBy(_SEGMENT, *keys).agg(*(s.aggregate(s.value).alias(name) for name, s in stage.items()))
-    carried = (scan.over(F.col(name), keys, [_SEGMENT]).alias(name) for name, scan in stage.items())
-    return summaries.select(F.struct(_SEGMENT, *keys, *carried).alias("_carry"))
+        merged = {name: scan.merge(F.col(f"_carry_{name}"), own[name]) for name, scan in stage.items()}
+        rows = carried.withColumns(merged).drop(*(f"_carry_{name}" for name in stage))
+    return rows.drop(SEGMENT)
 
 
 def _segment_starts(places: DataFrame) -> list[str]:
@@ -180,16 +191,9 @@ def _segment_starts(places: DataFrame) -> list[str]:
 def _with_segment(df: DataFrame, columns: Sequence[str], starts: list[str]) -> DataFrame:
     """Add the row's segment: the number of starts that do not lie after it, found by binary search."""
     listed = F.from_json(F.lit(f"[{','.join(starts)}]"), ArrayType(df.select(*columns).schema), _EXACT_JSON)
-    df, segment = df.withColumn(_SEGMENT, F.lit(0)), F.col(_SEGMENT)
+    df, segment = df.withColumn(SEGMENT, F.lit(0)), F.col(SEGMENT)
     for bit in reversed(range(max(1, len(starts).bit_length()))):
         further = segment + 2**bit
         is_reached = F.get(listed, further - 1) <= F.struct(*columns)
-        df = df.withColumn(_SEGMENT, F.when(is_reached, further).otherwise(segment))
+        df = df.withColumn(SEGMENT, F.when(is_reached, further).otherwise(segment))
     return df
-
-
-def _without_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Copies lie side by side in the sort that the scans need anyway, so dropping them takes no shuffle."""
-    row = F.struct(*rows.columns)
-    is_copy = row.eqNullSafe(F.lag(row).over(Window.partitionBy(*keys).orderBy(*order)))
-    return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")

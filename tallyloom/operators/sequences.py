@@ -1,14 +1,27 @@
 """Order-dependent questions about series of events and about long texts."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.frames import computed_once
+from tallyloom.frames import computed_once, union_all
 from tallyloom.functions.numeric import is_finite
 from tallyloom.functions.text import bracket_profile
-from tallyloom.operators.ordering import max_before, position, scan_in_order, sum_before
+from tallyloom.kernels import sight
+from tallyloom.operators.ordering import (
+    SEGMENT,
+    in_segments,
+    max_before,
+    scan_in_order,
+    sum_before,
+    with_carries,
+    without_copies,
+)
+from tallyloom.operators.skew import split_by_heat
+from tallyloom.session import NARROW_ARROW_ROWS, configured
 from tallyloom.storage.scratch import checkpointed, checkpointed_and_counted
 
 
@@ -16,12 +29,12 @@ def line_of_sight(df: DataFrame, keys: Sequence[str], order: Sequence[str], heig
     """Add ``pos``, the distance from the first row, and ``max_ratio``, the steepest height / distance so far.
 
     The observer stands at the first row with a ratio of 0. Rows without a finite height are left out, and
-    repeated rows count once.
+    repeated rows count once. A long profile is sorted once, in segments, and then handled in blocks of rows.
     """
-    ratio = F.when(F.col("pos") > 0, F.col(height) / F.col("pos")).otherwise(0.0)
-    stages = [{"pos": position()}, {"max_ratio": max_before(ratio)}]
-    scanned = scan_in_order(df.where(is_finite(F.col(height))), keys, order, *stages, drop_copies=True)
-    return scanned.withColumn("max_ratio", F.greatest("max_ratio", ratio))
+    finite = df.where(is_finite(F.col(height)))
+    short, long = split_by_heat(finite, keys) if keys else (None, finite)
+    routes = ((short, _sight_in_windows), (long, _sight_in_blocks))
+    return union_all(sight_of(rows, keys, order, height) for rows, sight_of in routes if rows is not None)
 
 
 def event_balance(df: DataFrame, keys: Sequence[str], order: Sequence[str], step: Column) -> DataFrame:
@@ -81,5 +94,31 @@ def changes_only(
     return scanned.where(F.col("_is_new") & (F.col("_last").isNull() | changes_value)).select(updates.columns)
 
 
+def _ratio(height: Column, pos: Column) -> Column:
+    return F.when(pos > 0, height / pos).otherwise(0.0)
+
+
+def _sight_in_windows(df: DataFrame, keys: Sequence[str], order: Sequence[str], height: str) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = without_copies(df, keys, order).withColumn("pos", F.row_number().over(so_far).cast("bigint") - 1)
+    return placed.withColumn("max_ratio", F.max(_ratio(F.col(height), F.col("pos"))).over(so_far))
+
+
+def _sight_in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str], height: str) -> DataFrame:
+    @F.arrow_udf("double")
+    def steepest(heights: pa.Array, firsts: pa.Array) -> pa.Array:
+        return pa.array([sight.ratios(own, first.as_py()).max() for own, first in zip(heights, firsts)], pa.float64())
+
+    stretch = [SEGMENT, *keys]
+    rows = in_segments(df, keys, order, has_copies=True).sortWithinPartitions(*keys, *order)
+    pack = partial(sight.pack, keys=stretch, order=order, height=height)
+    with configured(df.sparkSession, NARROW_ARROW_ROWS):
+        blocks = checkpointed(rows.mapInArrow(pack, f"{rows.select(stretch).schema.toDDL()}, {sight.BLOCK_FIELDS}"))
+    placed = with_carries(blocks, keys, {"_offset": sum_before(F.col("_size"))})
+    own_steepest = steepest("_heights", F.col("_offset") + F.col("_first"))
+    carried = with_carries(placed, keys, {"_steepest": max_before(own_steepest)})
+    return carried.mapInArrow(sight.unpack, f"{rows.schema.toDDL()}, pos bigint, max_ratio double").drop(SEGMENT)
+
+
 def _with_verdict(depths: DataFrame) -> DataFrame:
     return depths.withColumn("balanced", (F.col("final_depth") == 0) & (F.col("min_depth") == 0))

@@ -16,6 +16,9 @@ _RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For rows of a few numbers, batches are limited by their row count alone. Weighing each row costs more than sending it.
+NARROW_ARROW_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": 2**31 - 1}
+
 
 def build_session(
     app_name: str = "tallyloom", master: str | None = None, conf: Mapping[str, str] | None = None

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -34,6 +35,7 @@ from tallyloom.operators.records import Records
 from tallyloom.operators.wide import Header, pack
 from tallyloom.session import configured
 from tallyloom.settings import BROADCAST_BYTES, COLOURS_PER_TASK
+from tests.support.brute_force import grouped
 from tests.support.compare import assert_rows, rows
 from tests.support.work import recorded_work
 
@@ -172,6 +174,17 @@ class TestSequences:
         sight = sequences.line_of_sight(profile, [], ["at"], "height")
         assert rows(sight, "pos", "max_ratio") == [(0, 0.0), (1, 1.0), (2, 4.0), (3, 4.0)]
 
+    @pytest.mark.parametrize("keys", [[], ["key"]])
+    def test_a_long_line_of_sight_carries_over_blocks_segments_and_copies(self, as_if_huge, spark, table, keys):
+        heights = np.random.default_rng(0).normal(size=900) * np.arange(900) ** 1.5
+        records = [(at, [None, 1, 1][at % 3], height) for at, height in enumerate(heights.tolist())]
+        profile, expected = table("at int, key int, height double", records + records[::2] * 3), []
+        for own in grouped((key if keys else 0, at, height) for at, key, height in records).values():
+            ratios = accumulate((height / pos if pos else 0 for pos, (_, height) in enumerate(own)), max)
+            expected += [(at, pos, ratio) for pos, ((at, _), ratio) in enumerate(zip(own, ratios))]
+        with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+            assert_rows(sequences.line_of_sight(profile, keys, ["at"], "height").drop("key", "height"), expected)
+
     @pytest.mark.parametrize(
         "lines, expected",
         [

@@ -31,7 +31,6 @@ JOINS = [
     anagrams.submultiset_join,
     anagrams.two_word_anagrams,
     questions.join_parent_children,
-    sequences.global_running_max_ratio,
     sequences.global_sequence_balance,
 ]
 
@@ -79,6 +78,7 @@ def test_one_long_sequence_is_shuffled_and_sorted_once(as_if_huge, spark, sample
     # The sorted segments are stored. What is sorted afterwards is their summaries: once per carry, in one partition.
     sorts = [no for no, step in enumerate(steps) if re.search(r"\bSort \[", step)]
     assert sorts and all("Exchange SinglePartition" in "".join(steps[no : no + 4]) for no in sorts)
+    assert len(sorts) <= 3 and not re.search("Cartesian|NestedLoop", "".join(steps))
 
 
 @pytest.mark.parametrize("query", JOINS)
