@@ -87,9 +87,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of ``docs``, the one with the smallest id, for each of the ``simhash_groups``. Rows without an id go."""
     groups = simhash_groups(docs, id_column, text_column, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(id_column))
-    kept = docs.join(firsts.hint("shuffle_hash"), docs[id_column] == firsts[id_column], "left_semi")
-    return kept.dropDuplicates([id_column])
+    own_id = F.col("doc_id").cast(docs.schema[id_column].dataType)
+    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select(own_id.alias(id_column))
+    # Repeated rows are merged before they are shuffled, and the join then reuses that shuffle.
+    once = docs.dropDuplicates([id_column])
+    return once.join(firsts.hint("merge"), once[id_column] == firsts[id_column], "left_semi")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
