@@ -38,7 +38,9 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 def test_the_query_reports_the_base_spans_of_plain_regular_expressions(spark, table, sample_texts, tmp_path):
     chance = random.Random(0)
     texts = [None, *sample_texts.values(), *("".join(chance.choices(FRAGMENTS, k=30)) for _ in range(1_000))]
-    table("doc_id bigint, text string", enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    # With a file per core, the reader has no reason to deal the rows out.
+    docs = table("doc_id bigint, text string", enumerate(texts)).repartition(spark.sparkContext.defaultParallelism)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     result = queries.document_secrets(spark, str(tmp_path))
     assert "Exchange" not in final_plan(result)
     for text, (_, *counts, digest, listed) in zip(texts, rows(result), strict=True):
