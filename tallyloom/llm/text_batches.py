@@ -16,8 +16,13 @@ _BYTES_AT_ONCE = 4 << 20
 def slices(texts: pa.Array, size: int = _BYTES_AT_ONCE) -> Iterator[slice]:
     """Consecutive runs of whole texts, each of about ``size`` bytes, to be worked through one after the other."""
     yield from arrays.slices(texts, size)
-    # Arrow would otherwise keep the memory that the work took, even while the worker is idle.
-    pa.default_memory_pool().release_unused()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back. The allocators of Arrow and NumPy would keep it even while the worker is idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

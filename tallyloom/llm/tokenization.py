@@ -18,7 +18,7 @@ import tiktoken
 import tokenizers
 
 from tallyloom.llm import vocabularies
-from tallyloom.llm.text_batches import Units, bounds_of, ranges, slices
+from tallyloom.llm.text_batches import Units, bounds_of, ranges, release_memory, slices
 
 # How byte-level BPE vocabularies, and those with word ends, split a text before merging.
 _BYTE_BPE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -129,9 +129,9 @@ class JsonTokenizer:
         distinct, codes, bounds = zip(*(Units.words(texts[part]) for part in parts))
         firsts = bounds_of(list(map(len, distinct)))
         distinct = pa.concat_arrays(distinct).dictionary_encode()
+        release_memory()
         runs, run_of_word = self._of_words(distinct.dictionary)
-        # Arrow would otherwise keep the memory of its hash tables, even while the worker is idle.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         run_of_code = np.split(run_of_word[np.asarray(distinct.indices)], firsts[1:-1])
         return zip(parts, map(runs.joined, map(np.take, run_of_code, codes), bounds))
 
