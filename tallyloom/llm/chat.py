@@ -20,6 +20,7 @@ def format_reply_trees(
     The result has ``tree_id``, ``leaf_id``, ``branch_rank``, ``branch_score``, the ``formatted`` text, and
     ``loss_spans``: the ``start`` and exclusive ``end``, in UTF-8 bytes, of each text by one of ``loss_roles``.
     A null role or text counts as empty. Of rows that share an id the least counts, and other columns are ignored.
+    No text is shortened, and an empty table gives no rows.
     """
     least = F.min(F.struct("parent_id", "score", "role", "text")).alias("row")
     contents = messages.groupBy("tree_id", "message_id").agg(least).select("*", "row.role", "row.text").drop("row")
@@ -31,6 +32,7 @@ def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = LOSS_ROLE
 
     A conversation is a reply tree in which each row answers the one before. Rows go by turn, then role, then text,
     with nulls last, and every row is kept even if it repeats another. Null is a conversation like any other.
+    A null role or text counts as empty, no text is shortened, other columns are ignored, and no rows give no rows.
     """
     # Inside a struct, a null id joins like any other.
     trees = turns.select(F.struct("conv_id").alias("tree_id"), "turn", "role", "text")

@@ -65,7 +65,7 @@ def embedding_groups(
     Rows link only if their vectors are equally long and their cosine is at least ``threshold``; equal vectors always
     do. A row links with nothing, and is kept, if its id is null or its vector is null, empty, zero or has a null or
     non-finite component. Repeated rows each get a result and count as each other's links. An id names one vector, so
-    rows that share it should be copies. Other columns are ignored.
+    rows that share it should be copies. Other columns are ignored, and an empty table gives no rows.
     """
     if not (-1 <= threshold <= 1 and 0 < settings.target_recall <= 1):
         raise ValueError("threshold must lie in [-1, 1] and target_recall in (0, 1]")

@@ -99,7 +99,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     """Add ``lang_pred`` and its posterior ``score``, from the whole text alone. Columns of these names are replaced.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text under a model without languages.
-    Rows are neither merged nor dropped.
+    A tie goes to the first language by name. A text of any length counts whole. Repeated rows are each scored, and an
+    empty table stays empty.
     """
     prediction = _predictor(model)(text_column)
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})

@@ -63,7 +63,8 @@ def plan_mix(
 
     ``weights`` lists the ``source`` and ``weight`` of a recipe; a source without a positive weight gives nothing. Null
     is a source like any other. Null and blank texts have size 0 and are never drawn. Repeated rows count as documents
-    of their own. The draws depend on the rows and the recipe, never on their order or partitioning.
+    of their own. The draws depend on the rows and the recipe, never on their order or partitioning. A long text
+    counts whole, other columns only break ties, and an empty table gives no rows.
     """
     return _plan(docs, weights, recipe, id_column, source_column, text_column)[0].drop("row_key")
 

@@ -74,7 +74,7 @@ def pack_documents(
     A null or empty text is just the end id, and a long one runs through many sequences. Repeated rows are each packed,
     but a copy joins a window that already holds the same text only if nothing else is left. Ties go to the smaller id,
     null last. Other columns are ignored. The result does not depend on row order or partitioning, unless one row
-    repeats often enough to fill a good part of a shard.
+    repeats often enough to fill a good part of a shard. An empty table gives no pieces.
     """
     tokenizer = JsonTokenizer.read(vocabulary)
     if not 0 <= settings.end_id < tokenizer.n_ids:

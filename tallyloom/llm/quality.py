@@ -115,6 +115,7 @@ def score_quality(
 
     A score depends on the text alone; null and empty texts get one too. Repeated rows are each scored, a repeated
     label counts once, labels without an id or a value are ignored, and so are all other columns.
+    A text of any length counts whole, equal texts tie, and an empty table gives no rows.
     """
     measured = checkpointed(docs.select(F.col(id_column).alias("doc_id"), text_features(text_column).alias("features")))
     known = labels.select(id_column, label_column).toDF("doc_id", "label").dropna().distinct()

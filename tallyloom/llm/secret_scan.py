@@ -94,7 +94,8 @@ def find_secrets(
     Places count code points from 0, ends are exclusive, and spans are ordered by start and then by rule. Spans of
     different kinds may overlap. A ``credential`` is a value in a credential context that no base rule found and that
     takes at least ``min_bits`` to guess with the words of ``vocabulary``. Outside such contexts ``guess_bits`` is null.
-    A null or empty text has no spans, and rows are neither merged nor dropped.
+    A null or empty text has no spans, and a long one is searched to its end. Repeated rows are each scanned, and an
+    empty table stays empty.
     """
     scanner, spans_type = Scanner(ranked_words(vocabulary), min_bits), pa.list_(pa.struct(arrow_schema(_SPAN_FIELDS)))
 

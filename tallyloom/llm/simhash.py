@@ -58,6 +58,7 @@ def simhash_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits. Null and blank texts share the fingerprint 0 and
     link like any other. Repeated rows each get a result, and other columns are ignored. An id names one document, so
     rows that share it should be copies. A row without an id takes the component of an equal fingerprint, or null.
+    A text of any length counts whole, a tied bit is 0, and an empty table gives no rows.
     """
     doc_id, fingerprint = F.col(id_column).cast("bigint"), simhash(text_column, shingle_words)
     fingerprints = checkpointed(docs.select(doc_id.alias("doc_id"), fingerprint.alias("fingerprint")))

@@ -49,7 +49,11 @@ def syncmer_fingerprint(text: Column | str, k: int = KMER_WORDS, s: int = SMER_W
 def fingerprint_documents(
     docs: DataFrame, text_column: str = "text", k: int = KMER_WORDS, s: int = SMER_WORDS, into: str = "fingerprint"
 ) -> DataFrame:
-    """Add each row's ``syncmer_fingerprint`` as the column ``into``, replacing one of that name."""
+    """Add each row's ``syncmer_fingerprint`` as the column ``into``, replacing one of that name.
+
+    Null and blank texts share one fingerprint, and a long text has anchors to its end. Repeated rows each get theirs,
+    other columns stay as they are, and an empty table stays empty. Nothing is shuffled.
+    """
     return docs.withColumn(into, syncmer_fingerprint(text_column, k, s))
 
 
