@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the one before it kept. All but the last
-return ``DOCUMENT_COLUMNS`` and drop any others. An empty table passes through every stage as an empty table. Texts of any
-length count whole, and ties and repeated rows go as each stage's operator says.
+return ``DOCUMENT_COLUMNS`` and drop any others. An empty table passes through every stage as an empty table. Texts of
+any length count whole, and ties and repeated rows go as each stage's operator says.
 """
 
 import argparse
