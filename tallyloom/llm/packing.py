@@ -39,23 +39,27 @@ _ENTRIES_PER_SHARD = 16
 # The more text is tokenised together, the more of its words are repeats that cost almost nothing.
 _TEXT_BYTES_AT_ONCE = 32 << 20
 
+# So many neighbours are put in order at first, and twice as many each time that a window wants more.
+_FIRST_NEIGHBOURS = 16
+
 
 @dataclass(frozen=True)
 class PackingSettings:
     """``window`` tokens per sequence, with ``end_id`` after each document.
 
-    An index shard holds about ``shard_tokens``, which bounds a task's memory. A seed's query consists of the
-    ``query_terms`` weightiest terms of its whole text.
+    An index shard holds about ``shard_tokens``, or about ``shard_entries`` documents if they are very short, which
+    bounds a task's memory. A seed's query consists of the ``query_terms`` weightiest terms of its whole text.
     """
 
     window: int = 4_096
     end_id: int = 2
     shard_tokens: int = 1 << 21
+    shard_entries: int = 1 << 16
     query_terms: int = 32
 
     def __post_init__(self):
-        if min(self.window, self.shard_tokens, self.query_terms) < 1:
-            raise ValueError("window, shard_tokens and query_terms must be positive")
+        if min(self.window, self.shard_tokens, self.shard_entries, self.query_terms) < 1:
+            raise ValueError("window, shard_tokens, shard_entries and query_terms must be positive")
 
 
 def pack_documents(
@@ -83,9 +87,11 @@ def pack_documents(
     tokenise = partial(_entries, tokenizer=tokenizer, settings=settings)
     entries = texts.mapInArrow(tokenise, _ENTRY_SCHEMA)
     entries = stored(entries.withColumn("row_no", F.monotonically_increasing_id()), "tokens")
+    entries = entries.withColumn("load", F.greatest("length", F.lit(settings.shard_tokens // settings.shard_entries)))
 
     # Both results have at most one row per id of the vocabulary.
-    topics = sorted(entries.groupBy("topic").agg(F.count("*").alias("n"), F.sum("length").alias("tokens")).collect())
+    totals = F.count("*").alias("n"), F.sum("length").alias("tokens"), F.sum("load").alias("load")
+    topics = sorted(entries.groupBy("topic").agg(*totals).collect())
     counted = entries.select("ids").mapInArrow(partial(_count_terms, n_ids=tokenizer.n_ids), "term bigint, n bigint")
     frequencies = counted.groupBy("term").sum("n").toArrow()
     with_term = np.bincount(np.asarray(frequencies[0]), np.asarray(frequencies[1]), tokenizer.n_ids)
@@ -94,7 +100,7 @@ def pack_documents(
     def pack(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
         return _packed(shard, key[0].as_py(), kind, corpus, settings)
 
-    sharded = _with_shard(entries, {row.topic: row.tokens for row in topics}, settings.shard_tokens)
+    sharded = _with_shard(entries, {row.topic: row.load for row in topics}, settings.shard_tokens)
     # Shards are numbered densely, so dealing them out in turn loads the tasks more evenly than hashing would.
     dealt = sharded.repartitionById(SHUFFLE_PARTITIONS.of(docs.sparkSession), "shard")
     return dealt.groupBy("shard").applyInArrow(pack, _PIECE_SCHEMA)
@@ -137,10 +143,10 @@ def _count_terms(batches: Iterator[pa.RecordBatch], n_ids: int) -> Iterator[pa.R
     yield pa.record_batch({"term": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
-def _with_shard(entries: DataFrame, topic_tokens: dict[int, int], shard_tokens: int) -> DataFrame:
-    """Lay the topics end to end by their tokens, scatter each one's entries over its span, and cut equal shards."""
-    bounds = bounds_of(list(topic_tokens.values())).tolist()
-    spans = zip(topic_tokens, bounds, topic_tokens.values())
+def _with_shard(entries: DataFrame, topic_loads: dict[int, int], shard_tokens: int) -> DataFrame:
+    """Lay the topics end to end by their loads, scatter each one's entries over its span, and cut equal shards."""
+    bounds = bounds_of(list(topic_loads.values())).tolist()
+    spans = zip(topic_loads, bounds, topic_loads.values())
     layout = small_table(entries.sparkSession, spans, "topic bigint, span_start bigint, span_length bigint")
     place = F.col("span_start") + F.col("lot") * F.col("span_length")
     shard = F.floor(place * (math.ceil(bounds[-1] / shard_tokens) / max(1, bounds[-1])))
@@ -148,12 +154,12 @@ def _with_shard(entries: DataFrame, topic_tokens: dict[int, int], shard_tokens:
     return placed.select(shard.cast("int").alias("shard"), "doc_id", "doc_tokens", "start", "crc32", "ids")
 
 
-def _with_lot(entries: DataFrame, most_tokens: int) -> DataFrame:
-    """Add a fraction that depends on the entry alone. Only repeats of over ``most_tokens`` in all are told apart."""
+def _with_lot(entries: DataFrame, most_load: int) -> DataFrame:
+    """Add a fraction that depends on the entry alone. Only repeats of over ``most_load`` in all are told apart."""
     entries = entries.withColumn("identity", F.xxhash64("doc_id", "start", "crc32"))
-    totals = entries.groupBy("identity").agg(F.sum("length").alias("tokens"))
-    heavy = Measured.of(totals.where(F.col("tokens") > most_tokens))
-    lot = uniform("identity", F.when(F.col("tokens").isNotNull(), F.col("row_no")))
+    totals = entries.groupBy("identity").agg(F.sum("load").alias("total"))
+    heavy = Measured.of(totals.where(F.col("total") > most_load))
+    lot = uniform("identity", F.when(F.col("total").isNotNull(), F.col("row_no")))
     return lookup_join(entries, heavy, ["identity"], "left").withColumn("lot", lot)
 
 
@@ -178,22 +184,49 @@ def _packed(
     return pa.table(pieces)
 
 
+class _Unused:
+    """The entries of a shard that no window has taken yet. Those with equal ``contents`` are copies."""
+
+    def __init__(self, contents: np.ndarray):
+        order = np.argsort(contents, kind="stable")
+        repeats = np.flatnonzero(np.diff(contents[order]) == 0)
+        self._contents, self._next_copy = contents, np.full(len(contents), -1)
+        self._next_copy[order[repeats]] = order[repeats + 1]
+        self._is_unused, self._is_first_copy = np.ones((2, len(contents)), bool)
+        self._is_first_copy[order[repeats + 1]] = False
+
+    def first(self) -> int:
+        return self._is_unused.argmax()
+
+    def take(self, entry: int) -> None:
+        self._is_unused[entry] = self._is_first_copy[entry] = False
+        if (copy := self._next_copy[entry]) >= 0:
+            self._is_first_copy[copy] = True
+
+    def neighbours(self, seed: int, scores: np.ndarray) -> Iterator[int]:
+        """One copy of every text but the seed's, best first. Once those are taken, all that is left."""
+        is_candidate = self._is_first_copy & (self._contents != self._contents[seed])
+        waiting, wanted = np.flatnonzero(is_candidate), _FIRST_NEIGHBOURS
+        while wanted := min(wanted, len(waiting)):
+            own = scores[waiting]
+            is_top = own >= np.partition(own, -wanted)[-wanted]
+            yield from waiting[is_top][np.argsort(-own[is_top], kind="stable")]
+            waiting, wanted = waiting[~is_top], 2 * wanted
+        yield from np.flatnonzero(self._is_unused)
+
+
 def _fill_windows(
     index: bm25.IndexShard, lengths: np.ndarray, contents: np.ndarray, settings: PackingSettings
 ) -> Iterator[tuple]:
-    """Entry, start, length, window, offset and score of each piece. Entries with equal ``contents`` are copies."""
-    unused, n_unused = np.ones(len(lengths), bool), len(lengths)
-    entry, window, offset, scores, ranking = 0, 0, 0, None, None
-    while n_unused:
-        if offset == 0:
-            entry = unused.argmax()
-        else:
-            if scores is None:
-                scores = index.scores(entry, settings.query_terms)
-                ranking = scores.copy()
-            ranking[contents == contents[entry]] = -1
-            entry = np.where(unused, ranking, -np.inf).argmax()
-        unused[entry], n_unused, start = False, n_unused - 1, 0
+    """Entry, start, length, window, offset and score of each piece. The shard is ranked once per window."""
+    unused = _Unused(contents)
+    entry, window, offset, scores, neighbours = 0, 0, 0, None, None
+    for _ in lengths:
+        if offset and scores is None:
+            scores = index.scores(entry, settings.query_terms)
+            neighbours = unused.neighbours(entry, scores)
+        entry, start = next(neighbours) if offset else unused.first(), 0
+        unused.take(entry)
         while length := min(lengths[entry] - start, settings.window - offset):
             yield entry, start, length, window, offset, scores[entry] if offset else 0.0
             start, offset = start + length, offset + length

@@ -94,6 +94,13 @@ def test_a_huge_group_of_equal_texts_is_spread_over_shards(spark, doc_id):
     assert tokens == pytest.approx([2_000] * 10, rel=0.2) and sum(tokens) == 20_000
 
 
+def test_a_flood_of_empty_texts_is_spread_over_shards_by_their_number(spark):
+    docs = spark.range(4_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, '', NULL) AS text")
+    pieces = pack_documents(docs, PackingSettings(window=50, shard_tokens=8_000, shard_entries=500))
+    entries = [n for _, n in rows(pieces.groupBy(F.shiftright("sequence_id", 32)).count())]
+    assert entries == pytest.approx([500] * 8, rel=0.2) and sum(entries) == 4_000
+
+
 def test_neighbours_share_a_window_and_copies_do_not(table):
     texts = ["cat dog pet", "stock bond fund", "sun rain wind", "bond fund bank", "rain wind snow", "dog pet vet"]
     docs = table("doc_id int, text string", enumerate([*texts, texts[0], "cat dog fur"]))
