@@ -11,6 +11,9 @@ from tallyloom.llm.tokenization import TokenRuns
 K1 = 1.2
 B = 0.75
 
+# A term that this share of a shard's texts have gets a dense row of weights, which adds up faster than a list.
+_COMMON_SHARE = 1 / 4
+
 
 class CorpusStatistics(NamedTuple):
     idf: np.ndarray
@@ -36,16 +39,23 @@ class IndexShard:
         lengths = np.diff(texts.bounds)
         owners, self._terms, counts = term_frequencies(texts)
         damping = K1 * (1 - B + B * lengths / corpus.mean_length)
-        self._weights = corpus.idf[self._terms] * counts * (K1 + 1) / (counts + damping[owners])
+        weights = corpus.idf[self._terms] * counts * (K1 + 1) / (counts + damping[owners])
         self._text_bounds = bounds_of(np.bincount(owners, minlength=len(lengths)))
-        by_term = np.argsort(self._terms, kind="stable")
-        self._posted_texts, self._posted_weights = owners[by_term], self._weights[by_term]
-        self._term_bounds = bounds_of(np.bincount(self._terms))
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every text's BM25 score for a query of the ``query_terms`` weightiest terms of the text ``seed``."""
-        own = slice(*self._text_bounds[seed : seed + 2])
-        query = self._terms[own][np.argsort(-self._weights[own], kind="stable")[:query_terms]].astype(np.intp)
+
+        texts_with_term = np.bincount(self._terms)
+        self._is_common = texts_with_term >= _COMMON_SHARE * len(lengths)
+        self._row_of_term = np.cumsum(self._is_common) - 1
+        self._rows, in_row = np.zeros((self._is_common.sum(), len(lengths))), self._is_common[self._terms]
+        self._rows[self._row_of_term[self._terms[in_row]], owners[in_row]] = weights[in_row]
+
+        by_term = np.flatnonzero(~in_row)[np.argsort(self._terms[~in_row], kind="stable")]
+        self._posted_texts, self._posted_weights = owners[by_term], weights[by_term]
+        self._term_bounds = bounds_of(np.where(self._is_common, 0, texts_with_term))
+
+    def scores(self, seed: int) -> np.ndarray:
+        """Every text's BM25 score for a query of all the terms of the text ``seed``."""
+        query = self._terms[slice(*self._text_bounds[seed : seed + 2])].astype(np.intp)
+        common = self._rows[self._row_of_term[query[self._is_common[query]]]].sum(axis=0)
         starts = self._term_bounds[query]
         postings = ranges(starts, self._term_bounds[query + 1] - starts)
-        return np.bincount(self._posted_texts[postings], self._posted_weights[postings], len(self._text_bounds) - 1)
+        return common + np.bincount(self._posted_texts[postings], self._posted_weights[postings], len(common))

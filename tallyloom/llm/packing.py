@@ -2,7 +2,7 @@
 
 Documents are tokenised once. They are then dealt into index shards of about equal size, those with the same MinHash
 term side by side, so that neighbours tend to meet; a term or a group of copies of any size just spans more shards.
-In each shard a seed document asks the BM25 index for its unused neighbours, and the best of them fill its window.
+In each shard a seed's whole text is the query to a BM25 index, and its best unused neighbours fill its window.
 The one that overflows is cut, and its remainder seeds the next window, so only a shard's last sequence has padding.
 """
 
@@ -48,18 +48,17 @@ class PackingSettings:
     """``window`` tokens per sequence, with ``end_id`` after each document.
 
     An index shard holds about ``shard_tokens``, or about ``shard_entries`` documents if they are very short, which
-    bounds a task's memory. A seed's query consists of the ``query_terms`` weightiest terms of its whole text.
+    bounds a task's memory.
     """
 
     window: int = 4_096
     end_id: int = 2
     shard_tokens: int = 1 << 21
     shard_entries: int = 1 << 16
-    query_terms: int = 32
 
     def __post_init__(self):
-        if min(self.window, self.shard_tokens, self.shard_entries, self.query_terms) < 1:
-            raise ValueError("window, shard_tokens, shard_entries and query_terms must be positive")
+        if min(self.window, self.shard_tokens, self.shard_entries) < 1:
+            raise ValueError("window, shard_tokens and shard_entries must be positive")
 
 
 def pack_documents(
@@ -223,7 +222,7 @@ def _fill_windows(
     entry, window, offset, scores, neighbours = 0, 0, 0, None, None
     for _ in lengths:
         if offset and scores is None:
-            scores = index.scores(entry, settings.query_terms)
+            scores = index.scores(entry)
             neighbours = unused.neighbours(entry, scores)
         entry, start = next(neighbours) if offset else unused.first(), 0
         unused.take(entry)

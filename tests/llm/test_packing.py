@@ -16,7 +16,7 @@ from tallyloom.llm import bm25, queries, vocabularies
 from tallyloom.llm.packing import PackingSettings, assemble_sequences, pack_documents
 from tallyloom.llm.text_batches import bounds_of
 from tallyloom.llm.tokenization import JsonTokenizer, TokenRuns
-from tests.llm.corpora import ODD_ROWS
+from tests.llm.corpora import ODD_ROWS, prose
 from tests.support.brute_force import grouped
 from tests.support.compare import rows
 from tests.support.work import lose_executor
@@ -108,6 +108,20 @@ def test_neighbours_share_a_window_and_copies_do_not(table):
     assert [np.ravel(own).tolist() for own in windows.values()] == [[0, 5], [1, 3], [2, 4], [6, 7]]
 
 
+def test_even_the_least_weighty_term_of_a_long_seed_finds_its_neighbour(table, ids_of):
+    seed = prose(500, 1) + " zebra"
+    docs = table("doc_id int, text string", [(0, seed), (1, "piano"), (2, "zebra")])
+    pieces = pack_documents(docs, PackingSettings(window=len(ids_of(seed)) + 2))
+    assert rows(pieces, "sequence_id", "doc_id") == [(0, 0), (0, 2), (1, 1)]
+
+
+def test_a_window_of_many_neighbours_takes_them_best_first(table):
+    docs = table("doc_id int, text string", [(no, prose(6, no)) for no in range(150)])
+    _, *neighbours = rows(pack_documents(docs), "sequence_id", "offset", "bm25")
+    scores = [score for sequence_id, _, score in neighbours if sequence_id == 0]
+    assert len(scores) == 149 and scores == sorted(scores, reverse=True)
+
+
 def test_sequences_are_assembled_and_padded(table, ids_of):
     pieces = pack_documents(table("doc_id int, text string", [(1, "one two"), (2, "two three")]), PackingSettings(4))
     found = [(np.frombuffer(ids, "<u4").tolist(), *rest) for _, ids, *rest in rows(assemble_sequences(pieces, 4, 7))]
@@ -128,7 +142,7 @@ def test_the_index_scores_by_the_bm25_formula():
 
     for seed, own in enumerate(texts):
         expected = [sum(weight(term, text) for term in set(own)) for text in texts]
-        assert index.scores(seed, 100) == pytest.approx(expected)
+        assert index.scores(seed) == pytest.approx(expected)
 
 
 def test_an_empty_table(no_docs):
