@@ -11,8 +11,16 @@ from tallyloom.llm.tokenization import TokenRuns
 K1 = 1.2
 B = 0.75
 
-# A term that this share of a shard's texts have gets a dense row of weights, which adds up faster than a list.
-_COMMON_SHARE = 1 / 4
+# A term that this share of all pairs of query and text have goes into a matrix product, which is faster than lists.
+_COMMON_SHARE = 1 / 512
+
+# Weights are multiples of this, so their sums are exact and do not depend on which texts share a shard.
+_WEIGHT_STEP = 2.0**-32
+
+_TERMS_AT_ONCE = 1_024
+_QUERIES_AT_ONCE = 64
+
+MAX_TEXT_NO = (1 << 32) - 1
 
 
 class CorpusStatistics(NamedTuple):
@@ -33,29 +41,64 @@ def term_frequencies(texts: TokenRuns) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 class IndexShard:
-    """The postings of some texts, with each text's own terms beside them so that it can serve as a query."""
-
-    def __init__(self, texts: TokenRuns, corpus: CorpusStatistics):
-        lengths = np.diff(texts.bounds)
-        owners, self._terms, counts = term_frequencies(texts)
-        damping = K1 * (1 - B + B * lengths / corpus.mean_length)
-        weights = corpus.idf[self._terms] * counts * (K1 + 1) / (counts + damping[owners])
-        self._text_bounds = bounds_of(np.bincount(owners, minlength=len(lengths)))
-
-        texts_with_term = np.bincount(self._terms)
-        self._is_common = texts_with_term >= _COMMON_SHARE * len(lengths)
-        self._row_of_term = np.cumsum(self._is_common) - 1
-        self._rows, in_row = np.zeros((self._is_common.sum(), len(lengths))), self._is_common[self._terms]
-        self._rows[self._row_of_term[self._terms[in_row]], owners[in_row]] = weights[in_row]
-
-        by_term = np.flatnonzero(~in_row)[np.argsort(self._terms[~in_row], kind="stable")]
-        self._posted_texts, self._posted_weights = owners[by_term], weights[by_term]
-        self._term_bounds = bounds_of(np.where(self._is_common, 0, texts_with_term))
-
-    def scores(self, seed: int) -> np.ndarray:
-        """Every text's BM25 score for a query of all the terms of the text ``seed``."""
-        query = self._terms[slice(*self._text_bounds[seed : seed + 2])].astype(np.intp)
-        common = self._rows[self._row_of_term[query[self._is_common[query]]]].sum(axis=0)
-        starts = self._term_bounds[query]
-        postings = ranges(starts, self._term_bounds[query + 1] - starts)
-        return common + np.bincount(self._posted_texts[postings], self._posted_weights[postings], len(common))
+    """The postings of some texts: each one's distinct ``terms``, their ``counts``, and its length in tokens."""
+
+    def __init__(self, terms: TokenRuns, counts: np.ndarray, lengths: np.ndarray, corpus: CorpusStatistics):
+        by_term = np.argsort(terms.ids, kind="stable")
+        self._n_texts, self._terms, self._texts = len(lengths), terms.ids[by_term], _owners(terms)[by_term]
+        damping, counts = K1 * (1 - B + B * lengths / corpus.mean_length), counts[by_term]
+        weights = corpus.idf[self._terms] * counts * (K1 + 1) / (counts + damping[self._texts])
+        self._weights = np.rint(weights / _WEIGHT_STEP) * _WEIGHT_STEP
+        self._with_term = np.bincount(self._terms, minlength=len(corpus.idf))
+        self._term_bounds = bounds_of(self._with_term)
+
+    def scores(self, queries: TokenRuns) -> np.ndarray:
+        """Every text's BM25 score, in a row for each query. A query is a run of distinct terms."""
+        askers, terms = _owners(queries), queries.ids.astype(np.intp)
+        scores = np.zeros((len(queries.bounds) - 1, self._n_texts))
+        is_common = np.bincount(terms, minlength=len(self._with_term)) * self._with_term > _COMMON_SHARE * scores.size
+        common = np.flatnonzero(is_common)
+        for first in range(0, len(common), _TERMS_AT_ONCE):
+            some = common[first : first + _TERMS_AT_ONCE]
+            places = np.full(len(is_common), len(some))
+            places[some] = np.arange(len(some))
+            asked, weights = np.zeros((len(scores), len(some) + 1)), np.zeros((len(some), self._n_texts))
+            asked[askers, places[terms]] = 1
+            postings = ranges(self._term_bounds[some], self._with_term[some])
+            weights[places[self._terms[postings]], self._texts[postings]] = self._weights[postings]
+            if first:
+                scores += asked[:, :-1] @ weights
+            else:
+                np.matmul(asked[:, :-1], weights, out=scores)
+
+        is_rare = ~is_common[terms]
+        cuts = np.searchsorted(askers[is_rare], np.arange(_QUERIES_AT_ONCE, len(scores), _QUERIES_AT_ONCE))
+        for rows, rare in zip(np.split(askers[is_rare], cuts), np.split(terms[is_rare], cuts)):
+            postings = ranges(self._term_bounds[rare], self._with_term[rare])
+            cells = np.repeat(rows * self._n_texts, self._with_term[rare]) + self._texts[postings]
+            np.add.at(scores.ravel(), cells, self._weights[postings])
+        return scores
+
+
+def rank_keys(scores: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Score and text number in one integer. The smallest has the best 32-bit score, and then the smallest number."""
+    keys = np.left_shift(~scores.astype(np.float32).view(np.int32), 32, dtype=np.int64)
+    keys |= texts
+    return keys
+
+
+def best_keys(rankings: list[np.ndarray], depth: int) -> np.ndarray:
+    """The ``depth`` best ``rank_keys`` of each row of several matrices, in no order."""
+    keys = np.hstack(rankings)
+    if keys.shape[1] > depth:
+        keys.partition(depth - 1)
+    return keys[:, :depth].copy()
+
+
+def texts_and_scores(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``rank_keys``."""
+    return keys & MAX_TEXT_NO, (~(keys >> 32)).astype(np.int32).view(np.float32)
+
+
+def _owners(runs: TokenRuns) -> np.ndarray:
+    return np.repeat(np.arange(len(runs.bounds) - 1), np.diff(runs.bounds))

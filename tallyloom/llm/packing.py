@@ -1,53 +1,70 @@
 """Packing documents into training sequences, so that related documents share a window.
 
-Documents are tokenised once. They are then dealt into index shards of about equal size, those with the same MinHash
-term side by side, so that neighbours tend to meet; a term or a group of copies of any size just spans more shards.
-In each shard a seed's whole text is the query to a BM25 index, and its best unused neighbours fill its window.
-The one that overflows is cut, and its remainder seeds the next window, so only a shard's last sequence has padding.
+Documents are tokenised once, and each distinct text enters a BM25 index. Seeds go in blocks to every shard of it, each
+with its whole text as the query, and a seed's best unused neighbours in the whole corpus fill its window. The one that
+overflows is cut, and its remainder seeds or joins a later window, so only the very last sequence has padding.
+
+The search is exact, so its work grows with the number of windows times the number of texts. Tokens and postings stay
+on the executors. Windows are assigned where the job is submitted, from a few numbers per distinct text.
 """
 
 import math
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.frames import small_table
+from tallyloom.frames import arrow_schema, small_table
 from tallyloom.llm import bm25
-from tallyloom.llm.relational import stored, uniform
-from tallyloom.llm.text_batches import bounds_of, ranges, slices
+from tallyloom.llm.relational import stored
+from tallyloom.llm.text_batches import bounds_of, ranges, release_memory, slices
 from tallyloom.llm.tokenization import JsonTokenizer, TokenRuns, id_type
-from tallyloom.operators.skew import Measured, lookup_join
-from tallyloom.settings import SHUFFLE_PARTITIONS
+from tallyloom.llm.window_filling import Search, WindowFiller
+from tallyloom.operators.ordering import number_rows
+from tallyloom.session import configured
+from tallyloom.storage.scratch import new_folder
 
-_ENTRY_SCHEMA = "doc_id bigint, doc_tokens bigint, start bigint, length bigint, topic bigint, crc32 bigint, ids binary"
+_TOKEN_SCHEMA = "doc_id bigint, doc_tokens bigint, digest binary, ids binary, terms binary, counts binary"
+_PLACE_SCHEMA = "doc_no bigint, start bigint, length bigint, sequence_id bigint, offset bigint, bm25 double"
 _PIECE_SCHEMA = """doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,
     bm25 double, ids binary"""
 
-# A sequence's id is its shard above this many bits and its number in the shard below.
-_SEQUENCE_BITS = 32
+# A ranking holds every key of its texts up to the seed's limit.
+_RANKING_SCHEMA = "first_seed bigint, keys binary, limits binary"
+_NO_LIMIT = np.iinfo(np.int64).max
 
-# A document is indexed as several entries if it would take more than this part of a shard.
-_ENTRIES_PER_SHARD = 16
+_COUNT_TYPE = np.dtype("<u4")
+
+# Sequences form equal runs, each of a shard's size. An id is the run above this many bits and the place in it below.
+_SEQUENCE_BITS = 32
 
 # The more text is tokenised together, the more of its words are repeats that cost almost nothing.
 _TEXT_BYTES_AT_ONCE = 32 << 20
 
-# So many neighbours are put in order at first, and twice as many each time that a window wants more.
-_FIRST_NEIGHBOURS = 16
+_SCORES_AT_ONCE = 1 << 22
+_PLACES_AT_ONCE = 1 << 15
+_SEEDS_PER_ROW = 32
+
+# The rankings of more tasks than this are merged by a shuffle before they are collected.
+_COLLECTED_RANKINGS = 8
+
+# The index has one file per core, all about equal. Splitting or combining them would load the tasks unevenly.
+_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": 1 << 40, "spark.sql.files.openCostInBytes": 1 << 40}
 
 
 @dataclass(frozen=True)
 class PackingSettings:
     """``window`` tokens per sequence, with ``end_id`` after each document.
 
-    An index shard holds about ``shard_tokens``, or about ``shard_entries`` documents if they are very short, which
+    An index shard holds up to about ``shard_tokens``, or ``shard_entries`` documents if they are very short, which
     bounds a task's memory.
     """
 
@@ -60,6 +77,10 @@ class PackingSettings:
         if min(self.window, self.shard_tokens, self.shard_entries) < 1:
             raise ValueError("window, shard_tokens and shard_entries must be positive")
 
+    def loads(self, lengths: np.ndarray) -> np.ndarray:
+        """How many of a shard's tokens texts of these lengths count for."""
+        return np.maximum(lengths, self.shard_tokens // self.shard_entries)
+
 
 def pack_documents(
     docs: DataFrame,
@@ -75,34 +96,35 @@ def pack_documents(
     32-bit numbers. ``vocabulary`` is a file of the ``tokenizers`` library.
 
     A null or empty text is just the end id, and a long one runs through many sequences. Repeated rows are each packed,
-    but a copy joins a window that already holds the same text only if nothing else is left. Ties go to the smaller id,
-    null last. Other columns are ignored. The result does not depend on row order or partitioning, unless one row
-    repeats often enough to fill a good part of a shard. An empty table gives no pieces.
+    but a copy joins a window that already holds the same text only if nothing else is left. Scores have 32 bits, and
+    ties go to the text with the smallest id, null last. Other columns are ignored. The result does not depend on row
+    order or partitioning. An empty table gives no pieces.
     """
     tokenizer = JsonTokenizer.read(vocabulary)
     if not 0 <= settings.end_id < tokenizer.n_ids:
         raise ValueError("end_id must be an id of the vocabulary")
-    texts, kind = docs.select(F.col(id_column).cast("bigint"), text_column), id_type(tokenizer.n_ids)
-    tokenise = partial(_entries, tokenizer=tokenizer, settings=settings)
-    entries = texts.mapInArrow(tokenise, _ENTRY_SCHEMA)
-    entries = stored(entries.withColumn("row_no", F.monotonically_increasing_id()), "tokens")
-    entries = entries.withColumn("load", F.greatest("length", F.lit(settings.shard_tokens // settings.shard_entries)))
-
-    # Both results have at most one row per id of the vocabulary.
-    totals = F.count("*").alias("n"), F.sum("length").alias("tokens"), F.sum("load").alias("load")
-    topics = sorted(entries.groupBy("topic").agg(*totals).collect())
-    counted = entries.select("ids").mapInArrow(partial(_count_terms, n_ids=tokenizer.n_ids), "term bigint, n bigint")
-    frequencies = counted.groupBy("term").sum("n").toArrow()
-    with_term = np.bincount(np.asarray(frequencies[0]), np.asarray(frequencies[1]), tokenizer.n_ids)
-    corpus = bm25.CorpusStatistics.of(with_term, sum(row.n for row in topics), sum(row.tokens for row in topics))
-
-    def pack(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        return _packed(shard, key[0].as_py(), kind, corpus, settings)
-
-    sharded = _with_shard(entries, {row.topic: row.load for row in topics}, settings.shard_tokens)
-    # Shards are numbered densely, so dealing them out in turn loads the tasks more evenly than hashing would.
-    dealt = sharded.repartitionById(SHUFFLE_PARTITIONS.of(docs.sparkSession), "shard")
-    return dealt.groupBy("shard").applyInArrow(pack, _PIECE_SCHEMA)
+    rows, kind = docs.select(F.col(id_column).cast("bigint"), text_column), id_type(tokenizer.n_ids)
+    tokens = rows.mapInArrow(partial(_tokenised, tokenizer=tokenizer, end_id=settings.end_id), _TOKEN_SCHEMA)
+    tokens = stored(tokens.withColumn("row_no", F.monotonically_increasing_id()), "tokens")
+
+    # The copies of a text get consecutive numbers, and one of them stands for all in the index.
+    by_id = F.col("doc_id").asc_nulls_last()
+    numbered = tokens.select("row_no", "doc_id", "doc_tokens", "digest")
+    numbered = stored(number_rows(numbered, ["digest", by_id, "row_no"], "doc_no", 0), "documents")
+    firsts = (F.min(name).alias(name) for name in ("row_no", "doc_id", "doc_tokens"))
+    texts = numbered.groupBy("digest").agg(*firsts, F.max("doc_no").alias("last_doc"), F.count("*").alias("copies"))
+    texts = number_rows(texts, [by_id, "digest"], "text_no", 0)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    postings = tokens.select("row_no", "terms", "counts").repartition(cores, "row_no")
+    index = texts.select("row_no", "text_no", "doc_tokens").repartition(cores, "row_no").join(postings, "row_no")
+    index = stored(index.drop("row_no"), "index")
+
+    corpus = _statistics(tokens, tokenizer.n_ids)
+    places = _places(texts, partial(_search, index, corpus, settings), settings)
+    by_document = places.groupBy("doc_no").agg(F.collect_list(F.struct(*places.columns[1:])).alias("places"))
+    by_row = by_document.join(numbered.select("doc_no", "row_no"), "doc_no")
+    placed = tokens.join(by_row.hint("shuffle_hash"), "row_no").select("doc_id", "doc_tokens", "ids", "places")
+    return placed.mapInArrow(partial(_cut_pieces, kind=kind), _PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = PackingSettings.window, pad_id: int = 0) -> DataFrame:
@@ -114,123 +136,151 @@ def assemble_sequences(pieces: DataFrame, window: int = PackingSettings.window,
     return grouped.select("sequence_id", padded.alias("ids"), "n_tokens", F.col("pieces.offset").alias("offsets"))
 
 
-def _entries(
-    batches: Iterator[pa.RecordBatch], tokenizer: JsonTokenizer, settings: PackingSettings
-) -> Iterator[pa.RecordBatch]:
-    """Each document's tokens as one entry, or as several if it is very long. ``topic`` is an entry's MinHash."""
-    longest = max(settings.window, settings.shard_tokens // _ENTRIES_PER_SHARD)
-    term_order = np.random.default_rng(0).permutation(tokenizer.n_ids).astype(id_type(tokenizer.n_ids))
+def _tokenised(batches: Iterator[pa.RecordBatch], tokenizer: JsonTokenizer, end_id: int) -> Iterator[pa.RecordBatch]:
+    """Each document's tokens, with the distinct terms of all of them and how often each occurs."""
     groups = (batch[part].columns for batch in batches for part in slices(batch.column(1), _TEXT_BYTES_AT_ONCE))
     for doc_ids, encoded in ((keys[part], runs) for keys, texts in groups for part, runs in tokenizer.encode(texts)):
-        ids, doc_tokens = np.insert(encoded.ids, encoded.bounds[1:], settings.end_id), np.diff(encoded.bounds) + 1
-        n_entries = -(-doc_tokens // longest)
-        docs = np.repeat(np.arange(len(doc_ids)), n_entries)
-        starts = ranges(np.zeros_like(n_entries), n_entries) * longest
-        lengths = np.minimum(doc_tokens[docs] - starts, longest)
-        runs = TokenRuns(ids, bounds_of(lengths))
-        topics = np.minimum.reduceat(term_order.take(ids), runs.bounds[:-1]).astype(np.int64)
-        binary = _to_binary(runs)
-        checksums = [zlib.crc32(entry.as_buffer()) for entry in binary]
-        columns = [doc_ids.take(docs), doc_tokens[docs], starts, lengths, topics, checksums, binary]
-        yield pa.record_batch(columns, names=["doc_id", "doc_tokens", "start", "length", "topic", "crc32", "ids"])
+        lengths = np.diff(encoded.bounds) + 1
+        runs = TokenRuns(np.insert(encoded.ids, encoded.bounds[1:], end_id), bounds_of(lengths))
+        owners, terms, counts = bm25.term_frequencies(runs)
+        ids, bounds = _to_binary(runs), bounds_of(np.bincount(owners))
+        columns = {
+            "doc_id": doc_ids,
+            "doc_tokens": lengths,
+            "digest": [xxhash.xxh3_128_digest(own.as_buffer()) for own in ids],
+            "ids": ids,
+            "terms": _to_binary(TokenRuns(terms, bounds)),
+            "counts": _to_binary(TokenRuns(counts.astype(_COUNT_TYPE), bounds)),
+        }
+        yield pa.record_batch(columns)
+
+
+def _statistics(tokens: DataFrame, n_ids: int) -> bm25.CorpusStatistics:
+    counted = tokens.select("terms").mapInArrow(partial(_count_terms, n_ids=n_ids), "term bigint, n bigint")
+    frequencies = counted.groupBy("term").sum("n").toArrow()
+    with_term = np.bincount(np.asarray(frequencies[0]), np.asarray(frequencies[1]), n_ids)
+    return bm25.CorpusStatistics.of(with_term, *tokens.agg(F.count("*"), F.zeroifnull(F.sum("doc_tokens"))).first())
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch], n_ids: int) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(n_ids, np.int64)
-    for entries in (batch["ids"][part] for batch in batches for part in slices(batch["ids"])):
-        counts += np.bincount(bm25.term_frequencies(_from_binary(entries, id_type(n_ids)))[1], minlength=n_ids)
+    for terms in (batch["terms"][part] for batch in batches for part in slices(batch["terms"])):
+        counts += np.bincount(_from_binary(terms, id_type(n_ids)).ids, minlength=n_ids)
     yield pa.record_batch({"term": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
-def _with_shard(entries: DataFrame, topic_loads: dict[int, int], shard_tokens: int) -> DataFrame:
-    """Lay the topics end to end by their loads, scatter each one's entries over its span, and cut equal shards."""
-    bounds = bounds_of(list(topic_loads.values())).tolist()
-    spans = zip(topic_loads, bounds, topic_loads.values())
-    layout = small_table(entries.sparkSession, spans, "topic bigint, span_start bigint, span_length bigint")
-    place = F.col("span_start") + F.col("lot") * F.col("span_length")
-    shard = F.floor(place * (math.ceil(bounds[-1] / shard_tokens) / max(1, bounds[-1])))
-    placed = _with_lot(entries, shard_tokens // 4).join(F.broadcast(layout), "topic")
-    return placed.select(shard.cast("int").alias("shard"), "doc_id", "doc_tokens", "start", "crc32", "ids")
-
-
-def _with_lot(entries: DataFrame, most_load: int) -> DataFrame:
-    """Add a fraction that depends on the entry alone. Only repeats of over ``most_load`` in all are told apart."""
-    entries = entries.withColumn("identity", F.xxhash64("doc_id", "start", "crc32"))
-    totals = entries.groupBy("identity").agg(F.sum("load").alias("total"))
-    heavy = Measured.of(totals.where(F.col("total") > most_load))
-    lot = uniform("identity", F.when(F.col("total").isNotNull(), F.col("row_no")))
-    return lookup_join(entries, heavy, ["identity"], "left").withColumn("lot", lot)
-
-
-def _packed(
-    shard: pa.Table, number: int, kind: np.dtype, corpus: bm25.CorpusStatistics, settings: PackingSettings
-) -> pa.Table:
-    shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "start", "crc32")])
-    texts = _from_binary(shard["ids"].combine_chunks(), kind)
-    filled = _fill_windows(bm25.IndexShard(texts, corpus), np.diff(texts.bounds), np.asarray(shard["crc32"]), settings)
-    entries, starts, lengths, windows, offsets, scores = map(np.array, zip(*filled))
-    ids = texts.ids.take(ranges(texts.bounds[entries] + starts, lengths)).astype("<u4")
-    pieces = {
-        "doc_id": shard["doc_id"].take(entries),
-        "start": np.asarray(shard["start"])[entries] + starts,
-        "length": lengths,
-        "doc_tokens": shard["doc_tokens"].take(entries),
-        "sequence_id": windows + (number << _SEQUENCE_BITS),
-        "offset": offsets,
-        "bm25": pa.array(scores, mask=offsets == 0),
-        "ids": _to_binary(TokenRuns(ids, bounds_of(lengths))),
-    }
-    return pa.table(pieces)
-
-
-class _Unused:
-    """The entries of a shard that no window has taken yet. Those with equal ``contents`` are copies."""
-
-    def __init__(self, contents: np.ndarray):
-        order = np.argsort(contents, kind="stable")
-        repeats = np.flatnonzero(np.diff(contents[order]) == 0)
-        self._contents, self._next_copy = contents, np.full(len(contents), -1)
-        self._next_copy[order[repeats]] = order[repeats + 1]
-        self._is_unused, self._is_first_copy = np.ones((2, len(contents)), bool)
-        self._is_first_copy[order[repeats + 1]] = False
-
-    def first(self) -> int:
-        return self._is_unused.argmax()
-
-    def take(self, entry: int) -> None:
-        self._is_unused[entry] = self._is_first_copy[entry] = False
-        if (copy := self._next_copy[entry]) >= 0:
-            self._is_first_copy[copy] = True
-
-    def neighbours(self, seed: int, scores: np.ndarray) -> Iterator[int]:
-        """One copy of every text but the seed's, best first. Once those are taken, all that is left."""
-        is_candidate = self._is_first_copy & (self._contents != self._contents[seed])
-        waiting, wanted = np.flatnonzero(is_candidate), _FIRST_NEIGHBOURS
-        while wanted := min(wanted, len(waiting)):
-            own = scores[waiting]
-            is_top = own >= np.partition(own, -wanted)[-wanted]
-            yield from waiting[is_top][np.argsort(-own[is_top], kind="stable")]
-            waiting, wanted = waiting[~is_top], 2 * wanted
-        yield from np.flatnonzero(self._is_unused)
-
-
-def _fill_windows(
-    index: bm25.IndexShard, lengths: np.ndarray, contents: np.ndarray, settings: PackingSettings
-) -> Iterator[tuple]:
-    """Entry, start, length, window, offset and score of each piece. The shard is ranked once per window."""
-    unused = _Unused(contents)
-    entry, window, offset, scores, neighbours = 0, 0, 0, None, None
-    for _ in lengths:
-        if offset and scores is None:
-            scores = index.scores(entry)
-            neighbours = unused.neighbours(entry, scores)
-        entry, start = next(neighbours) if offset else unused.first(), 0
-        unused.take(entry)
-        while length := min(lengths[entry] - start, settings.window - offset):
-            yield entry, start, length, window, offset, scores[entry] if offset else 0.0
-            start, offset = start + length, offset + length
-            if offset == settings.window:
-                window, offset, scores = window + 1, 0, None
+def _search(
+    index: DataFrame,
+    corpus: bm25.CorpusStatistics,
+    settings: PackingSettings,
+    seeds: np.ndarray,
+    is_unused: np.ndarray,
+    depth: int,
+) -> np.ndarray:
+    """For each seed, the ``depth`` best unused texts of the whole index as ``bm25.rank_keys``, best first."""
+    spark, cores = index.sparkSession, index.sparkSession.sparkContext.defaultParallelism
+    asked = index.where(f"text_no IN ({','.join(map(str, seeds))})").select("text_no", "terms").toArrow()
+    terms = asked["terms"].take(pc.index_in(pa.array(seeds), asked["text_no"]))
+    request = spark.sparkContext.broadcast((_from_binary(terms, id_type(len(corpus.idf))), np.packbits(is_unused)))
+
+    def merge(rankings: pa.Table) -> pa.Table:
+        return pa.table(_ranking(rankings["first_seed"][0].as_py(), *_merged(rankings, depth)))
+
+    # Texts are dealt out by a hash, so a task seldom has much more than its share of the best. If so, all search again.
+    share = math.ceil(depth / cores + 6 * math.sqrt(depth / cores) + 4)
+    while True:
+        rank = partial(_rank, request=request, corpus=corpus, settings=settings, depth=min(share, depth))
+        ranked = index.coalesce(cores).mapInArrow(rank, _RANKING_SCHEMA)
+        if cores > _COLLECTED_RANKINGS:
+            ranked = ranked.groupBy("first_seed").applyInArrow(merge, _RANKING_SCHEMA)
+        release_memory()
+        with configured(spark, _TASK_PER_FILE):
+            found = ranked.toArrow()
+        rows = (found.filter(pc.equal(found["first_seed"], first)) for first in range(0, len(seeds), _SEEDS_PER_ROW))
+        keys, limits = map(np.concatenate, zip(*(_merged(rankings, depth) for rankings in rows)))
+        keys.sort()
+        if np.all(limits >= (keys[:, -1] if keys.shape[1] == depth else _NO_LIMIT)):
+            request.destroy()
+            return keys
+        share *= 2
+
+
+def _rank(
+    batches: Iterator[pa.RecordBatch],
+    request: Broadcast,
+    corpus: bm25.CorpusStatistics,
+    settings: PackingSettings,
+    depth: int,
+) -> Iterator[pa.RecordBatch]:
+    """The best unused texts for every query among those of one task, which are scored a shard at a time."""
+    queries, unused_bits = request.value
+    n_seeds, is_unused = len(queries.bounds) - 1, np.unpackbits(unused_bits).view(bool)
+    best, least_load = np.empty((n_seeds, 0), np.int64), settings.shard_tokens * n_seeds / _SCORES_AT_ONCE
+    for batch in batches:
+        numbers, lengths = np.asarray(batch["text_no"]), np.asarray(batch["doc_tokens"])
+        unused = np.flatnonzero(is_unused[numbers])
+        shards = np.cumsum(np.maximum(settings.loads(lengths[unused]), least_load)) // settings.shard_tokens
+        for own in filter(len, np.split(unused, np.flatnonzero(np.diff(shards)) + 1)):
+            terms = _from_binary(batch["terms"].take(own), queries.ids.dtype)
+            counts = _from_binary(batch["counts"].take(own), _COUNT_TYPE).ids
+            shard = bm25.IndexShard(terms, counts, lengths[own], corpus)
+            best = bm25.best_keys([best, bm25.rank_keys(shard.scores(queries), numbers[own])], depth)
+    limits = best.max(axis=1) if best.shape[1] == depth else np.full(n_seeds, _NO_LIMIT)
+    for first in range(0, n_seeds, _SEEDS_PER_ROW):
+        yield _ranking(first, best[first : first + _SEEDS_PER_ROW], limits[first : first + _SEEDS_PER_ROW])
+    release_memory()
+
+
+def _ranking(first_seed: int, keys: np.ndarray, limits: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"first_seed": [first_seed], "keys": [keys.tobytes()], "limits": [limits.tobytes()]})
+
+
+def _merged(rankings: pa.Table, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best of what several tasks found for the same seeds, and up to which key none of them left any out."""
+    keys, limits = ([np.frombuffer(own.as_buffer(), np.int64) for own in rankings[name]] for name in ("keys", "limits"))
+    return bm25.best_keys([own.reshape(len(limits[0]), -1) for own in keys], depth), np.min(limits, axis=0)
+
+
+def _places(texts: DataFrame, search: Search, settings: PackingSettings) -> DataFrame:
+    """Where each piece of each document goes. The places are stored as they are decided."""
+    spark, folder = texts.sparkSession, new_folder(texts.sparkSession, "places")
+    facts = texts.select("text_no", "doc_tokens", "copies", "last_doc").toArrow().sort_by("text_no").drop("text_no")
+    if not len(facts):
+        return small_table(spark, [], _PLACE_SCHEMA)
+    if len(facts) > bm25.MAX_TEXT_NO:
+        raise ValueError(f"at most {bm25.MAX_TEXT_NO} distinct texts can be packed together")
+    sizes, copies, last_docs = map(np.asarray, facts.columns)
+    n_windows = -(-(sizes @ copies) // settings.window)
+    n_runs = -(-(settings.loads(sizes) @ copies) // settings.shard_tokens)
+    run_starts = np.arange(n_runs) * n_windows // n_runs
+
+    pieces = WindowFiller(sizes, copies, settings.window).pieces(search)
+    while some := list(islice(pieces, _PLACES_AT_ONCE)):
+        numbers, later_copies, starts, lengths, windows, offsets, scores = map(np.array, zip(*some))
+        runs = np.searchsorted(run_starts, windows, "right") - 1
+        sequence_ids = (runs << _SEQUENCE_BITS) + windows - run_starts[runs]
+        scores = pa.array(scores, mask=offsets == 0)
+        columns = [last_docs[numbers] - later_copies, starts, lengths, sequence_ids, offsets, scores]
+        places = spark.createDataFrame(pa.table(columns, schema=arrow_schema(_PLACE_SCHEMA)), _PLACE_SCHEMA)
+        places.write.parquet(folder, mode="append")
+    return spark.read.schema(_PLACE_SCHEMA).parquet(folder)
+
+
+def _cut_pieces(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[pa.RecordBatch]:
+    for docs in (batch[part] for batch in batches for part in slices(batch["ids"])):
+        texts, places = _from_binary(docs["ids"], kind), docs["places"].flatten()
+        owners = np.repeat(np.arange(len(docs)), pc.list_value_length(docs["places"]))
+        starts, lengths = np.asarray(places.field("start")), np.asarray(places.field("length"))
+        ids = texts.ids.take(ranges(texts.bounds[owners] + starts, lengths)).astype("<u4")
+        pieces = {
+            "doc_id": docs["doc_id"].take(owners),
+            "start": starts,
+            "length": lengths,
+            "doc_tokens": docs["doc_tokens"].take(owners),
+            **{name: places.field(name) for name in ("sequence_id", "offset", "bm25")},
+            "ids": _to_binary(TokenRuns(ids, bounds_of(lengths))),
+        }
+        yield pa.record_batch(pieces)
 
 
 def _to_binary(runs: TokenRuns) -> pa.Array:

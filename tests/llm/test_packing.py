@@ -12,8 +12,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyloom.llm import bm25, queries, vocabularies
+from tallyloom.llm import bm25, packing, queries, vocabularies, window_filling
 from tallyloom.llm.packing import PackingSettings, assemble_sequences, pack_documents
+from tallyloom.llm.relational import stored
 from tallyloom.llm.text_batches import bounds_of
 from tallyloom.llm.tokenization import JsonTokenizer, TokenRuns
 from tests.llm.corpora import ODD_ROWS, prose
@@ -40,6 +41,27 @@ def sequence_lengths(pieces: list) -> list[int]:
     return lengths
 
 
+def assert_best_unused_neighbours(packed, ids: dict[int, np.ndarray]) -> None:
+    """Replay the packing of distinct texts against BM25 over all whole documents."""
+    counts = {doc_id: Counter(own.tolist()) for doc_id, own in ids.items()}
+    left = {doc_id: len(own) for doc_id, own in ids.items()}
+    with_term, mean = Counter(term for own in counts.values() for term in own), np.mean(list(left.values()))
+    idf = {term: math.log(1 + (len(ids) - n + 0.5) / (n + 0.5)) for term, n in with_term.items()}
+
+    def score(seed: int, other: int) -> float:
+        damping = 1.2 * (0.25 + 0.75 * len(ids[other]) / mean)
+        return sum(idf[term] * n * 2.2 / (n + damping) for term, n in counts[other].items() if term in counts[seed])
+
+    for _, offset, doc_id, length, found in rows(packed, "sequence_id", "offset", "doc_id", "length", "bm25"):
+        if offset == 0:
+            seed = doc_id
+        else:
+            assert found == pytest.approx(score(seed, doc_id))
+            assert found == pytest.approx(max(score(seed, other) for other in ids if left[other]))
+        left[doc_id] -= length
+    assert not any(left.values())
+
+
 @pytest.mark.parametrize("name", [vocabularies.WORD_BPE, "byte_bpe_50k.json"])
 def test_the_wrapped_tokenizer_gives_the_librarys_ids(name):
     path = str(vocabularies.locate(None, name))
@@ -108,6 +130,18 @@ def test_neighbours_share_a_window_and_copies_do_not(table):
     assert [np.ravel(own).tolist() for own in windows.values()] == [[0, 5], [1, 3], [2, 4], [6, 7]]
 
 
+@pytest.mark.parametrize("in_blocks", [False, True], ids=["one search", "many searches"])
+def test_every_neighbour_is_the_best_unused_one_of_all_shards(as_if_huge, table, ids_of, monkeypatch, in_blocks):
+    if in_blocks:
+        monkeypatch.setattr(window_filling, "_SEEDS_AT_ONCE", 8)
+        monkeypatch.setattr(window_filling, "_NEIGHBOURS_AT_ONCE", 6)
+        monkeypatch.setattr(packing, "_COLLECTED_RANKINGS", 0)
+    texts = {no: prose(1 + no % 13, no) for no in range(50)}
+    packed = pack_documents(table("doc_id int, text string", texts.items()), PackingSettings(80, shard_tokens=200))
+    assert_best_unused_neighbours(packed, {no: ids_of(text) for no, text in texts.items()})
+    assert set(sequence_lengths(packed.collect())[:-1]) == {80}
+
+
 def test_even_the_least_weighty_term_of_a_long_seed_finds_its_neighbour(table, ids_of):
     seed = prose(500, 1) + " zebra"
     docs = table("doc_id int, text string", [(0, seed), (1, "piano"), (2, "zebra")])
@@ -122,6 +156,14 @@ def test_a_window_of_many_neighbours_takes_them_best_first(table):
     assert len(scores) == 149 and scores == sorted(scores, reverse=True)
 
 
+def test_a_task_that_holds_more_than_its_share_of_the_best_gives_them_all(table, ids_of, monkeypatch):
+    monkeypatch.setattr(window_filling, "_NEIGHBOURS_AT_ONCE", 64)
+    monkeypatch.setattr(packing, "stored", lambda df, label: stored(df.coalesce(1), label))
+    texts = {no: prose(3, no) for no in range(60)}
+    packed = pack_documents(table("doc_id int, text string", texts.items()))
+    assert_best_unused_neighbours(packed, {no: ids_of(text) for no, text in texts.items()})
+
+
 def test_sequences_are_assembled_and_padded(table, ids_of):
     pieces = pack_documents(table("doc_id int, text string", [(1, "one two"), (2, "two three")]), PackingSettings(4))
     found = [(np.frombuffer(ids, "<u4").tolist(), *rest) for _, ids, *rest in rows(assemble_sequences(pieces, 4, 7))]
@@ -134,7 +176,10 @@ def test_the_index_scores_by_the_bm25_formula():
     texts = [random.zipf(1.5, length).clip(max=65_535).astype("<u2") for length in random.integers(1, 60, 30)]
     with_term = np.bincount(np.concatenate([np.unique(text) for text in texts]))
     runs = TokenRuns(np.concatenate(texts), bounds_of(list(map(len, texts))))
-    index = bm25.IndexShard(runs, bm25.CorpusStatistics.of(with_term, len(texts), len(runs.ids)))
+    corpus = bm25.CorpusStatistics.of(with_term, len(texts), len(runs.ids))
+    owners, terms, counts = bm25.term_frequencies(runs)
+    terms = TokenRuns(terms, bounds_of(np.bincount(owners)))
+    scores = bm25.IndexShard(terms, counts, np.diff(runs.bounds), corpus).scores(terms)
 
     def weight(term: int, text: np.ndarray) -> float:
         count, idf = (text == term).sum(), math.log(1 + (30 - with_term[term] + 0.5) / (with_term[term] + 0.5))
@@ -142,7 +187,7 @@ def test_the_index_scores_by_the_bm25_formula():
 
     for seed, own in enumerate(texts):
         expected = [sum(weight(term, text) for term in set(own)) for text in texts]
-        assert index.scores(seed) == pytest.approx(expected)
+        assert scores[seed] == pytest.approx(expected)
 
 
 def test_an_empty_table(no_docs):
