@@ -1,8 +1,9 @@
 """Token ids written in training order, as binary shards that a trainer reads from front to back.
 
-Documents are tokenised once and cut into sequences of one length. A keyed Feistel permutation gives each sequence its
-slot in the training order without any sort by random keys, and each range of slots becomes one file. All sequences
-take the same number of bytes, so resuming at a slot is a single seek.
+Documents are tokenised once, and a prefix sum of their token counts in the order of their ids cuts them into sequences
+of one length. A keyed Feistel permutation gives each sequence its slot in the training order without any sort by random
+keys, and each range of slots becomes one file. All sequences take the same number of bytes, so resuming at a slot is a
+single seek.
 
 A finished folder holds ``shard-NNNNNNNN.bin`` files, an ``index`` table and, written last, ``manifest.json``.
 """
@@ -12,7 +13,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from uuid import uuid4
 
@@ -24,12 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.errors import InputError
-from tallyloom.frames import arrow_schema
+from tallyloom.frames import arrow_schema, with_fixed_partitions
 from tallyloom.functions.numeric import div
 from tallyloom.llm import feistel
-from tallyloom.llm.relational import stored
-from tallyloom.llm.text_batches import bounds_of
+from tallyloom.llm.text_batches import bounds_of, slices
 from tallyloom.llm.tokenization import ByteTokenizer, id_type
+from tallyloom.operators.ordering import SEGMENT, in_segments
 from tallyloom.settings import SHUFFLE_PARTITIONS
 from tallyloom.storage.files import absolute_uri, child, exists, write_small_file
 from tallyloom.storage.tables import write_table
@@ -37,7 +38,7 @@ from tallyloom.storage.tables import write_table
 MANIFEST = "manifest.json"
 INDEX = "index"
 
-_SEQUENCE_SCHEMA = "place bigint, doc_ids array<bigint>, n_tokens int, compressed binary"
+_PART_SCHEMA = "sequence_no bigint, segment int, doc_ids array<bigint>, n_tokens int, compressed binary"
 _INDEX_SCHEMA = """slot bigint, file_name string, byte_offset bigint, sequence_no bigint, doc_ids array<bigint>,
     n_tokens int, bytes_crc32 bigint"""
 
@@ -81,8 +82,9 @@ def write_token_shards(
     """Write all of ``docs`` to ``folder`` with the tiktoken ranks in ``vocabulary``, and return the stored index.
 
     The index has a row per sequence: its ``slot``, ``file_name``, ``byte_offset``, ``sequence_no`` in corpus order,
-    the ``doc_ids`` that it holds tokens of, ``n_tokens`` before padding, and ``bytes_crc32``. Corpus order is that of
-    the partitions of ``docs``, and only the last sequence of each is padded.
+    the ``doc_ids`` that it holds tokens of, ``n_tokens`` before padding, and ``bytes_crc32``. Corpus order goes by id,
+    null first, and then by a hash of the text. Only its last sequence is padded, and the shards do not depend on row
+    order or partitioning. ``docs`` is read more than once, so checkpoint it first if it is costly.
 
     Every row is written, repeated or not. A null or empty text is just the end id, a long one runs on through many
     sequences, an empty table gives no shard, and other columns are ignored. Executors write through ``pyarrow.fs``,
@@ -94,16 +96,18 @@ def write_token_shards(
     if exists(spark, child(folder, MANIFEST)):
         raise InputError(f"{folder} already holds finished shards")
 
-    texts = docs.select(F.col(id_column).cast("bigint"), text_column)
-    cut = partial(_cut_sequences, tokenizer=tokenizer, length=sequence_length)
-    sequences = stored(_map_rows(texts, cut, _SEQUENCE_SCHEMA).withColumn("part", F.spark_partition_id()), "sequences")
-    sizes = dict(sequences.groupBy("part").count().collect())
-    firsts = bounds_of([sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)])
-    kind = id_type(tokenizer.end_id + 1).str
-    manifest = Manifest(int(firsts[-1]), sequence_length, sequences_per_shard, kind, tokenizer.end_id, key)
+    encoded, order = _tokenised(docs, id_column, text_column, tokenizer), ["doc_id", "text_hash"]
+    # Summing and cutting read the same shuffle, so no text is tokenised twice.
+    segments = with_fixed_partitions(in_segments(encoded, [], order, large_rows=True))
+    sizes = dict(segments.groupBy(SEGMENT).sum("n_tokens").collect())
+    firsts = bounds_of([sizes.get(segment, 0) for segment in range(max(sizes, default=0) + 1)]).tolist()
+    ordered = segments.sortWithinPartitions(SEGMENT, *order).select(SEGMENT, "doc_id", "compressed")
+    kind, n_sequences = id_type(tokenizer.end_id + 1).str, -(-firsts[-1] // sequence_length)
+    manifest = Manifest(n_sequences, sequence_length, sequences_per_shard, kind, tokenizer.end_id, key)
+    parts = _map_rows(ordered, partial(_cut_sequences, firsts=firsts, manifest=manifest), _PART_SCHEMA)
 
     write = partial(_write_shards, uri=absolute_uri(spark, folder), manifest=manifest)
-    index = write_table(_map_rows(_in_slot_order(sequences, firsts, manifest), write, _INDEX_SCHEMA), folder, INDEX)
+    index = write_table(_map_rows(_in_slot_order(parts, manifest), write, _INDEX_SCHEMA), folder, INDEX)
     write_small_file(spark, folder, MANIFEST, json.dumps(asdict(manifest), indent=2) + "\n")
     return index
 
@@ -131,49 +135,69 @@ def _map_rows(df: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tup
     return df.mapInArrow(run, schema)
 
 
-def _cut_sequences(docs: Iterator[tuple], tokenizer: ByteTokenizer, length: int) -> Iterator[tuple]:
-    compress = zstandard.ZstdCompressor(_ZSTD_LEVEL).compress
-    place, doc_ids, pieces, filled = 0, [], [], 0
-    for doc_id, text in docs:
-        ids = tokenizer.encode(text or "")
-        while len(ids):
-            piece, ids = ids[: length - filled], ids[length - filled :]
-            doc_ids.append(doc_id)
-            pieces.append(piece.tobytes())
-            filled += len(piece)
-            if filled == length:
-                yield place, doc_ids, filled, compress(b"".join(pieces))
-                place, doc_ids, pieces, filled = place + 1, [], [], 0
-    if filled:
-        yield place, doc_ids, filled, compress(b"".join(pieces))
-
-
-def _in_slot_order(sequences: DataFrame, firsts: np.ndarray, manifest: Manifest) -> DataFrame:
+def _tokenised(docs: DataFrame, id_column: str, text_column: str, tokenizer: ByteTokenizer) -> DataFrame:
+    @F.arrow_udf("n_tokens bigint, compressed binary")
+    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compress = zstandard.ZstdCompressor(_ZSTD_LEVEL).compress
+        for texts in (batch[part] for batch in batches for part in slices(batch)):
+            encoded = [tokenizer.encode(text.as_py()) for text in texts]
+            columns = [list(map(len, encoded)), [compress(ids.tobytes()) for ids in encoded]]
+            yield pa.StructArray.from_arrays(columns, ["n_tokens", "compressed"])
+
+    texts = docs.select(F.col(id_column).cast("bigint"), F.coalesce(text_column, F.lit(""))).toDF("doc_id", "text")
+    encoded = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), tokens("text").alias("tokens"))
+    return encoded.select("doc_id", "text_hash", "tokens.*")
+
+
+def _cut_sequences(docs: Iterator[tuple], firsts: list[int], manifest: Manifest) -> Iterator[tuple]:
+    """Each segment's part of every sequence that it reaches into. ``firsts`` counts the tokens before a segment."""
+    compress, length = zstandard.ZstdCompressor(_ZSTD_LEVEL).compress, manifest.sequence_length
+    decompress = zstandard.ZstdDecompressor().decompress
+    for segment, members in groupby(docs, itemgetter(0)):
+        (sequence_no, filled), doc_ids, pieces = divmod(firsts[segment], length), [], []
+        for _, doc_id, compressed in members:
+            ids = np.frombuffer(decompress(compressed), manifest.id_type)
+            while len(ids):
+                piece, ids = ids[: length - filled], ids[length - filled :]
+                doc_ids.append(doc_id)
+                pieces.append(piece)
+                filled += len(piece)
+                if filled == length:
+                    yield sequence_no, segment, doc_ids, sum(map(len, pieces)), compress(b"".join(pieces))
+                    sequence_no, doc_ids, pieces, filled = sequence_no + 1, [], [], 0
+        if pieces:
+            yield sequence_no, segment, doc_ids, sum(map(len, pieces)), compress(b"".join(pieces))
+
+
+def _in_slot_order(parts: DataFrame, manifest: Manifest) -> DataFrame:
     """Whole shards per partition. Slots are dense, so the ranges are known without sampling and are equally large."""
 
-    @F.arrow_udf("sequence_no bigint, slot bigint")
-    def numbers(parts: pa.Array, places: pa.Array) -> pa.Array:
-        in_corpus = firsts[np.asarray(parts)] + np.asarray(places)
-        slots = feistel.permuted(in_corpus, manifest.n_sequences, manifest.key)
-        return pa.StructArray.from_arrays([in_corpus, slots], ["sequence_no", "slot"])
+    @F.arrow_udf("bigint")
+    def slot(numbers: pa.Array) -> pa.Array:
+        return pa.array(feistel.permuted(np.asarray(numbers), manifest.n_sequences, manifest.key))
 
-    numbered = sequences.withColumn("numbers", numbers("part", "place"))
-    slotted = numbered.select("numbers.slot", "numbers.sequence_no", "doc_ids", "n_tokens", "compressed")
+    slotted = parts.select(slot("sequence_no").alias("slot"), "*")
     n_shards = max(1, -(-manifest.n_sequences // manifest.sequences_per_shard))
-    partitions = min(n_shards, SHUFFLE_PARTITIONS.of(sequences.sparkSession))
+    partitions = min(n_shards, SHUFFLE_PARTITIONS.of(parts.sparkSession))
     partition = div(div(F.col("slot"), manifest.sequences_per_shard) * partitions, n_shards)
-    return slotted.repartitionById(partitions, partition.cast("int")).sortWithinPartitions("slot")
+    return slotted.repartitionById(partitions, partition.cast("int")).sortWithinPartitions("slot", "segment")
 
 
-def _write_shards(sequences: Iterator[tuple], uri: str, manifest: Manifest) -> Iterator[tuple]:
+def _whole_sequences(parts: Iterator[tuple]) -> Iterator[tuple]:
+    for numbers, own in groupby(parts, itemgetter(0, 1)):
+        *_, doc_ids, n_tokens, compressed = zip(*own)
+        yield *numbers, list(chain(*doc_ids)), sum(n_tokens), b"".join(map(zstandard.decompress, compressed))
+
+
+def _write_shards(parts: Iterator[tuple], uri: str, manifest: Manifest) -> Iterator[tuple]:
     file_system, root = FileSystem.from_uri(uri)
     file_system.create_dir(root)
     padding = np.full(manifest.sequence_length, manifest.end_id, manifest.id_type).tobytes()
-    for name, members in groupby(sequences, lambda sequence: manifest.locate(sequence[0])[0]):
+    for name, members in groupby(_whole_sequences(parts), lambda sequence: manifest.locate(sequence[0])[0]):
         draft = child(root, f".{name}.{uuid4().hex}")
         with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as shard:
-            for slot, *facts, compressed in members:
-                record = (zstandard.decompress(compressed) + padding)[: manifest.stride]
+            for slot, *facts, ids in members:
+                record = (ids + padding)[: manifest.stride]
                 shard.write(record)
                 yield slot, *manifest.locate(slot), *facts, zlib.crc32(record)
         file_system.move(draft, child(root, name))

@@ -90,14 +90,17 @@ def scan_in_order(
     return union_all(scan(rows, keys, order, stages, drop_copies) for rows, scan in routes if rows is not None)
 
 
-def in_segments(df: DataFrame, keys: Sequence[str], order: Sequence[str], has_copies: bool = False) -> DataFrame:
+def in_segments(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], has_copies: bool = False, large_rows: bool = False
+) -> DataFrame:
     """``df`` in partitions of about equal size, each an unsorted ``SEGMENT`` whose rows follow those of the one before.
 
     With ``has_copies``, a row that repeats often enough to fill a segment is merged first; other copies may stay.
+    With ``large_rows``, even a few rows are worth a segment.
     """
-    starts = _segment_starts(df.select(*keys, *order))
+    starts = _segment_starts(df.select(*keys, *order), large_rows)
     if has_copies and len(set(starts)) < len(starts):
-        return in_segments(checkpointed(df.distinct()), keys, order)
+        return in_segments(checkpointed(df.distinct()), keys, order, large_rows=large_rows)
     return _with_segment(df, [*keys, *order], starts).repartitionById(len(starts) + 1, SEGMENT)
 
 
@@ -168,14 +171,14 @@ def _scan_segments(
     return rows.drop(SEGMENT)
 
 
-def _segment_starts(places: DataFrame) -> list[str]:
+def _segment_starts(places: DataFrame, large_rows: bool) -> list[str]:
     """Where each segment but the first starts, as JSON. Segments are about equal, at most one per partition.
 
     ``repartitionByRange`` would draw new bounds for every branch of a plan. With fixed ones, a row's segment
     depends on the row alone, on a retry too.
     """
     spark, n_rows = places.sparkSession, places.count()
-    worthwhile = n_rows * _SEGMENTS_PER_HOT_KEY // max(1, HOT_KEY_ROWS.of(spark))
+    worthwhile = n_rows if large_rows else n_rows * _SEGMENTS_PER_HOT_KEY // max(1, HOT_KEY_ROWS.of(spark))
     # A lone segment would be folded into a constant, leaving the join of the carries without a key.
     n_segments = max(2, min(SHUFFLE_PARTITIONS.of(spark), worthwhile))
     n_sampled = min(n_segments * _SAMPLES_PER_SEGMENT, _MAX_SAMPLES)

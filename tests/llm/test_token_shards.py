@@ -5,11 +5,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.errors import InputError
 from tallyloom.llm import feistel, queries
 from tallyloom.llm.token_shards import read_sequences, write_token_shards
 from tallyloom.llm.tokenization import ByteTokenizer
+from tallyloom.session import configured
 from tests.llm.corpora import prose
 from tests.support.compare import rows
 
@@ -50,7 +52,7 @@ def test_odd_rows_come_back_from_the_files(odd_docs, tokenizer, output):
         assert Path(output, name).read_bytes()[offset : offset + 1_000] == ids.tobytes()
         assert zlib.crc32(ids) == checksum and set(ids[n_tokens:]) <= {tokenizer.end_id}
     assert {shard.stat().st_size for shard in sorted(Path(output).glob("*.bin"))[:-1]} == {16_000}
-    assert sum(row[5] < 500 for row in index) <= odd_docs.rdd.getNumPartitions()
+    assert sum(row[5] < 500 for row in index) <= 1
 
     restored, unfinished = [], []
     for slot, _, _, _, doc_ids, n_tokens, _ in sorted(index, key=lambda row: row[3]):
@@ -60,7 +62,20 @@ def test_odd_rows_come_back_from_the_files(odd_docs, tokenizer, output):
             if token == tokenizer.end_id:
                 restored.append((next(owners), tokenizer.encoding.decode(unfinished[:-1])))
                 unfinished = []
-    assert restored == [(row.doc_id, row.text or "") for row in odd_docs.select("doc_id", "text").collect()]
+    in_order = odd_docs.select("doc_id", "text").orderBy("doc_id")
+    assert restored == [(row.doc_id, row.text or "") for row in in_order.collect()]
+
+
+def test_the_shards_depend_on_the_rows_and_the_key_alone(spark, table, tmp_path):
+    docs = table("doc_id int, text string", [(no % 11 or None, prose(no % 9, no)) for no in range(40)])
+
+    def written(layout, partitions: int) -> tuple:
+        folder = tmp_path / str(partitions)
+        with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
+            index = rows(write_token_shards(layout, str(folder), sequence_length=100, sequences_per_shard=2))
+        return index, [shard.read_bytes() for shard in sorted(folder.glob("*.bin"))]
+
+    assert written(docs, 8) == written(docs.orderBy(F.desc("text")).coalesce(1), 1) == written(docs.repartition(7), 30)
 
 
 def test_a_reader_resumes_anywhere_and_only_the_key_changes_the_order(table, tmp_path):
