@@ -142,6 +142,13 @@ def test_every_neighbour_is_the_best_unused_one_of_all_shards(as_if_huge, table,
     assert set(sequence_lengths(packed.collect())[:-1]) == {80}
 
 
+def test_a_document_longer_than_a_shard_is_one_query_and_counts_once(table, ids_of):
+    texts = {0: "zebra " + prose(600, 1), 1: "piano", 2: "zebra", 3: prose(3, 2)}
+    packed = pack_documents(table("doc_id int, text string", texts.items()), PackingSettings(100, shard_tokens=400))
+    assert_best_unused_neighbours(packed, {no: ids_of(text) for no, text in texts.items()})
+    assert packed.where("doc_id = 2").first().bm25 > 0
+
+
 def test_even_the_least_weighty_term_of_a_long_seed_finds_its_neighbour(table, ids_of):
     seed = prose(500, 1) + " zebra"
     docs = table("doc_id int, text string", [(0, seed), (1, "piano"), (2, "zebra")])
