@@ -24,9 +24,10 @@ from tallyloom.llm.text_batches import Units, bounds_of, ranges, release_memory,
 _BYTE_BPE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WORD_BPE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 
-# Stretches that end before a space where possible, which changes no id. Unbroken runs are cut so that merging them
-# takes bounded time and stack.
-_STRETCH = re.compile(r".{1,16384}+\Z|.{1,16384}(?<=\S)(?= )|.{16384}", re.DOTALL)
+# A long piece of white space, exactly as that byte-level split finds it. tiktoken's matcher runs out of stack on these.
+_WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_GAP_CHARS = 16_384
+_LONG_GAP = re.compile(rf"(?<![{_WHITE_SPACE}])([{_WHITE_SPACE}]{{{_LONG_GAP_CHARS},}})(?![^{_WHITE_SPACE}])")
 
 # The text preparation of a tokenizer that lower-cases, drops white space and keeps letters apart from punctuation.
 _WORD_BY_WORD = (
@@ -92,13 +93,21 @@ class ByteTokenizer:
 
     @cached_property
     def encoding(self) -> tiktoken.Encoding:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.rank_lines.splitlines())}
-        return tiktoken.Encoding("ranks", pat_str=_BYTE_BPE_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        return self._split_by(_BYTE_BPE_SPLIT)
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text, and then ``end_id``."""
-        ids = chain.from_iterable(self.encoding.encode_ordinary(stretch[0]) for stretch in _STRETCH.finditer(text))
-        return np.fromiter(chain(ids, [self.end_id]), id_type(self.end_id + 1))
+        """The ids of a whole text, and then ``end_id``. An unbroken run of any length is merged as one piece."""
+        stretches = _LONG_GAP.split(text) if len(text) >= _LONG_GAP_CHARS else [text]
+        runs = ((self._unsplit if no % 2 else self.encoding).encode_ordinary(own) for no, own in enumerate(stretches))
+        return np.fromiter(chain(chain.from_iterable(runs), [self.end_id]), id_type(self.end_id + 1))
+
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        return self._split_by(r"(?s).+")
+
+    def _split_by(self, pattern: str) -> tiktoken.Encoding:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.rank_lines.splitlines())}
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @dataclass

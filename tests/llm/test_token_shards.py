@@ -42,6 +42,18 @@ def test_long_texts_get_the_ids_of_the_whole_and_unbroken_runs_survive(tokenizer
         assert tokenizer.encoding.decode(tokenizer.encode(run)[:-1].tolist()) == run
 
 
+@pytest.mark.parametrize("separator", ["\n", "\t", "。", "+", ""])
+def test_long_texts_without_spaces_get_the_ids_of_the_whole(tokenizer, separator):
+    text = prose(30_000, 0).replace(" ", separator)
+    assert tokenizer.encode(text).tolist() == [*tokenizer.encoding.encode_ordinary(text), tokenizer.end_id]
+
+
+@pytest.mark.parametrize("after", ["", "word", "\x1c", "'s", "\nword"])
+def test_long_gaps_get_the_ids_of_the_whole(tokenizer, after):
+    for text in ("one" + gap * 20_001 + after for gap in (" ", "\n", "\u3000\xa0\t ")):
+        assert tokenizer.encode(text).tolist() == [*tokenizer.encoding.encode_ordinary(text), tokenizer.end_id]
+
+
 def test_odd_rows_come_back_from_the_files(odd_docs, tokenizer, output):
     index = rows(write_token_shards(odd_docs, output, sequence_length=500, sequences_per_shard=16))
     sequences = list(read_sequences(output))
