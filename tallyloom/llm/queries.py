@@ -3,7 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import embedding_dedup, language_id, mixing, packing, quality, secret_scan, simhash, token_shards
+from tallyloom.frames import computed_once
+from tallyloom.llm import (
+    embedding_dedup,
+    importance,
+    language_id,
+    mixing,
+    packing,
+    prefix_trie,
+    quality,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    token_shards,
+)
+from tallyloom.llm.relational import words_of
 from tallyloom.sources.tables import spread_over_cores, table_path
 from tallyloom.storage.scratch import new_folder
 
@@ -86,5 +100,24 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document has and loses to earlier documents, and a digest of those that it keeps."""
+    cleaned = substring_dedup.remove_repeated_spans(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    n_words, digest = F.size("kept") + F.col("n_removed"), F.sha2(F.array_join("kept", " "), 256)
+    counted = computed_once(cleaned, kept=words_of("text"))
+    return counted.select("doc_id", n_words.alias("n_words"), "n_removed", digest.alias("kept_sha256"))
+
+
+def benchmark_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and the ranks of the tenth that is drawn by it."""
+    docs, target = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return importance.rank_by_importance(docs, target)
+
+
+def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the conversations that end there."""
+    return prefix_trie.prefix_trie(turns, conv_ids).with_ending_digests().drop("node")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

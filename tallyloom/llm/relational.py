@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.session import configured
 from tallyloom.storage.scratch import new_folder
 
 # A word, as a regular expression: anything between ASCII white space.
@@ -12,12 +13,20 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _FRACTION_BITS = 52
 
+# Spark would otherwise keep a finished query's shuffle files until its next garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def quoted(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def words_of(text: Column | str, word: str = WORD) -> Column:
+    """The array of a text's words; empty for a null text."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(word), 0)
+
+
 def uniform(*keys: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but depends on ``keys`` alone, so retries agree."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 64 - _FRACTION_BITS) + 0.5) / 2.0**_FRACTION_BITS
@@ -46,5 +55,6 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Cut lineage with a compressed table in the shared folder. Unlike a checkpoint, it can be read by column."""
     path = new_folder(df.sparkSession, label)
-    df.write.parquet(path, compression="zstd")
+    with configured(df.sparkSession, _RELEASE_SHUFFLES):
+        df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from tallyloom.kernels import arrays
 
@@ -44,6 +45,24 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each run of ``values`` as one binary value, which Spark moves far faster than an array."""
+    offsets, data = (bounds * values.itemsize).astype(np.int32), np.ascontiguousarray(values)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def from_binary(runs: pa.Array | pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``to_binary``. A null is an empty run."""
+    runs = runs.fill_null(b"")
+    lengths = np.asarray(pc.binary_length(runs)) // np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(np.asarray(runs)), kind), bounds_of(lengths)
+
+
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each string."""
+    return np.fromiter(map(xxh3_64_intdigest, np.asarray(strings.cast(pa.large_binary()))), np.uint64, len(strings))
+
+
 class Units(NamedTuple):
     """The words or lines of some texts. Those of text ``i`` are ``distinct[codes[bounds[i]:bounds[i + 1]]]``."""
 
