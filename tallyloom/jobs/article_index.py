@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import mentioned_terms
 from tallyloom.operators.keyed import last_per_key
+from tallyloom.operators.skew import Measured
 from tallyloom.operators.terms import Search, rank_among_hits, search_many
 from tallyloom.storage.files import child
-from tallyloom.storage.scratch import checkpointed
 from tallyloom.storage.tables import KeyedTable, open_table, write_partitioned, write_table
 from tallyloom.vocabulary import LANGUAGES
 
@@ -41,32 +41,32 @@ def search_index(
 class LatestPagesIndex:
     """An index of only the latest version of each title, kept current as batches of articles arrive.
 
-    A merge writes just the entries of the titles that it changes, and a tombstone for each term that they lost. The
-    entries are partitioned by term. Beside them, every title's version is stored even when it mentions no term, so
-    that a replayed older version cannot come back.
+    It is one table, partitioned by term. A merge writes just the entries of the titles that it changes, and marks as
+    stale those of the terms that they lost. Each title also has a row without a term that lists all its ``terms``,
+    even if there are none, so that a replayed older version cannot come back.
     """
 
     def __init__(self, spark: SparkSession, folder: str, terms: Sequence[str] = LANGUAGES):
-        schema = "title string, line_no bigint, terms array<string>"
-        self._pages = KeyedTable(spark, child(folder, "pages"), schema, ["title"])
-        schema = "term string, title string, line_no bigint, is_stale boolean"
-        self._entries = KeyedTable(spark, child(folder, "entries"), schema, ["term", "title"], partition_by=["term"])
+        schema = "term string, title string, line_no bigint, is_stale boolean, terms array<string>"
+        self._table = KeyedTable(spark, child(folder, "pages"), schema, ["term", "title"], partition_by=["term"])
         self._terms = terms
 
     def merge(self, articles: DataFrame) -> None:
         """Take in articles. The greatest ``line_no`` of a title wins, so repeating a batch changes nothing."""
         terms = mentioned_terms(F.col("article_text"), self._terms).alias("terms")
-        incoming = checkpointed(last_per_key(articles.select("title", "line_no", terms), "title", ["line_no"]))
-        known = self._pages.lookup(incoming).toDF("title", "old_line_no", "old_terms")
+        incoming = Measured.of(last_per_key(articles.select("title", "line_no", terms), "title", ["line_no"]))
+        titles = incoming.reduced_to(incoming.rows.select("title")).for_join()
+        known = self._table.read().where(F.col("term").isNull()).join(titles, "title", "left_semi")
+        known = known.select("title", "line_no", "terms").toDF("title", "old_line_no", "old_terms")
         is_newer = F.col("old_line_no").isNull() | (F.col("line_no") > F.col("old_line_no"))
-        changed = checkpointed(incoming.join(known, "title", "left").where(is_newer))
+        changed = incoming.rows.join(known, "title", "left").where(is_newer)
 
-        touched = changed.withColumn("term", F.explode(F.array_union("terms", F.coalesce("old_terms", "terms"))))
-        # The pages are written last and commit the version. Until then its entries are unseen, and can be replaced.
-        version = self._pages.next_version()
-        self._entries.upsert(touched.withColumn("is_stale", ~F.array_contains("terms", F.col("term"))), version)
-        self._pages.upsert(changed, version)
+        touched = F.array_append(F.array_union("terms", F.coalesce("old_terms", "terms")), F.lit(None).cast("string"))
+        term = F.col("term")
+        marks = {"is_stale": ~F.array_contains("terms", term), "terms": F.when(term.isNull(), F.col("terms"))}
+        self._table.upsert(changed.withColumn("term", F.explode(touched)).withColumns(marks))
 
     def entries(self) -> DataFrame:
         """One row per ``term`` and ``title``, with the ``line_no`` of the version that mentions it."""
-        return self._entries.read(before=self._pages.next_version()).where(~F.col("is_stale")).drop("is_stale")
+        current = self._table.read().where(F.col("term").isNotNull() & ~F.col("is_stale"))
+        return current.select("term", "title", "line_no")

@@ -1,27 +1,22 @@
 """Parquet tables: plain ones that a rerun replaces, and versioned ones that change without ever being partial."""
 
 import logging
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.errors import InputError
-from tallyloom.frames import small_table, union_all
-from tallyloom.operators.skew import Measured
+from tallyloom.frames import small_table
 from tallyloom.storage.files import child, exists, names_in
 
 _log = logging.getLogger(__name__)
 
 VERSION = "version"
 
-# A keyed table's files are sorted by this hash of the key, so that a lookup skips the pages of all other buckets.
-_BUCKET = "key_bucket"
-_BUCKETS = 1024
-
 # Fixed here because a cluster's defaults could leave stale partitions behind or omit the completion marker.
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
@@ -103,12 +98,11 @@ class VersionedTable:
 
 
 class KeyedTable:
-    """A table with one row per key that takes upserts, at a cost that follows the upsert and not the table.
+    """A table with one row per key, kept as the Parquet files of its upserts. The row upserted last wins.
 
-    An upsert stores only its own rows as a layer, and readers lay the layers over each other. Every ``max_layers``
-    layers of one generation are merged into one of the next, so a row is rewritten a logarithmic number of times and
-    readers see few layers. Among rows of one key the greatest ``newest_by`` wins, which by default is the one upserted
-    last. ``partition_by`` names keys with few values, which get a subfolder each.
+    An upsert writes only its own rows, and reading merges them with one aggregate. After every ``compact_every``
+    upserts the merged rows are stored as a snapshot, which later reads start from. ``partition_by`` names keys with
+    few values, which get a subfolder each.
     """
 
     def __init__(
@@ -117,85 +111,39 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        newest_by: Sequence[str] = (VERSION,),
-        max_layers: int = 16,
+        compact_every: int = 32,
         partition_by: Sequence[str] = (),
     ):
-        self._spark, self._path, self._schema, self._partition_by = spark, path, schema, partition_by
-        self._keys, self._newest_by, self._fan_in = list(keys), newest_by, max(2, max_layers)
-        self._fields = StructType.fromDDL(schema)
+        self._upserts = VersionedTable(spark, child(path, "upserts"), schema, partition_by)
+        self._snapshots = VersionedTable(spark, child(path, "snapshots"), schema, partition_by)
+        self._columns, self._keys, self._compact_every = StructType.fromDDL(schema).names, list(keys), compact_every
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> int:
         """Merge ``rows``, which have one row per key, as the given or next version, and return its number."""
-        version = self.next_version() if version is None else version
-        self._write(rows, 1, version)
-        span = self._fan_in
-        while (version + 1) % span == 0:
-            layers = self._layers(before=version + 1, since=version + 1 - span, below_span=span)
-            self._write(self._merged(self._stacked(layers), len(layers)), span, version)
-            span *= self._fan_in
+        version = self._next_version() if version is None else version
+        # Only earlier versions go into a snapshot, since a stream may still write its latest one again.
+        if version and version % self._compact_every == 0 and not self._snapshots.is_complete(version - 1):
+            self._snapshots.write(self.read(before=version), version - 1)
+        self._upserts.write(rows, version)
         return version
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a version was merged."""
-        layers = self._layers(before)
-        return self._merged(self._stacked(layers), len(layers))
-
-    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """``read`` for some keys only. The buckets of other keys are not read, and their rows are not merged."""
-        layers = self._layers(before)
-        rows = self._stacked(layers)
-        if layers:
-            key = F.struct(*self._keys)
-            wanted = Measured.of(self._with_bucket(keys).select(_BUCKET, key.alias("_key")).distinct())
-            buckets = wanted.rows.agg(F.array_join(F.collect_set(F.col(_BUCKET).cast("string")), ",")).first()[0]
-            nearby = rows.where(f"{_BUCKET} IN ({buckets or 'NULL'})")
-            rows = nearby.join(wanted.for_join().select("_key"), key == F.col("_key"), "left_semi")
-        return self._merged(rows, len(layers))
+        snapshot = list(islice(self._snapshots.versions(before), 1))
+        later = list(takewhile(lambda version: version > max(snapshot, default=-1), self._upserts.versions(before)))
+        rows = self._upserts.read(later).unionByName(self._snapshots.read(snapshot))
+        if len(snapshot) + len(later) > 1:
+            values = F.struct(*(name for name in self._columns if name not in self._keys))
+            rows = rows.groupBy(self._keys).agg(F.max_by(values, VERSION).alias("_row")).select(*self._keys, "_row.*")
+        return rows.select(self._columns)
 
     def upserted(self, version: int) -> DataFrame:
         """The rows that one version brought."""
-        return self._generation(1).read([version]).select(self._fields.names)
-
-    def next_version(self) -> int:
-        return next(self._generation(1).versions(), -1) + 1
+        return self._upserts.read([version]).select(self._columns)
 
     def is_new(self) -> bool:
         """Whether nothing has been stored yet."""
-        return self.next_version() == 0
-
-    def _generation(self, span: int) -> VersionedTable:
-        """The layers that each stand for ``span`` versions up to their own."""
-        folder = child(self._path, "upserts" if span == 1 else f"merged-{span}")
-        return VersionedTable(self._spark, folder, f"{self._schema}, {_BUCKET} int", self._partition_by)
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        typed = {key: F.col(key).cast(self._fields[key].dataType) for key in self._keys}
-        return rows.withColumns(typed).withColumn(_BUCKET, F.pmod(F.hash(*self._keys), _BUCKETS))
-
-    def _write(self, rows: DataFrame, span: int, version: int) -> None:
-        ordered = self._with_bucket(rows).sortWithinPartitions(*self._partition_by, _BUCKET)
-        self._generation(span).write(ordered, version)
-
-    def _layers(self, before: int | None, since: int = 0, below_span: float = math.inf) -> list[tuple[int, int]]:
-        """The span and version of the fewest complete layers that together cover a range of versions."""
-        merged = (name.removeprefix("merged-") for name in names_in(self._spark, self._path))
-        spans = [span for span in (1, *(int(name) for name in merged if name.isdigit())) if span < below_span]
-        listed = [(version, span) for span in spans for version in self._generation(span).begun()]
-        layers, covered_from = [], math.inf if before is None else before
-        for version, span in sorted(listed, reverse=True):
-            if since <= version < covered_from and self._generation(span).is_complete(version):
-                layers.append((span, version))
-                covered_from = version + 1 - span
-        return layers
-
-    def _stacked(self, layers: list[tuple[int, int]]) -> DataFrame:
-        spans = {1, *(span for span, _ in layers)}
-        return union_all(self._generation(span).read([v for own, v in layers if own == span]) for span in spans)
-
-    def _merged(self, rows: DataFrame, n_layers: int) -> DataFrame:
-        if n_layers > 1:
-            values = F.struct(*(name for name in self._fields.names if name not in self._keys))
-            newest = rows.groupBy(*self._keys).agg(F.max_by(values, F.struct(*self._newest_by)).alias("_row"))
-            rows = newest.select(*self._keys, "_row.*")
-        return rows.select(self._fields.names)
+        return self._next_version() == 0
+
+    def _next_version(self) -> int:
+        return next(self._upserts.versions(), -1) + 1

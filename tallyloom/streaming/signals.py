@@ -1,18 +1,29 @@
 """Streams of updates to named inputs: ``seq``, ``series_id``, ``ts``, ``input_name`` and ``reading``."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyloom.frames import small_table
 from tallyloom.operators.sequences import changes_only
 from tallyloom.operators.signals import COEFFICIENTS, discriminant, latest_inputs, quadratic_roots
 from tallyloom.sources.tables import SCHEMAS
 from tallyloom.storage.files import child
+from tallyloom.storage.scratch import checkpointed
 from tallyloom.storage.tables import KeyedTable, VersionedTable
 from tallyloom.streaming.base import StreamJob
 
+_INPUT = ["series_id", "input_name"]
+
+# An input's state. Plain numbers pass through pandas unchanged: microseconds for the time, NaN for no reading.
+_LATEST = "micros bigint, seq bigint, reading double"
+_LATEST_OF_INPUT = f"series_id bigint, input_name string, {_LATEST}"
+_EPOCH = "timestamp_ntz '1970-01-01'"
+
 
 class LatestDerived(StreamJob):
     """Per series, the latest value of each input and columns of any type ``derived`` from them.
@@ -63,27 +74,56 @@ class QuadraticRoots(LatestDerived):
 class ChangesOnly(StreamJob):
     """Passes on an update only if it changes its input's reading; NaN counts as null.
 
-    Batches must arrive in ``seq`` order. State is a table with each input's latest update instead of a
-    per-key state function, because such a function would put all updates of a busy input into one task.
-    A batch reads and writes the state of its own inputs only.
+    Batches must arrive in ``seq`` order. Each input's latest update lives in Spark's state store. A state function
+    gets all rows of its key in one task, so it is shown only the latest of every few thousand, and answers with the
+    update that it knew before the batch. The updates themselves go around it and are compared with that answer in a
+    scan that spreads a busy input over many tasks.
     """
 
-    _KEYS = ("series_id", "input_name")
-    _SCHEMA = "seq bigint, series_id bigint, input_name string, ts timestamp_ntz, reading double"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._changes = VersionedTable(spark, child(folder, "changes"), self._SCHEMA)
-        self._latest = KeyedTable(spark, child(folder, "latest"), self._SCHEMA, self._KEYS, newest_by=["ts", "seq"])
+        schema = "seq bigint, series_id bigint, input_name string, ts timestamp_ntz, reading double"
+        self._changes = VersionedTable(spark, child(folder, "changes"), schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("seq", *self._KEYS, "ts", F.nanvl("reading", F.lit(None)).alias("reading"))
+        updates = stream.select("seq", *_INPUT, "ts", "reading")
+        rows = updates.withColumn("is_new", F.lit(True)).unionByName(_known_before(updates))
+        return rows.withColumn("reading", F.nanvl("reading", F.lit(None)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._latest.lookup(batch, before=batch_id)
-        self._changes.write(changes_only(batch, self._KEYS, "seq", "ts", "reading", known), batch_id)
-        latest = batch.groupBy(*self._KEYS).agg(F.max(F.struct("ts", "seq", "reading")).alias("latest"))
-        self._latest.upsert(latest.select(*self._KEYS, "latest.*"), batch_id)
+        # The scan reads its rows more than once, but the state must be advanced just once.
+        rows = checkpointed(batch)
+        updates, known = (rows.where(F.col("is_new") == is_new).drop("is_new") for is_new in (True, False))
+        self._changes.write(changes_only(updates, _INPUT, "seq", "ts", "reading", known), batch_id)
 
     def result(self) -> DataFrame:
         return self._changes.appended()
+
+
+def _known_before(updates: DataFrame) -> DataFrame:
+    """In every batch of a stream, the latest earlier update of each input that the batch touches."""
+    micros = F.timestamp_diff("microsecond", F.expr(_EPOCH), "ts").alias("micros")
+    plain = updates.select(*_INPUT, micros, "seq", "reading").fillna({"reading": float("nan")})
+    inputs = plain.mapInArrow(_latest_per_input, _LATEST_OF_INPUT).groupBy(_INPUT)
+    known = inputs.applyInPandasWithState(_advance, _LATEST_OF_INPUT, _LATEST, "update", GroupStateTimeout.NoTimeout)
+    ts = F.timestamp_add("microsecond", "micros", F.expr(_EPOCH)).alias("ts")
+    return known.select("seq", *_INPUT, ts, "reading", F.lit(False).alias("is_new"))
+
+
+def _latest_per_input(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        in_order = pa.table(batch).sort_by([("micros", "ascending"), ("seq", "ascending")])
+        lasts = [(name, "last") for name in batch.schema.names if name not in _INPUT]
+        latest = in_order.group_by(_INPUT, use_threads=False).aggregate(lasts)
+        yield from latest.rename_columns(batch.schema.names).to_batches()
+
+
+def _advance(key: tuple, candidates: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    fields, known = ["micros", "seq", "reading"], state.getOption
+    latest = max(max(zip(*(frame[name].tolist() for name in fields))) for frame in candidates)
+    if known is None or latest > known:
+        state.update(latest)
+    if known is not None:
+        yield pd.DataFrame([(*key, *known)], columns=[*_INPUT, *fields], dtype=object)

@@ -14,6 +14,7 @@ class Work:
     read_rows: int = 0
     shuffled_rows: int = 0
     written_rows: int = 0
+    most_rows_in_a_task: int = 0
 
 
 @contextmanager
@@ -25,6 +26,12 @@ def recorded_work(spark: SparkSession) -> Iterator[Work]:
         yield work
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    vars(work).update(vars(work_of_group(spark, group)))
+
+
+def work_of_group(spark: SparkSession, group: str) -> Work:
+    """The totals of a group of jobs. Those of a streaming query form the group of its run id."""
+    context, work = spark.sparkContext, Work()
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = [tracker.getJobInfo(job_id) for job_id in tracker.getJobIdsForGroup(group)]
@@ -34,6 +41,10 @@ def recorded_work(spark: SparkSession) -> Iterator[Work]:
         work.read_rows += stage.inputRecords()
         work.shuffled_rows += stage.shuffleWriteRecords()
         work.written_rows += stage.outputRecords()
+        tasks = store.taskList(stage_id, stage.attemptId(), stage.numTasks())
+        received = (tasks.apply(no).taskMetrics().get().shuffleReadMetrics() for no in range(tasks.size()))
+        work.most_rows_in_a_task = max([work.most_rows_in_a_task, *(own.recordsRead() for own in received)])
+    return work
 
 
 def final_plan(df: DataFrame) -> str:

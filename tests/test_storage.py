@@ -45,9 +45,9 @@ def test_a_large_partition_gets_many_sorted_files_and_a_small_one_gets_one(as_if
     assert [value for file in large for value in pq.ParquetFile(file).read()["value"].to_pylist()] == list(range(900))
 
 
-@pytest.mark.parametrize("max_layers", [1, 2, 16])
-def test_the_last_upsert_of_a_key_wins_across_snapshots(spark, table, tmp_path, max_layers):
-    store, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_layers=max_layers), {}
+@pytest.mark.parametrize("compact_every", [1, 2, 16])
+def test_the_last_upsert_of_a_key_wins_across_snapshots(spark, table, tmp_path, compact_every):
+    store, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=compact_every), {}
     assert store.is_new() and rows(store.read()) == []
     for changes in [{"a": 1, "b": 1}, {"a": 2}, {}, {"c": 4, "b": None}, {"a": 0}]:
         previous, expected = expected, expected | changes
@@ -56,9 +56,9 @@ def test_the_last_upsert_of_a_key_wins_across_snapshots(spark, table, tmp_path,
     assert dict(rows(store.read(before=version))) == previous
 
 
-@pytest.mark.parametrize("max_layers", [1, 16])
-def test_a_stopped_upsert_is_invisible_and_can_be_repeated(spark, table, tmp_path, max_layers):
-    store = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_layers=max_layers)
+@pytest.mark.parametrize("compact_every", [1, 16])
+def test_a_stopped_upsert_is_invisible_and_can_be_repeated(spark, table, tmp_path, compact_every):
+    store = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=compact_every)
     store.upsert(table(SCHEMA, [("a", 1)]))
     with pytest.raises(Exception, match="power cut"):
         store.upsert(table(SCHEMA, [("a", 2)]).withColumn("value", F.raise_error("power cut").cast("int")))
@@ -74,12 +74,14 @@ def test_a_stopped_upsert_is_invisible_and_can_be_repeated(spark, table, tmp_pat
     assert rows(store.read()) == [("a", 1), ("b", 4)]
 
 
-def test_lookups_match_reads_and_merges_leave_older_generations_alone(either_strategy, spark, table, tmp_path):
-    store = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_layers=2)
-    for changes in [{"a": 1, "b": 1, None: 1}, {"a": 2}, {"c": 3}, {None: 4}, {"a": 5}, {"d": 6}]:
-        store.upsert(table(SCHEMA, changes.items()))
-    wanted = table("key string", [("a",), ("a",), (None,), ("absent",)])
-    assert dict(rows(store.lookup(wanted))) == {"a": 5, None: 4}
-    assert dict(rows(store.lookup(wanted, before=3))) == {"a": 2, None: 1}
-    assert rows(store.lookup(table("key string", []))) == []
-    assert rows(spark.read.parquet(str(tmp_path / "merged-2/version=5")), "key") == [("a",), ("d",)]
+def test_reads_start_from_the_last_whole_snapshot(spark, table, tmp_path):
+    store = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2)
+    for changes in [{"a": 1, "b": 1, None: 1}, {"a": 2}, {"c": 3}, {None: 4}, {"a": 0, "lost": 0}]:
+        version = store.upsert(table(SCHEMA, changes.items()))
+    store.upsert(table(SCHEMA, [("a", 5)]), version)
+    folders = {"/".join(file.split("/")[-3:-1]) for file in store.read().inputFiles()}
+    assert folders == {"snapshots/version=3", "upserts/version=4"}
+    assert dict(rows(store.read(before=3))) == {"a": 2, "b": 1, "c": 3, None: 1}
+    for _ in range(2):
+        assert dict(rows(store.read())) == {"a": 5, "b": 1, "c": 3, None: 4}
+        (tmp_path / "snapshots/version=3/_SUCCESS").unlink(missing_ok=True)

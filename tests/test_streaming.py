@@ -24,7 +24,7 @@ from tallyloom.streaming.posts import LengthColours, TrendingPosts
 from tallyloom.streaming.signals import ChangesOnly, LatestDerived, QuadraticRoots
 from tallyloom.streaming.threads import BestAnswerScores
 from tests.support.compare import assert_matches_sql, rows
-from tests.support.work import recorded_work
+from tests.support.work import Work, work_of_group
 
 
 def deliver(job: StreamJob, batch: DataFrame) -> list[tuple]:
@@ -87,17 +87,33 @@ def test_changes_remember_silent_updates_and_ignore_redeliveries(spark, table, t
     assert [row[0] for row in emitted] == [1, 2, 6]
 
 
+def run_once(job: StreamJob, batch: DataFrame) -> tuple[Work, dict]:
+    """Hand a job one more batch, and return the work that it took and what it did to the state store."""
+    batch.write.parquet(f"{job.folder}/inbox", mode="append")
+    query = job.start(job.spark.readStream.schema(batch.schema).parquet(f"{job.folder}/inbox"), availableNow=True)
+    query.awaitTermination()
+    return work_of_group(job.spark, query.runId), query.lastProgress["stateOperators"][0]
+
+
 def test_a_small_batch_of_changes_leaves_the_other_keys_alone(spark, table, tmp_path):
     job, columns = ChangesOnly(spark, str(tmp_path)), ["timestamp_ntz '2024-03-01' AS ts", "'a' AS input_name"]
-    everyone = spark.range(0, 300_000, 1, 1).selectExpr("id AS seq", "id AS series_id", *columns, "2d AS reading")
-    job.store(job.transform(everyone), 0)
+    run_once(job, spark.range(20_000).selectExpr("id AS seq", "id AS series_id", *columns, "2d AS reading"))
     few = table(SCHEMAS["signal_updates"], [update(300_001, 2, "a", 2), update(300_002, 3, "a", 5)])
-    with recorded_work(spark) as work:
-        job.store(job.transform(few), 1)
-    assert work.shuffled_rows < 50 and work.written_rows == 2 and work.read_rows < 100_000
+    work, state = run_once(job, few)
+    assert work.shuffled_rows < 50 and work.written_rows == 1 and work.read_rows < 50
+    assert (state.operatorName, state.numRowsTotal, state.numRowsUpdated) == ("applyInPandasWithState", 20_000, 1)
     assert rows(job.result().where("seq > 300000"), "seq") == [(300_002,)]
 
 
+def test_a_busy_input_is_spread_over_tasks_and_leaves_one_row_of_state(as_if_huge, spark, tmp_path):
+    job, columns = ChangesOnly(spark, str(tmp_path)), ["timestamp_ntz '1970-01-01 00:00:00.000007' AS ts", "id AS seq"]
+    busy = spark.range(200_000).selectExpr(*columns, "1L AS series_id", "'a' AS input_name", "id div 2 + 0d AS reading")
+    work, _ = run_once(job, busy)
+    assert work.most_rows_in_a_task < 50_000 and rows(job.result(), "seq") == [(seq,) for seq in range(0, 200_000, 2)]
+    state = spark.read.load(f"{tmp_path}/checkpoint", "statestore")
+    assert rows(state, "key.*", "value.groupState.*") == [(1, "a", 7, 199_999, 99_999)]
+
+
 def test_a_backlog_is_worked_off_in_batches_with_state_in_rocksdb(spark, table, tmp_path):
     inbox, output = str(tmp_path / "inbox"), tmp_path / "output"
     for post in [(2, "a", "x" * 130, 0), (1, "a", "late", 0), (3, "b", None, 0)]:
