@@ -13,18 +13,13 @@ import pyarrow as pa
 BLOCK_FIELDS = "_first bigint, _size bigint, _heights binary, _rows binary"
 
 
-def pack(
-    batches: Iterator[pa.RecordBatch], keys: Sequence[str], order: Sequence[str], height: str
-) -> Iterator[pa.RecordBatch]:
-    """Sorted rows as blocks with their ``keys`` and ``BLOCK_FIELDS``. Of rows that tie in ``order``, one is kept."""
+def pack(batches: Iterator[pa.RecordBatch], keys: Sequence[str], height: str) -> Iterator[pa.RecordBatch]:
+    """Sorted rows as blocks with their ``keys`` and ``BLOCK_FIELDS``."""
     previous, n_before = [], 0
     for batch in batches:
-        rows, skipped, previous = pa.concat_batches([*previous, batch]), len(previous), [batch[-1:]]
-        starts_key = _differs(rows, keys)[skipped:]
-        is_kept = starts_key | _differs(rows, order)[skipped:]
-        rows, starts_key = batch.filter(is_kept), starts_key[is_kept]
-        for start, stop in pairwise(sorted({0, *np.flatnonzero(starts_key).tolist(), len(rows)})):
-            block, first = rows[start:stop], 0 if starts_key[start] else n_before
+        starts_key, previous = _differs(pa.concat_batches([*previous, batch]), keys)[len(previous) :], [batch[-1:]]
+        for start, stop in pairwise(sorted({0, *np.flatnonzero(starts_key).tolist(), len(batch)})):
+            block, first = batch[start:stop], 0 if starts_key[start] else n_before
             heights, n_before = np.asarray(block[height], np.float64).tobytes(), first + len(block)
             content = {"_first": [first], "_size": [len(block)], "_heights": [heights], "_rows": [_serialised(block)]}
             yield pa.record_batch({key: block[key][:1] for key in keys} | content)

@@ -29,8 +29,10 @@ def line_of_sight(df: DataFrame, keys: Sequence[str], order: Sequence[str], heig
     """Add ``pos``, the distance from the first row, and ``max_ratio``, the steepest height / distance so far.
 
     The observer stands at the first row with a ratio of 0. Rows without a finite height are left out, and
-    repeated rows count once. A long profile is sorted once, in segments, and then handled in blocks of rows.
+    repeated rows count once. Different rows that tie in ``order`` all count, the lowest first and then by their other
+    columns. A long profile is sorted once, in segments, and then handled in blocks of rows.
     """
+    order = [name for name in dict.fromkeys([*order, height, *df.columns]) if name not in keys]
     finite = df.where(is_finite(F.col(height)))
     short, long = split_by_heat(finite, keys) if keys else (None, finite)
     routes = ((short, _sight_in_windows), (long, _sight_in_blocks))
@@ -110,8 +112,9 @@ def _sight_in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str], h
         return pa.array([sight.ratios(own, first.as_py()).max() for own, first in zip(heights, firsts)], pa.float64())
 
     stretch = [SEGMENT, *keys]
-    rows = in_segments(df, keys, order, has_copies=True).sortWithinPartitions(*keys, *order)
-    pack = partial(sight.pack, keys=stretch, order=order, height=height)
+    # Copies share a segment, so merging them takes no further shuffle.
+    rows = in_segments(df, keys, order, has_copies=True).distinct().sortWithinPartitions(*keys, *order)
+    pack = partial(sight.pack, keys=stretch, height=height)
     with configured(df.sparkSession, NARROW_ARROW_ROWS):
         blocks = checkpointed(rows.mapInArrow(pack, f"{rows.select(stretch).schema.toDDL()}, {sight.BLOCK_FIELDS}"))
     placed = with_carries(blocks, keys, {"_offset": sum_before(F.col("_size"))})

@@ -185,6 +185,15 @@ class TestSequences:
         with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
             assert_rows(sequences.line_of_sight(profile, keys, ["at"], "height").drop("key", "height"), expected)
 
+    @pytest.mark.parametrize("keys", [[], ["key"]])
+    def test_different_rows_that_tie_in_order_all_count_on_either_route(self, either_strategy, table, keys):
+        rest = [(1.0, None), (1.0, [math.nan]), (30.0, None), (30.0, [0.0])]
+        records = [(at, 1, height * at, note) for at in range(1, 11) for height, note in rest]
+        ratios = accumulate((record[2] / pos if pos else 0 for pos, record in enumerate(records)), max)
+        expected = [(*record, pos, ratio) for pos, (record, ratio) in enumerate(zip(records, ratios))]
+        profile = table("at int, key int, height double, note array<double>", records[::-1] * 2)
+        assert_rows(sequences.line_of_sight(profile, keys, ["at"], "height"), expected)
+
     @pytest.mark.parametrize(
         "lines, expected",
         [
