@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import posts
-from tallyloom.sources.feeds import POST_COLUMNS, read_feeds
+from tallyloom.sources.feeds import read_feeds
 from tallyloom.sources.tables import read_table
 from tallyloom.storage.files import child
 from tallyloom.storage.tables import KeyedTable, write_table
@@ -25,7 +25,7 @@ def rank_trending_posts(
     Writes ``quarantine`` and ``trending``.
     """
     is_relevant = posts.is_about([*first_keywords, *second_keywords])
-    matching = read_feeds(spark, source).sifted(POST_COLUMNS, where=is_relevant).quarantine_in(output)
+    matching = read_feeds(spark, source, where=is_relevant).quarantine_in(output)
     return write_table(posts.rank_by_shares(posts.unite_feeds(matching)), output, "trending")
 
 

@@ -27,14 +27,14 @@ def read_elements(payload: str) -> list[tuple[str | None, int | None, str]] | No
     """The usable text and count and the JSON of each element, or None unless ``payload`` is one JSON array."""
     decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
     try:
-        payload = _without_deep_nesting(payload, decoder)
-        page = decoder.decode(payload)
+        shallow = _without_deep_nesting(payload, decoder)
+        page = decoder.decode(shallow)
     except ValueError:
         return None
     if not isinstance(page, list):
         return None
     members = (element if isinstance(element, dict) else {} for element in page)
-    return [(_text(own), _count(own), written) for own, written in zip(members, _as_written(payload, decoder))]
+    return [(_text(own), _count(own), payload[place]) for own, place in zip(members, _places(shallow, decoder))]
 
 
 def _refuse(constant: str) -> None:
@@ -42,11 +42,13 @@ def _refuse(constant: str) -> None:
 
 
 def _without_deep_nesting(payload: str, decoder: json.JSONDecoder) -> str:
-    """Check each very deep array or object from the inside out, and leave an empty array in its place."""
-    open_parts, depth, done = [[]], 0, 0
+    """Check each very deep array or object from the inside out, and leave an empty array of its length."""
+    open_parts, depth, done, outermost = [[]], 0, 0, 0
     for token in _STRING_OR_BRACKET.finditer(payload):
         if payload[token.start()] in "[{":
             depth += 1
+            if depth == _DEPTH_AT_ONCE + 1:
+                outermost = token.start()
             if depth > _DEPTH_AT_ONCE:
                 open_parts[-1].append(payload[done : token.start()])
                 open_parts.append([])
@@ -54,18 +56,18 @@ def _without_deep_nesting(payload: str, decoder: json.JSONDecoder) -> str:
         elif payload[token.start()] in "]}":
             if depth > _DEPTH_AT_ONCE:
                 decoder.decode("".join([*open_parts.pop(), payload[done : token.end()]]))
-                open_parts[-1].append("[]")
+                open_parts[-1].append("[]".ljust(token.end() - outermost if len(open_parts) == 1 else 0))
                 done = token.end()
             depth -= 1
     return "".join([*open_parts[0], payload[done:]])
 
 
-def _as_written(array: str, decoder: json.JSONDecoder) -> Iterator[str]:
+def _places(array: str, decoder: json.JSONDecoder) -> Iterator[slice]:
     end = array.index("[") + 1
     while True:
         start = _BETWEEN_ELEMENTS.match(array, end).end()
         end = decoder.raw_decode(array, start)[1]
-        yield array[start:end]
+        yield slice(start, end)
 
 
 def _text(members: dict) -> str | None:

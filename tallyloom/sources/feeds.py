@@ -1,5 +1,7 @@
 """Feed pages: JSON arrays of short posts, in either of two layouts."""
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +9,10 @@ from pyspark.sql import functions as F
 from tallyloom.frames import arrow_schema, computed_once
 from tallyloom.functions.numeric import PLAIN_DECIMAL
 from tallyloom.kernels import feed_json
-from tallyloom.sources.quarantine import Parsed, rejects, verdict
+from tallyloom.sources.quarantine import Parsed, verdict
 from tallyloom.sources.raw_files import whole_files
 from tallyloom.sources.tables import is_table, read_table
+from tallyloom.storage.scratch import checkpointed_with
 
 POST_COLUMNS = ("page_id", "element_no", "account", "post_text", "retweets")
 
@@ -19,9 +22,9 @@ _ELEMENT = "post_text string, retweets int, invalid_json string"
 _NOT_AN_ARRAY = "not a well-formed JSON array"
 
 
-def read_feeds(spark: SparkSession, path: str) -> Parsed:
+def read_feeds(spark: SparkSession, path: str, where: Column | None = None) -> Parsed:
     """Parse the pages of ``read_pages``."""
-    return parse_feeds(read_pages(spark, path))
+    return parse_feeds(read_pages(spark, path), where)
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -35,52 +38,77 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_feeds(pages: DataFrame) -> Parsed:
-    """The ``POST_COLUMNS`` of each valid element. The account is the page's, whatever the JSON says.
+def parse_feeds(pages: DataFrame, where: Column | None = None) -> Parsed:
+    """The ``POST_COLUMNS`` of each valid element, or of those ``where`` a condition holds. Pages are parsed once.
 
     An element needs a string ``text`` and a count that is a number, or a string holding a plain decimal, and
-    fits 32 bits once truncated. The rejects are broken pages and, one by one, invalid elements.
+    fits 32 bits once truncated. The account is the page's, whatever the JSON says. The rejects are broken pages and,
+    one by one, invalid elements, each with its whole content.
+    """
+
+    def needed_records(parsed: DataFrame) -> DataFrame:
+        records = _element_records(parsed)
+        return records if where is None else records.where(F.col("reason").isNotNull() | where)
+
+    return _judged(pages, needed_records)
+
+
+def flawed_pages(pages: DataFrame) -> DataFrame:
+    """One reject, with the whole payload, for each page that is broken or has any invalid element."""
+    return _judged(pages, _page_rejects).rejected
+
+
+def _judged(pages: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> Parsed:
+    """The records that ``judge`` makes of pages with their ``elements``, checkpointed.
+
+    A page that Spark's parser refuses although it is enclosed in brackets is read again by Python's, which has none of
+    the same limits. No other page leaves the JVM, and without such a page the plan has no Python stage.
     """
+    payload = F.col("raw_content").cast("string")
+    trimmed = F.btrim(payload, F.lit(" \t\r\n"))
+    is_refused = ((F.col("reason") == _NOT_AN_ARRAY) & trimmed.startswith("[") & trimmed.endswith("]")).eqNullSafe(True)
+    records, n_refused = checkpointed_with(judge(_with_elements(pages)), F.count_if(is_refused))
+    if not n_refused:
+        return Parsed(records)
+    refused = records.where(is_refused).select("record_id", "account", payload).toDF("page_id", "account", "payload")
+    reread = judge(computed_once(refused, elements=_read_without_limits(F.col("payload"))))
+    return Parsed(records.where(~is_refused).unionByName(reread))
+
+
+def _element_records(parsed: DataFrame) -> DataFrame:
     # A broken page has no elements but must leave a row, whereas an empty one must not.
-    arrays = _with_elements(pages).where(~F.array_size("elements").eqNullSafe(0))
+    arrays = parsed.where(~F.array_size("elements").eqNullSafe(0))
     arrays = arrays.withColumn("broken_page", F.when(F.col("elements").isNull(), F.col("payload")))
     exploded = arrays.select("*", F.posexplode_outer("elements").alias("element_no", "element"))
-    elements = exploded.select("*", "element.*")
     reason = (
         F.when(F.col("element_no").isNull(), _NOT_AN_ARRAY)
         .when(F.col("post_text").isNull(), F.format_string("element %d has no text", "element_no"))
         .when(F.col("retweets").isNull(), F.format_string("element %d has no usable count", "element_no"))
     )
     checked = verdict("page_id", reason, F.coalesce("broken_page", "invalid_json"))
-    return Parsed(elements.select(*POST_COLUMNS, *checked))
+    return exploded.select("*", "element.*").select(*POST_COLUMNS, *checked)
 
 
-def flawed_pages(pages: DataFrame) -> DataFrame:
-    """One reject, with the whole payload, for each page that is broken or has any invalid element."""
+def _page_rejects(parsed: DataFrame) -> DataFrame:
     n_invalid = F.size(F.filter("elements", lambda element: element.invalid_json.isNotNull()))
-    counted = computed_once(_with_elements(pages), n_invalid=n_invalid)
     reason = F.when(F.col("elements").isNull(), _NOT_AN_ARRAY).when(
         F.col("n_invalid") > 0, F.format_string("%d of %d elements invalid", "n_invalid", F.size("elements"))
     )
-    return rejects(counted, "page_id", reason, F.col("payload"))
+    counted = computed_once(parsed, n_invalid=n_invalid)
+    return counted.select("account", *verdict("page_id", reason, F.col("payload"))).dropna(subset="reason")
 
 
 def _with_elements(pages: DataFrame) -> DataFrame:
-    """Add ``elements``, which is null unless the payload is exactly one JSON array. Of equal names the last counts.
+    """Add ``elements``, which is null unless the payload is exactly one JSON array that Spark's parser accepts.
 
     Spark's JSON parsers stop after the first value and ignore what follows. So the payload is parsed as the
-    first of two array elements, the second being its own hash, which no payload can forge. Only a page that is
-    refused although it is enclosed in brackets goes to Python, whose parser has none of the same limits.
+    first of two array elements, the second being its own hash, which no payload can forge.
     """
     seal = F.xxhash64("payload")
     wrapped = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
     is_whole = F.try_variant_get("wrapped", "$[1]", "bigint") == seal
     variants = F.when(is_whole, F.try_variant_get("wrapped", "$[0]", "array<variant>"))
-    parsed = computed_once(computed_once(pages, wrapped=wrapped), parsed=_read_variants(variants))
-
-    trimmed = F.btrim("payload", F.lit(" \t\r\n"))
-    refused = F.when(F.col("parsed").isNull() & trimmed.startswith("[") & trimmed.endswith("]"), F.col("payload"))
-    return computed_once(parsed, elements=F.coalesce("parsed", _read_without_limits(refused)))
+    return computed_once(computed_once(pages, wrapped=wrapped), elements=_read_variants(variants))
 
 
 def _read_variants(variants: Column) -> Column:

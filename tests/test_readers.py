@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.errors import InputError
 from tallyloom.jobs.language_ranking import rank_languages
@@ -17,7 +18,7 @@ from tallyloom.sources.raw_files import text_lines, whole_files
 from tallyloom.sources.tables import SCHEMAS, load, table_path
 from tests.support import png_files
 from tests.support.compare import assert_matches_sql, assert_rows, rows
-from tests.support.work import recorded_work
+from tests.support.work import final_plan, recorded_work
 
 # Well-formed values that Spark's own JSON parser refuses.
 BEYOND_THE_PARSER = {
@@ -48,6 +49,23 @@ def test_flaws_are_still_found_on_such_pages(table):
     assert_rows(parsed.rejected.drop("reason"), expected)
 
 
+def test_a_deeply_nested_invalid_element_is_quarantined_as_written(table):
+    invalid = ["[" * 1_100 + '"é😀"' + "]" * 1_100, f'{{"a": {BEYOND_THE_PARSER["deep nesting"]} , "b": [1]}}', "7"]
+    page = f'[{invalid[0]}, {{"text": "a", "retweets": 1}},\n{invalid[1]}, {invalid[2]}]'
+    parsed = parse_feeds(table(SCHEMAS["feed_pages"], [(1, "ann", page)]))
+    assert rows(parsed.accepted) == [(1, 1, "ann", "a", 1)]
+    assert [raw.decode() for _, raw in rows(parsed.rejected, "reason", "raw_content")] == invalid
+
+
+def test_only_refused_pages_go_through_python(table):
+    ordinary = [(1, "a", page_with("0")), (2, "a", page_with("0")[:-1]), (3, "a", None), (4, "a", "[7]")]
+    assert "Python" not in final_plan(parse_feeds(table(SCHEMAS["feed_pages"], ordinary)).records)
+    pages = table(SCHEMAS["feed_pages"], [*ordinary, (5, "a", page_with(BEYOND_THE_PARSER["repeated name"]))])
+    parsed = parse_feeds(pages, where=F.col("post_text") == "b")
+    assert "Filter" in final_plan(parsed.records).partition("ArrowEvalPython")[2]
+    assert rows(parsed.accepted, "page_id") == [(1,), (5,)] and parsed.rejected.count() == 3
+
+
 def test_both_parsers_agree_on_ordinary_pages(spark, dataset):
     pages = dataset.rows("SELECT page_id, payload FROM feed_pages WHERE payload IS NOT NULL")
     elements = [(no, at, *own[:2]) for no, page in pages for at, own in enumerate(read_elements(page) or [])]
