@@ -15,7 +15,7 @@ from tallyloom.jobs.catch_up import STREAMS, catch_up
 from tallyloom.jobs.input_audit import audit_folder
 from tallyloom.jobs.language_ranking import rank_languages
 from tallyloom.jobs.outlier_removal import remove_outliers
-from tallyloom.jobs.pictures import blur_pictures, choose_seed_colours, reduce_palettes, share_palette
+from tallyloom.jobs.pictures import blur_pictures, choose_seed_colours, export_pictures, reduce_palettes, share_palette
 from tallyloom.jobs.point_clustering import cluster_points, label_points
 from tallyloom.jobs.post_feeds import merge_feeds, rank_trending_posts
 from tallyloom.jobs.question_clustering import cluster_questions
@@ -121,6 +121,9 @@ def build_parser() -> argparse.ArgumentParser:
     option = add_job("blur-pictures", blur_pictures)
     option("radius", "how far the box reaches from its middle", type=int)
 
+    option = add_job("export-pictures", export_pictures)
+    option("max_area", "set aside pictures whose width times height exceeds this", type=int)
+
     add_job("index-anagrams", index_anagrams)
 
     option = add_job("look-up-anagrams", look_up_anagrams)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.articles import read_articles
 from tallyloom.sources.feeds import read_feeds
-from tallyloom.sources.images import read_images
+from tallyloom.sources.images import decode_images, read_image_files
 from tallyloom.sources.postings import read_postings
 from tallyloom.sources.raw_files import read_words
 from tallyloom.sources.wide_csv import read_wide_csv
@@ -33,8 +33,10 @@ def ingest_feeds(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def ingest_images(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Decode pictures into the table ``pixels``."""
-    return write_table(read_images(spark, source).quarantine_in(output), output, "pixels")
+    """Decode JPEG, GIF, BMP and PNG files into the table ``pixels``. The table ``files`` has the name of each id."""
+    files = read_image_files(spark, source)
+    write_table(files.select("image_id", "file_name"), output, "files")
+    return write_table(decode_images(files).quarantine_in(output), output, "pixels")
 
 
 def ingest_words(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Filters for whole collections of pictures. Results are pixel tables."""
+"""Filters for whole collections of pictures. Results are pixel tables, which can be saved as pictures again."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,17 +6,22 @@ from pyspark.sql import functions as F
 from tallyloom.kernels.lloyd import StopRule
 from tallyloom.operators import palettes, raster, sets
 from tallyloom.operators.palette_seeds import SEEDINGS, density_seeds, lattice_colours
-from tallyloom.sources.images import decode_images, read_image_files, read_images
+from tallyloom.operators.skew import Measured, lookup_join
+from tallyloom.sinks.pictures import MAX_SIDE, picture_sizes, write_pictures
+from tallyloom.sources.images import PIXEL_COLUMNS, decode_images, read_image_files, read_images, read_pixel_table
 from tallyloom.sources.quarantine import rejects, write_quarantine
-from tallyloom.sources.tables import read_table
+from tallyloom.storage.files import child
 from tallyloom.storage.models import cluster_table
 from tallyloom.storage.tables import write_table
 
 FIVE_ROUNDS = StopRule(max_rounds=5)
 
+# Even if blank, a picture of this area makes a file of four gigabytes.
+MAX_PICTURE_AREA = 10**12
+
 
 def blur_pictures(spark: SparkSession, source: str, output: str, radius: int = raster.BLUR_RADIUS) -> DataFrame:
-    """Blur every picture with a square box. Writes ``quarantine`` and ``blurred``."""
+    """Blur every picture, of files or of a pixel table, with a square box. Writes ``quarantine`` and ``blurred``."""
     return write_table(raster.box_blur(read_images(spark, source).quarantine_in(output), radius), output, "blurred")
 
 
@@ -50,8 +55,8 @@ def reduce_palettes(
 def share_palette(
     spark: SparkSession, source: str, output: str, colours: int = palettes.PALETTE_SIZE, stop: StopRule = FIVE_ROUNDS
 ) -> DataFrame:
-    """Recolour all pictures of a packed pixel table from one palette. Writes ``palette`` and ``recoloured``."""
-    pixels = raster.with_channels(read_table(spark, source, "pixels"))
+    """Recolour all pictures of a pixel table from one palette. Writes ``palette`` and ``recoloured``."""
+    pixels = read_pixel_table(spark, source)
     palette = palettes.fit_shared_palette(pixels, lattice_colours(colours), stop)
     write_table(cluster_table(spark, palette, "rgb").coalesce(1), output, "palette")
     return write_table(palettes.apply_shared_palette(pixels, palette), output, "recoloured")
@@ -60,11 +65,36 @@ def share_palette(
 def choose_seed_colours(
     spark: SparkSession, source: str, output: str, colours: int = palettes.PALETTE_SIZE
 ) -> DataFrame:
-    """Pick typical colours of each picture in a packed pixel table.
+    """Pick typical colours of each picture in a pixel table.
 
     Writes ``seeds``, and ``seedless`` with the pictures whose colours are spread too thinly to have any.
     """
-    pixels = raster.with_channels(read_table(spark, source, "pixels"))
+    pixels = read_pixel_table(spark, source)
     seeds = write_table(density_seeds(pixels, colours), output, "seeds")
     write_table(sets.difference(pixels.select("image_id"), seeds.select("image_id")), output, "seedless")
     return seeds
+
+
+def export_pictures(spark: SparkSession, source: str, output: str, max_area: int = MAX_PICTURE_AREA) -> DataFrame:
+    """Save every picture of a pixel table, without loss, as the PNG file ``pictures/<image_id>.png``.
+
+    A picture reaches from the origin to its furthest pixels, and is 0 in all channels where it has no row. Writes
+    ``exported``, which lists the files, and ``quarantine`` with each pixel that no file can hold: one with a null, a
+    negative position or a channel out of range, or of a picture that a stray position makes larger than ``max_area``.
+    A rerun replaces the files of its pictures and leaves any others in the folder alone.
+    """
+    rows, row = read_pixel_table(spark, source), F.to_json(F.struct(*PIXEL_COLUMNS))
+    flaw = (
+        F.when(F.greatest(*map(F.isnull, PIXEL_COLUMNS)), "a value is missing")
+        .when(F.least("x", "y") < 0, "negative position")
+        .when((F.least(*raster.CHANNELS) < 0) | (F.greatest(*raster.CHANNELS) > 255), "a channel is out of range")
+    )
+    pixels = rows.where(flaw.isNull())
+    sizes = Measured.of(picture_sizes(pixels))
+    fits = (F.greatest("width", "height") <= MAX_SIDE) & (F.col("width") <= max_area / F.col("height"))
+
+    too_large = lookup_join(pixels, Measured.of(sizes.rows.where(~fits)), ["image_id"])
+    flawed = rejects(rows, "image_id", flaw, row).union(rejects(too_large, "image_id", "the picture is too large", row))
+    write_quarantine(flawed, output)
+    written = write_pictures(pixels, sizes.reduced_to(sizes.rows.where(fits)), child(output, "pictures"))
+    return write_table(written, output, "exported")

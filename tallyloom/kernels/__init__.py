@@ -1,5 +1,5 @@
 """NumPy helpers that run inside Spark tasks, for the few things that built-in functions do badly.
 
-They are nearest-centre arithmetic, per-character work on long texts, PNG decoding, picture tiles, running maxima over
+They are nearest-centre arithmetic, per-character work on long texts, picture files and tiles, running maxima over
 long profiles, and JSON beyond the limits of Spark's parser.
 """

@@ -1,6 +1,6 @@
-"""A decoder for 8-bit RGB and RGBA PNG files (ISO/IEC 15948).
+"""A decoder for PNG files whose samples are whole bytes and need no palette (ISO/IEC 15948).
 
-Spark's image source cannot decode a binary column and does not say why it rejects a file.
+Spark's image source cannot decode a binary column, and gives only one byte of a grey pixel.
 """
 
 import struct
@@ -8,14 +8,17 @@ import zlib
 
 import numpy as np
 
-_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-_CHANNELS_BY_COLOUR_TYPE = {2: 3, 6: 4}
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+CUT_OFF = "the file is cut off"
+
+# Which of a pixel's samples give red, green, blue and any alpha, for grey, RGB, grey with alpha, and RGBA.
+_SAMPLES_BY_COLOUR_TYPE = {0: [0, 0, 0], 2: [0, 1, 2], 4: [0, 0, 0, 1], 6: [0, 1, 2, 3]}
 
 # Row filters 0 to 4 predict a pixel as zero, from the left, from above, as the average of both, or by Paeth's rule.
 _LEFT, _UP, _PAETH = 1, 2, 4
 
 # First column, first row, column step and row step of each pass, for plain and for Adam7-interlaced files.
-_PASSES_BY_INTERLACE = {
+PASSES_BY_INTERLACE = {
     0: [(0, 0, 1, 1)],
     1: [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)],
 }
@@ -28,36 +31,47 @@ class Undecodable(ValueError):
     """The bytes are not a complete picture of a supported kind."""
 
 
+def has_plain_samples(data: bytes) -> bool:
+    """Whether a file begins like one of those that ``decode`` is for."""
+    return data.startswith(SIGNATURE) and len(data) > 25 and data[24] in (8, 16) and data[25] in _SAMPLES_BY_COLOUR_TYPE
+
+
 def decode(data: bytes | None) -> np.ndarray:
-    """The stored channel values as a (height, width, 4) RGBA array; alpha is 255 where the file has none."""
-    header, compressed = _header_and_pixel_data(data)
+    """The high bytes of the stored values as a (height, width, 4) RGBA array; alpha is 255 where the file has none."""
+    header, compressed = header_and_pixel_data(data)
     width, height, depth, colour_type, compression, filtering, interlace = struct.unpack(">IIBBBBB", header)
-    channels, passes = _CHANNELS_BY_COLOUR_TYPE.get(colour_type), _PASSES_BY_INTERLACE.get(interlace)
-    if depth != 8 or not channels or not passes or compression or filtering:
-        raise Undecodable("not an 8-bit RGB or RGBA picture")
-    if not 0 < width * height * channels <= _MAX_EXPANSION * len(compressed):
+    if not has_plain_samples(data) or interlace not in PASSES_BY_INTERLACE or compression or filtering:
+        raise Undecodable("not a picture of plain samples")
+    high_bytes = np.multiply(_SAMPLES_BY_COLOUR_TYPE[colour_type], depth // 8)
+    pixel_bytes = int(high_bytes[-1]) + depth // 8
+    if not 0 < width * height * pixel_bytes <= _MAX_EXPANSION * len(compressed):
         raise Undecodable("the stated size does not fit the pixel data")
 
-    picture = np.full((height, width, 4), 255, np.uint8)
-    parts = [picture[top::down, left::across, :channels] for left, top, across, down in passes]
+    picture, passes = np.full((height, width, 4), 255, np.uint8), PASSES_BY_INTERLACE[interlace]
+    parts = [picture[top::down, left::across, : len(high_bytes)] for left, top, across, down in passes]
     parts = [part for part in parts if part.size]
-    ends = np.cumsum([part.size + len(part) for part in parts])
+    ends = np.cumsum([len(part) * (1 + part.shape[1] * pixel_bytes) for part in parts])
     for part, lines in zip(parts, np.split(_inflate(compressed, int(ends[-1])), ends[:-1])):
         lines = lines.reshape(len(part), -1)
-        part[:] = _unfilter(lines[:, 0], lines[:, 1:].reshape(part.shape))
+        part[:] = _unfilter(lines[:, 0], lines[:, 1:].reshape(len(part), -1, pixel_bytes))[:, :, high_bytes]
     return picture
 
 
-def _header_and_pixel_data(data: bytes | None) -> tuple[bytes, bytes]:
+def chunk(kind: bytes, body: bytes) -> bytes:
+    """One section of a file, with its length and checksum."""
+    return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(body, zlib.crc32(kind)))
+
+
+def header_and_pixel_data(data: bytes | None) -> tuple[bytes, bytes]:
     if not data:
         raise Undecodable("empty file")
-    if not data.startswith(_SIGNATURE):
+    if not data.startswith(SIGNATURE):
         raise Undecodable("not a PNG file")
-    chunks, at = [], len(_SIGNATURE)
+    chunks, at = [], len(SIGNATURE)
     while not chunks or chunks[-1][0] != b"IEND":
         end = at + 8 + int.from_bytes(data[at : at + 4], "big")
         if end + 4 > len(data):
-            raise Undecodable("the file is cut off")
+            raise Undecodable(CUT_OFF)
         if zlib.crc32(data[at + 4 : end]) != int.from_bytes(data[end : end + 4], "big"):
             raise Undecodable("a checksum does not match")
         chunks.append((data[at + 4 : at + 8], data[at + 8 : end]))

@@ -1,12 +1,14 @@
-"""Channels, blur and palettes of pictures."""
+"""Channels, blur, palettes and export of pictures."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.functions.colours import pack
-from tallyloom.jobs.pictures import blur_pictures, choose_seed_colours, reduce_palettes, share_palette
+from tallyloom.jobs.pictures import blur_pictures, choose_seed_colours, export_pictures, reduce_palettes, share_palette
 from tallyloom.kernels.lloyd import StopRule
 from tallyloom.operators import palette_seeds, palettes, raster
 from tallyloom.operators.palettes import PALETTE_SIZE
+from tallyloom.operators.skew import Measured, lookup_join
 from tallyloom.sources.tables import load, table_path
 from tallyloom.storage.scratch import new_folder
 
@@ -21,6 +23,16 @@ def image_palette_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce_palettes(spark, table_path(data_dir, "image_files"), new_folder(spark, "palettes"))
 
 
+def picture_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every picture of the pixel table saved as a PNG file: its size, and the stored bytes in hexadecimal."""
+    output = new_folder(spark, "export")
+    exported = export_pictures(spark, table_path(data_dir, "pixels"), output)
+    files = spark.read.load(output, "binaryFile", pathGlobFilter="*.png", recursiveFileLookup=True)
+    contents = files.select("_metadata.file_name", F.lower(F.hex("content")).alias("png_hex"))
+    stored = lookup_join(contents, Measured.of(exported), ["file_name"])
+    return stored.select("image_id", "width", "height", "n_pixels", "png_hex")
+
+
 def pixel_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pixel's channels, repacked as RGBA and as a quarter brighter ARGB."""
     rgba = pack(raster.channels(), "rgba")

@@ -1,31 +1,64 @@
-"""Folders of PNG pictures as pixel tables."""
+"""Pictures as pixel tables, which have ``image_id``, ``x``, ``y`` and the channels ``r``, ``g``, ``b`` and ``a``.
+
+JPEG, GIF, BMP and indexed PNG files are decoded in the JVM, by Spark's image source. It reads only files, and not those
+with a name like ``_DSC0001.JPG``, so tasks first check each and copy it to the shared folder under its id. Other PNG
+files are decoded where they are read; the image source would lose the alpha and the high bytes of grey ones.
+"""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.frames import arrow_schema
+from tallyloom.errors import InputError
+from tallyloom.frames import arrow_schema, computed_once
+from tallyloom.functions import colours
 from tallyloom.functions.numeric import div
-from tallyloom.kernels import png
-from tallyloom.operators.raster import with_channels
+from tallyloom.kernels import picture_files, png
+from tallyloom.operators.raster import CHANNELS, with_channels
+from tallyloom.operators.skew import Measured, lookup_join
 from tallyloom.sources.quarantine import Parsed, rejects, verdict
 from tallyloom.sources.raw_files import whole_files
 from tallyloom.sources.tables import is_table, read_table
-from tallyloom.storage.scratch import checkpointed
+from tallyloom.storage.files import TaskFolder
+from tallyloom.storage.scratch import checkpointed, checkpointed_with, new_folder
+
+PIXEL_COLUMNS = ("image_id", "x", "y", *CHANNELS)
 
-# Decoded pixels leave Python in runs of at most this many, so that a huge picture makes no huge row.
+# Decoded pixels travel in runs of at most this many, so that many tasks share in making the rows of a huge picture.
 _RUN_LENGTH = 1 << 16
 
+# A file gives its runs of packed pixels, or a reason with its bytes, or neither if it is left to the image source.
 _RUNS = "image_id bigint, width int, start bigint, rgba array<int>, reason string, file_bytes binary"
 
 
+class _FirstPass(NamedTuple):
+    """The ``runs`` and rejects that tasks found themselves, and the ``images`` of any files that they left to Spark."""
+
+    runs: DataFrame
+    images: DataFrame | None
+
+
 def read_images(spark: SparkSession, path: str) -> Parsed:
-    """Decode the files of ``read_image_files``."""
+    """The pixels of a stored pixel table, or else those of the decoded ``read_image_files``."""
+    if is_table(spark, path) and "file_bytes" not in spark.read.parquet(path).columns:
+        return Parsed(read_pixel_table(spark, path).select("*", *verdict("image_id", _no("string"), _no("binary"))))
     return decode_images(read_image_files(spark, path))
 
 
+def read_pixel_table(spark: SparkSession, path: str) -> DataFrame:
+    """The ``PIXEL_COLUMNS`` of a Parquet table that has either the four channels or packs them as ``argb``."""
+    if not is_table(spark, path):
+        raise InputError(f"no input found at {path}")
+    table = spark.read.parquet(path)
+    pixels = with_channels(table) if "argb" in table.columns else table
+    if missing := [name for name in PIXEL_COLUMNS if name not in pixels.columns]:
+        raise InputError(f"the pixel table at {path} lacks {', '.join(missing)}")
+    return pixels.select(*PIXEL_COLUMNS)
+
+
 def read_image_files(spark: SparkSession, path: str) -> DataFrame:
     """A table of image files, or the same from a folder, whose files are numbered from 1 in name order."""
     if is_table(spark, path):
@@ -34,33 +67,51 @@ def read_image_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def decode_images(files: DataFrame) -> Parsed:
-    """One row per pixel of each complete 8-bit RGB or RGBA PNG: ``image_id``, ``x``, ``y`` and its channels.
+    """The pixels of each complete JPEG, GIF, BMP or PNG file, whatever its name. Files are decoded once.
 
-    Files are decoded once, into runs of packed pixels. These are dealt out evenly and checkpointed, so that
-    many tasks share in making the rows of a huge picture.
+    Channels are the stored values, neither multiplied by alpha nor colour-corrected, and cut to 8 bits. Grey fills
+    ``r``, ``g`` and ``b`` alike, and ``a`` is 255 without alpha. An animation gives its first frame, and a photo is not
+    turned by its orientation tag. Any other file is rejected with a reason.
     """
-    runs = checkpointed(_decoded_runs(files).hint("rebalance", "image_id", "start"))
-    place = F.col("start") + F.col("offset")
-    pixels = runs.select("*", F.posexplode_outer("rgba").alias("offset", "packed")).select(
-        "image_id",
-        (place % F.col("width")).cast("int").alias("x"),
-        div(place, F.col("width")).cast("int").alias("y"),
-        "packed",
-        *verdict("image_id", F.col("reason"), F.col("file_bytes")),
-    )
-    return Parsed(with_channels(pixels, "packed", "rgba"))
+    runs, images = _first_pass(files)
+    exploded = runs.select("*", F.posexplode_outer("rgba").alias("offset", "packed"))
+    checked = verdict("image_id", F.col("reason"), F.col("file_bytes"))
+    records = exploded.select(*_pixel(colours.unpack(F.col("packed"), "rgba")), *checked)
+    if images is not None:
+        image_runs = checkpointed(_in_runs(images).hint("rebalance", "image_id", "start"))
+        for more in (_pixels_of(image_runs), _refused(files, image_runs)):
+            records = records.unionByName(more, allowMissingColumns=True)
+    return Parsed(records)
 
 
 def undecodable_files(files: DataFrame) -> DataFrame:
     """The rejects of ``decode_images``, found without keeping any pixels."""
-    return rejects(_decoded_runs(files), "image_id", F.col("reason"), F.col("file_bytes"))
+    runs, images = _first_pass(files, keep_pixels=False)
+    rejected = rejects(runs, "image_id", F.col("reason"), F.col("file_bytes"))
+    return rejected if images is None else rejected.union(_refused(files, images))
+
 
+def _first_pass(files: DataFrame, keep_pixels: bool = True) -> _FirstPass:
+    spark = files.sparkSession
+    folder = new_folder(spark, "pictures")
+    runs = _decoded_runs(files, TaskFolder.at(spark, folder))
+    runs = runs.hint("rebalance", "image_id", "start") if keep_pixels else runs.where(F.col("rgba").isNull())
+    is_left = F.col("rgba").isNull() & F.col("reason").isNull()
+    runs, n_left = checkpointed_with(runs, F.count_if(is_left))
+    if not n_left:
+        return _FirstPass(runs, None)
+    image_id = F.substring_index("image.origin", "/", -1).cast("bigint").alias("image_id")
+    return _FirstPass(runs.where(~is_left), spark.read.load(folder, "image").select(image_id, "image.*"))
 
-def _decoded_runs(files: DataFrame) -> DataFrame:
+
+def _decoded_runs(files: DataFrame, for_spark: TaskFolder) -> DataFrame:
     schema = arrow_schema(_RUNS)
 
     def runs_of(image_id: int, file_bytes: bytes | None) -> list[dict]:
         try:
+            if file_bytes and not png.has_plain_samples(file_bytes):
+                for_spark.write(str(image_id), [picture_files.checked(file_bytes)])
+                return [{"image_id": image_id}]
             picture = png.decode(file_bytes)
         except png.Undecodable as flaw:
             return [{"image_id": image_id, "reason": str(flaw), "file_bytes": file_bytes}]
@@ -83,3 +134,36 @@ def _decoded_runs(files: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_pylist(runs, schema)
 
     return files.select("image_id", "file_bytes").mapInArrow(decode, _RUNS)
+
+
+def _in_runs(images: DataFrame) -> DataFrame:
+    """The image source's rows with their ``data`` cut into runs. A refused file, whose width is -1, has one."""
+    starts = F.sequence(F.lit(0), F.col("width") * F.col("height") - 1, F.lit(_RUN_LENGTH))
+    data = F.substring("data", F.col("start") * F.col("nChannels") + 1, _RUN_LENGTH * F.col("nChannels")).alias("data")
+    return images.withColumn("start", F.explode(starts)).select("image_id", "width", "nChannels", "start", data)
+
+
+def _pixels_of(runs: DataFrame) -> DataFrame:
+    """A pixel is one grey byte, or blue, green, red and perhaps alpha."""
+    n_channels = F.col("nChannels")
+    offsets = F.explode(F.sequence(F.lit(0), div(F.length("data"), n_channels).cast("int") - 1))
+    own = F.substring("data", F.col("offset") * n_channels + 1, n_channels)
+    bgra = F.rpad(F.when(n_channels == 1, F.concat(own, own, own)).otherwise(own), 4, F.lit(b"\xff"))
+    exploded = runs.where(F.col("width") > 0).withColumn("offset", offsets)
+    packed = computed_once(exploded, packed=F.conv(F.hex(bgra), 16, 10).cast("bigint"))
+    return packed.select(_pixel(colours.unpack(F.col("packed"), "bgra")))
+
+
+def _refused(files: DataFrame, images: DataFrame) -> DataFrame:
+    refused = lookup_join(files, Measured.of(images.where(F.col("width") < 0).select("image_id")), ["image_id"])
+    return rejects(refused, "image_id", "the pixel data is corrupt or of an unsupported kind", F.col("file_bytes"))
+
+
+def _pixel(channels: dict[str, Column]) -> list[Column]:
+    place, width = F.col("start") + F.col("offset"), F.col("width")
+    columns = {"image_id": F.col("image_id"), "x": (place % width).cast("int"), "y": div(place, width).cast("int")}
+    return [(columns | channels)[name].alias(name) for name in PIXEL_COLUMNS]
+
+
+def _no(kind: str) -> Column:
+    return F.lit(None).cast(kind)

@@ -1,9 +1,13 @@
 """File operations through Hadoop's file system API, so that they work wherever Spark can read."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -12,6 +16,32 @@ class DataFile(NamedTuple):
     size: int
 
 
+@dataclass(frozen=True)
+class TaskFolder:
+    """A folder that tasks write whole files into. Spark has no such writer, so they go through ``pyarrow.fs``."""
+
+    uri: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "TaskFolder":
+        return cls(re.sub("^s3[an]:", "s3:", absolute_uri(spark, path)))
+
+    def write(self, name: str, content: Iterable[bytes]) -> int:
+        """Store a file and return its size. It has a hidden name until it is whole, so a retried task does no harm."""
+        file_system, root = self._location
+        draft = child(root, f".{name}.{uuid4().hex}._COPYING_")
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            size = sum(map(stream.write, content))
+        file_system.move(draft, child(root, name))
+        return size
+
+    @cached_property
+    def _location(self) -> tuple[FileSystem, str]:
+        file_system, root = FileSystem.from_uri(self.uri)
+        file_system.create_dir(root)
+        return file_system, root
+
+
 def child(folder: str, *names: str) -> str:
     """The path of something inside ``folder``."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -25,7 +55,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """``path`` as a full, percent-encoded URI."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toString()
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

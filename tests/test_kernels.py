@@ -27,7 +27,7 @@ DAMAGED = {
     "cut off": [WHOLE[:end] for end in range(8, len(WHOLE))],
     "checksum": [WHOLE[:20] + b"\xff" + WHOLE[21:]],
     "header": [png_files.SIGNATURE + png_files.chunk(b"IEND", b"")],
-    "8-bit RGB": [png_files.wrap(1, 1, bytes(2), colour_type=0), png_files.wrap(1, 1, bytes(7), depth=16)],
+    "plain samples": [png_files.wrap(1, 1, bytes(2), colour_type=3), png_files.wrap(1, 1, bytes(2), 4, colour_type=0)],
     "size": [png_files.wrap(w, h, bytes(8)) for w, h in [(1, 1), (1, 3), (0, 1), (2**31 - 1, 2**31 - 1)]],
     "filter": [png_files.wrap(1, 1, bytes([5, 0, 0, 0]))],
 }
