@@ -2,6 +2,7 @@
 
 import heapq
 from collections.abc import Mapping
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -63,14 +64,7 @@ class Encoder:
 
 
 class Decoder:
-    """Decodes many texts at once, four bits at a time, by a table of what they do to each unfinished code.
-
-    The bits are cut into lanes that all advance together, each first supposing that a code starts where it does.
-    Lanes that supposed wrongly run again. Prefix codes soon fall back into step, so that seldom affects the next lane.
-    """
-
-    # In steps of four bits. Codes of one fixed length never fall back into step, but most such lengths divide a lane.
-    _LANE = 420
+    """Decodes texts four bits at a time, by a table of what they do to each unfinished code."""
 
     def __init__(self, code: Mapping[str, str]):
         unfinished = sorted({"", *(bits[:end] for bits in code.values() for end in range(len(bits)))})
@@ -82,29 +76,15 @@ class Decoder:
         for bit in (nibble >> shift & 1 for shift in (3, 2, 1, 0)):
             finished.append(from_bit[state, bit])
             state = after_bit[state, bit]
-        self._next_row, self._points = 16 * state, np.column_stack(finished)
+        self._next_row, self._points = (16 * state).tolist(), np.column_stack(finished)
 
     def decode(self, coded: list[bytes], n_chars: np.ndarray) -> list[str]:
         """The first ``n_chars`` characters of each coded text, which leaves out whatever its padding spells."""
         data, bounds = np.frombuffer(b"".join(coded), np.uint8), 2 * np.cumsum([0, *map(len, coded)])
-        nibbles, continues = np.zeros((2, (bounds[-1] // self._LANE + 1) * self._LANE), np.uint8)
-        nibbles[0 : bounds[-1] : 2], nibbles[1 : bounds[-1] : 2] = np.divmod(data, 16)
-        continues[:], continues[bounds] = 1, 0
-        rows = self._rows(nibbles.reshape(-1, self._LANE), continues.reshape(-1, self._LANE))
+        nibbles, next_row = np.column_stack(np.divmod(data, 16)).tobytes(), self._next_row
+        walks = (accumulate(nibbles[at:end], lambda row, bits: next_row[row] + bits) for at, end in pairwise(bounds))
+        rows = np.fromiter(chain.from_iterable(walks), np.intp, len(nibbles))
         points = self._points.take(rows, axis=0)
         places = np.flatnonzero(points >= 0)
         text, firsts = points.take(places).tobytes().decode("utf-32-le"), np.searchsorted(places, 4 * bounds)
         return [text[start:stop] for start, stop in zip(firsts, np.minimum(firsts[:-1] + n_chars, firsts[1:]))]
-
-    def _rows(self, nibbles: np.ndarray, continues: np.ndarray) -> np.ndarray:
-        """The table row of every step of every lane."""
-        rows, starts, stale = np.empty(nibbles.shape, np.int32), np.zeros(len(nibbles), np.int32), slice(None)
-        while (start := starts[stale]).size:
-            steps = []
-            for nibble, goes_on in zip(nibbles[stale].T.copy(), continues[stale].T.copy()):
-                steps.append(start * goes_on + nibble)
-                start = self._next_row.take(steps[-1])
-            rows[stale] = np.transpose(steps)
-            supposed, starts = starts, np.roll(self._next_row[rows[:, -1]], 1) * continues[:, 0]
-            stale = np.flatnonzero(starts != supposed)
-        return rows
