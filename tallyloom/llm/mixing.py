@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import div
-from tallyloom.llm.relational import WORD, indices, quoted
+from tallyloom.llm.relational import WORD, content_hash, indices
 from tallyloom.llm.splitting_tree import deal_blocks
 from tallyloom.settings import SHUFFLE_PARTITIONS
 from tallyloom.storage.scratch import checkpointed, checkpointed_with
@@ -141,9 +141,7 @@ def _plan(
 
 def _row_key(docs: DataFrame, id_column: str) -> Column:
     """What finds a row again, even if its id is null or shared."""
-    values = [quoted(name).cast("string") for name in docs.columns]
-    content = F.xxhash64(*values, *(value.isNull() for value in values))
-    return F.struct(F.col(id_column).alias("doc_id"), content.alias("content")).alias("row_key")
+    return F.struct(F.col(id_column).alias("doc_id"), content_hash(docs).alias("content")).alias("row_key")
 
 
 def _targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:

@@ -1,8 +1,10 @@
 """DataFrame building blocks that several corpus operators share."""
 
 from collections.abc import Callable, Sequence
+from string import ascii_lowercase, ascii_uppercase
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyloom.session import configured
@@ -27,6 +29,18 @@ def words_of(text: Column | str, word: str = WORD) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(word), 0)
 
 
+def ascii_lower(word: Column) -> Column:
+    """A word with only A to Z in lower case. Translating is slow, so it is left to the words beyond ASCII."""
+    is_ascii = F.octet_length(word) == F.length(word)
+    return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, ascii_uppercase, ascii_lowercase))
+
+
+def content_hash(df: DataFrame) -> Column:
+    """A hash of a whole row, whatever the types of its columns."""
+    values = [quoted(name).cast("string") for name in df.columns]
+    return F.xxhash64(*values, *(value.isNull() for value in values))
+
+
 def uniform(*keys: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but depends on ``keys`` alone, so retries agree."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 64 - _FRACTION_BITS) + 0.5) / 2.0**_FRACTION_BITS
@@ -58,3 +72,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     with configured(df.sparkSession, _RELEASE_SHUFFLES):
         df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_with(df: DataFrame, label: str, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``stored``, and an aggregate of the rows that is gathered in the same pass."""
+    observation = Observation()
+    return stored(df.observe(observation, aggregate.alias("value")), label), observation.get["value"]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.frames import arrow_schema
-from tallyloom.llm.text_batches import Units, bounds_of, from_binary, hashes_of, ranges, slices, to_binary
+from tallyloom.llm.text_batches import MULTIPLIER, Units, from_binary, hashes_of, ranges, slices, to_binary
 from tallyloom.settings import SHUFFLE_PARTITIONS
 
 # The windows of this much text, a million or so, are compared with each other in one go.
@@ -28,9 +28,6 @@ _BLOCKS = f"bucket bigint, marks binary, {_PLACES}"
 
 _MARK = _PLACE = np.dtype("<u4")
 
-# An odd constant with well-mixed bits: 2^64 divided by the golden ratio.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
 
 def repeated_stretches(docs: DataFrame, window: int, bytes_per_bucket: int = BYTES_PER_BUCKET) -> DataFrame:
     """The longest runs of overlapping windows that may each occur twice or more, in a table of ``doc_id`` and ``text``.
@@ -82,7 +79,7 @@ def _window_hashes(word_hashes: np.ndarray, window: int) -> np.ndarray:
     hashes = np.zeros(len(word_hashes) - window + 1, np.uint64)
     for skip in range(window):
         hashes += word_hashes[skip : skip + len(hashes)]
-        hashes *= _MULTIPLIER
+        hashes *= MULTIPLIER
     return hashes
 
 

@@ -13,6 +13,9 @@ from tallyloom.kernels import arrays
 # Splitting a text takes several times its size in memory, so a batch is worked through in slices of this size.
 _BYTES_AT_ONCE = 4 << 20
 
+# An odd constant with well-mixed bits, for hashing: 2^64 divided by the golden ratio.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def slices(texts: pa.Array, size: int = _BYTES_AT_ONCE) -> Iterator[slice]:
     """Consecutive runs of whole texts, each of about ``size`` bytes, to be worked through one after the other."""
