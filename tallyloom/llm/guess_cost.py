@@ -5,13 +5,17 @@ Costs are in bits, the logarithm to base 2 of the number of guesses, so those of
 
 import json
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from itertools import chain, groupby, pairwise
-from math import comb, inf, log2
+from array import array
+from collections import defaultdict, deque
+from collections.abc import Iterator, Mapping, Sequence
+from heapq import merge
+from itertools import chain
+from math import comb, expm1, inf, log, log2
+from operator import attrgetter
 from typing import NamedTuple
 
 from tallyloom.llm import vocabularies
+from tallyloom.llm.periodic_runs import Run, periodic_runs
 
 # Well-known weak passwords and placeholders, which a guesser tries before any other word.
 _FIRST_GUESSES = """
@@ -35,6 +39,9 @@ _KEY_PLACES = {
 _SHIFTED_KEYS = frozenset("".join(shifted for _, shifted, _ in _KEYBOARD))
 _KEY_STEPS = {(0, -2), (0, 2), (-1, -1), (-1, 1), (1, -1), (1, 1)}
 
+# What a keyboard walk pays for its first key, a new direction, a step straight on, and pressing or releasing shift.
+_FIRST_KEY_BITS, _TURN_BITS, _STRAIGHT_BITS, _SHIFT_BITS = log2(len(_SHIFTED_KEYS)), log2(len(_KEY_STEPS)), 0.5, 1.0
+
 # Capitals, and the digits and signs that commonly stand in for letters, with their plain letters.
 _PLAIN_LETTERS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ4@31!05$7", "abcdefghijklmnopqrstuvwxyzaaeiiosst")
 
@@ -50,13 +57,14 @@ _DATES = (
 
 _SHORTEST_PATTERN = 3
 _LONGEST_WORD = 24
-_REPEAT = re.compile(rf"(.{{1,{_LONGEST_WORD}}}?)\1++", re.DOTALL)
 
 # What it costs to guess which kind of segment comes next.
 _SEGMENT_BITS = 1.0
 
 BRUTE_FORCE = "brute_force"
 
+_NO_WAY = (inf, 0, BRUTE_FORCE)
+
 
 class Segment(NamedTuple):
     kind: str
@@ -75,32 +83,21 @@ def ranked_words(vocabulary: str | None = None) -> dict[str, int]:
 
 
 def guess_bits(value: str, ranks: Mapping[str, int]) -> float:
-    """The cost of the cheapest segmentation of ``value``."""
-    return sum(_SEGMENT_BITS + segment.bits for segment in cheapest_segmentation(value, ranks))
+    """The cost of the cheapest segmentation of ``value``. It takes a few numbers of memory per character."""
+    return deque(_cheapest_prefixes(value, ranks), maxlen=1)[0][0]
 
 
 def cheapest_segmentation(value: str, ranks: Mapping[str, int]) -> list[Segment]:
     """Cut ``value`` into words, dates, repeats, keyboard walks and brute-force spans at the least total cost.
 
-    Time and memory are linear in its length: of all open brute-force spans, only the cheapest can ever win.
+    A repeat is one or more further copies of a unit of any length that has just been spelled out. It costs a guess for
+    every two characters that the unit and its copies cover.
     """
-    ending_at = defaultdict(list)
-    for segment in patterns(value, ranks):
-        ending_at[segment.end].append(segment)
-    per_character = brute_force_bits(value)
-    costs, last_segments, open_start, open_cost = [0.0], [], 0, inf
-    for end in range(1, len(value) + 1):
-        if costs[-1] < open_cost:
-            open_start, open_cost = end - 1, costs[-1]
-        open_cost += per_character
-        options = [Segment(BRUTE_FORCE, open_start, end, (end - open_start) * per_character), *ending_at.pop(end, ())]
-        best = min(options, key=lambda option: costs[option.start] + option.bits)
-        costs.append(costs[best.start] + _SEGMENT_BITS + best.bits)
-        last_segments.append(best)
-    chosen, end = [], len(value)
+    prefixes, chosen, end = list(_cheapest_prefixes(value, ranks)), [], len(value)
     while end:
-        chosen.append(last_segments[end - 1])
-        end = chosen[-1].start
+        cost, start, kind = prefixes[end]
+        chosen.append(Segment(kind, start, end, cost - prefixes[start][0] - _SEGMENT_BITS))
+        end = start
     return chosen[::-1]
 
 
@@ -110,9 +107,89 @@ def brute_force_bits(value: str) -> float:
     return log2(max(1, sum(size for members, size in classes if re.search(members, value))))
 
 
-def patterns(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
-    """The words, dates, repeats and keyboard walks in ``value``. They may overlap."""
-    return chain(_words(value, ranks), _dates(value), _repeats(value, ranks), _walks(value))
+def _cheapest_prefixes(value: str, ranks: Mapping[str, int]) -> Iterator[tuple[float, int, str]]:
+    """For each prefix from the empty one on, its least cost and the start and kind of its last segment.
+
+    Every kind of segment is asked in turn for its best way to reach the next end, given the ``costs`` so far.
+    """
+    costs = array("d", [0.0])
+    yield 0.0, 0, BRUTE_FORCE
+    listed = merge(_words(value, ranks), *(_dates(value, *form) for form in _DATES), key=attrgetter("start"))
+    kinds = _by_force(value, costs), _by_listed(listed, costs), _by_repeat(value, costs), _by_walk(value, costs)
+    for cost, start, kind in map(min, *kinds):
+        costs.append(cost + _SEGMENT_BITS)
+        yield costs[-1], start, kind
+
+
+def _by_force(value: str, costs: Sequence[float]) -> Iterator[tuple[float, int, str]]:
+    per_character, cost, start = brute_force_bits(value), inf, 0
+    for at in range(len(value)):
+        if costs[at] < cost:
+            cost, start = costs[at], at
+        cost += per_character
+        yield cost, start, BRUTE_FORCE
+
+
+def _by_listed(segments: Iterator[Segment], costs: Sequence[float]) -> Iterator[tuple[float, int, str]]:
+    ending_at, upcoming = defaultdict(list), next(segments, None)
+    while True:
+        while upcoming and upcoming.start < len(costs):
+            ending_at[upcoming.end].append((costs[upcoming.start] + upcoming.bits, upcoming.start, upcoming.kind))
+            upcoming = next(segments, None)
+        yield min(ending_at.pop(len(costs), [_NO_WAY]))
+
+
+def _by_repeat(value: str, costs: Sequence[float]) -> Iterator[tuple[float, int, str]]:
+    runs = periodic_runs(value)
+    going_on, upcoming = [], next(runs, None)
+    for end in range(1, len(value) + 1):
+        while upcoming and upcoming.start + 2 * upcoming.period == end:
+            going_on.append((upcoming.end, _within_run(upcoming, costs)))
+            upcoming = next(runs, None)
+        going_on = [(last, options) for last, options in going_on if end <= last]
+        yield min([next(options) for _, options in going_on], default=_NO_WAY)
+
+
+def _within_run(run: Run, costs: Sequence[float]) -> Iterator[tuple[float, int, str]]:
+    """The best repeat for each end in a run, from that of its second unit on.
+
+    The guesses from one start grow in a straight line with the end, so a later start leads only until a cheaper one
+    catches up. The starts that may still lead form a stack for each place in the unit, linked through ``below``.
+    """
+    first, period = run.start, run.period
+    tops, below = (array("q", [0]) * (run.end - first + 1) for _ in range(2))
+
+    def caught_up(start: int, earlier: int) -> float:
+        if not earlier or costs[start] <= costs[earlier]:
+            return inf
+        return start - period + (start - earlier) / expm1(log(2) * min(costs[start] - costs[earlier], 64))
+
+    for end in range(first + 2 * period, run.end + 1):
+        start = end - period
+        top = tops[start - first]
+        while top and caught_up(start, top) >= caught_up(top, below[top - first]):
+            top = below[top - first]
+        below[start - first] = top
+        while caught_up(start, below[start - first]) <= end:
+            start = below[start - first]
+        tops[end - first] = start
+        yield costs[start] + log2((end - start + period) / 2), start, "repeat"
+
+
+def _by_walk(value: str, costs: Sequence[float]) -> Iterator[tuple[float, int, str]]:
+    """A walk's steps add up, so of all that have reached a key only the cheapest can ever win."""
+    cost, start, place, step = inf, 0, None, None
+    for at, key in enumerate(value):
+        last_place, last_step, place = place, step, _KEY_PLACES.get(key)
+        step = place and last_place and (place[0] - last_place[0], place[1] - last_place[1])
+        if step in _KEY_STEPS and last_step in _KEY_STEPS:
+            one, two, three = (typed in _SHIFTED_KEYS for typed in value[at - 2 : at + 1])
+            opened = costs[at - 2] + _FIRST_KEY_BITS + _TURN_BITS + _SHIFT_BITS * (one + (one != two))
+            cost, start = min((cost, start), (opened, at - 2))
+            cost += (_STRAIGHT_BITS if step == last_step else _TURN_BITS) + _SHIFT_BITS * (two != three)
+        else:
+            cost = inf
+        yield cost, start, "keyboard_walk"
 
 
 def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
@@ -132,28 +209,6 @@ def _case_bits(word: str) -> float:
     return 1 if word.isupper() or word[1:].islower() else 1 + log2(comb(len(word), capitals))
 
 
-def _dates(value: str) -> Iterator[Segment]:
-    for form, n_dates in _DATES:
-        for match in form.finditer(value):
-            yield Segment("date", *match.span(1), log2(n_dates) + (0 if match[1].isdigit() else 2))
-
-
-def _repeats(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
-    for match in _REPEAT.finditer(value):
-        unit_bits = guess_bits(match[1], ranks) - _SEGMENT_BITS
-        yield Segment("repeat", *match.span(), unit_bits + log2(len(match[0]) // len(match[1])))
-
-
-def _walks(value: str) -> Iterator[Segment]:
-    """A walk costs its first key, and a direction and a length for each straight stretch."""
-    places = pairwise(map(_KEY_PLACES.get, value))
-    steps = ((to[0] - at[0], to[1] - at[1]) if at and to else None for at, to in places)
-    start = 0
-    for is_walk, run in groupby(steps, _KEY_STEPS.__contains__):
-        stretches = [len(list(same)) for _, same in groupby(run)]
-        end = start + sum(stretches) + 1
-        if is_walk and end - start >= _SHORTEST_PATTERN:
-            shift_bits = log2(comb(end - start, sum(key in _SHIFTED_KEYS for key in value[start:end])))
-            route_bits = sum(log2(len(_KEY_STEPS) * length) for length in stretches)
-            yield Segment("keyboard_walk", start, end, log2(len(_SHIFTED_KEYS)) + route_bits + shift_bits)
-        start = end - 1
+def _dates(value: str, form: re.Pattern, n_dates: int) -> Iterator[Segment]:
+    for match in form.finditer(value):
+        yield Segment("date", *match.span(1), log2(n_dates) + (0 if match[1].isdigit() else 2))

@@ -114,7 +114,11 @@ def redact_secrets(
     vocabulary: str | None = None,
     placeholder: str = PLACEHOLDER,
 ) -> DataFrame:
-    """Replace what ``find_secrets`` finds by ``placeholder``, once for spans that overlap. All else stays as it is."""
+    """Replace what ``find_secrets`` finds by ``placeholder``, once for spans that overlap. All else stays as it is.
+
+    A null text stays null and an empty one empty, and a long one is searched to its end. Repeated rows are each
+    redacted, other columns are kept, and an empty table stays empty.
+    """
     scanner = Scanner(ranked_words(vocabulary), min_bits)
 
     @F.arrow_udf("string")

@@ -4,19 +4,22 @@ import hashlib
 import math
 import random
 import re
-from functools import cache
+import tracemalloc
+from itertools import combinations, pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyloom.llm import guess_cost, queries
+from tallyloom.llm.periodic_runs import periodic_runs
 from tallyloom.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm.corpora import ODD_ROWS
 from tests.support.compare import assert_rows, rows
 from tests.support.work import final_plan
 
 RANKS = {"password": 1, "horse": 500, "battery": 900}
+PARTS = ["horse#", "H0rse#", "#1999#", "asdf", "fds", "As", "aa", "a", "#", "İ"]
 FRAGMENTS = [
     *["token", "API_KEY", "apikey", "PassWd", "\u017fecret", "to\u212aen", "=", " : ", '"', "'", " ", "\n", "😀"],
     *["Z_-.", "AKIA", "0123ABCD", "deadbeef", "01234567", "token=", "x"],
@@ -57,7 +60,7 @@ def test_the_query_reports_the_base_spans_of_plain_regular_expressions(spark, ta
         ("P@ssw0rd1987", [("word", "P@ssw0rd"), ("date", "1987")]),
         ("horsebattery", [("word", "horse"), ("word", "battery")]),
         ("qwertyu31.12.1999", [("keyboard_walk", "qwertyu"), ("date", "31.12.1999")]),
-        ("k9k9k9k9zaq12wsx", [("repeat", "k9k9k9k9"), ("keyboard_walk", "zaq12wsx")]),
+        ("k9k9k9k9zaq12wsx", [("brute_force", "k9"), ("repeat", "k9k9k9"), ("keyboard_walk", "zaq12wsx")]),
         ("x8Qhorse%v2", [("brute_force", "x8Q"), ("word", "horse"), ("brute_force", "%v2")]),
     ],
 )
@@ -66,19 +69,75 @@ def test_values_are_cut_into_their_patterns(value, expected):
     assert [(segment.kind, value[segment.start : segment.end]) for segment in segments] == expected
 
 
-@settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from(["horse", "H0rse", "1999", "0102", "asdf", "aa", "e", "#", "7", "İ"]), max_size=6))
-def test_no_segmentation_is_cheaper(parts):
-    value = "".join(parts)
-    patterns, per_character = list(guess_cost.patterns(value, RANKS)), guess_cost.brute_force_bits(value)
+def segment_prices(before: str, part: str, per_character: float) -> list[float]:
+    """The bits of every kind of segment that ``part`` is, for the characters that ``PARTS`` have."""
+    prices = [len(part) * per_character]
+    for period in range(1, len(before) + 1):
+        if part == before[-period:] * (len(part) // period):
+            prices.append(math.log2((len(part) + period) / 2))
+    if rank := RANKS.get(part.lower().replace("0", "o")):
+        prices.append(math.log2(rank) + (part != part.lower()) + part.count("0"))
+    if re.fullmatch(r"19\d\d", part):
+        prices.append(math.log2(200))
+    if len(part) >= 3 and set(part.lower()) <= set("asdf"):
+        steps = ["asdf".index(to) - "asdf".index(at) for at, to in pairwise(part.lower())]
+        shifts = sum(one != other for one, other in pairwise([False, *map(str.isupper, part)]))
+        route = sum(0.5 if one == other else math.log2(6) for one, other in pairwise([None, *steps]))
+        prices += [math.log2(47) + route + shifts] * (set(steps) <= {-1, 1})
+    return prices
+
+
+def searched_bits(value: str) -> float:
+    """The least cost, from every substring's prices."""
+    costs, per_character = [0.0], guess_cost.brute_force_bits(value)
+    for end in range(1, len(value) + 1):
+        prices = (costs[at] + 1 + min(segment_prices(value[:at], value[at:end], per_character)) for at in range(end))
+        costs.append(min(prices))
+    return costs[-1]
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(st.lists(st.sampled_from(PARTS), max_size=6), st.integers(1, 4), st.integers(0, 5))
+def test_no_segmentation_is_cheaper(parts, copies, more):
+    value = "".join(parts) * copies + "".join(parts)[:more]
+    assert guess_cost.guess_bits(value, RANKS) == pytest.approx(searched_bits(value))
+    segments = guess_cost.cheapest_segmentation(value, RANKS)
+    assert sum(1 + segment.bits for segment in segments) == pytest.approx(searched_bits(value))
+
+
+@pytest.mark.parametrize("value", ["llama" * 5, "ffx" * 6, "fxf" * 6, "0011" * 5, ("a" * 20 + "#") * 3 + "a" * 9])
+def test_a_doubled_letter_does_not_hide_a_repeat(value):
+    assert guess_cost.guess_bits(value, RANKS) == pytest.approx(searched_bits(value))
+
+
+@pytest.mark.parametrize("period", [24, 25, 5_000])
+def test_a_unit_of_any_length_is_paid_for_once(period):
+    unit = "".join(random.Random(period).choices("bdfhkmpvxz", k=period))
+    once, four_times = (guess_cost.guess_bits(unit * copies, RANKS) for copies in (1, 4))
+    assert four_times == pytest.approx(once + math.log2(4 * period))
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(st.text("abb😀", max_size=30))
+def test_all_periodic_runs_are_found(text):
+    def has_period(start: int, end: int, period: int) -> bool:
+        return 0 <= start and end <= len(text) and text[start : end - period] == text[start + period : end]
+
+    expected = []
+    for start, end in combinations(range(len(text) + 1), 2):
+        period = next((own for own in range(1, (end - start) // 2 + 1) if has_period(start, end, own)), None)
+        if period and not has_period(start - 1, end, period) and not has_period(start, end + 1, period):
+            expected.append((start, end, period))
+    assert sorted(periodic_runs(text)) == expected
 
-    @cache
-    def cheapest(start: int) -> float:
-        options = [(end, (end - start) * per_character) for end in range(start + 1, len(value) + 1)]
-        options += [(pattern.end, pattern.bits) for pattern in patterns if pattern.start == start]
-        return min((1 + bits + cheapest(end) for end, bits in options), default=0)
 
-    assert guess_cost.guess_bits(value, RANKS) == pytest.approx(cheapest(0))
+def test_a_long_value_takes_few_bytes_per_character():
+    value = "".join(random.Random(0).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=30_000)) + "as" * 10_000
+    tracemalloc.start()
+    guess_cost.guess_bits(value, RANKS)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 24 * len(value)
 
 
 def test_very_long_values_are_priced_whole():
