@@ -11,18 +11,28 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tallyloom.errors import InputError
+from tallyloom.frames import small_table
 from tallyloom.llm import vocabularies
 from tallyloom.llm.piece_lattice import Lattice, PieceTrie
-from tallyloom.llm.relational import uniform
+from tallyloom.llm.relational import quoted, uniform
 from tallyloom.llm.text_batches import Units, slices
 from tallyloom.storage.scratch import checkpointed
+from tallyloom.storage.tables import open_table, write_table
 
 UNDETERMINED = "und"
 
+# A text is not in a language if it costs over this many times as much per character as the language's median text.
+MAX_SURPRISE = 2.5
+
+MODEL_TABLE = "language_model"
+_MODEL_SCHEMA = "language string, log_prior double, usual_cost double, log_probabilities array<double>"
+_PREDICTION = ("lang_pred", "score", "surprise")
+
 # How SentencePiece vocabularies mark the start of a word.
 _WORD_START = "\u2581"
 
@@ -35,32 +45,39 @@ _LATTICE_CELLS = 1 << 20
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log probabilities of pieces (rows) in each language (columns), and of the languages themselves."""
+    """Log probabilities of pieces (rows) in each language (columns), and of the languages themselves.
+
+    ``usual_costs`` is the negative log likelihood per character of each language's median text.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
+    usual_costs: np.ndarray
     trie: PieceTrie
     log_probabilities: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest language of each text and its posterior probability. A tie goes to the first by name."""
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        """The likeliest language of each text, its posterior probability, and its cost over that language's usual."""
+        names, (scores, surprises) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
         for part in slices(texts) if self.languages else ():
-            joint, has_letter = self._log_joint(Units.words(texts[part]))
-            posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
-            names[part] = np.where(has_letter, np.array(self.languages, object)[joint.argmax(axis=0)], UNDETERMINED)
-            scores[part] = posterior * has_letter
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
-
-    def _log_joint(self, words: Units) -> tuple[np.ndarray, np.ndarray]:
-        """The log probability of each language (rows) together with each text, and which texts have a letter."""
+            likelihoods, n_characters = self._log_likelihoods(Units.words(texts[part]))
+            joint = likelihoods + self.log_priors[:, None]
+            best, has_letter = joint.argmax(axis=0), n_characters > 0
+            names[part] = np.where(has_letter, np.array(self.languages, object)[best], UNDETERMINED)
+            scores[part] = has_letter / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+            surprises[part] = -likelihoods[best, np.arange(len(best))] / n_characters.clip(1) / self.usual_costs[best]
+        columns = [pa.array(names, pa.string()), scores, pa.array(surprises, mask=scores == 0)]
+        return pa.StructArray.from_arrays(columns, _PREDICTION)
+
+    def _log_likelihoods(self, words: Units) -> tuple[np.ndarray, np.ndarray]:
+        """The log likelihood of each text in each language (rows), and how many characters that covers."""
         lettered, spellings = _spellings(words.distinct)
         per_word = np.zeros((len(self.languages), len(words.distinct)))
         for part in slices(spellings, 1 + _LATTICE_CELLS // len(self.languages)):
             lattice = Lattice(self.trie, spellings[part].to_pylist())
             per_word[:, lettered[part]] = lattice.log_likelihoods(self.log_probabilities).T
-        joint = np.array([words.total(scores) for scores in per_word]) + self.log_priors[:, None]
-        return joint, words.total(np.bincount(lettered, minlength=len(words.distinct))) > 0
+        lengths = np.bincount(lettered, pc.utf8_length(spellings), len(words.distinct))
+        return np.array([words.total(scores) for scores in per_word]), words.total(lengths)
 
 
 def fit_language_model(
@@ -73,7 +90,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn piece probabilities by expectation maximisation, with one Spark job over word counts per step.
 
-    ``vocabulary`` is a SentencePiece model. Priors come from all rows; pieces are learned from a sample of about
+    ``vocabulary`` is a SentencePiece model. Priors come from all rows; all else is learned from a sample of about
     ``docs_per_language`` whole texts, drawn by their content. Copies of a text count once in it. Rows with a null
     language or text are ignored, and without any other the model knows no language.
     """
@@ -81,29 +98,49 @@ def fit_language_model(
     n_docs = dict(sorted(rows.groupBy("language").count().collect()))
     sizes, trie = np.array(list(n_docs.values()), np.float64), _read_pieces(vocabulary)
     even = np.full((trie.size, len(sizes)), -np.log(trie.size))
-    model = LanguageModel(list(n_docs), np.log(sizes / max(1, sizes.sum())), trie, even)
+    model = LanguageModel(list(n_docs), np.log(sizes / max(1, sizes.sum())), np.ones_like(sizes), trie, even)
     if not model.languages:
         return model
 
     number = (F.array_position(F.lit(model.languages), F.col("language")) - 1).cast("int")
     is_drawn = uniform("text") < F.lit((docs_per_language / sizes).tolist())[number]
-    sample = rows.where(is_drawn).select(number.alias("language"), "text").distinct()
+    sample = checkpointed(rows.where(is_drawn).select(number.alias("language"), "text").distinct())
     counted = sample.mapInArrow(_count_words, "language int, word string, n bigint")
     word_counts = checkpointed(counted.groupBy("language", "word").agg(F.sum("n").alias("n")))
     for _ in range(em_steps):
         model = _reestimated(model, word_counts)
-    return model
+    costs = dict(sample.groupBy("language").agg(F.median(_predictor(model)("text").surprise)).collect())
+    return replace(model, usual_costs=np.array([costs.get(no) or 1.0 for no in range(len(sizes))]))
+
+
+def write_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Store a model as the table ``language_model`` of a folder, for corpora that have no labels of their own."""
+    numbers = (values.tolist() for values in (model.log_priors, model.usual_costs, model.log_probabilities.T))
+    write_table(small_table(spark, zip(model.languages, *numbers), _MODEL_SCHEMA).coalesce(1), folder, MODEL_TABLE)
+
+
+def read_language_model(spark: SparkSession, folder: str, vocabulary: str | None = None) -> LanguageModel:
+    """The model that ``write_language_model`` stored. ``vocabulary`` must be the one that it was fitted with."""
+    rows, trie = open_table(spark, folder, MODEL_TABLE, _MODEL_SCHEMA).toArrow(), _read_pieces(vocabulary)
+    languages, log_priors, usual_costs, by_language = rows.sort_by("language").to_pydict().values()
+    if any(len(own) != trie.size for own in by_language):
+        raise InputError(f"the language model in {folder} was fitted with another vocabulary")
+    log_probabilities = np.reshape(by_language, (-1, trie.size)).T.copy()
+    return LanguageModel(languages, np.array(log_priors), np.array(usual_costs), trie, log_probabilities)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and its posterior ``score``, from the whole text alone. Columns of these names are replaced.
+    """Add or replace ``lang_pred``, its posterior ``score`` and the text's ``surprise``, from the whole text alone.
+
+    The score only compares the known languages, and is near 1 for any long text. The surprise is about 1 for an
+    ordinary text of the predicted language, and far higher for gibberish or a script that was never learned.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text under a model without languages.
+    A text that is null or has no letter gets ``und``, 0 and null, as does every text under a model without languages.
     A tie goes to the first language by name. A text of any length counts whole. Repeated rows are each scored, and an
     empty table stays empty.
     """
     prediction = _predictor(model)(text_column)
-    return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
+    return docs.withColumns({name: prediction[name] for name in _PREDICTION})
 
 
 def keep_identified(
@@ -112,15 +149,24 @@ def keep_identified(
     min_score: float = 0.5,
     languages: Sequence[str] | None = None,
     text_column: str = "text",
+    max_surprise: float = MAX_SURPRISE,
+    language_column: str = "lang",
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that are in one of ``languages``, by default any, with ``min_score`` or more."""
-    prediction = _predictor(model)(text_column)
-    wanted = model.languages if languages is None else list(languages)
-    return docs.where(prediction.lang_pred.isin(wanted) & (prediction.score >= min_score))
+    """The rows that are in one of ``languages``, by default any, with the prediction as their ``language_column``.
+
+    A row needs ``min_score`` or more and ``max_surprise`` or less, so null and empty texts go. A long text counts
+    whole, repeated rows stay or go together, other columns are kept, and an empty table stays empty.
+    """
+    # Spark would copy a deterministic prediction into the filter and then make it twice.
+    predicted = docs.select(F.struct("*").alias("row"), _predictor(model).asNondeterministic()(quoted(text_column)))
+    found, wanted = F.col("found"), model.languages if languages is None else list(languages)
+    is_kept = found.lang_pred.isin(wanted) & (found.score >= min_score) & (found.surprise <= max_surprise)
+    columns = {name: F.col("row")[name] for name in docs.columns} | {language_column: found.lang_pred}
+    return predicted.toDF("row", "found").where(is_kept).select(*(own.alias(name) for name, own in columns.items()))
 
 
 def _predictor(model: LanguageModel) -> Callable[[str], Column]:
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, surprise double")
     def predict(texts: pa.Array) -> pa.Array:
         return model.predict(texts)
 

@@ -1,23 +1,25 @@
 """All ways to spell words from a fixed vocabulary of pieces, summed by the forward-backward algorithm.
 
-Many words are handled at once: one NumPy step advances every word by one character, for all languages.
+Many words are handled at once: one NumPy step advances every word by one character, for all languages. A very
+long word would make those steps alone, so it has its pieces looked up a stretch at a time, to the same sums.
 """
 
+from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from tallyloom.llm.text_batches import bounds_of, ranges
+from tallyloom.llm.text_batches import bounds_of
 
 # The piece that stands for any single character outside the vocabulary, so that every word can be spelled.
 UNKNOWN = 0
 
 _CODE_POINT_BITS = 21
 
-# An unbroken run of more characters is scored in stretches of this many, side by side. No piece spans two of them.
-_LONGEST_STRETCH = 1_024
+_STRETCH = 1_024
 
 
 class PieceTrie:
@@ -31,7 +33,7 @@ class PieceTrie:
         moves = [states[prefix[:-1]] << _CODE_POINT_BITS | ord(prefix[-1]) for prefix in prefixes[1:]]
         self._moves = np.array([-1, *moves], np.int64)
         self._piece_of_state = np.array([numbers.get(prefix, UNKNOWN) for prefix in prefixes], np.int32)
-        self.size = len(numbers) + 1
+        self.size, self.longest = len(numbers) + 1, max(map(len, numbers), default=1)
 
     def advance(self, states: np.ndarray, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which walks can go on with their character, the states of those, and the pieces that end there."""
@@ -56,36 +58,37 @@ class Lattice:
     """
 
     def __init__(self, trie: PieceTrie, words: list[str]):
-        word_bounds = bounds_of(np.fromiter(map(len, words), np.int64, len(words)))
-        self._stretches = -(-np.diff(word_bounds) // _LONGEST_STRETCH)
-        skipped = _LONGEST_STRETCH * ranges(np.zeros_like(self._stretches), self._stretches)
-        starts = np.repeat(word_bounds[:-1], self._stretches) + skipped
-        lengths = np.diff(starts, append=word_bounds[-1])
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        is_short = lengths <= _STRETCH
+        self._long = {no: _LongWord(trie, words[no]) for no in np.flatnonzero(~is_short)}
         # Longest first, so that the words still running at any place are the first few.
-        self._order = np.argsort(-lengths, kind="stable")
-        self._running = np.cumsum(np.bincount(lengths, minlength=1)[::-1])[::-1].tolist()
-        characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-        self._arcs = list(self._find_arcs(trie, characters, starts[self._order]))
+        order = np.argsort(-lengths[is_short], kind="stable")
+        self._order = np.flatnonzero(is_short)[order]
+        self._running = np.cumsum(np.bincount(lengths[is_short], minlength=1)[::-1])[::-1].tolist()
+        characters = _code_points("".join(compress(words, is_short.tolist())))
+        self._arcs = list(self._find_arcs(trie, characters, bounds_of(lengths[is_short])[order]))
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """For each word and language, the log of the summed probabilities of all its segmentations."""
-        per_stretch = np.empty((len(self._order), log_probabilities.shape[1]))
+        totals = np.empty((len(self._order) + len(self._long), log_probabilities.shape[1]))
         for scores, ended in zip(self._forward(log_probabilities), self._ended()):
-            per_stretch[self._order[ended]] = scores[ended]
-        return np.add.reduceat(per_stretch, bounds_of(self._stretches)[:-1])
+            totals[self._order[ended]] = scores[ended]
+        for no, word in self._long.items():
+            totals[no] = word.log_likelihoods(log_probabilities)
+        return totals
 
     def expected_counts(self, log_probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often each piece is used in one language, averaged over the segmentations of the weighted words."""
         forward = [scores[:, 0] for scores in self._forward(log_probabilities[:, None])]
         backward = [np.full(running, -np.inf) for running in self._running]
-        log_weights, counts = np.log(weights.repeat(self._stretches)[self._order]), np.zeros(len(log_probabilities))
+        log_weights, counts = np.log(weights[self._order]), np.zeros(len(log_probabilities))
         for end, ended in reversed(list(enumerate(self._ended()))[1:]):
             backward[end][ended] = log_weights[ended] - forward[end][ended]
             for length, words, pieces in self._arcs[end - 1]:
                 onward = backward[end][words] + log_probabilities[pieces]
                 np.add.at(counts, pieces, np.exp(forward[end - length][words] + onward))
                 backward[end - length][words] = np.logaddexp(backward[end - length][words], onward)
-        return counts
+        return counts + sum(weights[no] * word.expected_counts(log_probabilities) for no, word in self._long.items())
 
     def _find_arcs(self, trie: PieceTrie, characters: np.ndarray, starts: np.ndarray) -> Iterator[list[Arcs]]:
         """For each place, the arcs that end there. The first has every running word's single character."""
@@ -123,5 +126,62 @@ class Lattice:
         return [slice(still_running, running) for running, still_running in pairwise([*self._running, 0])]
 
 
+class _LongWord:
+    """The lattice of one word of any length. Each stretch goes on from the last forward values of the one before."""
+
+    # The table of a stretch has a row per place, and a column per length of piece from the longest down to one.
+    _NO_PIECE = -1
+
+    def __init__(self, trie: PieceTrie, word: str):
+        self._trie, self._characters, self._starts = trie, _code_points(word), range(0, len(word), _STRETCH)
+
+    def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
+        return deque(self._forward(log_probabilities), maxlen=1)[0][-1]
+
+    def expected_counts(self, log_probabilities: np.ndarray) -> np.ndarray:
+        stretches, reach = list(self._forward(log_probabilities)), self._trie.longest
+        counts, carried = np.zeros(len(log_probabilities)), [*[-np.inf] * (reach - 1), -stretches[-1][-1]]
+        for start, forward in zip(reversed(self._starts), reversed(stretches)):
+            pieces, arcs = self._table(start, log_probabilities)
+            backward = np.concatenate([np.full(len(arcs), -np.inf), carried])
+            for at in reversed(range(len(arcs))):
+                backward[at : at + reach] = np.logaddexp(backward[at : at + reach], arcs[at] + backward[at + reach])
+            np.add.at(counts, pieces, np.exp(sliding_window_view(forward[:-1], reach) + arcs + backward[reach:, None]))
+            carried = backward[:reach]
+        return counts
+
+    def _forward(self, log_probabilities: np.ndarray) -> Iterator[np.ndarray]:
+        reach = self._trie.longest
+        forward = np.full((reach, *log_probabilities.shape[1:]), -np.inf)
+        forward[-1] = 0
+        for start in self._starts:
+            _, arcs = self._table(start, log_probabilities)
+            forward = np.concatenate([forward[-reach:], np.empty_like(arcs[:, 0])])
+            for at, ending_here in enumerate(arcs):
+                forward[at + reach] = np.logaddexp.reduce(forward[at : at + reach] + ending_here)
+            yield forward
+
+    def _table(self, start: int, log_probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces that end in a stretch, those that begin before it included, and their log probabilities."""
+        reach, stop = self._trie.longest, min(start + _STRETCH, len(self._characters))
+        table = np.full((stop - start, reach), self._NO_PIECE)
+        table[:, -1] = UNKNOWN
+        places = np.arange(max(0, start - reach + 1), stop)
+        states = np.zeros_like(places)
+        for length in range(1, reach + 1):
+            places = places[places < stop]
+            alive, states, pieces = self._trie.advance(states[: len(places)], self._characters[places])
+            is_found = (pieces != UNKNOWN) & (places[alive] >= start)
+            table[places[alive[is_found]] - start, -length] = pieces[is_found]
+            places = places[alive] + 1
+        arcs = log_probabilities[table]
+        arcs[table == self._NO_PIECE] = -np.inf
+        return table, arcs
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def _short_first(prefix: str) -> tuple[int, str]:
     return len(prefix), prefix

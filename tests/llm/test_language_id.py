@@ -1,6 +1,7 @@
 """The forward-backward sums against listed segmentations, and the classifier on held-out documents."""
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from tallyloom.llm import queries
+from tallyloom.llm import language_id, queries, vocabularies
 from tallyloom.llm.language_id import fit_language_model, identify_languages, keep_identified
 from tallyloom.llm.piece_lattice import UNKNOWN, Lattice, PieceTrie
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, document, prose
@@ -49,6 +51,53 @@ def test_every_character_of_a_very_long_word_counts():
     assert lattice.expected_counts(np.log(PROBABILITIES[:, 0]), np.ones(3))[piece] == pytest.approx(2_000_003)
 
 
+def forward_sum(word: str, numbers: dict[str, int], log_probabilities: np.ndarray) -> np.ndarray:
+    sums = [np.zeros(log_probabilities.shape[1:])]
+    for end in range(1, len(word) + 1):
+        starts = [start for start in range(max(0, end - 20), end) if start == end - 1 or word[start:end] in numbers]
+        paths = [sums[start] + log_probabilities[numbers.get(word[start:end], UNKNOWN)] for start in starts]
+        sums.append(np.logaddexp.reduce(paths))
+    return sums[-1]
+
+
+@pytest.mark.parametrize("parts", [["abc"], ["ab"], [*"ab😀c"]])
+def test_pieces_may_lie_anywhere_in_a_very_long_word(parts):
+    word = "b" + "".join(np.random.default_rng(1).choice(parts, 1_024))
+    numbers, logs = {piece: no for no, piece in enumerate(PIECES, start=1)}, np.log(PROBABILITIES)
+    lattice = Lattice(PieceTrie(PIECES), [word])
+    assert lattice.log_likelihoods(logs)[0] == pytest.approx(forward_sum(word, numbers, logs), rel=1e-12)
+    # A piece's expected count is the slope of the log likelihood in its log probability.
+    nudged = forward_sum(word, numbers, logs[:, :1] + 1e-6 * np.eye(len(logs)))
+    slopes = (nudged - forward_sum(word, numbers, logs[:, 0])) / 1e-6
+    assert lattice.expected_counts(logs[:, 0], np.array([3])) == pytest.approx(3 * slopes, abs=0.01)
+
+
+def test_scores_follow_from_the_texts_by_plain_sums(sample_docs):
+    model, source = fit_language_model(sample_docs), str(vocabularies.locate(None, vocabularies.SENTENCE_PIECES))
+    pieces = {piece.lower() for piece in map(SentencePieceProcessor(model_file=source).id_to_piece, range(32_000))}
+    numbers = {piece: number_in(model.trie, piece) for piece in pieces if re.fullmatch("▁?[a-zß-öø-ÿ]*", piece)}
+    openings = sample_docs.where("doc_id < 40").select(F.left("text", F.col("doc_id") + 3).alias("text"))
+    for text, predicted, score, surprise in rows(identify_languages(openings, model).dropna()):
+        spelled = "".join(f"▁{run}" for run in re.findall(r"[^\W\d_]+", text.lower()))
+        likelihoods = forward_sum(spelled, numbers, model.log_probabilities)
+        best = (joint := likelihoods + model.log_priors).argmax()
+        assert (predicted, score) == (model.languages[best], pytest.approx(1 / np.exp(joint - joint[best]).sum()))
+        assert surprise == pytest.approx(-likelihoods[best] / len(spelled) / model.usual_costs[best])
+
+
+def number_in(trie: PieceTrie, piece: str) -> int:
+    states = np.zeros(1, np.int64)
+    for character in piece:
+        _, states, found = trie.advance(states, np.array([ord(character)]))
+    return found[0]
+
+
+def test_a_stored_model_predicts_the_same(spark, odd_docs, output):
+    language_id.write_language_model(spark, model := fit_language_model(odd_docs), output)
+    models = model, language_id.read_language_model(spark, output)
+    assert_rows(*(rows(identify_languages(odd_docs, own), "lang_pred", "score", "surprise") for own in models))
+
+
 def test_held_out_documents_are_identified_and_their_labels_are_never_seen(spark, sample, sample_docs, tmp_path):
     predictions = queries.document_languages(spark, sample.folder)
     truth, found = dict(rows(sample_docs, "doc_id", "lang")), rows(predictions)
