@@ -10,9 +10,11 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.errors import InputError
 from tallyloom.llm import language_id, mixing, packing, secret_scan, simhash
 from tallyloom.llm.queries import SOURCE_WEIGHTS, read_corpus_table
 from tallyloom.session import build_session
+from tallyloom.storage.files import child, exists
 from tallyloom.storage.scratch import new_folder
 from tallyloom.storage.tables import write_table
 
@@ -23,12 +25,16 @@ MIN_LANGUAGE_SCORE = 2 / 3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told, among them all that are null or have no letter.
+    """Keep the documents that are clearly in a known language, and make that their ``lang``.
 
-    The languages are learned from the documents' own ``lang``, which stays as it is and may be null. If it is null
-    everywhere, no language is known and no document stays.
+    Gibberish, unlearned scripts, and texts that are null or have no letter go. The languages are those of the table
+    ``language_model`` in the data folder, if there is one, and are otherwise learned from the documents' own ``lang``.
+    It is an error if there are texts but no language is known.
     """
-    model = language_id.fit_language_model(docs)
+    has_model = exists(spark, child(sf_dir, language_id.MODEL_TABLE))
+    model = language_id.read_language_model(spark, sf_dir) if has_model else language_id.fit_language_model(docs)
+    if not model.languages and not docs.dropna(subset="text").isEmpty():
+        raise InputError(f"no document has a language to learn from, and {sf_dir} has no {language_id.MODEL_TABLE}")
     return language_id.keep_identified(docs.select(DOCUMENT_COLUMNS), model, MIN_LANGUAGE_SCORE)
 
 
