@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import div
 from tallyloom.llm.relational import indices, let, uniform
+from tallyloom.settings import SHUFFLE_PARTITIONS
 
 # By Hoeffding's bound, the chance of lying further than this many square roots from the mean is below 1e-21.
 _REACH = 5
 
 # The nodes are spread over the cluster again each time that they have doubled this often.
-_LEVELS_PER_SHUFFLE = 8
+_LEVELS_PER_SHUFFLE = 4
 
 # A prime above any quota, so that multiplying by it permutes the numbers below the quota.
 _PRIME = 1_609_587_929_392_839_161
@@ -30,10 +31,12 @@ def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     firsts = F.transform("quotas", lambda _: F.lit(0).cast("bigint"))
     root = _node(F.lit(0), F.lit(shards), firsts, F.col("quotas.quota"))
     nodes = listed.select("quotas", F.inline(F.array(root)))
-    for level in range(1, (shards - 1).bit_length() + 1):
+    height, partitions = (shards - 1).bit_length(), SHUFFLE_PARTITIONS.of(quotas.sparkSession)
+    for level in range(1, height + 1):
         nodes = nodes.select("quotas", F.inline(_children(seed)))
-        if level % _LEVELS_PER_SHUFFLE == 0:
-            nodes = nodes.repartition("shard")
+        if (height - level) % _LEVELS_PER_SHUFFLE == 0:
+            # A node is tiny beside its work, so adaptive execution would merge partitions of an unstated number.
+            nodes = nodes.repartition(min(partitions, 2**level), "shard")
 
     shares = nodes.select("shard", F.inline(F.arrays_zip("quotas", "firsts", "counts")))
     draws = shares.select("shard", "quotas.*", "firsts", F.explode(indices(F.col("counts"))).alias("draw"))

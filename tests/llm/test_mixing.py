@@ -121,3 +121,12 @@ def test_every_block_goes_to_one_shard_and_shards_are_even(table, shards):
     assert [row[:2] for row in dealt] == [(source, block) for source, quota in quotas.items() for block in range(quota)]
     sizes = Counter(shard for *_, shard in dealt)
     assert set(sizes) == set(range(shards)) and max(sizes.values()) - min(sizes.values()) <= 1
+
+
+def test_many_tasks_deal_the_blocks_of_many_shards_under_adaptive_execution(spark, table):
+    quotas = table("source string, quota bigint", [("hot", 30_000), ("some", 9_000)])
+    dealt = rows(deal_blocks(quotas, 4_096, seed=1).withColumn("task", F.spark_partition_id()))
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert max(Counter(task for *_, task in dealt).values()) < len(dealt) / 6
+    with configured(spark, {"spark.sql.shuffle.partitions": 1}):
+        assert rows(deal_blocks(quotas, 4_096, seed=1)) == [row[:3] for row in dealt]
