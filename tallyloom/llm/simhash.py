@@ -1,48 +1,63 @@
 """Near-duplicate documents by SimHash, found exactly with a Gray-order hierarchical index.
 
-Equal fingerprints are merged first. Two that differ in at most d bits agree on one of d + 1 bands, so the index is
-built once per band with that band's bits in front. Each of these is one distributed sort by Gray rank, cut into
-pages of bounded size. The pages are the index's upper nodes: Spark prunes pairs of them by their shared bit patterns,
-and a task descends each pair that is left. A crowded band value thus spreads over many tasks, and no link is lost.
+Equal fingerprints are merged first. Two that differ in at most d bits agree on r of d + r blocks, so the index is built
+once for each such band of r blocks, with its bits in front. A larger table gets a greater r, which keeps few
+fingerprints per value of a band. Each index is one distributed sort by Gray rank, cut into pages of bounded size. The
+pages are its upper nodes: Spark prunes pairs of them by their shared bit patterns, and a task descends each pair that
+is left. A crowded band value thus spreads over many tasks, and no link is lost.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import islice, repeat
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
+from tallyloom.frames import computed_once
 from tallyloom.llm import gray_index
 from tallyloom.llm.components import Forest, connected_components
-from tallyloom.llm.relational import attach
-from tallyloom.storage.scratch import checkpointed
+from tallyloom.llm.relational import ascii_lower, attach, content_hash, indices, words_of
+from tallyloom.storage.scratch import checkpointed, checkpointed_and_counted
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 PAGE_ROWS = 1 << 17
 
-_HASH_SEED = 42
-_SHINGLES_AT_ONCE = (1 << 16) - 1
+# Bands are widened, up to this many blocks, until one of their values has this many fingerprints on average.
+_MAX_BLOCKS_PER_BAND = 3
+_ROWS_PER_BAND_VALUE = 2_048
 
 _PAGE_SCHEMA = "band int, bits array<bigint>, nodes array<bigint>, mask bigint, pattern bigint"
 
 
-def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """A text's 64-bit fingerprint: each bit is set if it is in over half the XXH64 hashes of its word shingles.
+def simhashes(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """Every row's ``doc_id`` and 64-bit ``fingerprint``: the bits set in over half the XXH64 hashes of its shingles.
 
     Only A to Z are lower-cased. A text that is shorter than a shingle is one shingle; a null or blank one gives 0.
     """
+    words, at = F.col("words"), F.col("at")
+    rows = docs.select(F.col(id_column).cast("bigint"), text_column).toDF("doc_id", "text")
+    # Sorted rows get the same numbers from a retried task.
+    rows = rows.sortWithinPartitions("doc_id", "text").withColumn("row_no", F.monotonically_increasing_id())
+    rows = computed_once(rows, words=F.transform(words_of("text"), ascii_lower))
+    starts = F.explode_outer(indices(F.greatest(F.size(words) - shingle_words + 1, F.least(F.size(words), F.lit(1)))))
+    shingle = F.when(at.isNotNull(), F.xxhash64(F.concat_ws(" ", F.slice(words, at + 1, shingle_words)))).otherwise(0)
+    hashes = rows.withColumn("at", starts).select("row_no", "doc_id", shingle.alias("hash"))
+
+    # One sum counts two bits, one in each of its halves. A text's shingles are summed before anything is shuffled.
+    sums = F.array(*(F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(1 << 32 | 1)) for bit in range(32)))
+    votes = hashes.groupBy("row_no", "doc_id").agg(sums.alias("sums"), F.shiftright(F.count("*"), 1).alias("half"))
 
-    @F.arrow_udf("bigint")
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        values = (_fingerprint(text.as_py() or b"", shingle_words) for text in texts.cast(pa.large_binary()))
-        return pa.array(values, pa.int64())
+    def prepend(bits: Column, both: Column) -> Column:
+        low, high = ((own > F.col("half")).cast("bigint") for own in (both % (1 << 32), F.shiftright(both, 32)))
+        return F.shiftleft(bits, 1).bitwiseOR(low).bitwiseOR(F.shiftleft(high, 32))
 
-    return fingerprints(text)
+    return votes.select("doc_id", F.aggregate(F.reverse("sums"), F.lit(0).cast("bigint"), prepend).alias("fingerprint"))
 
 
 def simhash_groups(
@@ -60,8 +75,7 @@ def simhash_groups(
     rows that share it should be copies. A row without an id takes the component of an equal fingerprint, or null.
     A text of any length counts whole, a tied bit is 0, and an empty table gives no rows.
     """
-    doc_id, fingerprint = F.col(id_column).cast("bigint"), simhash(text_column, shingle_words)
-    fingerprints = checkpointed(docs.select(doc_id.alias("doc_id"), fingerprint.alias("fingerprint")))
+    fingerprints = checkpointed(simhashes(docs, id_column, text_column, shingle_words))
     return hamming_groups(fingerprints, max_distance, page_rows)
 
 
@@ -69,9 +83,10 @@ def hamming_groups(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, pa
     """Add ``component_id`` to a stored table of ``doc_id`` and 64-bit ``fingerprint``."""
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must lie between 0 and 63")
-    distinct = checkpointed(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).dropna())
-    band_bits = 64 // (max_distance + 1)
-    pages = checkpointed(_pages(distinct, max_distance + 1, band_bits, page_rows))
+    merged = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).dropna()
+    distinct, n_distinct = checkpointed_and_counted(merged)
+    arrangements, band_bits = _bands(n_distinct, max_distance)
+    pages = checkpointed(_pages(distinct, arrangements, page_rows))
     search = partial(_search, max_distance=max_distance, band_bits=band_bits)
     links = _page_pairs(pages, max_distance, band_bits).mapInArrow(search, "node bigint, neighbour bigint")
     labelled = attach(distinct, connected_components(links), ["node"], "left")
@@ -86,31 +101,39 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """One row of ``docs``, the one with the smallest id, for each of the ``simhash_groups``. Rows without an id go."""
+    """One row of ``docs``, the one with the smallest id, for each of the ``simhash_groups``. Rows without an id go.
+
+    Null and blank texts form one group, and a long text counts whole. Of rows that share an id, repeated or not, the
+    one with the smallest hash of its content stays. Other columns are kept, and an empty table stays empty.
+    """
     groups = simhash_groups(docs, id_column, text_column, shingle_words, max_distance)
     own_id = F.col("doc_id").cast(docs.schema[id_column].dataType)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select(own_id.alias(id_column))
+    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select(own_id.alias("id"))
     # Repeated rows are merged before they are shuffled, and the join then reuses that shuffle.
-    once = docs.dropDuplicates([id_column])
-    return once.join(firsts.hint("merge"), once[id_column] == firsts[id_column], "left_semi")
+    once = docs.groupBy(id_column).agg(F.min_by(F.struct("*"), content_hash(docs))).toDF("id", "row")
+    return once.join(firsts.hint("merge"), "id", "left_semi").select("row.*")
+
+
+def _bands(n_distinct: int, max_distance: int) -> tuple[list[Column], int]:
+    """The fingerprint with each band's blocks moved to the front, and how many bits a band has at least."""
+    for n_blocks in range(max_distance + 1, min(64, max_distance + _MAX_BLOCKS_PER_BAND) + 1):
+        band_bits = (n_blocks - max_distance) * (64 // n_blocks)
+        if n_distinct >> band_bits < _ROWS_PER_BAND_VALUE:
+            break
+    blocks = list(pairwise(64 * no // n_blocks for no in range(n_blocks + 1)))
 
+    def appended(bits: Column, block: tuple[int, int]) -> Column:
+        low, high = block
+        own = F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low)
+        return F.shiftleft(bits, high - low).bitwiseOR(own)
 
-def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), ">u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), signed=True)
+    orders = (dict.fromkeys([*band, *blocks]) for band in combinations(blocks, n_blocks - max_distance))
+    return [reduce(appended, order, F.lit(0).cast("bigint")) for order in orders], band_bits
 
 
-def _pages(distinct: DataFrame, bands: int, band_bits: int, page_rows: int) -> DataFrame:
+def _pages(distinct: DataFrame, arrangements: Sequence[Column], page_rows: int) -> DataFrame:
     """Runs of fingerprints that follow each other in a band's Gray order, each with the bits they share."""
-    turns = (band * band_bits for band in range(bands))
-    rotated = (F.shiftleft("fingerprint", by).bitwiseOR(F.shiftrightunsigned("fingerprint", 64 - by)) for by in turns)
-    rows = distinct.select("node", F.posexplode(F.array(*rotated)).alias("band", "bits"))
+    rows = distinct.select("node", F.posexplode(F.array(*arrangements)).alias("band", "bits"))
     rows, rank = rows.withColumn("gray_rank", F.col("bits")), F.col("gray_rank")
     for shift in (1, 2, 4, 8, 16, 32):
         rows = rows.withColumn("gray_rank", rank.bitwiseXOR(F.shiftrightunsigned(rank, shift)))

@@ -48,13 +48,13 @@ def test_the_query_matches_brute_force(spark, sample, sample_texts):
 
 
 def test_a_lone_shingle_has_the_hash_that_spark_gives_it(table):
-    texts = table("text string", [(" One\ttwo  É ",)])
-    assert rows(texts.select(simhash.simhash("text") == F.xxhash64(F.lit("one two É")))) == [(True,)]
+    found = simhash.simhashes(table("doc_id int, text string", [(1, " One\ttwo  É ")]))
+    assert rows(found.select(F.col("fingerprint") == F.xxhash64(F.lit("one two É")))) == [(True,)]
 
 
 def test_votes_do_not_overflow_in_a_very_long_text(table):
-    texts = table("text string", [("a " * 200_000,)])
-    assert rows(texts.select(simhash.simhash("text", 1))) == [(signed(fingerprint("a")),)]
+    docs = table("doc_id int, text string", [(1, "a " * 200_000)])
+    assert rows(simhash.simhashes(docs, shingle_words=1)) == [(1, signed(fingerprint("a")))]
 
 
 @pytest.mark.parametrize("max_distance, page_rows", [(4, 16), (4, simhash.PAGE_ROWS), (0, 16), (6, 100)])
@@ -65,6 +65,15 @@ def test_no_link_is_lost_between_pages(table, max_distance, page_rows):
     assert dict(rows(found, "doc_id", "component_id")) == groups(values, max_distance)
 
 
+@pytest.mark.parametrize("n_rows, n_bands", [(10**6, 5), (10**9, 15), (10**11, 35)])
+def test_the_wider_bands_of_a_huge_table_lose_no_link(table, monkeypatch, n_rows, n_bands):
+    bands, values = simhash._bands(n_rows, 4), dict(enumerate(crowded_fingerprints(500)))
+    monkeypatch.setattr(simhash, "_bands", lambda *_: bands)
+    stored = table("doc_id bigint, fingerprint bigint", [(doc_id, signed(value)) for doc_id, value in values.items()])
+    assert dict(rows(simhash.hamming_groups(stored, page_rows=16), "doc_id", "component_id")) == groups(values)
+    assert len(bands[0]) == n_bands and n_rows >> bands[1] < 2_048
+
+
 @pytest.mark.parametrize("n_other", [None, 1, 77])
 def test_the_index_gives_exactly_the_close_pairs_once(n_other):
     values = sorted(crowded_fingerprints(900))
@@ -94,5 +103,12 @@ def test_a_near_copy_goes_and_a_different_text_stays(table):
     assert rows(simhash.drop_near_duplicates(docs, "key", "body"), "key") == [(1,), (3,)]
 
 
+def test_of_rows_that_share_an_id_the_same_one_stays_in_any_order(table):
+    records = [(1, "the same text", source) for source in ["a", "b", None, "c"]]
+    docs = (table("doc_id int, text string, source string", own).coalesce(1) for own in (records, records[::-1]))
+    one, other = (rows(simhash.drop_near_duplicates(own)) for own in docs)
+    assert one == other and len(one) == 1
+
+
 def test_an_empty_table(no_docs):
     assert rows(simhash.simhash_groups(no_docs)) == []
