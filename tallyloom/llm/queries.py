@@ -1,10 +1,12 @@
-"""The corpus operators applied to the whole tables of a data folder, each as a function of ``(spark, data_dir)``."""
+"""The corpus operators applied to the whole tables of a data folder, and reports that audit their results."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.frames import computed_once
 from tallyloom.llm import (
+    chat,
+    chat_template,
     embedding_dedup,
     importance,
     language_id,
@@ -114,6 +116,25 @@ def benchmark_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.rank_by_importance(docs, target)
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """For each conversation, digests of the turns parsed from its formatted text and of what its loss mask covers."""
+    formatted = F.col("formatted")
+    read_back = computed_once(
+        chat.format_conversations(turns),
+        turns=chat_template.parse_turns(formatted),
+        loss=F.array_join(chat_template.masked_texts(formatted, F.col("loss_spans")), ""),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length(formatted).cast("bigint").alias("formatted_chars"),
+    )
+
+
 def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
     """Every node of the conversations' prefix trie, with a digest of the conversations that end there."""
     return prefix_trie.prefix_trie(turns, conv_ids).with_ending_digests().drop("node")

@@ -1,5 +1,6 @@
 """Reply trees against a plain walk, and the chat template as a round trip. All messages are made up for the tests."""
 
+import hashlib
 import math
 import random
 import re
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm import chat, chat_template
+from tallyloom.llm import chat, chat_template, queries
 from tallyloom.llm.reply_trees import best_paths
 from tests.support.brute_force import grouped
 from tests.support.compare import assert_rows, rows
@@ -106,3 +107,13 @@ def test_odd_messages(table, with_clashes):
 
 def test_empty_tables(table):
     assert rows(chat.format_reply_trees(table(MESSAGES, []))) == rows(chat.format_conversations(table(TURNS, []))) == []
+
+
+def test_the_digests_of_what_is_read_back_are_those_of_the_input(spark, sample):
+    turns, expected = queries.read_corpus_table(spark, sample.folder, "conversations"), []
+    for conv_id, own in grouped(rows(turns)).items():
+        whole = "".join(f"{role}\n{text}\n" for _, role, text in own)
+        loss = "".join(text for _, role, text in own if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss)]
+        expected.append((conv_id, len(own), digests[0], len(loss), digests[1]))
+    assert rows(queries.conversation_digests(turns).drop("formatted_chars")) == expected

@@ -1,6 +1,7 @@
 """Closed syncmers against their definition, and what their positions are good for."""
 
 import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyloom.llm import syncmers
+from tallyloom.llm.successive_likeness import compare_with_next
 from tests.llm.corpora import ODD_ROWS, prose
-from tests.support.compare import rows
+from tests.support.compare import assert_rows, rows
 from tests.support.work import final_plan
 
 
@@ -53,6 +55,23 @@ def test_likeness_follows_how_much_of_two_whole_texts_is_shared(table):
     assert rows(found) == [(no, expected) for no, (_, _, expected) in enumerate(pairs)]
 
 
+def test_likeness_to_the_next_document_and_to_an_edit_equals_brute_force(sample_docs, sample_texts):
+    def steps(text: str) -> set[tuple]:
+        hashes = [smer_hash([word]) for word in text.split()]
+        kmers = enumerate(zip(*(hashes[skip:] for skip in range(5))))
+        anchors = [(at, kmer) for at, kmer in kmers if min(kmer) in (kmer[0], kmer[-1])] or [(0, tuple(hashes))]
+        return {(kmer, to - at, following) for (at, kmer), (to, following) in pairwise(anchors)} | {anchors[-1][1]}
+
+    def jaccard(one: str, other: str) -> float:
+        return len((ours := steps(one)) & (theirs := steps(other))) / len(ours | theirs)
+
+    texts = list(sample_texts.values())
+    pairs = zip(sample_texts, texts, [*texts[1:], texts[0]])
+    found = compare_with_next(sample_docs, lambda own, following: F.concat(own, F.left(following, F.lit(99))))
+    expected = [(no, jaccard(own, own + following[:99]), jaccard(own, following)) for no, own, following in pairs]
+    assert_rows(found.select("doc_id", "near_edited", "near_next"), expected)
+
+
 def test_a_shared_passage_is_located_in_both_documents(table):
     passage = prose(60, 0)
     texts = [(1, f"{prose(100, 1)} {passage} {prose(20, 2)}"), (2, f"{prose(7, 3)} {passage}"), (3, prose(99, 4))] * 2
