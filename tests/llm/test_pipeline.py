@@ -1,13 +1,21 @@
-"""Each stage's decisions take effect, and the whole pipeline copes with odd and empty input."""
+"""Each stage's decisions take effect, and the whole pipeline copes with odd and empty input.
 
+The gibberish and the foreign sentences are made up for the tests.
+"""
+
+import random
+import string
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyloom.llm import secret_scan, simhash
+from tallyloom.errors import InputError
+from tallyloom.llm import language_id, secret_scan, simhash
 from tallyloom.storage.tables import write_table
-from tests.support.compare import rows
+from tests.llm.corpora import DOCUMENTS, ODD_ROWS, document
+from tests.support.compare import assert_rows, rows
 
 
 def test_every_stage_works_on_what_the_one_before_kept(spark, sample, sample_docs, tmp_path):
@@ -35,16 +43,38 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, sample, sample_doc
     assert packed == pytest.approx(draws)
 
 
+def test_gibberish_and_unlearned_scripts_go_and_the_rest_gets_its_language(spark, table, sample_docs, tmp_path):
+    gibberish = "".join(random.Random(0).choices(string.ascii_lowercase + "     ", k=900))
+    strange = [gibberish, "Это просто пример текста на русском языке. " * 9, "这只是一个用中文写的例子。" * 20]
+    (text, language), *_ = rows(sample_docs.where("n_chars > 2000"), "text", "lang")
+    unlabelled = table(DOCUMENTS, [document(-no, own, None) for no, own in enumerate([text, *strange], start=1)])
+    kept = corpus_pipeline.keep_known_languages(spark, sample_docs.union(unlabelled), str(tmp_path))
+    assert rows(kept.where("doc_id < 0"), "doc_id", "lang") == [(-1, language)]
+
+    with pytest.raises(InputError, match="no document has a language"):
+        corpus_pipeline.keep_known_languages(spark, unlabelled, str(tmp_path))
+    language_id.write_language_model(spark, language_id.fit_language_model(sample_docs), str(tmp_path))
+    assert_rows(corpus_pipeline.keep_known_languages(spark, unlabelled, str(tmp_path)), rows(kept.where("doc_id < 0")))
+
+
 def test_odd_rows_pass_through_each_stage_alone(spark, odd_docs):
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        result = stage(spark, odd_docs, "unused")
-        assert result.columns == corpus_pipeline.DOCUMENT_COLUMNS and (6,) in rows(result, "doc_id")
+    results = [stage(spark, odd_docs, "unused") for _, stage in corpus_pipeline.STAGES]
+    assert all(result.columns == corpus_pipeline.DOCUMENT_COLUMNS for result in results[:-1])
+    identified, distinct, redacted, mixed, packed = results
+    assert_rows(identified.select("doc_id", "text"), [row[:2] for row in ODD_ROWS if row[0] not in (1, 2, 3, 4, 5)])
+    assert_rows(distinct, {row for row in ODD_ROWS if row[0] not in (None, 2, 3, 9)})
+    texts = [(doc_id, text and text.replace("Zq8/Lm2+Xv7_Kd41", "<secret>")) for doc_id, text, *_ in ODD_ROWS]
+    assert_rows(redacted.drop("lang", "source"), [(*row, None if row[1] is None else len(row[1])) for row in texts])
+    draws, given = Counter(rows(mixed)), Counter(ODD_ROWS)
+    assert ODD_ROWS[5] in draws and all(row[1].split() and n <= 2 * given[row] for row, n in draws.items())
+    shares = packed.groupBy("doc_id").agg(F.sum(F.col("length") / F.col("doc_tokens")))
+    assert_rows(shares, Counter(row[0] for row in ODD_ROWS).items())
 
 
 def test_odd_rows_pass_through_the_whole(spark, odd_docs, tmp_path):
     odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
     packed = {doc_id for (doc_id,) in rows(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")}
-    assert packed == {-(2**63), 5, 6, 7, 8, 10, 2**63 - 1}
+    assert packed == {-(2**63), 6, 7, 8, 10, 2**63 - 1}
 
 
 def test_an_empty_table(spark, no_docs, tmp_path):

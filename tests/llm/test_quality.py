@@ -1,5 +1,8 @@
 """The quality classifier against the textbook formula, and on held-out labels."""
 
+import zlib
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -44,6 +47,45 @@ def test_scores_follow_the_regularised_discriminant(table):
     assert model.probabilities(points) == pytest.approx(good / (poor + good))
 
 
+def plain_statistics(text: str) -> list[float]:
+    words, lines = [word.decode() for word in text.encode().split()], list(filter(None, text.split("\n")))
+    pairs = list(pairwise([None, *words]))
+    tallies = [
+        sum(word.isalpha() and len(word) <= 3 for word in words),
+        sum(word[0].isupper() for word in words),
+        sum(any(one.isupper() and other.isupper() for one, other in pairwise(word)) for word in words),
+        sum(not any(map(str.isalpha, word)) for word in words),
+        sum(any(map(str.isnumeric, word)) for word in words),
+        sum(not all(own.isalnum() or own in ".,;:?'\"()-" for own in word) for word in words),
+        sum(word[-1] in ",;:" for word in words),
+        sum(word[-1] in ".!?" and word[-2:-1].isalpha() for word in words),
+        len(words) - len(set(words)),
+        sum(one == other for one, other in pairs),
+        len(pairs) - len(set(pairs)),
+    ]
+    sizes = [len(words), sum(map(len, words)) / max(1, len(words)), len(words) / max(1, len(lines))]
+    shares = [*np.divide(tallies, len(words) + 10), (len(lines) - len(set(lines))) / (len(lines) + 10)]
+    return [*np.log1p(sizes), *np.arcsin(np.sqrt(shares))]
+
+
+def test_the_query_equals_plain_python_from_texts_to_scores(spark, sample, sample_texts):
+    points = {doc_id: plain_statistics(text) for doc_id, text in sample_texts.items()}
+    labels = rows(queries.read_corpus_table(spark, sample.folder, "labels"), "doc_id", "quality")
+    seen = [(doc_id, label) for doc_id, label in labels if zlib.crc32(str(doc_id).encode()) % 5]
+    classes = [np.array([points[doc_id] for doc_id, label in seen if label == own]) for own in (0, 1)]
+    pooled = sum(len(own) * np.cov(own.T, bias=True) for own in classes) / len(seen)
+
+    def log_joint(own: np.ndarray) -> np.ndarray:
+        covariance = 0.9 * (0.9 * np.cov(own.T, bias=True) + 0.1 * pooled) + 0.1 * np.diag(np.diag(pooled).clip(1e-3))
+        gaps = list(points.values()) - own.mean(axis=0)
+        sq_distances = (gaps @ np.linalg.inv(covariance) * gaps).sum(axis=1)
+        return np.log(len(own) + 1) - (sq_distances + np.linalg.slogdet(covariance)[1]) / 2
+
+    poor, good = map(log_joint, classes)
+    scores = [score for _, score in rows(queries.document_quality(spark, sample.folder), "doc_id", "score")]
+    assert scores == pytest.approx(np.exp(good - np.logaddexp(poor, good)), abs=1e-6)
+
+
 def test_held_out_labels_are_predicted_and_never_seen(spark, sample, sample_docs, tmp_path):
     found = rows(queries.document_quality(spark, sample.folder))
     labels = queries.read_corpus_table(spark, sample.folder, "labels")

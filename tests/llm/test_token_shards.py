@@ -1,5 +1,7 @@
 """The keyed permutation, and token shards read back to the texts that went in."""
 
+import hashlib
+import struct
 import zlib
 from pathlib import Path
 
@@ -26,6 +28,23 @@ def test_the_permutation_reaches_every_slot_once(size):
     assert sorted(feistel.permuted(np.arange(size), size, "key")) == list(range(size))
 
 
+@pytest.mark.parametrize("size", [1, 5, 1_025, 10**15])
+def test_slots_equal_those_of_a_feistel_network_in_plain_integers(size):
+    def mixed(value: int) -> int:
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    def slot(number: int) -> int:
+        left, right = divmod(number, side)
+        for round_key in struct.unpack("<8Q", hashlib.shake_128(b"key").digest(64)):
+            left, right = right, left ^ mixed((right + round_key) % 2**64) % side
+        return number if (number := left * side + right) < size else slot(number)
+
+    side, numbers = next(2**bits for bits in range(33) if 4**bits >= size), range(min(size, 2_000))
+    assert feistel.permuted(np.array(numbers), size, "key").tolist() == list(map(slot, numbers))
+
+
 def test_a_slot_depends_on_the_key_and_the_number_alone():
     numbers, size = np.arange(5_000), 10**15
     slots, others = feistel.permuted(numbers, size, "one"), feistel.permuted(numbers, size, "two")
