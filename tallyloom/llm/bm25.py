@@ -1,104 +1,151 @@
-"""One shard of a BM25 inverted index whose terms are token ids. Term statistics come from the whole corpus."""
+"""One shard of a BM25 inverted index whose terms are hashed words. Term statistics come from the whole corpus."""
 
+from collections.abc import Iterator
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 
 from tallyloom.llm.text_batches import bounds_of, ranges
-from tallyloom.llm.tokenization import TokenRuns
 
 # The usual constants: how fast repeats of a term stop counting, and how much a text's length discounts them.
 K1 = 1.2
 B = 0.75
 
+# A term's weight is a whole number of these parts of one, so sums are exact whichever texts share a shard.
+SCORE_PARTS = 256
+
+# A term and the place of a text in its shard share one 64-bit number.
+TEXT_BITS = 16
+
 # A term that this share of all pairs of query and text have goes into a matrix product, which is faster than lists.
 _COMMON_SHARE = 1 / 512
 
-# Weights are multiples of this, so their sums are exact and do not depend on which texts share a shard.
-_WEIGHT_STEP = 2.0**-32
+# The sizes that the matrix of those terms, and one of scores, stay within.
+_COMMON_CELLS = 1 << 23
+_SCORE_CELLS = 1 << 22
 
-_TERMS_AT_ONCE = 1_024
-_QUERIES_AT_ONCE = 64
+# This many queries in a row share their choice of common terms.
+_QUERIES_PER_MATRIX = 2_048
+_POSTINGS_AT_ONCE = 1 << 14
 
-MAX_TEXT_NO = (1 << 32) - 1
 
+class Queries(NamedTuple):
+    """The distinct ``terms`` of some texts end to end, the ``idf`` of each, and the ``bounds`` between the texts."""
 
-class CorpusStatistics(NamedTuple):
+    terms: np.ndarray
     idf: np.ndarray
-    mean_length: float
+    bounds: np.ndarray
+
+
+class Shard(NamedTuple):
+    """Ascending ``terms`` with the ``sizes`` of their lists, and the lists of ``texts`` and ``counts`` end to end."""
+
+    terms: np.ndarray
+    sizes: np.ndarray
+    texts: np.ndarray
+    counts: np.ndarray
 
     @classmethod
-    def of(cls, texts_with_term: np.ndarray, n_texts: int, n_tokens: int) -> "CorpusStatistics":
-        return cls(np.log1p((n_texts - texts_with_term + 0.5) / (texts_with_term + 0.5)), n_tokens / max(1, n_texts))
-
-
-def term_frequencies(texts: TokenRuns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, term and count of every term that occurs in a text, ordered by text and term."""
-    n_texts, id_bits = len(texts.bounds) - 1, 8 * texts.ids.itemsize
-    owners = np.arange(n_texts, dtype=np.min_scalar_type(n_texts << id_bits)) << id_bits
-    pairs, counts = np.unique(np.repeat(owners, np.diff(texts.bounds)) | texts.ids, return_counts=True)
-    return (pairs >> id_bits).astype(np.int32), pairs.astype(texts.ids.dtype), counts
-
-
-class IndexShard:
-    """The postings of some texts: each one's distinct ``terms``, their ``counts``, and its length in tokens."""
-
-    def __init__(self, terms: TokenRuns, counts: np.ndarray, lengths: np.ndarray, corpus: CorpusStatistics):
-        by_term = np.argsort(terms.ids, kind="stable")
-        self._n_texts, self._terms, self._texts = len(lengths), terms.ids[by_term], _owners(terms)[by_term]
-        damping, counts = K1 * (1 - B + B * lengths / corpus.mean_length), counts[by_term]
-        weights = corpus.idf[self._terms] * counts * (K1 + 1) / (counts + damping[self._texts])
-        self._weights = np.rint(weights / _WEIGHT_STEP) * _WEIGHT_STEP
-        self._with_term = np.bincount(self._terms, minlength=len(corpus.idf))
-        self._term_bounds = bounds_of(self._with_term)
-
-    def scores(self, queries: TokenRuns) -> np.ndarray:
-        """Every text's BM25 score, in a row for each query. A query is a run of distinct terms."""
-        askers, terms = _owners(queries), queries.ids.astype(np.intp)
-        scores = np.zeros((len(queries.bounds) - 1, self._n_texts))
-        is_common = np.bincount(terms, minlength=len(self._with_term)) * self._with_term > _COMMON_SHARE * scores.size
-        common = np.flatnonzero(is_common)
-        for first in range(0, len(common), _TERMS_AT_ONCE):
-            some = common[first : first + _TERMS_AT_ONCE]
-            places = np.full(len(is_common), len(some))
-            places[some] = np.arange(len(some))
-            asked, weights = np.zeros((len(scores), len(some) + 1)), np.zeros((len(some), self._n_texts))
-            asked[askers, places[terms]] = 1
-            postings = ranges(self._term_bounds[some], self._with_term[some])
-            weights[places[self._terms[postings]], self._texts[postings]] = self._weights[postings]
-            if first:
-                scores += asked[:, :-1] @ weights
-            else:
-                np.matmul(asked[:, :-1], weights, out=scores)
-
-        is_rare = ~is_common[terms]
-        cuts = np.searchsorted(askers[is_rare], np.arange(_QUERIES_AT_ONCE, len(scores), _QUERIES_AT_ONCE))
-        for rows, rare in zip(np.split(askers[is_rare], cuts), np.split(terms[is_rare], cuts)):
-            postings = ranges(self._term_bounds[rare], self._with_term[rare])
-            cells = np.repeat(rows * self._n_texts, self._with_term[rare]) + self._texts[postings]
-            np.add.at(scores.ravel(), cells, self._weights[postings])
-        return scores
-
-
-def rank_keys(scores: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """Score and text number in one integer. The smallest has the best 32-bit score, and then the smallest number."""
-    keys = np.left_shift(~scores.astype(np.float32).view(np.int32), 32, dtype=np.int64)
-    keys |= texts
-    return keys
-
-
-def best_keys(rankings: list[np.ndarray], depth: int) -> np.ndarray:
-    """The ``depth`` best ``rank_keys`` of each row of several matrices, in no order."""
-    keys = np.hstack(rankings)
-    if keys.shape[1] > depth:
-        keys.partition(depth - 1)
-    return keys[:, :depth].copy()
-
-
-def texts_and_scores(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of ``rank_keys``."""
-    return keys & MAX_TEXT_NO, (~(keys >> 32)).astype(np.int32).view(np.float32)
-
-
-def _owners(runs: TokenRuns) -> np.ndarray:
-    return np.repeat(np.arange(len(runs.bounds) - 1), np.diff(runs.bounds))
+    def of(cls, occurrences: np.ndarray) -> "Shard":
+        """Invert the words of some texts, each given as its term above the ``TEXT_BITS`` of its text's place."""
+        postings, counts = _runs(np.sort(occurrences))
+        return cls(*_runs(postings >> TEXT_BITS), postings.astype(np.uint16), counts)
+
+    def reduced_to(self, is_kept: np.ndarray) -> "Shard":
+        """The postings of some of the texts, which move up to fill the places of the others."""
+        stays = is_kept.take(self.texts)
+        sizes = np.diff(bounds_of(stays).take(bounds_of(self.sizes))).astype(np.int32)
+        places = (np.cumsum(is_kept) - 1).astype(np.uint16)
+        return Shard(self.terms[sizes > 0], sizes[sizes > 0], places.take(self.texts[stays]), self.counts[stays])
+
+    def search(
+        self, queries: Queries, relative_lengths: np.ndarray, bands: np.ndarray, depth: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Query, text and score of each query's ``depth`` best texts in every band. Ties go to the earlier text.
+
+        Only texts that share a term with the query are found. ``relative_lengths`` are theirs over the corpus's mean,
+        and their ``bands`` must not descend.
+        """
+        if not len(self.terms):
+            return
+        slots = np.searchsorted(self.terms, queries.terms).clip(max=len(self.terms) - 1)
+        is_known, sizes = self.terms.take(slots) == queries.terms, np.diff(queries.bounds)
+        askers, slots = np.repeat(np.arange(len(sizes)), sizes)[is_known], slots[is_known]
+        idf = np.zeros(len(self.terms), np.float32)
+        idf[slots] = queries.idf[is_known]
+        lists = _Lists(bounds_of(self.sizes), self.texts, self._weights(idf, relative_lengths), len(relative_lengths))
+        for group in _parts(askers // _QUERIES_PER_MATRIX):
+            for first, scores in lists.scores(askers[group], slots[group]):
+                for band in _parts(bands):
+                    rows, texts, best = _best(scores[:, band], depth)
+                    yield first + rows, band.start + texts, best / SCORE_PARTS
+
+    def _weights(self, idf: np.ndarray, relative_lengths: np.ndarray) -> np.ndarray:
+        counts, damping = self.counts.astype(np.float32), (K1 * (1 - B + B * relative_lengths)).astype(np.float32)
+        greatest = np.repeat(idf * np.float32(SCORE_PARTS * (K1 + 1)), self.sizes)
+        return np.ceil(greatest * counts / (counts + damping.take(self.texts)))
+
+
+class _Lists(NamedTuple):
+    """The ``texts`` and ``weights`` of all terms end to end, with the ``bounds`` between the terms."""
+
+    bounds: np.ndarray
+    texts: np.ndarray
+    weights: np.ndarray
+    n_texts: int
+
+    def scores(self, askers: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For some of the ascending ``askers`` at a time, the first of them and a row of all texts' scores for each."""
+        asked, columns, n_askers = np.unique(terms, return_inverse=True, return_counts=True)
+        starts, sizes = self.bounds[asked], self.bounds[asked + 1] - self.bounds[asked]
+        shares = n_askers * sizes / ((askers[-1] - askers[0] + 1) * self.n_texts)
+        common = np.argsort(-shares)[: min(np.count_nonzero(shares > _COMMON_SHARE), _COMMON_CELLS // self.n_texts)]
+        row_of, matrix = np.full(len(asked), len(common)), np.zeros((len(common), self.n_texts), np.float32)
+        row_of[common] = np.arange(len(common))
+        for row, start, size in zip(matrix, starts[common], sizes[common]):
+            row[self.texts[start : start + size]] = self.weights[start : start + size]
+
+        for part in _parts((askers - askers[0]) // max(1, _SCORE_CELLS // max(matrix.shape))):
+            rows, own = askers[part] - askers[part.start], columns[part]
+            has_term = np.zeros((rows[-1] + 1, len(common) + 1), np.float32)
+            has_term[rows, row_of[own]] = 1
+            scores, is_rare = has_term[:, :-1] @ matrix, row_of[own] == len(common)
+            rows, own = rows[is_rare], own[is_rare]
+            for some in _parts(np.cumsum(sizes[own]) // _POSTINGS_AT_ONCE):
+                postings = ranges(starts[own[some]], sizes[own[some]])
+                cells = np.repeat(rows[some] * self.n_texts, sizes[own[some]]) + self.texts[postings]
+                np.add.at(scores.ravel(), cells, self.weights[postings])
+            yield askers[part.start], scores
+
+
+def _parts(ascending: np.ndarray) -> Iterator[slice]:
+    """The runs of equal values."""
+    return starmap(slice, pairwise(bounds_of(_runs(ascending)[1]).tolist()))
+
+
+def _runs(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and how often each occurs."""
+    is_first = np.ones(len(ascending) + 1, bool)
+    is_first[1:-1] = ascending[1:] != ascending[:-1]
+    return ascending[is_first[:-1]], np.diff(np.flatnonzero(is_first)).astype(np.int32)
+
+
+def _best(scores: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and value of the ``depth`` greatest positive scores of each row.
+
+    If that many groups of columns each reach some score, nothing below it can be among the best, so little is sorted.
+    """
+    n_rows, n_columns = scores.shape
+    if depth == 1:
+        columns = scores.argmax(axis=1)
+        rows = np.flatnonzero(scores[np.arange(n_rows), columns])
+        return rows, columns[rows], scores[rows, columns[rows]]
+    n_groups, bar = min(16 * depth, n_columns), np.ones((n_rows, 1), np.float32)
+    if n_groups >= depth:
+        peaks = scores[:, : n_columns - n_columns % n_groups].reshape(n_rows, -1, n_groups).max(axis=1)
+        bar = np.partition(peaks, -depth)[:, [-depth]].clip(1)
+    rows, columns = np.divmod(np.flatnonzero(scores >= bar), n_columns)
+    order = np.lexsort([-scores[rows, columns], rows])
+    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < depth]
+    return rows[best], columns[best], scores[rows[best], columns[best]]

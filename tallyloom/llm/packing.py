@@ -1,85 +1,63 @@
 """Packing documents into training sequences, so that related documents share a window.
 
-Documents are tokenised once, and each distinct text enters a BM25 index. Seeds go in blocks to every shard of it, each
-with its whole text as the query, and a seed's best unused neighbours in the whole corpus fill its window. The one that
-overflows is cut, and its remainder seeds or joins a later window, so only the very last sequence has padding.
+Documents are tokenised once. A long one first fills whole windows alone, which leaves every document a tail. As many
+documents as the tails need windows become seeds: the shortest, which leave most room. Each seed asks a sharded BM25
+index of all distinct texts, with all its words, and its best unused neighbours fill its window. The one that overflows
+is cut and its remainder offered again, so only one sequence has padding. Nothing per document leaves the executors.
 
-The search is exact, so its work grows with the number of windows times the number of texts. Tokens and postings stay
-on the executors. Windows are assigned where the job is submitted, from a few numbers per distinct text.
+A search of every shard is exact, but its work grows with the number of windows times the number of texts. For a corpus
+of more than a few gigabytes, set ``reach``, which makes the work proportional to the corpus.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.frames import arrow_schema, small_table
+from tallyloom.frames import small_table, union_all
+from tallyloom.functions.numeric import div
 from tallyloom.llm import bm25
-from tallyloom.llm.relational import stored
-from tallyloom.llm.text_batches import bounds_of, ranges, release_memory, slices
-from tallyloom.llm.tokenization import JsonTokenizer, TokenRuns, id_type
-from tallyloom.llm.window_filling import Search, WindowFiller
-from tallyloom.operators.ordering import number_rows
-from tallyloom.session import configured
-from tallyloom.storage.scratch import new_folder
-
-_TOKEN_SCHEMA = "doc_id bigint, doc_tokens bigint, digest binary, ids binary, terms binary, counts binary"
-_PLACE_SCHEMA = "doc_no bigint, start bigint, length bigint, sequence_id bigint, offset bigint, bm25 double"
+from tallyloom.llm.neighbour_index import NeighbourIndex
+from tallyloom.llm.relational import attach, indices, stored, stored_with
+from tallyloom.llm.text_batches import bounds_of, from_binary, ranges, slices, to_binary
+from tallyloom.llm.tokenization import JsonTokenizer, TokenRuns, WordMarks
+from tallyloom.llm.window_filling import fill_windows
+from tallyloom.operators.ordering import position, scan_in_order, sum_before
+from tallyloom.operators.skew import Measured, lookup_join
+
+_TOKEN_SCHEMA = "doc_id bigint, doc_tokens bigint, digest binary, topic int, ids binary"
 _PIECE_SCHEMA = """doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,
-    bm25 double, ids binary"""
-
-# A ranking holds every key of its texts up to the seed's limit.
-_RANKING_SCHEMA = "first_seed bigint, keys binary, limits binary"
-_NO_LIMIT = np.iinfo(np.int64).max
-
-_COUNT_TYPE = np.dtype("<u4")
-
-# Sequences form equal runs, each of a shard's size. An id is the run above this many bits and the place in it below.
-_SEQUENCE_BITS = 32
+    bm25 float, ids binary"""
 
 # The more text is tokenised together, the more of its words are repeats that cost almost nothing.
 _TEXT_BYTES_AT_ONCE = 32 << 20
 
-_SCORES_AT_ONCE = 1 << 22
-_PLACES_AT_ONCE = 1 << 15
-_SEEDS_PER_ROW = 32
-
-# The rankings of more tasks than this are merged by a shuffle before they are collected.
-_COLLECTED_RANKINGS = 8
-
-# The index has one file per core, all about equal. Splitting or combining them would load the tasks unevenly.
-_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": 1 << 40, "spark.sql.files.openCostInBytes": 1 << 40}
-
 
 @dataclass(frozen=True)
 class PackingSettings:
     """``window`` tokens per sequence, with ``end_id`` after each document.
 
-    An index shard holds up to about ``shard_tokens``, or ``shard_entries`` documents if they are very short, which
-    bounds a task's memory.
+    In each of up to ``rounds`` searches, every unfinished window claims ``depth`` of its seed's unused neighbours.
+    What is left after them fills the remaining room in the order of the index. Seeds ask all shards, or those within
+    ``reach`` of their own. A shard holds about ``shard_tokens``, which bounds a task's memory.
     """
 
     window: int = 4_096
     end_id: int = 2
-    shard_tokens: int = 1 << 21
-    shard_entries: int = 1 << 16
+    rounds: int = 5
+    depth: int = 16
+    reach: int | None = None
+    shard_tokens: int = 1 << 24
 
     def __post_init__(self):
-        if min(self.window, self.shard_tokens, self.shard_entries) < 1:
-            raise ValueError("window, shard_tokens and shard_entries must be positive")
-
-    def loads(self, lengths: np.ndarray) -> np.ndarray:
-        """How many of a shard's tokens texts of these lengths count for."""
-        return np.maximum(lengths, self.shard_tokens // self.shard_entries)
+        if min(self.window, self.rounds, self.depth, self.shard_tokens) < 1 or (self.reach or 0) < 0:
+            raise ValueError("window, rounds, depth and shard_tokens must be positive, and reach must not be negative")
 
 
 def pack_documents(
@@ -92,43 +70,42 @@ def pack_documents(
     """One row per piece of a document in a sequence. Every token of every row lies in exactly one piece.
 
     A piece has ``doc_id``, ``start`` and ``length`` within the document's ``doc_tokens``, its ``sequence_id`` and
-    ``offset`` there, its ``bm25`` score for the window's seed (null for the seed), and its ``ids`` as little-endian
-    32-bit numbers. ``vocabulary`` is a file of the ``tokenizers`` library.
+    ``offset`` there, its ``bm25`` score if the window's seed retrieved it, and its ``ids`` as little-endian 32-bit
+    numbers. Sequences are numbered from 0. ``vocabulary`` is a file of the ``tokenizers`` library.
 
     A null or empty text is just the end id, and a long one runs through many sequences. Repeated rows are each packed,
-    but a copy joins a window that already holds the same text only if nothing else is left. Scores have 32 bits, and
-    ties go to the text with the smallest id, null last. Other columns are ignored. The result does not depend on row
-    order or partitioning. An empty table gives no pieces.
+    but no window retrieves a text that it already holds. Ties in score go to the shorter text. An id may be null, and
+    other columns are ignored. The result does not depend on row order or partitioning. An empty table gives no pieces.
     """
-    tokenizer = JsonTokenizer.read(vocabulary)
+    tokenizer, window = JsonTokenizer.read(vocabulary), settings.window
     if not 0 <= settings.end_id < tokenizer.n_ids:
         raise ValueError("end_id must be an id of the vocabulary")
-    rows, kind = docs.select(F.col(id_column).cast("bigint"), text_column), id_type(tokenizer.n_ids)
-    tokens = rows.mapInArrow(partial(_tokenised, tokenizer=tokenizer, end_id=settings.end_id), _TOKEN_SCHEMA)
+    marks = tokenizer.word_marks(settings.end_id)
+    tokenise = partial(_tokenised, tokenizer=tokenizer, marks=marks, end_id=settings.end_id)
+    tokens = docs.select(F.col(id_column).cast("bigint"), text_column).mapInArrow(tokenise, _TOKEN_SCHEMA)
     tokens = stored(tokens.withColumn("row_no", F.monotonically_increasing_id()), "tokens")
 
-    # The copies of a text get consecutive numbers, and one of them stands for all in the index.
-    by_id = F.col("doc_id").asc_nulls_last()
-    numbered = tokens.select("row_no", "doc_id", "doc_tokens", "digest")
-    numbered = stored(number_rows(numbered, ["digest", by_id, "row_no"], "doc_no", 0), "documents")
-    firsts = (F.min(name).alias(name) for name in ("row_no", "doc_id", "doc_tokens"))
-    texts = numbered.groupBy("digest").agg(*firsts, F.max("doc_no").alias("last_doc"), F.count("*").alias("copies"))
-    texts = number_rows(texts, [by_id, "digest"], "text_no", 0)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    postings = tokens.select("row_no", "terms", "counts").repartition(cores, "row_no")
-    index = texts.select("row_no", "text_no", "doc_tokens").repartition(cores, "row_no").join(postings, "row_no")
-    index = stored(index.drop("row_no"), "index")
-
-    corpus = _statistics(tokens, tokenizer.n_ids)
-    places = _places(texts, partial(_search, index, corpus, settings), settings)
-    by_document = places.groupBy("doc_no").agg(F.collect_list(F.struct(*places.columns[1:])).alias("places"))
-    by_row = by_document.join(numbered.select("doc_no", "row_no"), "doc_no")
-    placed = tokens.join(by_row.hint("shuffle_hash"), "row_no").select("doc_id", "doc_tokens", "ids", "places")
-    return placed.mapInArrow(partial(_cut_pieces, kind=kind), _PIECE_SCHEMA)
+    rows, n_rows = stored_with(_numbered(tokens.drop("ids"), window), "documents", F.count("*"))
+    if not n_rows:
+        return small_table(docs.sparkSession, [], _PIECE_SCHEMA)
+    texts = _with_seeds(_distinct_texts(rows, settings), window)
+    texts, (n_seeds, last_shard) = stored_with(texts, "texts", F.struct(F.sum("n_seeds"), F.max("shard")))
+    seeds = _seeds(rows, texts)
+    index = NeighbourIndex.of(_with_ids(texts, tokens), last_shard + 1, n_rows, marks)
+    later = _later_pieces(tokens, texts, seeds, index, settings)
+    pieces = _first_pieces(rows, seeds, n_seeds, window).unionByName(later)
+
+    by_document = pieces.groupBy("doc_no").agg(F.collect_list(F.struct(*pieces.columns[1:])).alias("places"))
+    by_row = by_document.join(rows.select("doc_no", "row_no").hint("merge"), "doc_no")
+    placed = lookup_join(tokens, Measured.of(by_row), ["row_no"]).select("doc_id", "doc_tokens", "ids", "places")
+    return placed.mapInArrow(partial(_cut_pieces, kind=marks.id_type), _PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = PackingSettings.window, pad_id: int = 0) -> DataFrame:
-    """For each ``sequence_id``, its ``ids`` padded to ``window``, ``n_tokens``, and the ``offsets`` of its pieces."""
+    """For each ``sequence_id``, its ``ids`` padded to ``window``, ``n_tokens``, and the ``offsets`` of its pieces.
+
+    A null or empty text is there as its end id, a long one as many pieces, and no pieces give no sequences.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     grouped = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), ordered)
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
@@ -136,158 +113,113 @@ def assemble_sequences(pieces: DataFrame, window: int = PackingSettings.window,
     return grouped.select("sequence_id", padded.alias("ids"), "n_tokens", F.col("pieces.offset").alias("offsets"))
 
 
-def _tokenised(batches: Iterator[pa.RecordBatch], tokenizer: JsonTokenizer, end_id: int) -> Iterator[pa.RecordBatch]:
-    """Each document's tokens, with the distinct terms of all of them and how often each occurs."""
+def _tokenised(
+    batches: Iterator[pa.RecordBatch], tokenizer: JsonTokenizer, marks: WordMarks, end_id: int
+) -> Iterator[pa.RecordBatch]:
     groups = (batch[part].columns for batch in batches for part in slices(batch.column(1), _TEXT_BYTES_AT_ONCE))
     for doc_ids, encoded in ((keys[part], runs) for keys, texts in groups for part, runs in tokenizer.encode(texts)):
         lengths = np.diff(encoded.bounds) + 1
         runs = TokenRuns(np.insert(encoded.ids, encoded.bounds[1:], end_id), bounds_of(lengths))
-        owners, terms, counts = bm25.term_frequencies(runs)
-        ids, bounds = _to_binary(runs), bounds_of(np.bincount(owners))
+        ids = to_binary(*runs)
         columns = {
             "doc_id": doc_ids,
             "doc_tokens": lengths,
             "digest": [xxhash.xxh3_128_digest(own.as_buffer()) for own in ids],
+            "topic": marks.commonest(runs),
             "ids": ids,
-            "terms": _to_binary(TokenRuns(terms, bounds)),
-            "counts": _to_binary(TokenRuns(counts.astype(_COUNT_TYPE), bounds)),
         }
         yield pa.record_batch(columns)
 
 
-def _statistics(tokens: DataFrame, n_ids: int) -> bm25.CorpusStatistics:
-    counted = tokens.select("terms").mapInArrow(partial(_count_terms, n_ids=n_ids), "term bigint, n bigint")
-    frequencies = counted.groupBy("term").sum("n").toArrow()
-    with_term = np.bincount(np.asarray(frequencies[0]), np.asarray(frequencies[1]), n_ids)
-    return bm25.CorpusStatistics.of(with_term, *tokens.agg(F.count("*"), F.zeroifnull(F.sum("doc_tokens"))).first())
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch], n_ids: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(n_ids, np.int64)
-    for terms in (batch["terms"][part] for batch in batches for part in slices(batch["terms"])):
-        counts += np.bincount(_from_binary(terms, id_type(n_ids)).ids, minlength=n_ids)
-    yield pa.record_batch({"term": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-
-def _search(
-    index: DataFrame,
-    corpus: bm25.CorpusStatistics,
-    settings: PackingSettings,
-    seeds: np.ndarray,
-    is_unused: np.ndarray,
-    depth: int,
-) -> np.ndarray:
-    """For each seed, the ``depth`` best unused texts of the whole index as ``bm25.rank_keys``, best first."""
-    spark, cores = index.sparkSession, index.sparkSession.sparkContext.defaultParallelism
-    asked = index.where(f"text_no IN ({','.join(map(str, seeds))})").select("text_no", "terms").toArrow()
-    terms = asked["terms"].take(pc.index_in(pa.array(seeds), asked["text_no"]))
-    request = spark.sparkContext.broadcast((_from_binary(terms, id_type(len(corpus.idf))), np.packbits(is_unused)))
-
-    def merge(rankings: pa.Table) -> pa.Table:
-        return pa.table(_ranking(rankings["first_seed"][0].as_py(), *_merged(rankings, depth)))
-
-    # Texts are dealt out by a hash, so a task seldom has much more than its share of the best. If so, all search again.
-    share = math.ceil(depth / cores + 6 * math.sqrt(depth / cores) + 4)
-    while True:
-        rank = partial(_rank, request=request, corpus=corpus, settings=settings, depth=min(share, depth))
-        ranked = index.coalesce(cores).mapInArrow(rank, _RANKING_SCHEMA)
-        if cores > _COLLECTED_RANKINGS:
-            ranked = ranked.groupBy("first_seed").applyInArrow(merge, _RANKING_SCHEMA)
-        release_memory()
-        with configured(spark, _TASK_PER_FILE):
-            found = ranked.toArrow()
-        rows = (found.filter(pc.equal(found["first_seed"], first)) for first in range(0, len(seeds), _SEEDS_PER_ROW))
-        keys, limits = map(np.concatenate, zip(*(_merged(rankings, depth) for rankings in rows)))
-        keys.sort()
-        if np.all(limits >= (keys[:, -1] if keys.shape[1] == depth else _NO_LIMIT)):
-            request.destroy()
-            return keys
-        share *= 2
-
-
-def _rank(
-    batches: Iterator[pa.RecordBatch],
-    request: Broadcast,
-    corpus: bm25.CorpusStatistics,
-    settings: PackingSettings,
-    depth: int,
-) -> Iterator[pa.RecordBatch]:
-    """The best unused texts for every query among those of one task, which are scored a shard at a time."""
-    queries, unused_bits = request.value
-    n_seeds, is_unused = len(queries.bounds) - 1, np.unpackbits(unused_bits).view(bool)
-    best, least_load = np.empty((n_seeds, 0), np.int64), settings.shard_tokens * n_seeds / _SCORES_AT_ONCE
-    for batch in batches:
-        numbers, lengths = np.asarray(batch["text_no"]), np.asarray(batch["doc_tokens"])
-        unused = np.flatnonzero(is_unused[numbers])
-        shards = np.cumsum(np.maximum(settings.loads(lengths[unused]), least_load)) // settings.shard_tokens
-        for own in filter(len, np.split(unused, np.flatnonzero(np.diff(shards)) + 1)):
-            terms = _from_binary(batch["terms"].take(own), queries.ids.dtype)
-            counts = _from_binary(batch["counts"].take(own), _COUNT_TYPE).ids
-            shard = bm25.IndexShard(terms, counts, lengths[own], corpus)
-            best = bm25.best_keys([best, bm25.rank_keys(shard.scores(queries), numbers[own])], depth)
-    limits = best.max(axis=1) if best.shape[1] == depth else np.full(n_seeds, _NO_LIMIT)
-    for first in range(0, n_seeds, _SEEDS_PER_ROW):
-        yield _ranking(first, best[first : first + _SEEDS_PER_ROW], limits[first : first + _SEEDS_PER_ROW])
-    release_memory()
-
-
-def _ranking(first_seed: int, keys: np.ndarray, limits: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"first_seed": [first_seed], "keys": [keys.tobytes()], "limits": [limits.tobytes()]})
-
-
-def _merged(rankings: pa.Table, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The best of what several tasks found for the same seeds, and up to which key none of them left any out."""
-    keys, limits = ([np.frombuffer(own.as_buffer(), np.int64) for own in rankings[name]] for name in ("keys", "limits"))
-    return bm25.best_keys([own.reshape(len(limits[0]), -1) for own in keys], depth), np.min(limits, axis=0)
-
-
-def _places(texts: DataFrame, search: Search, settings: PackingSettings) -> DataFrame:
-    """Where each piece of each document goes. The places are stored as they are decided."""
-    spark, folder = texts.sparkSession, new_folder(texts.sparkSession, "places")
-    facts = texts.select("text_no", "doc_tokens", "copies", "last_doc").toArrow().sort_by("text_no").drop("text_no")
-    if not len(facts):
-        return small_table(spark, [], _PLACE_SCHEMA)
-    if len(facts) > bm25.MAX_TEXT_NO:
-        raise ValueError(f"at most {bm25.MAX_TEXT_NO} distinct texts can be packed together")
-    sizes, copies, last_docs = map(np.asarray, facts.columns)
-    n_windows = -(-(sizes @ copies) // settings.window)
-    n_runs = -(-(settings.loads(sizes) @ copies) // settings.shard_tokens)
-    run_starts = np.arange(n_runs) * n_windows // n_runs
-
-    pieces = WindowFiller(sizes, copies, settings.window).pieces(search)
-    while some := list(islice(pieces, _PLACES_AT_ONCE)):
-        numbers, later_copies, starts, lengths, windows, offsets, scores = map(np.array, zip(*some))
-        runs = np.searchsorted(run_starts, windows, "right") - 1
-        sequence_ids = (runs << _SEQUENCE_BITS) + windows - run_starts[runs]
-        scores = pa.array(scores, mask=offsets == 0)
-        columns = [last_docs[numbers] - later_copies, starts, lengths, sequence_ids, offsets, scores]
-        places = spark.createDataFrame(pa.table(columns, schema=arrow_schema(_PLACE_SCHEMA)), _PLACE_SCHEMA)
-        places.write.parquet(folder, mode="append")
-    return spark.read.schema(_PLACE_SCHEMA).parquet(folder)
+def _numbered(rows: DataFrame, window: int) -> DataFrame:
+    """Add a ``doc_no`` that is consecutive among copies, and how many whole windows the rows before it fill alone."""
+    scans = {"doc_no": position(), "whole_before": sum_before(div(F.col("doc_tokens"), window))}
+    return scan_in_order(rows, [], ["doc_tokens", "digest", "doc_id", "row_no"], scans).drop("doc_id")
+
+
+def _distinct_texts(rows: DataFrame, settings: PackingSettings) -> DataFrame:
+    """Each text with its ``tail``, its number of ``copies``, the first of them as ``text_no``, and its ``shard``."""
+    firsts = F.min("doc_no").alias("text_no"), F.min("row_no").alias("row_no"), F.count("*").alias("copies")
+    tail = (F.col("doc_tokens") % settings.window).alias("tail")
+    texts = stored(rows.groupBy("digest", "topic", "doc_tokens", tail).agg(*firsts), "distinct-texts")
+    # Very short texts count for more, so that their number fits a shard too.
+    load = F.greatest("doc_tokens", F.lit(-(-settings.shard_tokens >> bm25.TEXT_BITS)))
+    scans = {"shard": sum_before(load), "tails_before": sum_before(F.col("tail") * F.col("copies"))}
+    placed = scan_in_order(texts, [], ["topic", "digest"], scans)
+    return placed.withColumn("shard", div(F.col("shard"), settings.shard_tokens).cast("int"))
+
+
+def _with_seeds(texts: DataFrame, window: int) -> DataFrame:
+    """Add how many of a text's copies are seeds, and the ``first_window`` of those.
+
+    Every topic of a shard supplies the seeds that its own tails need, so that no language is left without windows.
+    """
+    topic, tail = Window.partitionBy("shard", "topic"), F.col("tail")
+    start = F.min("tails_before").over(topic)
+    first, end = (div(at + window - 1, window) for at in (start, start + F.sum(tail * F.col("copies")).over(topic)))
+    fittest_first = topic.orderBy(tail == 0, F.col("topic") < 0, "text_no")
+    first_window = first + F.sum("copies").over(fittest_first) - F.col("copies")
+    n_seeds = F.greatest(F.least(end - first_window, "copies"), F.lit(0))
+    return texts.withColumns({"first_window": first_window, "n_seeds": n_seeds})
+
+
+def _seeds(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    copy_no = F.col("doc_no") - F.col("text_no")
+    copies = attach(rows.select("doc_no", "digest"), texts.where("n_seeds > 0"), ["digest"])
+    return copies.where(copy_no < F.col("n_seeds")).withColumn("sequence_id", F.col("first_window") + copy_no)
+
+
+def _first_pieces(rows: DataFrame, seeds: DataFrame, n_seeds: int, window: int) -> DataFrame:
+    """The seeds' tails and the whole windows. A piece begins ``to_end`` tokens before the end of its document."""
+    to_end, sequence_id = F.col("doc_tokens") - F.col("no") * window, n_seeds + F.col("whole_before") + F.col("no")
+    whole = rows.withColumn("no", F.explode(indices(div(F.col("doc_tokens"), window))))
+    whole = whole.select("doc_no", to_end, F.lit(window), sequence_id)
+    firsts = seeds.select("doc_no", F.col("tail").alias("to_end"), F.col("tail").alias("length"), "sequence_id")
+    return firsts.union(whole).withColumns({"offset": F.lit(0), "bm25": F.lit(None)})
+
+
+def _later_pieces(
+    tokens: DataFrame, texts: DataFrame, seeds: DataFrame, index: NeighbourIndex, settings: PackingSettings
+) -> DataFrame:
+    """The tails of all other rows, cut to fit the seeds' windows."""
+    asking = attach(seeds, index.queries(_with_ids(texts.where("n_seeds > 0"), tokens)), ["text_no"], "left")
+    windows = asking.selectExpr("sequence_id", "tail AS filled", "array(text_no) AS held", "shard", "query")
+    left = (F.col("copies") - F.col("n_seeds")) * F.col("tail")
+    offers = texts.where(left > 0).select("text_no", "shard", "tail", left.alias("left"))
+    placed = fill_windows(windows, offers, index, settings.window, settings.rounds, settings.depth, settings.reach)
+    return _by_copy(attach(union_all(placed), texts.select("text_no", "copies"), ["text_no"]))
+
+
+def _with_ids(texts: DataFrame, tokens: DataFrame) -> DataFrame:
+    return lookup_join(tokens, Measured.of(texts.select("row_no", "text_no", "shard")), ["row_no"])
+
+
+def _by_copy(placed: DataFrame) -> DataFrame:
+    """Placements as pieces. They count tokens back from the end of a text's last copy, and may span several copies."""
+    left, tail, later = F.col("left"), F.col("tail"), F.col("later_copies")
+    left_after = left - F.col("length")
+    high, low = F.least(left, (later + 1) * tail), F.greatest(left_after, later * tail)
+    return placed.withColumn("later_copies", F.explode(F.sequence(div(left_after, tail), div(left - 1, tail)))).select(
+        (F.col("text_no") + F.col("copies") - 1 - later).alias("doc_no"),
+        (high - later * tail).alias("to_end"),
+        (high - low).alias("length"),
+        "sequence_id",
+        (F.col("offset") + left - high).alias("offset"),
+        "bm25",
+    )
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[pa.RecordBatch]:
     for docs in (batch[part] for batch in batches for part in slices(batch["ids"])):
-        texts, places = _from_binary(docs["ids"], kind), docs["places"].flatten()
+        (ids, bounds), places = from_binary(docs["ids"], kind), docs["places"].flatten()
         owners = np.repeat(np.arange(len(docs)), pc.list_value_length(docs["places"]))
-        starts, lengths = np.asarray(places.field("start")), np.asarray(places.field("length"))
-        ids = texts.ids.take(ranges(texts.bounds[owners] + starts, lengths)).astype("<u4")
+        starts, lengths = np.diff(bounds)[owners] - places.field("to_end"), np.asarray(places.field("length"))
         pieces = {
             "doc_id": docs["doc_id"].take(owners),
             "start": starts,
             "length": lengths,
             "doc_tokens": docs["doc_tokens"].take(owners),
             **{name: places.field(name) for name in ("sequence_id", "offset", "bm25")},
-            "ids": _to_binary(TokenRuns(ids, bounds_of(lengths))),
+            "ids": to_binary(ids.take(ranges(bounds[owners] + starts, lengths)).astype("<u4"), bounds_of(lengths)),
         }
         yield pa.record_batch(pieces)
-
-
-def _to_binary(runs: TokenRuns) -> pa.Array:
-    offsets = (runs.bounds * runs.ids.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(runs.ids)])
-
-
-def _from_binary(entries: pa.Array, kind: np.dtype) -> TokenRuns:
-    lengths = np.asarray(pc.binary_length(entries)) // kind.itemsize
-    return TokenRuns(np.frombuffer(b"".join(entries.to_pylist()), kind), bounds_of(lengths))

@@ -18,7 +18,7 @@ import tiktoken
 import tokenizers
 
 from tallyloom.llm import vocabularies
-from tallyloom.llm.text_batches import Units, bounds_of, ranges, release_memory, slices
+from tallyloom.llm.text_batches import MULTIPLIER, Units, bounds_of, ranges, release_memory, slices
 
 # How byte-level BPE vocabularies, and those with word ends, split a text before merging.
 _BYTE_BPE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,6 +42,10 @@ _WORD_BY_WORD = (
 _PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN_WORD = rf"^(?P<letters>[{_PLAIN_LETTERS}]+)(?P<punctuation>[!-&(-/:;?]*)$"
 
+# How vocabularies that keep white space write a space, a line break and a tab at the start of a piece.
+_SPACE_MARKS = "ĠĊĉ▁"
+_PUNCTUATION = re.compile(rf"[{_SPACE_MARKS}!-/:-@\[-`{{-~]*")
+
 # Spelling ids out takes about ten times the size of their text, and strings take as much once they are in Python.
 _TEXT_BYTES_AT_ONCE = 2 << 20
 _WORD_BYTES_AT_ONCE = 1 << 16
@@ -77,6 +81,46 @@ def id_type(n_ids: int) -> np.dtype:
     return np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
 
 
+class WordMarks(NamedTuple):
+    """For each id of a vocabulary, whether it ``starts`` a word, ``ends`` one, or is punctuation that ``separates``."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    separates: np.ndarray
+
+    @property
+    def id_type(self) -> np.dtype:
+        return id_type(len(self.starts))
+
+    def words(self, texts: TokenRuns) -> tuple[np.ndarray, np.ndarray]:
+        """A 64-bit hash of every word, and the bounds between the texts. Each of those must end in a separator."""
+        ids = texts.ids.astype(np.intp)
+        firsts, lengths = self._cut(ids)
+        mixed = (ranges(np.ones_like(firsts), lengths) << 32 | ids).view(np.uint64) * MULTIPLIER
+        mixed ^= mixed >> 32
+        hashes = np.diff(np.cumsum(mixed).take(firsts + lengths - 1), prepend=np.uint64(0)) * MULTIPLIER
+        is_word = ~self.separates.take(ids.take(firsts))
+        return hashes[is_word], np.searchsorted(firsts[is_word], texts.bounds)
+
+    def commonest(self, texts: TokenRuns) -> np.ndarray:
+        """The id that most often is a whole word of each such text, which is a function word; -1 if none ever is."""
+        firsts, lengths = self._cut(texts.ids.astype(np.intp))
+        singles, owners = firsts[lengths == 1], np.arange(len(texts.bounds) - 1) << 32
+        n_singles = np.diff(np.searchsorted(singles, texts.bounds))
+        pairs, counts = np.unique(np.repeat(owners, n_singles) | texts.ids[singles], return_counts=True)
+        ids = pairs.astype(np.int32)
+        ranked = np.where(self.separates.take(ids), -1, counts << 32 | ids)
+        return np.maximum.reduceat(ranked, np.searchsorted(pairs, owners)).astype(np.int32)
+
+    def _cut(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word or separator starts, and how many ids it has."""
+        is_first = (self.starts | self.separates)[ids]
+        is_first[1:] |= (self.ends | self.separates)[ids[:-1]]
+        is_first[0] = True
+        firsts = np.flatnonzero(is_first)
+        return firsts, np.diff(firsts, append=len(ids))
+
+
 @dataclass
 class ByteTokenizer:
     """A lossless byte-level BPE, from a tiktoken rank file. The first id beyond its ranks ends a document."""
@@ -144,6 +188,17 @@ class JsonTokenizer:
         run_of_code = np.split(run_of_word[np.asarray(distinct.indices)], firsts[1:-1])
         return zip(parts, map(runs.joined, map(np.take, run_of_code, codes), bounds))
 
+    def word_marks(self, end_id: int) -> WordMarks:
+        """Where words begin and end among this vocabulary's ids. The id that ends a document separates words too."""
+        model, marks = json.loads(self.specification)["model"], np.zeros((self.n_ids, 3), bool)
+        suffix, vocab = model.get("end_of_word_suffix") or "", model["vocab"]
+        numbered = vocab.items() if isinstance(vocab, dict) else ((piece, no) for no, (piece, _) in enumerate(vocab))
+        for piece, no in numbered:
+            bare = piece.removesuffix(suffix)
+            marks[no] = piece[:1] in _SPACE_MARKS, bare != piece, bool(_PUNCTUATION.fullmatch(bare))
+        marks[end_id] = True
+        return WordMarks(*marks.T.copy())
+
     @cached_property
     def _tokenizer(self) -> tokenizers.Tokenizer:
         tokenizer = tokenizers.Tokenizer.from_str(self.specification)

@@ -1,86 +1,100 @@
-"""Deciding which tokens go into which window, from the lengths of texts and their ranked neighbours alone."""
-
-from collections.abc import Callable, Iterator
-
-import numpy as np
-
-from tallyloom.llm import bm25
-
-# The seeds of one search, and the neighbours that each gets from it. A seed that needs more searches again.
-_SEEDS_AT_ONCE = 2_048
-_NEIGHBOURS_AT_ONCE = 1_024
-
-# Given seeds, which texts are unused and a depth: that many of each seed's best unused texts, as ``bm25.rank_keys``.
-Search = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
-
-
-class WindowFiller:
-    """Fills one window after the other. Texts are distinct, and each is used once for each of its ``copies``."""
-
-    def __init__(self, lengths: np.ndarray, copies: np.ndarray, window: int):
-        self._lengths, self._left, self._size = lengths, lengths * copies, window
-        self._window, self._offset, self._held = 0, 0, []
-
-    def pieces(self, search: Search) -> Iterator[tuple]:
-        """Text, number of its later copies, start, length, window, offset and score of each piece."""
-        n_seeds = _SEEDS_AT_ONCE
-        while n_unused := np.count_nonzero(self._left):
-            is_last, first_window = n_unused <= _NEIGHBOURS_AT_ONCE, self._window
-            seeds = self._seeds(n_unused if is_last else n_seeds)
-            ranked = dict(zip(seeds, search(np.array(seeds), self._left > 0, _NEIGHBOURS_AT_ONCE)))
-            yield from self._serve(ranked, is_last)
-            while is_last and self._left.any():
-                ranked = {seed: keys for seed, keys in ranked.items() if self._left[seed]}
-                yield from self._serve(ranked, is_last)
-            n_seeds = min(_SEEDS_AT_ONCE, 2 * (self._window - first_window) + _SEEDS_AT_ONCE // 16 + 1)
-
-    def _seeds(self, n: int) -> list[int]:
-        """The seed of an unfinished window, then texts that were cut, then the first unused ones."""
-        cut, unused = (np.flatnonzero(tokens)[:n].tolist() for tokens in (self._left % self._lengths, self._left))
-        return list(dict.fromkeys([*self._held[:1], *cut, *unused]))[: n + bool(self._held)]
-
-    def _serve(self, ranked: dict[int, np.ndarray], is_last: bool) -> Iterator[tuple]:
-        """A window for each seed in turn. One whose neighbours went to earlier windows waits for the next search."""
-        for turn, seed in enumerate(ranked):
-            may_wait = turn > 0 and not is_last
-            while seed in ranked and (self._offset or self._left[seed]):
-                texts, scores = bm25.texts_and_scores(ranked[seed])
-                is_free = (self._left[texts] > 0) & (~np.isin(texts, self._held) if self._held else texts != seed)
-                free = texts[is_free]
-                if not self._offset:
-                    if may_wait and self._rest(free).sum() < -self._rest(seed) % self._size:
-                        break
-                    yield from self._place(seed, 0.0)
-                    if not self._offset and self._left[seed] % self._lengths[seed]:
-                        yield from self._place(seed, 0.0)
-                seed = yield from self._fill(free, scores[is_free])
-                while is_last and self._offset and (is_copy := self._left[texts] > 0).any():
-                    seed = yield from self._fill(texts[is_copy], scores[is_copy])
-                if self._offset:
-                    return
-                may_wait = not is_last
-
-    def _fill(self, texts: np.ndarray, scores: np.ndarray) -> Iterator[tuple]:
-        """Add texts to a begun window until it is full. Returns the text that this cut, if any."""
-        for text, score in zip(texts, scores) if self._offset else ():
-            yield from self._place(int(text), float(score))
-            if not self._offset:
-                return int(text) if self._left[text] % self._lengths[text] else None
-        return None
-
-    def _place(self, text: int, score: float) -> Iterator[tuple]:
-        """As much of a text's next copy as fits the window, and then as many whole windows as it fills alone."""
-        rest, whole = int(self._rest(text)), int(self._lengths[text])
-        later_copies, length = int(self._left[text] - rest) // whole, min(rest, self._size - self._offset)
-        while length:
-            yield text, later_copies, whole - rest, length, self._window, self._offset, score
-            self._left[text] -= length
-            self._held.append(text)
-            rest, self._offset = rest - length, self._offset + length
-            if self._offset == self._size:
-                self._window, self._offset, self._held = self._window + 1, 0, []
-            length = self._size if rest >= self._size else 0
-
-    def _rest(self, texts: np.ndarray | int) -> np.ndarray:
-        """The tokens still to place of the next copy of unused texts."""
-        return (self._left[texts] - 1) % self._lengths[texts] + 1
+"""Filling the windows that seeds have begun with their best unused neighbours, all windows at once and in rounds.
+
+A window has its ``sequence_id``, the tokens ``filled``, the texts ``held``, and its seed's ``shard`` and ``query``. An
+offer is a distinct text with its ``text_no`` and ``shard``, the ``tail`` that each copy has to place, and the tokens
+``left`` of all copies together. A placement gives a window the next ``length`` of those, at an ``offset``.
+
+In the first round a seed claims its best neighbours outright. Long texts score high for every seed, so those that lose
+would go on wanting the same few. Texts are numbered by length, and later rounds claim the best one of each length band.
+"""
+
+import logging
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyloom.functions.numeric import div
+from tallyloom.llm.neighbour_index import NeighbourIndex
+from tallyloom.llm.relational import stored, stored_with
+from tallyloom.operators.ordering import scan_in_order, sum_before
+
+_log = logging.getLogger(__name__)
+
+_PLACEMENT = ("text_no", "tail", "left", "length", "sequence_id", "offset", "bm25")
+
+
+def fill_windows(
+    windows: DataFrame, offers: DataFrame, index: NeighbourIndex, size: int, rounds: int, depth: int, reach: int | None
+) -> Iterator[DataFrame]:
+    """The placements of each round, and last those of whatever is left after them. The windows must have the room."""
+    n_terms = F.zeroifnull(F.sum(F.array_size("query")))
+    windows, asked = stored_with(windows, "windows", n_terms)
+    offers, on_offer = stored_with(offers, "offers", F.sum("left"))
+    for round_no in range(rounds):
+        if not (asked and on_offer):
+            break
+        index, seeds = index.reduced_to(offers), windows.withColumnRenamed("sequence_id", "seed_no")
+        n_bands = depth if round_no else 1
+        found = index.search(seeds.dropna(subset="query"), asked, depth // n_bands, reach, n_bands)
+        claims = _winning_claims(found.withColumnRenamed("seed_no", "sequence_id"), windows)
+        placed, n_placed = stored_with(_placed(claims, offers, size), "placements", F.sum("length"))
+        if not n_placed:
+            break
+        _log.info("neighbours took %d of the %d tokens on offer", n_placed, on_offer)
+        yield placed
+        windows, asked = stored_with(_still_open(windows, placed, size), "windows", n_terms)
+        offers, on_offer = stored(_still_on_offer(offers, placed), "offers"), on_offer - n_placed
+    yield _end_to_end(windows, offers, size)
+
+
+def _winning_claims(found: DataFrame, windows: DataFrame) -> DataFrame:
+    """A text goes to the seed that ranks it highest, and then scores it best, of those that do not hold a copy yet."""
+    claims = found.join(windows.select("sequence_id", "filled", "held").hint("merge"), "sequence_id")
+    claims = claims.where(~F.array_contains("held", F.col("text_no")))
+    merit = F.struct(-F.col("rank"), "bm25", F.xxhash64("text_no", "sequence_id"))
+    winner = F.max_by(F.struct("sequence_id", "filled", "rank", "bm25"), merit).alias("winner")
+    return claims.groupBy("text_no").agg(winner).select("text_no", "winner.*")
+
+
+def _placed(claims: DataFrame, offers: DataFrame, size: int) -> DataFrame:
+    """A window takes one copy of each text that it won, best first, and cuts the one that overflows."""
+    rest = (F.col("left") - 1) % F.col("tail") + 1
+    so_far = F.sum(rest).over(Window.partitionBy("sequence_id").orderBy("rank"))
+    queued = claims.join(offers.hint("merge"), "text_no").withColumn("offset", F.col("filled") + so_far - rest)
+    length = F.least(rest, size - F.col("offset"))
+    return queued.withColumn("length", length).where(length > 0).select(*_PLACEMENT)
+
+
+def _still_open(windows: DataFrame, placed: DataFrame, size: int) -> DataFrame:
+    added = placed.groupBy("sequence_id").agg(F.sum("length").alias("added"), F.collect_list("text_no").alias("texts"))
+    grown = {"filled": F.col("filled") + F.zeroifnull("added"), "held": F.coalesce(F.concat("held", "texts"), "held")}
+    updated = windows.join(added.hint("merge"), "sequence_id", "left").withColumns(grown)
+    return updated.where(F.col("filled") < size).select(windows.columns)
+
+
+def _still_on_offer(offers: DataFrame, placed: DataFrame) -> DataFrame:
+    updated = offers.join(placed.select("text_no", "length").hint("merge"), "text_no", "left")
+    return updated.withColumn("left", F.col("left") - F.zeroifnull("length")).where("left > 0").select(offers.columns)
+
+
+def _end_to_end(windows: DataFrame, offers: DataFrame, size: int) -> DataFrame:
+    """Lay the windows' room along one line and the offers along another. What overlaps belongs together."""
+
+    def along_a_line(rows: DataFrame, order: list[str], extent: Column, name: str) -> DataFrame:
+        placed = scan_in_order(rows, [], order, {f"{name}_start": sum_before(extent)})
+        start, end = F.col(f"{name}_start"), F.col(f"{name}_start") + extent
+        cells = F.explode(F.sequence(div(start, size), div(end - 1, size)))
+        return placed.withColumn(f"{name}_end", end).withColumn("cell", cells).drop("shard")
+
+    rooms = windows.select("shard", "sequence_id", "filled")
+    rooms = along_a_line(rooms, ["shard", "sequence_id"], size - F.col("filled"), "room")
+    met = rooms.join(along_a_line(offers, ["shard", "text_no"], F.col("left"), "offer").hint("merge"), "cell")
+    start, end = F.greatest("room_start", "offer_start"), F.least("room_end", "offer_end")
+    overlap = {
+        "left": F.col("offer_end") - start,
+        "length": end - start,
+        "offset": size - (F.col("room_end") - start),
+        "bm25": F.lit(None).cast("float"),
+    }
+    return met.where((start < end) & (div(start, size) == F.col("cell"))).withColumns(overlap).select(*_PLACEMENT)

@@ -1,6 +1,7 @@
 """Packed pieces as an exact round trip of the tokenizer's ids, and BM25 against its formula."""
 
 import math
+import re
 import zlib
 from collections import Counter
 
@@ -12,9 +13,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyloom.llm import bm25, packing, queries, vocabularies, window_filling
+from tallyloom.llm import bm25, neighbour_index, queries, vocabularies
+from tallyloom.llm.neighbour_index import IDF_PARTS, NeighbourIndex
 from tallyloom.llm.packing import PackingSettings, assemble_sequences, pack_documents
-from tallyloom.llm.relational import stored
 from tallyloom.llm.text_batches import bounds_of
 from tallyloom.llm.tokenization import JsonTokenizer, TokenRuns
 from tests.llm.corpora import ODD_ROWS, prose
@@ -41,25 +42,24 @@ def sequence_lengths(pieces: list) -> list[int]:
     return lengths
 
 
-def assert_best_unused_neighbours(packed, ids: dict[int, np.ndarray]) -> None:
-    """Replay the packing of distinct texts against BM25 over all whole documents."""
-    counts = {doc_id: Counter(own.tolist()) for doc_id, own in ids.items()}
-    left = {doc_id: len(own) for doc_id, own in ids.items()}
-    with_term, mean = Counter(term for own in counts.values() for term in own), np.mean(list(left.values()))
-    idf = {term: math.log(1 + (len(ids) - n + 0.5) / (n + 0.5)) for term, n in with_term.items()}
+def bm25_of(words: dict[int, list]):
+    """The textbook score of one text for all distinct words of another, over the whole of a corpus."""
+    counts, mean = {no: Counter(own) for no, own in words.items()}, np.mean(list(map(len, words.values())))
+    with_term = Counter(term for own in counts.values() for term in own)
+    idf = {term: math.log(1 + (len(words) - n + 0.5) / (n + 0.5)) for term, n in with_term.items()}
+    idf = {term: math.ceil(value * IDF_PARTS) / IDF_PARTS for term, value in idf.items()}
 
     def score(seed: int, other: int) -> float:
-        damping = 1.2 * (0.25 + 0.75 * len(ids[other]) / mean)
-        return sum(idf[term] * n * 2.2 / (n + damping) for term, n in counts[other].items() if term in counts[seed])
+        damping = 1.2 * (0.25 + 0.75 * len(words[other]) / mean)
+        weights = (idf[term] * n * 2.2 / (n + damping) for term, n in counts[other].items() if term in counts[seed])
+        return sum(math.ceil(weight * bm25.SCORE_PARTS) for weight in weights) / bm25.SCORE_PARTS
 
-    for _, offset, doc_id, length, found in rows(packed, "sequence_id", "offset", "doc_id", "length", "bm25"):
-        if offset == 0:
-            seed = doc_id
-        else:
-            assert found == pytest.approx(score(seed, doc_id))
-            assert found == pytest.approx(max(score(seed, other) for other in ids if left[other]))
-        left[doc_id] -= length
-    assert not any(left.values())
+    return score
+
+
+def about(score):
+    """A weight that is computed in single precision may be rounded the other way."""
+    return pytest.approx(score, abs=2 / bm25.SCORE_PARTS)
 
 
 @pytest.mark.parametrize("name", [vocabularies.WORD_BPE, "byte_bpe_50k.json"])
@@ -102,99 +102,114 @@ def test_odd_rows_in_many_shards_whatever_the_partitioning(spark, odd_docs, ids_
         (piece.doc_id, *token) for piece in pieces for token in enumerate(np.frombuffer(piece.ids, "<u4"), piece.start)
     )
     assert placed == Counter((doc_id, *token) for doc_id, text, *_ in ODD_ROWS for token in enumerate(ids_of(text)))
-    shards = grouped((piece.sequence_id >> 32, piece.length) for piece in pieces)
-    assert len(shards) > 5 and max(np.sum(lengths) for lengths in shards.values()) < 2 * small.shard_tokens
     lengths = sequence_lengths(pieces)
-    assert max(lengths) == 100 and sum(length < 100 for length in lengths) <= len(shards)
+    assert sorted(lengths)[1:] == [100] * (len(lengths) - 1) and min(lengths) <= 100
 
 
 @pytest.mark.parametrize("doc_id", ["id", "0"], ids=["copies", "one row repeated"])
-def test_a_huge_group_of_equal_texts_is_spread_over_shards(spark, doc_id):
+def test_a_huge_group_of_equal_texts_is_packed_without_padding(spark, doc_id):
     docs = spark.range(4_000).selectExpr(f"{doc_id} AS doc_id", "'the same four words' AS text")
-    pieces = pack_documents(docs, PackingSettings(window=50, shard_tokens=2_000))
-    tokens = [n for _, n in rows(pieces.groupBy(F.shiftright("sequence_id", 32)).sum("length"))]
-    assert tokens == pytest.approx([2_000] * 10, rel=0.2) and sum(tokens) == 20_000
+    pieces = pack_documents(docs, PackingSettings(window=32, shard_tokens=2_000)).collect()
+    assert sequence_lengths(pieces) == [32] * 625
+    assert Counter(piece.start + at for piece in pieces for at in range(piece.length)) == dict.fromkeys(range(5), 4_000)
 
 
-def test_a_flood_of_empty_texts_is_spread_over_shards_by_their_number(spark):
+def test_a_flood_of_empty_texts_and_documents_that_have_no_tail(spark, table):
     docs = spark.range(4_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, '', NULL) AS text")
-    pieces = pack_documents(docs, PackingSettings(window=50, shard_tokens=8_000, shard_entries=500))
-    entries = [n for _, n in rows(pieces.groupBy(F.shiftright("sequence_id", 32)).count())]
-    assert entries == pytest.approx([500] * 8, rel=0.2) and sum(entries) == 4_000
+    assert sequence_lengths(pack_documents(docs, PackingSettings(window=50)).collect()) == [50] * 80
+    even = pack_documents(table("doc_id int, text string", [(1, "one"), (2, "one two three")]), PackingSettings(2))
+    assert rows(even, "sequence_id", "doc_id", "start", "length") == [(0, 1, 0, 2), (1, 2, 0, 2), (2, 2, 2, 2)]
 
 
 def test_neighbours_share_a_window_and_copies_do_not(table):
-    texts = ["cat dog pet", "stock bond fund", "sun rain wind", "bond fund bank", "rain wind snow", "dog pet vet"]
-    docs = table("doc_id int, text string", enumerate([*texts, texts[0], "cat dog fur"]))
-    windows = grouped(rows(pack_documents(docs, PackingSettings(window=8)), "sequence_id", "doc_id"))
-    assert [np.ravel(own).tolist() for own in windows.values()] == [[0, 5], [1, 3], [2, 4], [6, 7]]
-
-
-@pytest.mark.parametrize("in_blocks", [False, True], ids=["one search", "many searches"])
-def test_every_neighbour_is_the_best_unused_one_of_all_shards(as_if_huge, table, ids_of, monkeypatch, in_blocks):
-    if in_blocks:
-        monkeypatch.setattr(window_filling, "_SEEDS_AT_ONCE", 8)
-        monkeypatch.setattr(window_filling, "_NEIGHBOURS_AT_ONCE", 6)
-        monkeypatch.setattr(packing, "_COLLECTED_RANKINGS", 0)
-    texts = {no: prose(1 + no % 13, no) for no in range(50)}
-    packed = pack_documents(table("doc_id int, text string", texts.items()), PackingSettings(80, shard_tokens=200))
-    assert_best_unused_neighbours(packed, {no: ids_of(text) for no, text in texts.items()})
-    assert set(sequence_lengths(packed.collect())[:-1]) == {80}
-
-
-def test_a_document_longer_than_a_shard_is_one_query_and_counts_once(table, ids_of):
-    texts = {0: "zebra " + prose(600, 1), 1: "piano", 2: "zebra", 3: prose(3, 2)}
-    packed = pack_documents(table("doc_id int, text string", texts.items()), PackingSettings(100, shard_tokens=400))
-    assert_best_unused_neighbours(packed, {no: ids_of(text) for no, text in texts.items()})
-    assert packed.where("doc_id = 2").first().bm25 > 0
-
-
-def test_even_the_least_weighty_term_of_a_long_seed_finds_its_neighbour(table, ids_of):
-    seed = prose(500, 1) + " zebra"
-    docs = table("doc_id int, text string", [(0, seed), (1, "piano"), (2, "zebra")])
-    pieces = pack_documents(docs, PackingSettings(window=len(ids_of(seed)) + 2))
-    assert rows(pieces, "sequence_id", "doc_id") == [(0, 0), (0, 2), (1, 1)]
+    seeds = ["cat dog", "stock bond", "sun rain", "dog vet"]
+    others = ["cat dog pet", "bond fund bank", "rain wind snow", "cat dog pet"]
+    others += ["cat fur paw", "stock fund loan", "sun wind fog", "vet pill cure"]
+    docs = table("doc_id int, text string", [(no, f"the the {text}") for no, text in enumerate(seeds + others)])
+    packed = pack_documents(docs, PackingSettings(window=17))
+    windows = grouped(rows(packed, "sequence_id", "doc_id")).values()
+    found = {tuple((seeds + others)[no] for (no,) in own) for own in windows}
+    assert found == set(zip(seeds, others[:4], others[4:]))
+
+
+def test_a_round_takes_only_the_best_neighbours_of_all_shards_in_order(as_if_huge, table, monkeypatch):
+    monkeypatch.setattr(neighbour_index, "_TERMS_PER_BLOCK", 20)
+    texts = {no: prose(4 + no % 13, no) for no in range(60)}
+    small = PackingSettings(120, rounds=1, depth=4, shard_tokens=300)
+    packed = pack_documents(table("doc_id int, text string", texts.items()), small)
+    windows = grouped(rows(packed, "sequence_id", "offset", "doc_id", "bm25")).values()
+    score = bm25_of({no: text.split() for no, text in texts.items()})
+    unused = texts.keys() - {own[0][1] for own in windows}
+    for (_, seed, _), *others in windows:
+        retrieved = {doc_id: found for _, doc_id, found in others if found is not None}
+        assert list(retrieved.values()) == about(sorted((score(seed, other) for other in retrieved), reverse=True))
+        assert all(sum(score(seed, other) > score(seed, taken) for other in unused) < 4 for taken in retrieved)
+    assert packed.where("bm25 > 0").count() >= len(windows) > 8
+
+
+def test_the_index_finds_what_brute_force_does_for_every_fiftieth_document(table, sample_texts, ids_of):
+    words = {doc_id: re.findall(r"[^\W\d_]+", text.lower()) for doc_id, text in sample_texts.items()}
+    entries = [(no % 7, no, ids_of(" ".join(own)).astype("<u2").tobytes()) for no, own in words.items()]
+    texts, score = table("shard int, text_no bigint, ids binary", entries), bm25_of(words)
+    index, is_seed = NeighbourIndex.of(texts, 7, 1_000, JsonTokenizer.read().word_marks(2)), F.col("text_no") % 50 == 0
+    seeds = index.queries(texts.where(is_seed)).selectExpr("text_no AS seed_no", "int(text_no % 7) AS shard", "query")
+    index = index.reduced_to(texts.where(~is_seed))
+    for reach, n_bands in [(None, 1), (1, 1), (None, 4)]:
+        found = grouped(rows(index.search(seeds, 1, 10, reach, n_bands), "seed_no", "rank", "text_no", "bm25"))
+        assert len(found) == 20
+        for seed, own in found.items():
+            asked = (no for no in words if no % 50 and (reach is None or abs(no % 7 - seed % 7) <= reach))
+            bands = grouped((other * n_bands // 1_000, score(seed, other)) for other in asked).values()
+            best = sorted((value for band in bands for (value,) in sorted(band)[-10:] if value), reverse=True)
+            assert [row[2] for row in own] == about(best) == [score(seed, other) for _, other, _ in own]
+
+
+def test_even_the_least_weighty_word_of_a_seed_longer_than_a_shard_finds_its_neighbour(table, ids_of):
+    seed, others = prose(500, 1) + " zebra", ["piano " * 1_500, "zebra " + "violin " * 1_500]
+    one_window = PackingSettings(len(ids_of(seed)) + 3_003, shard_tokens=400)
+    packed = pack_documents(table("doc_id int, text string", enumerate([seed, *others])), one_window)
+    assert [row[1:] for row in rows(packed, "offset", "doc_id", F.col("bm25") > 0)] == [(0, None), (2, True), (1, None)]
 
 
 def test_a_window_of_many_neighbours_takes_them_best_first(table):
-    docs = table("doc_id int, text string", [(no, prose(6, no)) for no in range(150)])
-    _, *neighbours = rows(pack_documents(docs), "sequence_id", "offset", "bm25")
+    docs = table("doc_id int, text string", [(no, f"the {prose(6, no)}") for no in range(150)])
+    _, *neighbours = rows(pack_documents(docs, PackingSettings(depth=150)), "sequence_id", "offset", "bm25")
     scores = [score for sequence_id, _, score in neighbours if sequence_id == 0]
     assert len(scores) == 149 and scores == sorted(scores, reverse=True)
 
 
-def test_a_task_that_holds_more_than_its_share_of_the_best_gives_them_all(table, ids_of, monkeypatch):
-    monkeypatch.setattr(window_filling, "_NEIGHBOURS_AT_ONCE", 64)
-    monkeypatch.setattr(packing, "stored", lambda df, label: stored(df.coalesce(1), label))
-    texts = {no: prose(3, no) for no in range(60)}
-    packed = pack_documents(table("doc_id int, text string", texts.items()))
-    assert_best_unused_neighbours(packed, {no: ids_of(text) for no, text in texts.items()})
+def test_later_rounds_fill_a_window_that_needs_more_neighbours_than_one_search_gives(table):
+    docs = table("doc_id int, text string", [(no, f"the {prose(6, no)}") for no in range(60)])
+    assert pack_documents(docs).where("bm25 > 0").count() == 59
 
 
 def test_sequences_are_assembled_and_padded(table, ids_of):
-    pieces = pack_documents(table("doc_id int, text string", [(1, "one two"), (2, "two three")]), PackingSettings(4))
-    found = [(np.frombuffer(ids, "<u4").tolist(), *rest) for _, ids, *rest in rows(assemble_sequences(pieces, 4, 7))]
-    stream = [*ids_of("one two"), *ids_of("two three")]
-    assert found == [(stream[:4], 4, [0, 3]), ([*stream[4:], 7, 7], 2, [0])]
+    pieces = pack_documents(table("doc_id int, text string", [(1, "two three"), (2, "two")]), PackingSettings(7))
+    found = [(np.frombuffer(ids, "<u4").tolist(), *rest) for _, ids, *rest in rows(assemble_sequences(pieces, 7, 9))]
+    assert found == [([*ids_of("two"), *ids_of("two three"), 9, 9], 5, [0, 2])]
+
+
+@pytest.mark.parametrize("name", [vocabularies.WORD_BPE, "byte_bpe_50k.json"])
+def test_words_are_told_apart_in_the_ids_of_any_tokenizer(name):
+    tokenizer = JsonTokenizer.read(str(vocabularies.locate(None, name)))
+    [(_, runs)] = tokenizer.encode(pa.array([" schungkeit, keitungsch schungkeit!#", "#", " the keitungsch#"]))
+    hashes, bounds = tokenizer.word_marks(2).words(TokenRuns(*runs))
+    assert bounds.tolist() == [0, 3, 3, 5] and [hashes.tolist().index(own) for own in hashes] == [0, 1, 0, 3, 1]
 
 
-def test_the_index_scores_by_the_bm25_formula():
+def test_a_shard_scores_by_the_bm25_formula():
     random = np.random.default_rng(0)
-    texts = [random.zipf(1.5, length).clip(max=65_535).astype("<u2") for length in random.integers(1, 60, 30)]
-    with_term = np.bincount(np.concatenate([np.unique(text) for text in texts]))
-    runs = TokenRuns(np.concatenate(texts), bounds_of(list(map(len, texts))))
-    corpus = bm25.CorpusStatistics.of(with_term, len(texts), len(runs.ids))
-    owners, terms, counts = bm25.term_frequencies(runs)
-    terms = TokenRuns(terms, bounds_of(np.bincount(owners)))
-    scores = bm25.IndexShard(terms, counts, np.diff(runs.bounds), corpus).scores(terms)
-
-    def weight(term: int, text: np.ndarray) -> float:
-        count, idf = (text == term).sum(), math.log(1 + (30 - with_term[term] + 0.5) / (with_term[term] + 0.5))
-        return idf * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(text) * 30 / len(runs.ids)))
-
-    for seed, own in enumerate(texts):
-        expected = [sum(weight(term, text) for term in set(own)) for text in texts]
-        assert scores[seed] == pytest.approx(expected)
+    texts = [random.zipf(1.3, length).clip(max=2**40) for length in random.integers(1, 400, 300)]
+    shard = bm25.Shard.of(np.concatenate([text << bm25.TEXT_BITS | no for no, text in enumerate(texts)]))
+    distinct, lengths = list(map(np.unique, texts)), np.array(list(map(len, texts)))
+    sizes = shard.sizes[np.searchsorted(shard.terms, np.concatenate(distinct))]
+    idf = np.ceil(IDF_PARTS * np.log1p((300 - sizes + 0.5) / (sizes + 0.5))) / IDF_PARTS
+    asked = bm25.Queries(np.concatenate(distinct), idf, bounds_of(list(map(len, distinct))))
+    found = grouped(zip(*map(np.concatenate, zip(*shard.search(asked, lengths / lengths.mean(), 0 * lengths, 5)))))
+    score = bm25_of({no: text.tolist() for no, text in enumerate(texts)})
+    for seed in range(0, 300, 10):
+        best = sorted((score(seed, other) for other in range(300)), reverse=True)[:5]
+        assert [own for _, own in found[seed]] == about(best) == [score(seed, other) for other, _ in found[seed]]
 
 
 def test_an_empty_table(no_docs):
