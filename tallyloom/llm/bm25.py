@@ -49,7 +49,8 @@ class Shard(NamedTuple):
     @classmethod
     def of(cls, occurrences: np.ndarray) -> "Shard":
         """Invert the words of some texts, each given as its term above the ``TEXT_BITS`` of its text's place."""
-        postings, counts = _runs(np.sort(occurrences))
+        occurrences.sort()
+        postings, counts = _runs(occurrences)
         return cls(*_runs(postings >> TEXT_BITS), postings.astype(np.uint16), counts)
 
     def reduced_to(self, is_kept: np.ndarray) -> "Shard":
@@ -60,15 +61,17 @@ class Shard(NamedTuple):
         return Shard(self.terms[sizes > 0], sizes[sizes > 0], places.take(self.texts[stays]), self.counts[stays])
 
     def search(
-        self, queries: Queries, relative_lengths: np.ndarray, bands: np.ndarray, depth: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Query, text and score of each query's ``depth`` best texts in every band. Ties go to the earlier text.
+        self, queries: Queries, relative_lengths: np.ndarray, band_bounds: np.ndarray, depth: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each query and each band of consecutive texts, the ``depth`` best scores in order, and their texts.
 
-        Only texts that share a term with the query are found. ``relative_lengths`` are theirs over the corpus's mean,
-        and their ``bands`` must not descend.
+        Ties go to the earlier text, and a score of 0 stands for no text. ``relative_lengths`` are those of the texts
+        over the corpus's mean.
         """
+        shape = len(queries.bounds) - 1, len(band_bounds) - 1, depth
+        best, texts = np.zeros(shape, np.float32), np.zeros(shape, np.uint16)
         if not len(self.terms):
-            return
+            return best, texts
         slots = np.searchsorted(self.terms, queries.terms).clip(max=len(self.terms) - 1)
         is_known, sizes = self.terms.take(slots) == queries.terms, np.diff(queries.bounds)
         askers, slots = np.repeat(np.arange(len(sizes)), sizes)[is_known], slots[is_known]
@@ -77,9 +80,12 @@ class Shard(NamedTuple):
         lists = _Lists(bounds_of(self.sizes), self.texts, self._weights(idf, relative_lengths), len(relative_lengths))
         for group in _parts(askers // _QUERIES_PER_MATRIX):
             for first, scores in lists.scores(askers[group], slots[group]):
-                for band in _parts(bands):
-                    rows, texts, best = _best(scores[:, band], depth)
-                    yield first + rows, band.start + texts, best / SCORE_PARTS
+                for band in np.flatnonzero(np.diff(band_bounds)):
+                    start, end = band_bounds[band : band + 2]
+                    rows, ranks, columns = _best(scores[:, start:end], depth)
+                    best[first + rows, band, ranks] = scores[rows, start + columns] / SCORE_PARTS
+                    texts[first + rows, band, ranks] = start + columns
+        return best, texts
 
     def _weights(self, idf: np.ndarray, relative_lengths: np.ndarray) -> np.ndarray:
         counts, damping = self.counts.astype(np.float32), (K1 * (1 - B + B * relative_lengths)).astype(np.float32)
@@ -132,20 +138,17 @@ def _runs(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _best(scores: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and value of the ``depth`` greatest positive scores of each row.
+    """Row, rank and column of the ``depth`` greatest positive scores of each row.
 
     If that many groups of columns each reach some score, nothing below it can be among the best, so little is sorted.
     """
     n_rows, n_columns = scores.shape
     if depth == 1:
-        columns = scores.argmax(axis=1)
-        rows = np.flatnonzero(scores[np.arange(n_rows), columns])
-        return rows, columns[rows], scores[rows, columns[rows]]
+        return np.arange(n_rows), np.zeros(n_rows, int), scores.argmax(axis=1)
     n_groups, bar = min(16 * depth, n_columns), np.ones((n_rows, 1), np.float32)
     if n_groups >= depth:
         peaks = scores[:, : n_columns - n_columns % n_groups].reshape(n_rows, -1, n_groups).max(axis=1)
         bar = np.partition(peaks, -depth)[:, [-depth]].clip(1)
     rows, columns = np.divmod(np.flatnonzero(scores >= bar), n_columns)
-    order = np.lexsort([-scores[rows, columns], rows])
-    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < depth]
-    return rows[best], columns[best], scores[rows[best], columns[best]]
+    order, ranks = np.lexsort([-scores[rows, columns], rows]), np.arange(len(rows)) - np.searchsorted(rows, rows)
+    return rows[ranks < depth], ranks[ranks < depth], columns[order[ranks < depth]]

@@ -1,13 +1,14 @@
 """A sharded BM25 index of tokenised texts, in which a text asks for its neighbours with all its words.
 
-Texts are sharded by their commonest word, which keeps languages apart, and inverted once. A search sends its seeds to
-the shards in blocks of bounded size and merges what they return, all in one job.
+Texts are sharded by their commonest word, which keeps languages apart, and inverted once. A search is one job: each
+task holds a block of seeds of bounded size, lets some of the shards stream past it, and passes on only its best finds.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.frames import arrow_schema
 from tallyloom.llm import bm25
-from tallyloom.llm.relational import attach, stored
+from tallyloom.llm.relational import attach, indices, stored
 from tallyloom.llm.text_batches import bounds_of, from_binary, release_memory, slices
 from tallyloom.llm.tokenization import TokenRuns, WordMarks
 
@@ -28,6 +29,9 @@ _FOUND = "seed_no bigint, neighbours array<struct<band: int, negated_score: floa
 # The seeds that a shard answers in one go have about this many terms.
 _TERMS_PER_BLOCK = 1 << 22
 
+# A row of the index takes many megabytes, so searches should run with small Arrow batches.
+SHARD_BY_SHARD = {"spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20}
+
 # Queries go to many shards, so a term carries its idf in its low bits, as a whole number of these parts of one.
 IDF_PARTS = 2_048
 
@@ -89,21 +93,22 @@ class NeighbourIndex:
         exact, with ties going to the smaller number, unless seeds ask only the shards within ``reach`` of their own.
         With ``n_bands``, the numbers are cut into that many equal ranges, and a seed gets its best of each.
         """
-        last, mean_length, band_size = self.n_shards - 1, self.mean_length, math.ceil(self.n_numbers / n_bands)
-        reach = last if reach is None else reach
-        n_blocks = max(1, math.ceil(n_terms * min(1, (2 * reach + 1) / self.n_shards) / _TERMS_PER_BLOCK))
-        first_task = F.col("shard") * n_blocks
-        nearby = F.sequence(F.greatest(F.col("shard") - reach, F.lit(0)), F.least(F.col("shard") + reach, F.lit(last)))
-        visits = F.transform(nearby, lambda shard: shard * n_blocks + F.pmod(F.hash("seed_no"), n_blocks))
-        asking = seeds.select(F.explode(visits).alias("task"), "seed_no", "shard", "query")
-        asked = self.shards.select(F.explode(F.sequence(first_task, first_task + n_blocks - 1)).alias("task"), "*")
-        schema = arrow_schema(_FOUND)
-
-        def answer(shards: pa.Table, block: pa.Table) -> pa.Table:
-            return _answer(shards, block, mean_length, band_size, depth, schema)
-
-        asked, asking = (side.repartitionById(self.n_shards * n_blocks, "task") for side in (asked, asking))
-        found = asked.groupBy("task").cogroup(asking.groupBy("task")).applyInArrow(answer, _FOUND)
+        share = 1 if reach is None else min(1, (2 * reach + 1) / self.n_shards)
+        n_sets, n_blocks = self.n_shards, max(1, math.ceil(n_terms * share / _TERMS_PER_BLOCK))
+        if reach is None:
+            # Every seed goes to every set of shards, so there are only as many sets as keep the cores busy.
+            cores = seeds.sparkSession.sparkContext.defaultParallelism
+            n_sets, reach = min(n_sets, math.ceil(cores / n_blocks)), self.n_shards
+        shard, block = F.col("shard"), F.pmod(F.hash("seed_no"), n_blocks)
+        nearby = F.sequence(F.greatest(shard - reach, F.lit(0)), F.least(shard + reach, F.lit(n_sets - 1)))
+        asking = seeds.select("seed_no", shard, "query", F.explode(nearby).alias("set"), block.alias("block"))
+        asked = self.shards.withColumns({"set": shard % n_sets, "block": F.explode(indices(F.lit(n_blocks)))})
+        rows = asking.unionByName(asked, allowMissingColumns=True)
+        dealt = rows.repartitionById(n_sets * n_blocks, F.col("set") * n_blocks + F.col("block"))
+        # Seeds come first, and those of one shard together, as they ask for much the same terms.
+        ordered = dealt.sortWithinPartitions(F.isnull("seed_no"), "shard")
+        bands = math.ceil(self.n_numbers / n_bands) * np.arange(n_bands + 1)
+        found = ordered.mapInArrow(partial(_answer, mean_length=self.mean_length, bands=bands, depth=depth), _FOUND)
         merged = found.groupBy("seed_no").agg(F.sort_array(F.flatten(F.collect_list("neighbours"))).alias("all"))
         best = F.filter("all", lambda own, at: ~own.band.eqNullSafe(F.get("all", at - depth).band))
         by_score = F.sort_array(F.transform(best, lambda own: own.dropFields("band")))
@@ -150,24 +155,32 @@ def _reduce(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa
 
 
 def _answer(
-    shards: pa.Table, seeds: pa.Table, mean_length: float, band_size: int, depth: int, schema: pa.Schema
-) -> pa.Table:
-    if not (len(shards) and len(seeds)):
-        return schema.empty_table()
-    text_nos, lengths, shard = _unpacked(shards.to_struct_array()[0])
-    # Seeds of one shard ask for much the same terms.
-    seeds = seeds.sort_by("shard")
-    terms, idf = np.divmod(np.asarray(pc.list_flatten(seeds["query"])), 1 << bm25.TEXT_BITS)
-    queries = bm25.Queries(terms, idf / IDF_PARTS, bounds_of(pc.list_value_length(seeds["query"])))
-    bands = (text_nos // band_size).astype(np.int32)
-    found = list(shard.search(queries, lengths / mean_length, bands, depth))
-    release_memory()
-    if not found:
-        return schema.empty_table()
-    askers, texts, scores = map(np.concatenate, zip(*found))
-    by_asker = np.argsort(askers, kind="stable")
-    askers, texts, scores = askers[by_asker], texts[by_asker], scores[by_asker]
-    bounds = np.flatnonzero(np.diff(askers, prepend=-1, append=-1))
-    entries = pa.StructArray.from_arrays([bands[texts], -scores, text_nos[texts]], type=schema[1].type.value_type)
-    lists = pa.ListArray.from_arrays(bounds.astype(np.int32), entries)
-    return pa.table([seeds["seed_no"].take(askers[bounds[:-1]]), lists], schema=schema)
+    batches: Iterator[pa.RecordBatch], mean_length: float, bands: np.ndarray, depth: int
+) -> Iterator[pa.RecordBatch]:
+    """For the seeds that a task's rows begin with, their best texts of every band in the shards that follow."""
+    seeds = []
+    for batch in batches:
+        n_seeds = len(batch) - batch["seed_no"].null_count
+        seeds.append(batch.select(["seed_no", "query"])[:n_seeds])
+        if n_seeds < len(batch):
+            batches = chain([batch[n_seeds:]], batches)
+            break
+    if not any(map(len, seeds)):
+        return
+    seed_nos, asked = pa.concat_batches(seeds).columns
+    terms, idf = np.divmod(np.asarray(asked.flatten()), 1 << bm25.TEXT_BITS)
+    queries = bm25.Queries(terms, idf.astype(np.float32) / IDF_PARTS, bounds_of(pc.list_value_length(asked)))
+    del seeds, asked, idf
+
+    best, best_nos = (np.zeros((len(seed_nos), len(bands) - 1, 0), kind) for kind in (np.float32, np.int64))
+    for text_nos, lengths, shard in (_unpacked(row) for batch in batches for row in batch.to_struct_array()):
+        scores, texts = shard.search(queries, lengths / mean_length, np.searchsorted(text_nos, bands), depth)
+        best, best_nos = np.dstack([best, scores]), np.dstack([best_nos, text_nos[texts]])
+        order = np.lexsort([best_nos, -best])[..., :depth]
+        best, best_nos = np.take_along_axis(best, order, 2), np.take_along_axis(best_nos, order, 2)
+        release_memory()
+    is_found = best > 0
+    fields = {"band": is_found.nonzero()[1].astype(np.int32), "negated_score": -best[is_found]}
+    entries = pa.record_batch(fields | {"text_no": best_nos[is_found]}).to_struct_array()
+    lists = pa.ListArray.from_arrays(bounds_of(is_found.sum(axis=(1, 2))).astype(np.int32), entries)
+    yield pa.record_batch({"seed_no": seed_nos, "neighbours": lists})

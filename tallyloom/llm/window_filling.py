@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import div
-from tallyloom.llm.neighbour_index import NeighbourIndex
+from tallyloom.llm.neighbour_index import SHARD_BY_SHARD, NeighbourIndex
 from tallyloom.llm.relational import stored, stored_with
 from tallyloom.operators.ordering import scan_in_order, sum_before
+from tallyloom.session import configured
 
 _log = logging.getLogger(__name__)
 
@@ -38,7 +39,8 @@ def fill_windows(
         n_bands = depth if round_no else 1
         found = index.search(seeds.dropna(subset="query"), asked, depth // n_bands, reach, n_bands)
         claims = _winning_claims(found.withColumnRenamed("seed_no", "sequence_id"), windows)
-        placed, n_placed = stored_with(_placed(claims, offers, size), "placements", F.sum("length"))
+        with configured(windows.sparkSession, SHARD_BY_SHARD):
+            placed, n_placed = stored_with(_placed(claims, offers, size), "placements", F.sum("length"))
         if not n_placed:
             break
         _log.info("neighbours took %d of the %d tokens on offer", n_placed, on_offer)

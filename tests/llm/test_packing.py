@@ -205,11 +205,11 @@ def test_a_shard_scores_by_the_bm25_formula():
     sizes = shard.sizes[np.searchsorted(shard.terms, np.concatenate(distinct))]
     idf = np.ceil(IDF_PARTS * np.log1p((300 - sizes + 0.5) / (sizes + 0.5))) / IDF_PARTS
     asked = bm25.Queries(np.concatenate(distinct), idf, bounds_of(list(map(len, distinct))))
-    found = grouped(zip(*map(np.concatenate, zip(*shard.search(asked, lengths / lengths.mean(), 0 * lengths, 5)))))
+    scores, found = shard.search(asked, lengths / lengths.mean(), np.array([0, 300]), 5)
     score = bm25_of({no: text.tolist() for no, text in enumerate(texts)})
     for seed in range(0, 300, 10):
         best = sorted((score(seed, other) for other in range(300)), reverse=True)[:5]
-        assert [own for _, own in found[seed]] == about(best) == [score(seed, other) for other, _ in found[seed]]
+        assert scores[seed, 0].tolist() == about(best) == [score(seed, other) for other in found[seed, 0]]
 
 
 def test_an_empty_table(no_docs):
