@@ -8,7 +8,14 @@ from tallyloom.operators import palettes, raster, sets
 from tallyloom.operators.palette_seeds import SEEDINGS, density_seeds, lattice_colours
 from tallyloom.operators.skew import Measured, lookup_join
 from tallyloom.sinks.pictures import MAX_SIDE, picture_sizes, write_pictures
-from tallyloom.sources.images import PIXEL_COLUMNS, decode_images, read_image_files, read_images, read_pixel_table
+from tallyloom.sources.images import (
+    PIXEL_COLUMNS,
+    decode_images,
+    is_pixel_table,
+    read_image_files,
+    read_images,
+    read_pixel_table,
+)
 from tallyloom.sources.quarantine import rejects, write_quarantine
 from tallyloom.storage.files import child
 from tallyloom.storage.models import cluster_table
@@ -33,15 +40,19 @@ def reduce_palettes(
     seeding: str = "density",
     stop: StopRule = palettes.UNTIL_STILL,
 ) -> DataFrame:
-    """Reduce every picture to its own palette.
+    """Reduce every picture, of files or of a pixel table, to its own palette.
 
     ``seeding`` is density, strided or lattice. Writes ``palettes``, ``recoloured`` and ``quarantine``, which
     also lists pictures that got no seeds.
     """
     if seeding not in SEEDINGS:
         raise ValueError(f"seeding must be one of {', '.join(SEEDINGS)}")
-    files = read_image_files(spark, source)
-    decoded = decode_images(files)
+    if is_pixel_table(spark, source):
+        decoded = read_images(spark, source)
+        files = decoded.accepted.select("image_id", F.lit(None).alias("file_name")).distinct()
+    else:
+        files = read_image_files(spark, source)
+        decoded = decode_images(files)
     pixels, undecodable = decoded.accepted, decoded.rejected
     fitted = write_table(palettes.fit_palettes(pixels, SEEDINGS[seeding](pixels, colours), stop), output, "palettes")
 

@@ -43,11 +43,16 @@ class _FirstPass(NamedTuple):
 
 def read_images(spark: SparkSession, path: str) -> Parsed:
     """The pixels of a stored pixel table, or else those of the decoded ``read_image_files``."""
-    if is_table(spark, path) and "file_bytes" not in spark.read.parquet(path).columns:
+    if is_pixel_table(spark, path):
         return Parsed(read_pixel_table(spark, path).select("*", *verdict("image_id", _no("string"), _no("binary"))))
     return decode_images(read_image_files(spark, path))
 
 
+def is_pixel_table(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table of anything but picture files."""
+    return is_table(spark, path) and "file_bytes" not in spark.read.parquet(path).columns
+
+
 def read_pixel_table(spark: SparkSession, path: str) -> DataFrame:
     """The ``PIXEL_COLUMNS`` of a Parquet table that has either the four channels or packs them as ``argb``."""
     if not is_table(spark, path):
