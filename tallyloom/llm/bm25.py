@@ -22,8 +22,8 @@ TEXT_BITS = 16
 _COMMON_SHARE = 1 / 512
 
 # The sizes that the matrix of those terms, and one of scores, stay within.
-_COMMON_CELLS = 1 << 23
-_SCORE_CELLS = 1 << 22
+_COMMON_CELLS = 1 << 22
+_SCORE_CELLS = 1 << 21
 
 # This many queries in a row share their choice of common terms.
 _QUERIES_PER_MATRIX = 2_048
@@ -31,10 +31,11 @@ _POSTINGS_AT_ONCE = 1 << 14
 
 
 class Queries(NamedTuple):
-    """The distinct ``terms`` of some texts end to end, the ``idf`` of each, and the ``bounds`` between the texts."""
+    """Some ``terms`` with their ``idf``. Query ``i`` asks for ``terms[codes[bounds[i]:bounds[i + 1]]]``."""
 
     terms: np.ndarray
     idf: np.ndarray
+    codes: np.ndarray
     bounds: np.ndarray
 
 
@@ -73,13 +74,14 @@ class Shard(NamedTuple):
         if not len(self.terms):
             return best, texts
         slots = np.searchsorted(self.terms, queries.terms).clip(max=len(self.terms) - 1)
-        is_known, sizes = self.terms.take(slots) == queries.terms, np.diff(queries.bounds)
-        askers, slots = np.repeat(np.arange(len(sizes)), sizes)[is_known], slots[is_known]
-        idf = np.zeros(len(self.terms), np.float32)
-        idf[slots] = queries.idf[is_known]
+        is_known, idf = self.terms.take(slots) == queries.terms, np.zeros(len(self.terms), np.float32)
+        idf[slots[is_known]] = queries.idf[is_known]
         lists = _Lists(bounds_of(self.sizes), self.texts, self._weights(idf, relative_lengths), len(relative_lengths))
-        for group in _parts(askers // _QUERIES_PER_MATRIX):
-            for first, scores in lists.scores(askers[group], slots[group]):
+        for skipped in range(0, len(best), _QUERIES_PER_MATRIX):
+            bounds = queries.bounds[skipped : skipped + _QUERIES_PER_MATRIX + 1]
+            codes = queries.codes[bounds[0] : bounds[-1]]
+            askers, matches = np.repeat(skipped + np.arange(len(bounds) - 1), np.diff(bounds)), is_known[codes]
+            for first, scores in lists.scores(askers[matches], slots[codes[matches]]) if matches.any() else ():
                 for band in np.flatnonzero(np.diff(band_bounds)):
                     start, end = band_bounds[band : band + 2]
                     rows, ranks, columns = _best(scores[:, start:end], depth)

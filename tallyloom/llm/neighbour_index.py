@@ -167,10 +167,9 @@ def _answer(
             break
     if not any(map(len, seeds)):
         return
-    seed_nos, asked = pa.concat_batches(seeds).columns
-    terms, idf = np.divmod(np.asarray(asked.flatten()), 1 << bm25.TEXT_BITS)
-    queries = bm25.Queries(terms, idf.astype(np.float32) / IDF_PARTS, bounds_of(pc.list_value_length(asked)))
-    del seeds, asked, idf
+    seed_nos, queries = _numbers_and_queries(pa.concat_batches(seeds))
+    seeds.clear()
+    release_memory()
 
     best, best_nos = (np.zeros((len(seed_nos), len(bands) - 1, 0), kind) for kind in (np.float32, np.int64))
     for text_nos, lengths, shard in (_unpacked(row) for batch in batches for row in batch.to_struct_array()):
@@ -184,3 +183,9 @@ def _answer(
     entries = pa.record_batch(fields | {"text_no": best_nos[is_found]}).to_struct_array()
     lists = pa.ListArray.from_arrays(bounds_of(is_found.sum(axis=(1, 2))).astype(np.int32), entries)
     yield pa.record_batch({"seed_no": seed_nos, "neighbours": lists})
+
+
+def _numbers_and_queries(seeds: pa.RecordBatch) -> tuple[pa.Array, bm25.Queries]:
+    encoded, bounds = seeds["query"].flatten().dictionary_encode(), bounds_of(pc.list_value_length(seeds["query"]))
+    terms, idf = np.divmod(np.asarray(encoded.dictionary), 1 << bm25.TEXT_BITS)
+    return seeds["seed_no"], bm25.Queries(terms, idf / IDF_PARTS, np.asarray(encoded.indices), bounds)

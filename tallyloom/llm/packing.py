@@ -53,7 +53,7 @@ class PackingSettings:
     rounds: int = 5
     depth: int = 16
     reach: int | None = None
-    shard_tokens: int = 1 << 24
+    shard_tokens: int = 1 << 23
 
     def __post_init__(self):
         if min(self.window, self.rounds, self.depth, self.shard_tokens) < 1 or (self.reach or 0) < 0:

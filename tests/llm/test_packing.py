@@ -204,7 +204,7 @@ def test_a_shard_scores_by_the_bm25_formula():
     distinct, lengths = list(map(np.unique, texts)), np.array(list(map(len, texts)))
     sizes = shard.sizes[np.searchsorted(shard.terms, np.concatenate(distinct))]
     idf = np.ceil(IDF_PARTS * np.log1p((300 - sizes + 0.5) / (sizes + 0.5))) / IDF_PARTS
-    asked = bm25.Queries(np.concatenate(distinct), idf, bounds_of(list(map(len, distinct))))
+    asked = bm25.Queries(np.concatenate(distinct), idf, np.arange(len(idf)), bounds_of(list(map(len, distinct))))
     scores, found = shard.search(asked, lengths / lengths.mean(), np.array([0, 300]), 5)
     score = bm25_of({no: text.tolist() for no, text in enumerate(texts)})
     for seed in range(0, 300, 10):
