@@ -8,17 +8,17 @@ the cutoff, and only the drawn rows are partitioned by range for their ranks.
 
 import math
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.frames import computed_once
-from tallyloom.llm.relational import attach, indices, quoted, stored, words_of
+from tallyloom.llm.relational import ascii_lower, attach, indices, quoted, stored, words_of
 from tallyloom.operators.ordering import number_rows
 
-# A word of a feature: ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word of a feature has ASCII letters and digits, and everything beyond ASCII. Java looks single characters up in a
+# table, but tries ranges one after the other.
+_WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 # Logarithms are kept as whole numbers of these parts of one, so that sums do not depend on their order.
 _PARTS = 1_000
@@ -124,11 +124,11 @@ def _bags(docs: DataFrame, settings: Resampling) -> DataFrame:
 
     def runs(length: int) -> Column:
         starts = indices(F.size(words) - length + 1)
-        return F.transform(starts, lambda at: F.array_join(F.slice(words, at + 1, length), " "))
+        return F.transform(starts, lambda at: F.concat_ws(" ", *(words[at + step] for step in range(length))))
 
     features = F.concat(words, *map(runs, range(2, settings.longest_run + 1)))
     buckets = F.transform(features, lambda feature: (F.crc32(feature) % settings.buckets).cast("int"))
-    split = computed_once(docs, words=words_of(F.translate("text", ascii_uppercase, ascii_lowercase), _WORD))
+    split = computed_once(docs, words=F.transform(words_of("text", _WORD), ascii_lower))
     return split.withColumns({"n_words": F.size(words), "features": buckets}).drop("text", "words")
 
 
