@@ -165,7 +165,7 @@ def _answer(
         if n_seeds < len(batch):
             batches = chain([batch[n_seeds:]], batches)
             break
-    if not any(map(len, seeds)):
+    if not seeds:
         return
     seed_nos, queries = _numbers_and_queries(pa.concat_batches(seeds))
     seeds.clear()

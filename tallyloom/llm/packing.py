@@ -3,7 +3,8 @@
 Documents are tokenised once. A long one first fills whole windows alone, which leaves every document a tail. As many
 documents as the tails need windows become seeds: the shortest, which leave most room. Each seed asks a sharded BM25
 index of all distinct texts, with all its words, and its best unused neighbours fill its window. The one that overflows
-is cut and its remainder offered again, so only one sequence has padding. Nothing per document leaves the executors.
+is cut and its remainder offered again, so all padding together is less than one window. Nothing per document leaves
+the executors.
 
 A search of every shard is exact, but its work grows with the number of windows times the number of texts. For a corpus
 of more than a few gigabytes, set ``reach``, which makes the work proportional to the corpus.

@@ -73,8 +73,9 @@ def remove_repeated_spans(
     spans = stored(spans.groupBy(key).agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
     aside = {name: f"column_{no}" for no, name in enumerate(docs.columns)}
     rows = docs.select("*", quoted(id_column).cast("bigint"), F.xxhash64(quoted(text_column)))
+    rows = attach(rows.toDF(*aside.values(), *key), spans, key, "left")
     covered = F.flatten(F.transform("spans", lambda span: F.sequence(span.start, span.end - 1)))
-    rows = computed_once(attach(rows.toDF(*aside.values(), *key), spans, key, "left"), removed=F.array_distinct(covered))
+    rows = computed_once(rows, removed=F.array_distinct(covered))
 
     def remaining(words: Column) -> Column:
         return F.array_join(F.transform(F.array_except(indices(F.size(words)), "removed"), lambda at: words[at]), "")

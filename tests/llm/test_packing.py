@@ -183,6 +183,15 @@ def test_later_rounds_fill_a_window_that_needs_more_neighbours_than_one_search_g
     assert pack_documents(docs).where("bm25 > 0").count() == 59
 
 
+def test_seeds_that_ask_only_their_own_shard_still_pack_every_token(table, ids_of):
+    texts = [prose(4 + no % 13, no) for no in range(60)]
+    nearby = PackingSettings(600, rounds=2, reach=0, shard_tokens=200)
+    pieces = pack_documents(table("doc_id int, text string", enumerate(texts)), nearby).collect()
+    lengths, n_tokens = sequence_lengths(pieces), sum(len(ids_of(text)) for text in texts)
+    assert (sum(lengths), len(lengths)) == (n_tokens, math.ceil(n_tokens / 600)) and max(lengths) <= 600
+    assert any(piece.bm25 for piece in pieces)
+
+
 def test_sequences_are_assembled_and_padded(table, ids_of):
     pieces = pack_documents(table("doc_id int, text string", [(1, "two three"), (2, "two")]), PackingSettings(7))
     found = [(np.frombuffer(ids, "<u4").tolist(), *rest) for _, ids, *rest in rows(assemble_sequences(pieces, 7, 9))]
