@@ -1,6 +1,6 @@
 """Exact links between the residents and the visitors of each cell of a multi-index, however crowded it is.
 
-A cell is compared in blocks of bounded size, and a block passes on a count and one link per vector, never its pairs.
+Neighbouring cells form a tile, and a vector is sent to a tile once, with the list of the cells that it visits there.
 A crowd of near copies is not compared pair by pair at all. Vectors within half the threshold angle of a cell's middle,
 its core, all link with each other, and none beyond one and a half times that angle can link with any of them.
 """
@@ -12,52 +12,63 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numeric import div
 from tallyloom.kernels.arrays import from_matrix
-from tallyloom.llm.components import Forest
 from tallyloom.llm.multi_index import MultiIndex, unit_vectors
-from tallyloom.llm.relational import indices
+from tallyloom.llm.relational import stored_with
+from tallyloom.llm.tile_comparison import compare_in_tiles
 from tallyloom.operators.skew import Measured, lookup_join
 from tallyloom.storage.scratch import checkpointed
 
-LINKS_SCHEMA = "node bigint, neighbour bigint, n_links bigint"
-
 # Vectors of different lengths never share a cell.
 _CELL = ["length", "cell"]
+_VECTOR = ["node", "copies", "vector", "length", "home"]
+
+# The match of ordinary tiles. A crowded cell is a tile of its own, with matches from 0 on.
+_ORDINARY = -1
+
+# An ordinary tile is cut once it has this many times the residents that it is meant for, or this many as visitors.
+_RESIDENTS_TO_CUT = 2
+_VISITORS_TO_CUT = 32
 
 # The bounds on cosines keep this far on the safe side of rounding errors.
 _MARGIN = 1e-9
 
 
-def verified_links(distinct: DataFrame, index: MultiIndex, threshold: float, block_rows: int) -> DataFrame:
+def verified_links(
+    distinct: DataFrame, index: MultiIndex, threshold: float, block_rows: int, tile_values: int
+) -> DataFrame:
     """Rows that connect what links connect, and whose ``n_links`` add up to the copies that a ``node`` links with.
 
-    ``distinct`` has one row per ``vector``, with its ``node`` and its number of ``copies``.
+    ``distinct`` has one row per ``vector``, with its ``node`` and its number of ``copies``. The residents of a tile
+    have about ``tile_values`` components in all. A cell with over ``block_rows`` residents is crowded.
     """
-    rows = _residents_and_visitors(distinct, index)
-    residents = rows.where(_resides())
+    placed, n_values = stored_with(_placed(distinct, index), "placed-vectors", F.sum("length"))
+    cells_per_tile = math.ceil(len(index.first) ** 2 / math.ceil(n_values / tile_values))
+    tile_rows, is_ordinary = F.ceil(tile_values / F.col("length")), F.col("match") == _ORDINARY
+    bounds = [F.when(is_ordinary, n * tile_rows).otherwise(block_rows) for n in (_RESIDENTS_TO_CUT, _VISITORS_TO_CUT)]
+
+    residents = placed.withColumn("cell", F.col("home"))
     crowded = Measured.of(residents.groupBy(_CELL).count().where(F.col("count") > block_rows).drop("count"))
     if not crowded.size_bytes:
-        return _compared(rows.withColumn("match", F.lit(0)), threshold, block_rows)
+        return compare_in_tiles(_in_tiles(placed, cells_per_tile, F.lit(True)), threshold, *bounds)
 
     middles = Measured.of(_middles(lookup_join(residents, crowded, _CELL)))
-    crowds = lookup_join(rows, middles, _CELL)
+    stops = placed.select(*_VECTOR, F.explode("cells").alias("cell"))
+    crowds = lookup_join(lookup_join(stops, crowded, _CELL), middles, _CELL)
     crowds = checkpointed(crowds.withColumn("nearness", _cosine("vector", "middle")).drop("middle"))
     angle = math.acos(threshold)
     in_core = F.col("nearness") >= math.cos(angle / 2) + _MARGIN
     in_fringe = ~in_core & (F.col("nearness") >= math.cos(min(math.pi, 1.5 * angle)) - _MARGIN)
-    # What is left to compare: the rest with each other, core residents with fringe visitors, and the other way round.
-    matches = F.array(
-        F.when(~in_core, 0),
-        F.when(F.when(_resides(), in_core).otherwise(in_fringe), 1),
-        F.when(F.when(_resides(), in_fringe).otherwise(in_core), 2),
-    )
-    matched = crowds.select(*rows.columns, F.explode(F.array_compact(matches)).alias("match"))
-    others = lookup_join(rows, middles, _CELL, "left_anti").withColumn("match", F.lit(0))
-    return _compared(matched.unionByName(others), threshold, block_rows).union(_core_links(crowds.where(in_core)))
+
+    set_apart = crowded.reduced_to(middles.rows.select(*_CELL, F.lit(True).alias("in_crowd")))
+    others = _in_tiles(lookup_join(residents, set_apart, _CELL, "left"), cells_per_tile, F.isnull("in_crowd"))
+    compared = compare_in_tiles(others.unionByName(_in_matches(crowds, in_core, in_fringe)), threshold, *bounds)
+    return compared.union(_core_links(crowds.where(in_core)))
 
 
-def _residents_and_visitors(distinct: DataFrame, index: MultiIndex) -> DataFrame:
-    """A row for each ``stop`` of a vector: 0 to reside in its home cell, 1 to visit that, then higher cells nearby."""
+def _placed(distinct: DataFrame, index: MultiIndex) -> DataFrame:
+    """Add each vector's ``length``, its ``home``, and the ``cells`` that it visits: its home and higher ones nearby."""
 
     @F.arrow_udf("array<bigint>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
@@ -66,13 +77,37 @@ def _residents_and_visitors(distinct: DataFrame, index: MultiIndex) -> DataFrame
             cells[places] = index.nearest_cells(units)
         return from_matrix(cells)
 
-    placed, home = checkpointed(distinct.withColumn("cells", nearest_cells("vector"))), F.col("cells")[0]
-    stops = F.posexplode(F.array_prepend(F.filter("cells", lambda cell: cell >= home), home)).alias("stop", "cell")
-    return placed.select("node", "copies", "vector", F.size("vector").alias("length"), stops)
+    home = F.col("cells")[0]
+    added = {"length": F.size("vector"), "home": home, "cells": F.filter("cells", lambda cell: cell >= home)}
+    return distinct.withColumn("cells", nearest_cells("vector")).withColumns(added)
+
+
+def _in_tiles(placed: DataFrame, cells_per_tile: int, may_reside: Column) -> DataFrame:
+    """One row for each tile in which a vector visits a cell."""
+
+    def tile_of(cell: Column) -> Column:
+        return div(cell, cells_per_tile)
+
+    return placed.withColumn("tile", F.explode(F.array_distinct(F.transform("cells", tile_of)))).select(
+        *_VECTOR,
+        "tile",
+        F.lit(_ORDINARY).alias("match"),
+        (may_reside & (tile_of(F.col("home")) == F.col("tile"))).alias("resides"),
+        F.filter("cells", lambda cell: tile_of(cell) == F.col("tile")).alias("visits"),
+    )
+
+
+def _in_matches(crowds: DataFrame, in_core: Column, in_fringe: Column) -> DataFrame:
+    """What a crowded cell has left to compare: all but its core with each other, and its core with its fringe."""
+    hosts_and_guests = (~in_core, ~in_core), (in_core, in_fringe), (in_fringe, in_core)
+    roles = (F.struct(_resides() & hosts, F.when(guests, F.array("cell"))) for hosts, guests in hosts_and_guests)
+    roles = F.array(*roles).cast("array<struct<resides: boolean, visits: array<bigint>>>")
+    matched = crowds.select(*_VECTOR, F.col("cell").alias("tile"), F.posexplode(roles).alias("match", "role"))
+    return matched.select(*_VECTOR, "tile", "match", "role.*")
 
 
 def _resides() -> Column:
-    return F.col("stop") == 0
+    return F.col("cell") == F.col("home")
 
 
 def _middles(residents: DataFrame) -> DataFrame:
@@ -96,41 +131,19 @@ def _cosine(left: str, right: str) -> Column:
 
 
 def _core_links(cores: DataFrame) -> DataFrame:
-    """Every resident of a core links with all else in it, so counting is enough."""
-    members, copies = cores.where(F.col("stop") != 1).drop("vector"), F.col("copies")
+    """Every resident of a core links with all else in it, so counting is enough.
+
+    A vector in several cores is tied to the hub of only one. That hub is tied to the others, and such ties repeat.
+    """
+    members, copies = cores.drop("vector"), F.col("copies")
     totals = members.groupBy(_CELL).agg(
         F.sum(copies).alias("everyone"),
         F.sum(F.when(_resides(), copies)).alias("residents"),
-        F.min(F.when(_resides(), F.col("node"))).alias("neighbour"),
+        F.min(F.when(_resides(), F.col("node"))).alias("hub"),
     )
     n_links = F.when(_resides(), F.col("everyone") - copies).otherwise(F.zeroifnull("residents"))
-    return lookup_join(members, Measured.of(totals), _CELL).select("node", "neighbour", n_links.alias("n_links"))
-
-
-def _compared(rows: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """Compare the residents and visitors of each cell and ``match``, a slice of the one with a slice of the other."""
-
-    def verify(block: pa.Table) -> pa.Table:
-        stops, nodes, copies = (np.asarray(block[name]) for name in ("stop", "node", "copies"))
-        [(_, vectors)] = unit_vectors(block["vector"])
-        visitors, residents = np.flatnonzero(stops), np.flatnonzero(stops == 0)
-        close_visitors, close_residents = np.nonzero(vectors[visitors] @ vectors[residents].T >= threshold)
-        visitors, residents = visitors[close_visitors], residents[close_residents]
-        # Two vectors with the same home visit each other, and only one of those visits counts.
-        counts = (stops[visitors] > 1) | (nodes[visitors] < nodes[residents])
-        visitors, residents = visitors[counts], residents[counts]
-        n_links, forest = np.zeros(len(nodes), np.int64), Forest(len(nodes))
-        np.add.at(n_links, visitors, copies[residents])
-        np.add.at(n_links, residents, copies[visitors])
-        forest.link(visitors, residents)
-        return pa.table({"node": nodes, "neighbour": forest.smallest(nodes), "n_links": n_links}).filter(n_links > 0)
-
-    keys, down, across = [*_CELL, "match"], F.col("resident_slices"), F.col("visitor_slices")
-    slices = (F.ceil(F.count_if(kind) / block_rows) for kind in (_resides(), ~_resides()))
-    sizes = rows.groupBy(keys).agg(*slices).toDF(*keys, "resident_slices", "visitor_slices")
-    large = Measured.of(sizes.where(F.greatest(down, across) > 1))
-    sliced = lookup_join(rows, large, keys, "left").fillna(1, ["resident_slices", "visitor_slices"])
-    as_resident = F.transform(indices(across), lambda other: F.pmod(F.xxhash64("node"), down) * across + other)
-    as_visitor = F.transform(indices(down), lambda other: other * across + F.pmod(F.xxhash64("node"), across))
-    block = F.explode(F.when(_resides(), as_resident).otherwise(as_visitor)).alias("block")
-    return sliced.select(*rows.columns, block).groupBy(*keys, "block").applyInArrow(verify, LINKS_SCHEMA)
+    by_vector = lookup_join(members, Measured.of(totals), _CELL).groupBy("node")
+    by_vector = by_vector.agg(F.sum(n_links).alias("n_links"), F.collect_set("hub").alias("hubs"))
+    tied = by_vector.withColumn("tied", F.explode(F.array_union(F.array("node"), "hubs")))
+    own_links = F.when(F.col("tied") == F.col("node"), F.col("n_links")).otherwise(0)
+    return tied.select("tied", F.array_min("hubs"), own_links).toDF("node", "neighbour", "n_links")

@@ -1,7 +1,7 @@
 """Near-duplicate embeddings: candidates from an inverted multi-index, verified by their exact cosine.
 
-Equal vectors are merged first. The grid grows with the table, so that cells stay small, and vectors visit more and
-more cells until the index reaches its target recall. ``cell_links`` then verifies the candidates of every cell.
+Equal vectors are merged first. The grid and its cells both grow with the table, and vectors visit more and more cells
+until the index reaches its target recall. ``cell_links`` then verifies the candidates of every cell.
 """
 
 import logging
@@ -17,16 +17,21 @@ from pyspark.sql import functions as F
 
 from tallyloom.frames import small_table
 from tallyloom.functions.numeric import is_finite
-from tallyloom.llm.cell_links import LINKS_SCHEMA, verified_links
+from tallyloom.llm.cell_links import verified_links
 from tallyloom.llm.components import connected_components
 from tallyloom.llm.multi_index import MultiIndex, meet, unit_vectors
-from tallyloom.llm.relational import attach, uniform
-from tallyloom.storage.scratch import checkpointed, checkpointed_and_counted
+from tallyloom.llm.relational import attach, stored_with, uniform
+from tallyloom.llm.tile_comparison import LINKS_SCHEMA
+from tallyloom.storage.scratch import checkpointed
 
 _log = logging.getLogger(__name__)
 
 _SAMPLE_ROWS_PER_CODEWORD = 128
 
+# Larger cells mean more cosines but fewer visits. They grow to this share of the size at which a cell is crowded.
+_CELL_ROWS_PER_CUBE_ROOT = 4
+_LARGEST_MEAN_CELL = 1 / 4
+
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -35,15 +40,22 @@ class IndexSettings:
     ``target_recall``: the share of true links to find. It is first reached for made-up neighbours right at the
     threshold, and then checked by comparing ``recall_queries`` sampled vectors with all rows by brute force.
     ``max_sample_rows`` bounds the sample on which the codebooks are fitted. ``cell_rows`` is the mean size of a cell,
-    and a task compares about ``block_rows`` vectors with as many at most.
+    which by default grows with the cube root of the table. A task holds the residents of a tile of cells, with about
+    ``tile_values`` components in all. A cell of over ``block_rows`` is taken out and compared in blocks of that size.
     """
 
     target_recall: float = 0.99
     recall_queries: int = 1_000
     max_sample_rows: int = 100_000
-    cell_rows: int = 128
-    block_rows: int = 1_024
+    cell_rows: int | None = None
+    block_rows: int = 2_048
     seed: int = 0
+    tile_values: int = 1 << 22
+
+    def codewords(self, n_vectors: int) -> int:
+        """The size of each codebook for a table of this many distinct vectors."""
+        grown = min(_CELL_ROWS_PER_CUBE_ROOT * math.cbrt(n_vectors), _LARGEST_MEAN_CELL * self.block_rows)
+        return math.ceil(math.sqrt(n_vectors / (self.cell_rows or grown)))
 
 
 class EmbeddingGroups(NamedTuple):
@@ -72,12 +84,12 @@ def embedding_groups(
     rows = embeddings.select(F.col(id_column).cast("bigint"), vector_column).toDF("vec_id", "vector")
     is_usable = F.col("vec_id").isNotNull() & F.forall("vector", is_finite) & F.exists("vector", lambda x: x != 0)
     merged = rows.where(is_usable).groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    distinct, n_distinct = checkpointed_and_counted(merged)
+    distinct, n_distinct = stored_with(merged, "distinct-vectors", F.count("*"))
 
     links, recall = small_table(embeddings.sparkSession, [], LINKS_SCHEMA), None
     if n_distinct:
         index, recall = _fitted_index(distinct, n_distinct, threshold, settings)
-        links = checkpointed(verified_links(distinct, index, threshold, settings.block_rows))
+        links = checkpointed(verified_links(distinct, index, threshold, settings.block_rows, settings.tile_values))
 
     labels = distinct.select(_digest().alias("digest"), "node", "copies")
     for facts in (links.groupBy("node").agg(F.sum("n_links").alias("n_links")), connected_components(links)):
@@ -97,7 +109,7 @@ def _digest() -> Column:
 def _fitted_index(
     distinct: DataFrame, n_distinct: int, threshold: float, settings: IndexSettings
 ) -> tuple[MultiIndex, float | None]:
-    codewords = math.ceil(math.sqrt(n_distinct / settings.cell_rows))
+    codewords = settings.codewords(n_distinct)
     wanted = min(max(codewords * _SAMPLE_ROWS_PER_CODEWORD, settings.recall_queries), settings.max_sample_rows)
     # The filter keeps the sort small. Its margin of ten standard deviations all but rules out a short sample.
     is_drawn = uniform(F.lit(settings.seed), "vector") < (math.sqrt(wanted) + 10) ** 2 / n_distinct

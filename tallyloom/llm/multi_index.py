@@ -41,7 +41,8 @@ class MultiIndex:
         def codebook(half: np.ndarray) -> np.ndarray:
             seeds = lloyd.Progress(random.permutation(half)[:codewords])
             weights = np.ones(len(half))
-            return lloyd.refine(lambda at: lloyd.Totals.of(half, weights, at), seeds, _CODEBOOK_RULE)[0].centres
+            fitted, _ = lloyd.refine(lambda at: lloyd.Totals.of(half, weights, at), seeds, _CODEBOOK_RULE)
+            return _neighbours_together(fitted.centres)
 
         return cls(*map(codebook, _halves(sample, (sample.shape[1] + 1) // 2)))
 
@@ -99,6 +100,14 @@ def meet(cells: np.ndarray, other_cells: np.ndarray) -> np.ndarray:
     return np.where(home <= other_home, cells == other_home, other_cells == home).any(axis=1)
 
 
+def _neighbours_together(codewords: np.ndarray) -> np.ndarray:
+    """Codewords halved again and again along their main axis, so that cells with close numbers tend to be close."""
+    if len(codewords) <= 2:
+        return codewords
+    axis = np.linalg.svd(codewords - codewords.mean(axis=0), full_matrices=False)[2][0]
+    return np.vstack([*map(_neighbours_together, np.array_split(codewords[np.argsort(codewords @ axis)], 2))])
+
+
 def _normalised(vectors: np.ndarray) -> np.ndarray:
     """Scaling by the largest component first keeps the squares of huge and tiny doubles in range."""
     largest = np.abs(vectors).max(axis=1, keepdims=True)

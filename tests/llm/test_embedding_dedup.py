@@ -6,11 +6,14 @@ import numpy as np
 import pytest
 
 from tallyloom.llm import queries
+from tallyloom.llm.cell_links import verified_links
 from tallyloom.llm.embedding_dedup import IndexSettings, embedding_groups
-from tallyloom.llm.multi_index import MultiIndex
+from tallyloom.llm.multi_index import MultiIndex, meet
+from tallyloom.session import configured
+from tallyloom.sources.tables import table_path
 from tests.llm.corpora import smallest_reachable
 from tests.support.compare import assert_rows, rows
-from tests.support.work import recorded_work
+from tests.support.work import lose_executor, recorded_work
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
 
@@ -37,6 +40,19 @@ def test_the_query_matches_brute_force(spark, sample):
     assert_rows(queries.embedding_duplicates(spark, sample.folder).drop("measured_recall"), expected)
 
 
+def test_the_query_finds_copies_and_chains_among_the_embeddings(spark, sample, table, output):
+    random = np.random.default_rng(4)
+    chain = [unit(np.array([row[0] for row in sample.rows("SELECT embedding FROM embeddings ORDER BY vec_id")]))]
+    for _ in range(3):
+        chain.append(at_cosine(chain[-1][:40], 0.97, random))
+    vectors = random.permutation(np.vstack([*chain, chain[0][30:50]])).astype(np.float32)
+    embeddings = table("vec_id bigint, embedding array<float>", enumerate(vectors.tolist()))
+    embeddings.write.parquet(table_path(output, "embeddings"))
+    expected = brute_force(vectors.astype(np.float64))
+    assert sum(not kept for *_, kept in expected) == 140
+    assert_rows(queries.embedding_duplicates(spark, output).drop("measured_recall"), expected)
+
+
 def test_links_just_above_the_threshold_are_recalled_and_none_below_it_is_made(table):
     random = np.random.default_rng(0)
     originals = unit(random.normal(size=(2_000, 64)))
@@ -74,6 +90,57 @@ def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, tab
     assert shuffled_rows(block_rows=40) < 1.2 * shuffled_rows(block_rows=10_000)
 
 
+class TestTiles:
+    @pytest.fixture
+    def vectors(self) -> np.ndarray:
+        """Pairs of near copies, and a loose crowd that holds a third of all rows."""
+        random = np.random.default_rng(5)
+        originals = unit(random.normal(size=(300, 16)))
+        crowd = at_cosine(originals[[0] * 300], 0.955, random)
+        return random.permutation(np.vstack([originals, at_cosine(originals, 0.96, random), crowd]))
+
+    @pytest.fixture
+    def index(self) -> MultiIndex:
+        return MultiIndex(*np.random.default_rng(6).normal(size=(2, 8, 8)) / 4, probes=12)
+
+    @pytest.fixture
+    def distinct(self, table, vectors):
+        records = [(no, 1 + no % 3, vector) for no, vector in enumerate(vectors.tolist())]
+        return table("node bigint, copies bigint, vector array<double>", records)
+
+    @pytest.mark.parametrize(("block_rows", "tile_rows"), [(1_000, 1_000), (1_000, 100), (1_000, 3), (30, 100)])
+    def test_every_pair_that_meets_is_compared_once(self, spark, vectors, index, distinct, block_rows, tile_rows):
+        cells, (left, right) = index.nearest_cells(vectors), np.nonzero(vectors @ vectors.T >= 0.95)
+        is_found = meet(cells[left], cells[right]) & (left != right)
+        left, right, everyone = left[is_found], right[is_found], range(len(vectors))
+        with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 37}):
+            links = verified_links(distinct, index, 0.95, block_rows, 16 * tile_rows)
+            lose_executor(spark)
+            nodes, neighbours, n_links = zip(*rows(links.dropna()))
+        expected = np.bincount(left, 1 + right % 3, len(vectors))
+        assert expected.sum() > 1_000 and np.array_equal(np.bincount(nodes, n_links, len(vectors)), expected)
+        assert smallest_reachable(everyone, zip(nodes, neighbours)) == smallest_reachable(everyone, zip(left, right))
+
+    def test_a_vector_is_sent_to_a_tile_once_however_many_cells_it_visits(self, spark, vectors, index, distinct):
+        links = verified_links(distinct, index, 0.95, len(vectors), vectors.size)
+        with recorded_work(spark) as work:
+            links.collect()
+        assert work.shuffled_rows == len(vectors)
+
+
+def test_cells_grow_with_the_table_but_stay_far_from_crowded():
+    settings = IndexSettings()
+    small, medium, large, huge = (n / settings.codewords(n) ** 2 for n in (10**4, 10**6, 10**8, 10**11))
+    assert small < medium < large <= huge <= settings.block_rows / 4
+
+
+def test_neighbouring_codewords_get_close_numbers():
+    random = np.random.default_rng(7)
+    along_a_line = random.uniform(size=(2_000, 1)) * np.ones(6)
+    steps = np.diff(MultiIndex.fit(along_a_line, 32, random).first[:, 0])
+    assert np.abs(steps).mean() < 0.15
+
+
 @pytest.mark.parametrize("probes", [1, 5, 49])
 def test_the_traversal_visits_cells_in_order_of_distance(probes):
     random = np.random.default_rng(2)
