@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm import chat_template
 from tallyloom.llm.relational import attach
 from tallyloom.llm.reply_trees import BRANCH, best_paths
+from tallyloom.settings import SHUFFLE_PARTITIONS
 
 LOSS_ROLES = ("assistant",)
 
@@ -44,7 +45,8 @@ def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = LOSS_ROLE
     # Ties do not change which numbers there are, so the tree is built without moving any text.
     chains = numbered("turn").withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)})
     by_message = F.sort_array(F.collect_list(F.struct("message_id", "position")))
-    paths = best_paths(chains).groupBy(BRANCH).agg(by_message.position.alias("positions"))
+    steps = best_paths(chains).repartition(SHUFFLE_PARTITIONS.of(turns.sparkSession), "tree_id")
+    paths = steps.groupBy(BRANCH).agg(by_message.position.alias("positions"))
     # The path goes to where its conversation's texts already are, so those are shuffled just once.
     placed = numbered("turn", "role", "text").join(paths.hint("merge"), "tree_id")
     conversations = _formatted(placed.withColumn("position", F.col("positions")[F.col("message_id") - 1]), loss_roles)

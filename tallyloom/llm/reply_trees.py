@@ -38,9 +38,10 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     singles = links.select("tree_id", "message_id", "parent_id", F.lit(1).cast("bigint"), total)
     climbs = _climb(singles.toDF(*_STRETCH))
 
-    parents = _unfinished(climbs[0]).select("tree_id", F.col("above").alias("message_id")).distinct()
-    leaves = attach(union_all(map(_finished, climbs)), parents, ["tree_id", "message_id"], "left_anti")
-    leaves = leaves.withColumn("branch_score", F.col("total") / F.col("length"))
+    parents = _unfinished(climbs[0]).groupBy("tree_id", "above").count().toDF("tree_id", "message_id", "n_replies")
+    # An anti join would be pushed into every part of the union, and read all parents once for each.
+    rooted = attach(union_all(map(_finished, climbs)), parents, ["tree_id", "message_id"], "left")
+    leaves = rooted.where(F.isnull("n_replies")).withColumn("branch_score", F.col("total") / F.col("length"))
     order = Window.partitionBy("tree_id").orderBy(F.desc("branch_score"), F.desc("length"), "message_id")
     ranked = leaves.withColumn("branch_rank", F.row_number().over(order))
     chosen = ranked if branches is None else ranked.where(F.col("branch_rank") <= branches)

@@ -86,6 +86,17 @@ def test_shallow_conversations_do_not_pay_for_a_deep_one(spark):
     assert shuffled_rows(depth=32) < 1.2 * shuffled_rows(depth=2)
 
 
+def test_leaves_are_found_in_one_pass_however_deep_a_tree_is(spark):
+    def most_rows_in_a_task(depth: int) -> int:
+        tree_id = F.when(F.col("id") < depth, -1).otherwise(F.shiftright("id", 1))
+        messages = spark.range(10_000).select(tree_id, "id", F.col("id") - 1, F.lit(0.0))
+        with recorded_work(spark) as work:
+            assert best_paths(messages.toDF("tree_id", "message_id", "parent_id", "score")).count() == 10_000
+        return work.most_rows_in_a_task
+
+    assert most_rows_in_a_task(depth=32) < 1.2 * most_rows_in_a_task(depth=2)
+
+
 def test_odd_turns(table, with_clashes):
     long = "é" * 300_000
     turns = [(1, None, "user", "last"), *[(1, 5, "assistant", long)] * 2, (1, 5, None, None), (1, -9, "user", "")]
