@@ -221,5 +221,24 @@ def test_a_shard_scores_by_the_bm25_formula():
         assert scores[seed, 0].tolist() == about(best) == [score(seed, other) for other in found[seed, 0]]
 
 
+def test_a_query_that_cannot_reach_its_floor_is_not_scored_but_one_that_ties_with_it_is(monkeypatch):
+    shard, scored, scores_of = bm25.Shard.of(np.arange(3) << bm25.TEXT_BITS | np.arange(3)), [], bm25._Lists.scores
+    asked = bm25.Queries(np.arange(3), np.ones(3), np.arange(3), np.arange(4))
+    score = shard.search(asked, np.ones(3), np.array([0, 3]), 2)[0].max()
+    monkeypatch.setattr(bm25._Lists, "scores", lambda *given: scored.extend(given[-1]) or scores_of(*given))
+    floors = score + np.array([[-1], [1], [0]]) / bm25.SCORE_PARTS
+    scores, found = shard.search(asked, np.ones(3), np.array([0, 3]), 2, floors)
+    assert scores[:, 0].tolist() == [[score, 0], [0, 0], [score, 0]] and found[::2, 0, 0].tolist() == scored == [0, 2]
+
+
+def test_many_weighty_terms_add_up_exactly():
+    terms = np.arange(20 * 300)
+    shard = bm25.Shard.of(terms << bm25.TEXT_BITS | terms // 300)
+    asked = bm25.Queries(terms, np.full(len(terms), 31.0), np.append(terms, 0), bounds_of([300] * 20 + [1]))
+    scores, found = shard.search(asked, np.ones(20), np.array([0, 20]), 1)
+    *sums, one_term = scores.ravel().tolist()
+    assert one_term == about(31) and sums == [300 * one_term] * 20 and found.ravel().tolist() == [*range(20), 0]
+
+
 def test_an_empty_table(no_docs):
     assert rows(assemble_sequences(pack_documents(no_docs))) == []
