@@ -22,6 +22,7 @@ _INPUT = ["series_id", "input_name"]
 # An input's state. Plain numbers pass through pandas unchanged: microseconds for the time, NaN for no reading.
 _LATEST = "micros bigint, seq bigint, reading double"
 _LATEST_OF_INPUT = f"series_id bigint, input_name string, {_LATEST}"
+_ANSWER = f"{_LATEST_OF_INPUT}, was_known boolean"
 _EPOCH = "timestamp_ntz '1970-01-01'"
 
 
@@ -107,9 +108,9 @@ def _known_before(updates: DataFrame) -> DataFrame:
     micros = F.timestamp_diff("microsecond", F.expr(_EPOCH), "ts").alias("micros")
     plain = updates.select(*_INPUT, micros, "seq", "reading").fillna({"reading": float("nan")})
     inputs = plain.mapInArrow(_latest_per_input, _LATEST_OF_INPUT).groupBy(_INPUT)
-    known = inputs.applyInPandasWithState(_advance, _LATEST_OF_INPUT, _LATEST, "update", GroupStateTimeout.NoTimeout)
+    answers = inputs.applyInPandasWithState(_advance, _ANSWER, _LATEST, "update", GroupStateTimeout.NoTimeout)
     ts = F.timestamp_add("microsecond", "micros", F.expr(_EPOCH)).alias("ts")
-    return known.select("seq", *_INPUT, ts, "reading", F.lit(False).alias("is_new"))
+    return answers.where("was_known").select("seq", *_INPUT, ts, "reading", F.lit(False).alias("is_new"))
 
 
 def _latest_per_input(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,9 +122,14 @@ def _latest_per_input(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _advance(key: tuple, candidates: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Answer for every input, even a new one.
+
+    A worker hands its state updates to Spark only along with a full batch of answers. If new inputs gave none, it
+    would hold the updates of all of them until the end of its partition.
+    """
     fields, known = ["micros", "seq", "reading"], state.getOption
     latest = max(max(zip(*(frame[name].tolist() for name in fields))) for frame in candidates)
     if known is None or latest > known:
         state.update(latest)
-    if known is not None:
-        yield pd.DataFrame([(*key, *known)], columns=[*_INPUT, *fields], dtype=object)
+    answer = *key, *(known or [None] * len(fields)), known is not None
+    yield pd.DataFrame([answer], columns=[*_INPUT, *fields, "was_known"], dtype=object)

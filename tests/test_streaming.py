@@ -1,8 +1,10 @@
 """Streams give the same result whatever the batch cuts, and after a stop at the worst moment."""
 
+import gc
 from datetime import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -15,8 +17,10 @@ from tallyloom.plans.posts_sql import TRENDING_POSTS
 from tallyloom.plans.questions_sql import BEST_SCORES
 from tallyloom.plans.streams_sql import LATEST_DISCRIMINANTS, LATEST_LENGTH_COLOURS, ROOT_SETS, VALUE_CHANGES
 from tallyloom.plans.views import evenly_spaced_centres
+from tallyloom.session import configured
 from tallyloom.sources.tables import SCHEMAS, load
 from tallyloom.storage.models import write_model
+from tallyloom.streaming import signals
 from tallyloom.streaming.articles import LanguageRanking
 from tallyloom.streaming.base import StreamJob
 from tallyloom.streaming.clusters import ClusterTotals, OnlineKMeans
@@ -114,6 +118,25 @@ def test_a_busy_input_is_spread_over_tasks_and_leaves_one_row_of_state(as_if_hug
     assert rows(state, "key.*", "value.groupState.*") == [(1, "a", 7, 199_999, 99_999)]
 
 
+def test_a_worker_does_not_pile_up_the_states_of_new_inputs(spark, tmp_path, monkeypatch):
+    advance, counts, frames_at_first = signals._advance, tmp_path / "frames", []
+
+    def counting_frames(key, candidates, state):
+        if key[0] % 100 == 0:
+            n_frames = sum(type(held) is pd.DataFrame for held in gc.get_objects())
+            frames_at_first[:] = frames_at_first or [n_frames]
+            with counts.open("a") as file:
+                print(n_frames - frames_at_first[0], file=file)
+        return advance(key, candidates, state)
+
+    monkeypatch.setattr(signals, "_advance", counting_frames)
+    job, columns = ChangesOnly(spark, str(tmp_path)), ["timestamp_ntz '2024-03-01' AS ts", "'a' AS input_name"]
+    with configured(spark, {"spark.sql.shuffle.partitions": 1, "spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        emitted = deliver(job, spark.range(1_000).selectExpr("id AS seq", "id AS series_id", *columns, "2d AS reading"))
+    assert [row[0] for row in emitted] == list(range(1_000))
+    assert max(map(int, counts.read_text().split())) < 200
+
+
 def test_a_backlog_is_worked_off_in_batches_with_state_in_rocksdb(spark, table, tmp_path):
     inbox, output = str(tmp_path / "inbox"), tmp_path / "output"
     for post in [(2, "a", "x" * 130, 0), (1, "a", "late", 0), (3, "b", None, 0)]:
