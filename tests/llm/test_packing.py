@@ -21,7 +21,7 @@ from tallyloom.llm.tokenization import JsonTokenizer, TokenRuns
 from tests.llm.corpora import ODD_ROWS, prose
 from tests.support.brute_force import grouped
 from tests.support.compare import rows
-from tests.support.work import lose_executor
+from tests.support.work import lose_executor, recorded_work
 
 FRAGMENTS = [*"aZÉéßİΣ1'.,!#<|> \n\u00a0\u0301\u2003\x1c\x85😀", "'s", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
@@ -164,6 +164,20 @@ def test_the_index_finds_what_brute_force_does_for_every_fiftieth_document(table
             assert [row[2] for row in own] == about(best) == [score(seed, other) for _, other, _ in own]
 
 
+def test_no_task_reads_the_whole_index_when_there_is_a_block_of_seeds_for_every_core(spark, table, ids_of, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(neighbour_index, "_SHARDS_PER_SET", 4)
+    entries = [(no, no, ids_of("cat " + "dog " * no).astype("<u2").tobytes()) for no in range(12)]
+    texts = table("shard int, text_no bigint, ids binary", entries)
+    index = NeighbourIndex.of(texts, 12, 12, JsonTokenizer.read().word_marks(2))
+    [(_, query)] = rows(index.queries(texts.where("text_no = 0")))
+    seeds = table("seed_no bigint, shard int, query array<bigint>", [(0, 0, query), (1, 0, query)])
+    with recorded_work(spark) as work:
+        found = rows(index.search(seeds, 3 * neighbour_index._TERMS_PER_BLOCK, 3, None), "seed_no", "rank", "text_no")
+    assert found == [(seed, no, no) for seed in (0, 1) for no in range(3)]
+    assert work.most_rows_in_a_task <= 4 + 2
+
+
 def test_even_the_least_weighty_word_of_a_seed_longer_than_a_shard_finds_its_neighbour(table, ids_of):
     seed, others = prose(500, 1) + " zebra", ["piano " * 1_500, "zebra " + "violin " * 1_500]
     one_window = PackingSettings(len(ids_of(seed)) + 3_003, shard_tokens=400)
