@@ -178,6 +178,45 @@ def test_no_task_reads_the_whole_index_when_there_is_a_block_of_seeds_for_every_
     assert work.most_rows_in_a_task <= 4 + 2
 
 
+@pytest.fixture
+def eight_shards(table, ids_of):
+    """The texts, index and seeds of eight shards with twelve texts each, whose numbers interleave."""
+    entries = [(no % 8, no, ids_of(f"the {prose(9, no % 40)}").astype("<u2").tobytes()) for no in range(96)]
+    texts = table("shard int, text_no bigint, ids binary", entries)
+    index = NeighbourIndex.of(texts, 8, 96, JsonTokenizer.read().word_marks(2))
+    asked = [(no, no % 8, query) for no, query in index.queries(texts.where("text_no < 8")).collect()]
+    return texts, index, table("seed_no bigint, shard int, query array<bigint>", asked)
+
+
+def test_shards_that_have_shrunk_are_merged_and_give_the_same_neighbours(eight_shards):
+    texts, index, seeds = eight_shards
+    merged = index
+    for n_kept, n_shards, n_bands in [(48, 4, 1), (24, 2, 8)]:
+        kept = texts.where(F.col("text_no") >= 96 - n_kept)
+        merged = merged.reduced_to(kept, merge=True)
+        assert merged.shards.count() == merged.n_shards == n_shards
+        found = rows(merged.search(seeds, 1, 3, None, n_bands))
+        assert found == rows(index.reduced_to(kept).search(seeds, 1, 3, None, n_bands))
+        assert {seed for seed, *_ in found} == set(range(8))
+
+
+def test_full_shards_are_not_merged_when_all_others_have_emptied(eight_shards):
+    texts, index, seeds = eight_shards
+    kept = texts.where("shard >= 6")
+    merged = index.reduced_to(kept, merge=True).reduced_to(kept, merge=True)
+    assert rows(merged.shards, F.size("lengths")) == [(12,), (12,)]
+    assert rows(merged.search(seeds, 1, 3, None)) == rows(index.reduced_to(kept).search(seeds, 1, 3, None))
+
+
+def test_a_later_search_asks_fewer_shards(table, monkeypatch):
+    asked, search = [], NeighbourIndex.search
+    monkeypatch.setattr(NeighbourIndex, "search", lambda own, *rest: asked.append(own.shards) or search(own, *rest))
+    docs = table("doc_id int, text string", [(no, f"the {prose(6, no)}") for no in range(60)])
+    pack_documents(docs, PackingSettings(rounds=2, depth=45, shard_tokens=60))
+    first, second = (shards.count() for shards in asked)
+    assert second <= first / 2
+
+
 def test_even_the_least_weighty_word_of_a_seed_longer_than_a_shard_finds_its_neighbour(table, ids_of):
     seed, others = prose(500, 1) + " zebra", ["piano " * 1_500, "zebra " + "violin " * 1_500]
     one_window = PackingSettings(len(ids_of(seed)) + 3_003, shard_tokens=400)
