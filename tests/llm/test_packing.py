@@ -217,6 +217,16 @@ def test_a_later_search_asks_fewer_shards(table, monkeypatch):
     assert second <= first / 2
 
 
+def test_copies_of_a_seed_ask_once_and_all_their_windows_get_neighbours(table, monkeypatch):
+    asked, search = [], NeighbourIndex.search
+    monkeypatch.setattr(NeighbourIndex, "search", lambda *given: asked.append(given[1].count()) or search(*given))
+    texts = ["the the cat"] * 3 + [f"the the cat {' '.join([word] * 4)} the the the" for word in ("dog", "fur", "paw")]
+    packed = pack_documents(table("doc_id int, text string", enumerate(texts)), PackingSettings(window=15))
+    windows = grouped(rows(packed, "sequence_id", "offset", F.col("doc_id") < 3, F.col("bm25") > 0))
+    assert list(windows.values()) == [[(0, True, None), (4, False, True)]] * 3
+    assert set(asked) == {1}
+
+
 def test_even_the_least_weighty_word_of_a_seed_longer_than_a_shard_finds_its_neighbour(table, ids_of):
     seed, others = prose(500, 1) + " zebra", ["piano " * 1_500, "zebra " + "violin " * 1_500]
     one_window = PackingSettings(len(ids_of(seed)) + 3_003, shard_tokens=400)
@@ -284,6 +294,15 @@ def test_a_query_that_cannot_reach_its_floor_is_not_scored_but_one_that_ties_wit
     assert scores[:, 0].tolist() == [[score, 0], [0, 0], [score, 0]] and found[::2, 0, 0].tolist() == scored == [0, 2]
 
 
+def test_short_lists_of_every_length_give_each_of_their_texts_one_weight():
+    terms, texts = np.tril_indices(20)
+    shard = bm25.Shard.of(terms << bm25.TEXT_BITS | texts)
+    asked = bm25.Queries(np.arange(20), np.ones(20), np.arange(20), np.arange(21))
+    scores, found = shard.search(asked, np.ones(1_000), np.array([0, 1_000]), 20)
+    assert scores[0, 0, 0] == about(1) and (scores[:, 0] == np.tri(20) * scores[0, 0, 0]).all()
+    assert found[terms, 0, texts].tolist() == texts.tolist()
+
+
 def test_many_weighty_terms_add_up_exactly():
     terms = np.arange(20 * 300)
     shard = bm25.Shard.of(terms << bm25.TEXT_BITS | terms // 300)
