@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +21,15 @@ from tallyloom.streaming.base import StreamJob
 _INPUT = ["series_id", "input_name"]
 
 # An input's state. Plain numbers pass through pandas unchanged: microseconds for the time, NaN for no reading.
+_FIELDS = ["micros", "seq", "reading"]
 _LATEST = "micros bigint, seq bigint, reading double"
 _LATEST_OF_INPUT = f"series_id bigint, input_name string, {_LATEST}"
 _ANSWER = f"{_LATEST_OF_INPUT}, was_known boolean"
 _EPOCH = "timestamp_ntz '1970-01-01'"
 
+# All answers share these labels. Making them anew would cost more than the rest of a one-row frame.
+_ANSWER_COLUMNS = pd.Index([*_INPUT, *_FIELDS, "was_known"])
+
 
 class LatestDerived(StreamJob):
     """Per series, the latest value of each input and columns of any type ``derived`` from them.
@@ -107,7 +112,9 @@ def _known_before(updates: DataFrame) -> DataFrame:
     """In every batch of a stream, the latest earlier update of each input that the batch touches."""
     micros = F.timestamp_diff("microsecond", F.expr(_EPOCH), "ts").alias("micros")
     plain = updates.select(*_INPUT, micros, "seq", "reading").fillna({"reading": float("nan")})
-    inputs = plain.mapInArrow(_latest_per_input, _LATEST_OF_INPUT).groupBy(_INPUT)
+    candidates = plain.mapInArrow(_latest_per_input, _LATEST_OF_INPUT)
+    # PySpark converts each column to pandas separately for every input, so an update travels as a single column.
+    inputs = candidates.select(*_INPUT, F.struct(*_FIELDS).alias("update")).groupBy(_INPUT)
     answers = inputs.applyInPandasWithState(_advance, _ANSWER, _LATEST, "update", GroupStateTimeout.NoTimeout)
     ts = F.timestamp_add("microsecond", "micros", F.expr(_EPOCH)).alias("ts")
     return answers.where("was_known").select("seq", *_INPUT, ts, "reading", F.lit(False).alias("is_new"))
@@ -127,9 +134,14 @@ def _advance(key: tuple, candidates: Iterator[pd.DataFrame], state: GroupState)
     A worker hands its state updates to Spark only along with a full batch of answers. If new inputs gave none, it
     would hold the updates of all of them until the end of its partition.
     """
-    fields, known = ["micros", "seq", "reading"], state.getOption
-    latest = max(max(zip(*(frame[name].tolist() for name in fields))) for frame in candidates)
+    known = state.getOption
+    latest = max(_comparable(update) for frame in candidates for *_, update in frame.to_numpy())
     if known is None or latest > known:
         state.update(latest)
-    answer = *key, *(known or [None] * len(fields)), known is not None
-    yield pd.DataFrame([answer], columns=[*_INPUT, *fields, "was_known"], dtype=object)
+    answer = *key, *(known or [None] * len(_FIELDS)), known is not None
+    yield pd.DataFrame(np.array([answer], object), columns=_ANSWER_COLUMNS, dtype=object)
+
+
+def _comparable(update: dict) -> tuple:
+    """A missing time or number becomes NaN, so that it never displaces a known one."""
+    return tuple(np.nan if update[name] is None else update[name] for name in _FIELDS)

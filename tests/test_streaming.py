@@ -137,6 +137,35 @@ def test_a_worker_does_not_pile_up_the_states_of_new_inputs(spark, tmp_path, mon
     assert max(map(int, counts.read_text().split())) < 200
 
 
+def test_an_update_reaches_its_state_as_one_column_and_answers_share_their_labels(spark, table, tmp_path, monkeypatch):
+    advance, calls, first_labels = signals._advance, tmp_path / "calls", []
+
+    def recording(key, candidates, state):
+        frames = list(candidates)
+        for answer in advance(key, iter(frames), state):
+            first_labels[:] = first_labels or [answer.columns]
+            with calls.open("a") as file:
+                print(frames[0].shape[1] - len(key), answer.columns is first_labels[0], file=file)
+            yield answer
+
+    monkeypatch.setattr(signals, "_advance", recording)
+    updates = table(SCHEMAS["signal_updates"], [update(seq, 1, name, 2) for seq, name in enumerate("abc")])
+    with configured(spark, {"spark.sql.shuffle.partitions": 1}):
+        assert len(deliver(ChangesOnly(spark, str(tmp_path)), updates)) == 3
+    assert calls.read_text().splitlines() == ["1 True"] * 3
+
+
+def test_changes_are_found_across_batches_of_odd_rows(spark, table, tmp_path):
+    job, schema, huge = ChangesOnly(spark, str(tmp_path)), SCHEMAS["signal_updates"], 2**62 + 1
+    early, late = datetime(1, 1, 1), datetime(9999, 12, 31, 23, 59, 59, 999_999)
+    first = [(1, None, early, "a", 0.0), (2, 1, early, None, np.nan), (3, 1, late, "", 1.0), (huge, huge, late, "a", 1)]
+    second = [(4, None, early, "a", -0.0), (5, 1, late, None, None), (6, 1, None, "", 2.0), (7, 2, None, "a", 3.0)]
+    third = [(8, None, late, "a", 4), (9, 1, early, None, 4), (10, 1, late, "", 1), (huge + 1, huge, late, "a", 2)]
+    for batch in (first * 2, [], second * 2, third):
+        emitted = deliver(job, table(schema, batch))
+    assert [row[0] for row in emitted] == [1, 2, 3, 7, 8, huge, huge + 1]
+
+
 def test_a_backlog_is_worked_off_in_batches_with_state_in_rocksdb(spark, table, tmp_path):
     inbox, output = str(tmp_path / "inbox"), tmp_path / "output"
     for post in [(2, "a", "x" * 130, 0), (1, "a", "late", 0), (3, "b", None, 0)]:
