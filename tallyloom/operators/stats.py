@@ -1,30 +1,40 @@
-"""Statistics per group. Each starts from counts or sketches that tasks combine before any shuffle."""
+"""Statistics per group. Where it can, each starts from counts or sketches that tasks combine before any shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import div
 from tallyloom.operators.ordering import scan_in_order, sum_before, sum_of_all
+from tallyloom.operators.skew import split_by_heat
+from tallyloom.session import configured
+from tallyloom.settings import HOT_KEY_ROWS
 from tallyloom.storage.scratch import checkpointed_with
 
+# Counting spreads a group over tasks for little more than sorting it costs, so it starts well below a hot key's size.
+_COUNTED_GROUPS_PER_HOT_KEY = 10
 
-def group_median(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+
+def group_median(
+    df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None, drop_copies: bool = False
+) -> DataFrame:
     """Per group, ``n`` and the exact ``median`` of a 32-bit integer column, ignoring nulls.
 
     An even count averages the middle two values and truncates toward zero. A row stands for ``weight``
-    equal rows if that column is named.
+    equal rows if that column is named. With ``drop_copies``, rows that are equal in all columns count once.
+    ``df`` may then be read more than once, so checkpoint it first if it is costly.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(_size(weight).alias("_n"))
-    # A group has one row per distinct value, so no more than the range of all values allows.
-    span = F.max(value).cast("bigint") - F.min(value) + 1
-    counts, longest = checkpointed_with(counts, F.least(span, F.count("*")))
-    scans = {"_below": sum_before(F.col("_n")), "n": sum_of_all(F.col("_n"))}
-    placed = scan_in_order(counts, keys, [value], scans, longest=longest)
-    middle = placed.where(F.col("n").between(2 * F.col("_below"), 2 * (F.col("_below") + F.col("_n"))))
-    median = div(F.min(value).cast("bigint") + F.max(value), 2).cast(df.schema[value].dataType)
-    return middle.groupBy(*keys, "n").agg(median.alias("median"))
+    spark, rows = df.sparkSession, df.where(F.col(value).isNotNull())
+    if not drop_copies:
+        return _median_by_counting(rows, keys, value, weight)
+    if weight or not keys:
+        return _median_by_counting(rows.distinct(), keys, value, weight)
+    # Finding copies moves every row anyway, so ordinary groups are finished in that one shuffle.
+    with configured(spark, {HOT_KEY_ROWS.name: HOT_KEY_ROWS.of(spark) // _COUNTED_GROUPS_PER_HOT_KEY}):
+        ordinary, hot = split_by_heat(rows, keys)
+    medians = _median_by_sorting(ordinary, keys, value)
+    return medians if hot is None else medians.unionByName(_median_by_counting(hot.distinct(), keys, value))
 
 
 def dominant_share(df: DataFrame, keys: Sequence[str], category: str, weight: str | None = None) -> DataFrame:
@@ -53,5 +63,33 @@ def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, precision: i
     return df.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.hll_sketch_estimate(sketch).alias("approx_distinct"))
 
 
+def _median_by_counting(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """For groups of any size."""
+    counts = df.groupBy(*keys, value).agg(_size(weight).alias("_n"))
+    # A group has one row per distinct value, so no more than the range of all values allows.
+    span = F.max(value).cast("bigint") - F.min(value) + 1
+    counts, longest = checkpointed_with(counts, F.least(span, F.count("*")))
+    scans = {"_below": sum_before(F.col("_n")), "n": sum_of_all(F.col("_n"))}
+    placed = scan_in_order(counts, keys, [value], scans, longest=longest)
+    middle = placed.where(F.col("n").between(2 * F.col("_below"), 2 * (F.col("_below") + F.col("_n"))))
+    median = div(F.min(value).cast("bigint") + F.max(value), 2).cast(df.schema[value].dataType)
+    return middle.groupBy(*keys, "n").agg(median.alias("median"))
+
+
+def _median_by_sorting(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """For groups that each fit a task. Copies count once, and all windows share one shuffle and one sort."""
+    order = [value, *(name for name in df.columns if name not in (*keys, value))]
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    # Copies share a rank, which is the row number of the first of them.
+    once = df.withColumn("_is_first", F.rank().over(in_order) == F.row_number().over(in_order)).where("_is_first")
+    scans = {"_below": sum_before(F.lit(1)), "_total": sum_of_all(F.lit(1))}
+    # There is no hot group here for the scan to search for.
+    placed = scan_in_order(once, keys, order, scans, longest=0).withColumn("_next", F.lead(value).over(in_order))
+    n = F.col("_total")
+    upper = F.when(n % 2 == 0, F.col("_next")).otherwise(F.col(value))
+    median = div(F.col(value).cast("bigint") + upper, 2).cast(df.schema[value].dataType)
+    return placed.where(F.col("_below") == div(n - 1, 2)).select(*keys, n.alias("n"), median.alias("median"))
+
+
 def _size(weight: str | None) -> Column:
     return F.sum(weight) if weight else F.count("*")

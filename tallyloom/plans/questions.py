@@ -39,8 +39,9 @@ def group_forall_exists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median answer score per parent id."""
-    answers = threads.answers(load(spark, data_dir, "postings")).distinct()
-    return stats.group_median(answers, ["question_id"], "answer_score").toDF("parent_id", "n_answers", "median_score")
+    answers = threads.answers(load(spark, data_dir, "postings"))
+    medians = stats.group_median(answers, ["question_id"], "answer_score", drop_copies=True)
+    return medians.toDF("parent_id", "n_answers", "median_score")
 
 
 def approx_group_median(spark: SparkSession, data_dir: str) -> DataFrame:

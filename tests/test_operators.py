@@ -124,6 +124,21 @@ class TestStats:
         expected = [(median, len(own), median) for median, own in cases.items()]
         assert_rows(stats.group_median(values, ["expected"], "value"), expected)
 
+    def test_medians_count_copies_once_among_odd_rows(self, either_strategy, table):
+        top, schema = 2**31 - 1, "key int, id bigint, value int"
+        cases = {None: [-2, -1], 1: [top, top - 1], 2: [7, 7, None, 9], 3: [None], 4: [-top - 1], 5: range(1000)}
+        records = [(key, no, value) for key, own in cases.items() for no, value in enumerate(own)]
+        records += [(6, None, 1), (6, None, 4), (6, 1, 4), (6, 1, 0)]
+        medians = stats.group_median(table(schema, records * 2 + records[:1]), ["key"], "value", drop_copies=True)
+        assert medians.dtypes == [("key", "int"), ("n", "bigint"), ("median", "int")]
+        assert_rows(medians, [(None, 2, -1), (1, 2, top - 1), (2, 3, 7), (4, 1, -top - 1), (5, 1000, 499), (6, 4, 2)])
+        assert rows(stats.group_median(table(schema, []), ["key"], "value", drop_copies=True)) == []
+
+    def test_medians_drop_copies_with_weights_or_without_keys(self, table):
+        values = table("key int, value int, weight int", [(0, 1, 1), (0, 1, 1), (0, 2, 1), (0, 9, 3)])
+        assert rows(stats.group_median(values, ["key"], "value", "weight", drop_copies=True)) == [(0, 5, 9)]
+        assert rows(stats.group_median(values, [], "value", drop_copies=True)) == [(3, 2)]
+
     def test_distinct_estimates_hold_for_a_large_group(self, spark):
         values = spark.range(600_000).select(F.lit(1).alias("key"), (F.col("id") % 200_000).cast("string").alias("v"))
         assert rows(stats.approx_distinct(values, ["key"], "v")) == [(1, 600_000, pytest.approx(200_000, rel=0.03))]

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.plans import anagrams, articles, clustering, diaries, pictures, posts, questions, sequences, spatial
+from tallyloom.session import configured
 from tallyloom.sources.tables import load, table_path
 from tests.support.work import final_plan, recorded_work
 
@@ -54,6 +56,18 @@ def test_answers_are_reduced_before_the_join_which_reuses_their_shuffle(as_if_hu
     assert plan.index("Join") < plan.index("partial_max") and plan.count("Exchange") == 2
 
 
+@pytest.mark.parametrize("in_one_thread", [0, 30_000])
+def test_a_median_shuffles_each_answer_once_and_spreads_a_long_thread(spark, tmp_path, in_one_thread):
+    n_answers, answer = 60_000, F.col("id")
+    parent = F.when(answer < in_one_thread, -1).otherwise(F.floor(answer / 3))
+    columns = {"posting_type": F.lit(2), "parent_id": parent, "score": (answer % 7).cast("int")}
+    spark.range(n_answers).withColumns(columns).write.parquet(table_path(str(tmp_path), "postings"))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), recorded_work(spark) as work:
+        medians = questions.group_median(spark, str(tmp_path)).collect()
+    assert sum(row.n_answers for row in medians) == n_answers
+    assert work.shuffled_rows < 1.2 * n_answers and work.most_rows_in_a_task < n_answers / 4
+
+
 def test_an_intersection_is_one_aggregate(spark, awkward):
     plan = final_plan(questions.set_intersect(spark, awkward.folder))
     assert plan.count("Exchange") == 1 and "Join" not in plan
